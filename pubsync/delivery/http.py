@@ -198,7 +198,8 @@ class HttpRegistry(Registry):
         added = ", ".join(f"{name} {types[0]}" for name, types in _OUTCOME_TYPES.items())
         schema = StructType([*requests.schema, *StructType.fromDDL(added)])
         if self.staged_files is not None and has_uploads(stages):
-            requests = with_downloads(requests, self.staged_files.select("file_url", "file_bytes"))
+            files = self.staged_files.select("file_url", "file_bytes")
+            requests = with_downloads(requests, stages, files)
         return requests.repartition(endpoint.connections, "request_key").mapInArrow(
             lambda batches: _deliver_partition(batches, endpoint, uri, kept), schema
         )

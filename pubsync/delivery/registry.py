@@ -44,10 +44,12 @@ def has_uploads(stages: Sequence[str]) -> bool:
     return any(stage in replies.MEDIA_STAGES for stage in stages)
 
 
-def with_downloads(requests: DataFrame, downloads: DataFrame) -> DataFrame:
+def with_downloads(requests: DataFrame, stages: Sequence[str], downloads: DataFrame) -> DataFrame:
     """Add the columns of ``downloads`` to uploads by ``file_url``; payloads are not shuffled."""
     is_upload = F.col("stage").isin(*replies.MEDIA_STAGES)
     uploads = skew_join(requests.where(is_upload), downloads, "file_url", "left")
+    if set(stages) <= set(replies.MEDIA_STAGES):
+        return uploads
     return requests.where(~is_upload).unionByName(uploads, allowMissingColumns=True)
 
 
@@ -61,12 +63,12 @@ class RecordedRegistry(Registry):
     tables: Tables
 
     def answer(self, requests: DataFrame, stages: Sequence[str], receipts: Folder) -> DataFrame:
-        attempted = F.lit(True)
+        asked, attempted = requests.select(*REQUEST_ID), F.lit(True)
         if has_uploads(stages):
             served = self.tables.file_download.where("http_status = 200")
-            requests = with_downloads(requests, served.selectExpr("file_url", "true AS served"))
+            requests = with_downloads(requests, stages, served.selectExpr("file_url", "true served"))
             attempted = F.coalesce("served", ~F.col("stage").isin(*replies.MEDIA_STAGES))
-        last = replies.latest_replies(self.tables.registry_reply, stages)
+        last = replies.latest_replies(self.tables.registry_reply, stages, only=asked)
         answers = last.select(*REQUEST_ID, F.lit(True).alias("attempted"), *REPLY_COLUMNS)
         return (
             requests.withColumn("attempted", attempted)

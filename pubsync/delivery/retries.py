@@ -84,7 +84,10 @@ def _one_update(state: Column, _: Column) -> Column:
 def _starting_states(tables: Tables, policy: Policy) -> DataFrame:
     """The ledger rows that need an upload, each with the few files that could be sent for it."""
     sent = candidates.updatable_submissions(tables, policy)
-    files = changes.contending_files(candidates.deposits(tables, policy), sent, policy)
+    columns = ("repo_id", "doi", "file_url", *changes.SENDING_ORDER)
+    deposits = materialize(candidates.deposits(tables, policy).select(*columns))
+    stale = changes.first_stale_file(deposits, sent, policy, changes.has_crowded_key(sent, policy))
+    files = changes.contending_files(deposits, materialize(stale.select(*sent.columns)), policy)
     served = tables.file_download.selectExpr("file_url", "http_status = 200 AS served")
     unused = (f"CAST(NULL AS bigint) AS {stage}" for stage in replies.MEDIA_STAGES)
     state = F.struct(*MEDIA_COLUMNS, *map(F.expr, unused), F.expr("0L AS replies_used"))
@@ -93,7 +96,6 @@ def _starting_states(tables: Tables, policy: Policy) -> DataFrame:
         skew_join(files, served, "file_url", "left")
         .groupBy(KEY, state.alias("state"))
         .agg(F.sort_array(F.collect_set(file)).alias("files"))
-        .where(_next_file(F.col("state")).isNotNull())
     )
 
 

@@ -40,8 +40,8 @@ def registry_date(day: ColumnOrName) -> Column:
 
 def to_micros(timestamp: ColumnOrName) -> Column:
     """Microseconds since 1970."""
-    seconds = (column(timestamp) - time_literal(_EPOCH)).cast("decimal(18, 6)")
-    return (seconds * MICROS_PER_SECOND).cast("bigint")
+    elapsed = column(timestamp) - time_literal(_EPOCH)
+    return F.call_function("div", elapsed, F.expr("INTERVAL '0.000001' SECOND"))
 
 
 def from_micros(micros: ColumnOrName) -> Column:

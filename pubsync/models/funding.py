@@ -1,12 +1,13 @@
-"""Which works read like agency-funded ones, although their grant link may never have been entered."""
+"""Which works read like agency-funded ones, although no grant link may have been entered."""
 
 from __future__ import annotations
 
-from pyspark.ml.feature import HashingTF, Normalizer
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.feature import HashingTF
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pubsync.functions import or_empty
 from pubsync.functions.text import mentions, words
 from pubsync.models import training
 from pubsync.operators.joins import skew_join
@@ -14,21 +15,13 @@ from pubsync.policy import DEFAULT_POLICY, Policy
 from pubsync.sources.storage import Output, job_folder, materialize
 from pubsync.sources.tables import Source, Tables, open_tables
 
-FEATURES = 1 << 16
-# Words are hashed to this many terms, which bounds a work's set however many records it has.
-_TERMS = 1 << 20
+HASHED_WORDS = 1 << 16
+# Added to the count of each hashed word. Most buckets are empty, so it is kept well below 1.
+_SMOOTHING = 0.25
 
 
-def _examples(tables: Tables, policy: Policy) -> DataFrame:
-    headings = F.concat_ws(" ", "title", "canonical_journal_title", "journal").alias("text")
-    texts = tables.publications.select("pub_id", headings).unionByName(
-        tables.publication_record.selectExpr("pub_id", "abstract AS text").dropna().distinct()
-    )
-    terms = (
-        texts.select("pub_id", F.explode(words("text")).alias("word"))
-        .groupBy("pub_id")
-        .agg(F.collect_set(F.pmod(F.hash("word"), F.lit(_TERMS))).alias("terms"))
-    )
+def _labelled_works(tables: Tables, policy: Policy) -> DataFrame:
+    """``funded`` is null for a work none of whose grants has a funder's name."""
     grants = tables.funding_grant.select(
         "grant_id", mentions("funder_name", policy.funder_marker).alias("funded")
     )
@@ -37,33 +30,53 @@ def _examples(tables: Tables, policy: Policy) -> DataFrame:
         .groupBy("pub_id")
         .agg(F.bool_or("funded").alias("funded"))
     )
-    return (
-        tables.publications.join(labels, "pub_id", "left")
-        .join(terms, "pub_id", "left")
-        .select("pub_id", "funded", training.is_held_out("pub_id"), or_empty("terms").alias("terms"))
+    works = tables.publications.join(labels, "pub_id", "left")
+    return works.select("pub_id", "funded", training.is_held_out("pub_id"))
+
+
+def _texts(tables: Tables) -> DataFrame:
+    headings = tables.publications.selectExpr(
+        "pub_id", "true AS is_heading", "concat_ws(' ', title, canonical_journal_title, journal) text"
     )
+    abstracts = tables.publication_record.selectExpr("pub_id", "false", "abstract")
+    return headings.union(abstracts.where("abstract IS NOT NULL"))
 
 
-def _with_features(rows: DataFrame) -> DataFrame:
-    present = HashingTF(inputCol="terms", outputCol="present", numFeatures=FEATURES, binary=True)
-    return Normalizer(inputCol="present", outputCol="features").transform(present.transform(rows))
+def _with_features(texts: DataFrame) -> DataFrame:
+    hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=HASHED_WORDS)
+    return hashing.transform(texts.withColumn("words", words("text")))
 
 
 def missing_funding_model(
     spark: SparkSession, source: Source, policy: Policy = DEFAULT_POLICY, output: Output = None
 ) -> DataFrame:
-    """The chance (``score``) that the agency funded each work, from title, journal and abstracts."""
+    """The chance (``score``) that the agency funded each work, from title, journal and abstracts.
+
+    Naive Bayes learns in one pass. Every text is weighed where it is read and only a number per
+    text is shuffled; a work's abstracts mostly repeat each other, so they count by their mean.
+    """
+    tables = open_tables(spark, source)
     folder = job_folder(spark, "missing_funding_model", output)
-    works = materialize(_examples(open_tables(spark, source), policy))
-    labelled = training.learning_rows(works, "funded").selectExpr(
-        "terms", "double(funded) AS label", "1 AS weight"
-    )
-    examples = training.with_prior(labelled, F.array().alias("terms"))
-    model = training.fit_and_reload(
-        training.logistic_regression(penalty=1 / examples.count()), _with_features(examples), folder
+    works, texts = materialize(_labelled_works(tables, policy)), _texts(tables)
+    labelled = skew_join(texts, training.learning_rows(works, "funded"), "pub_id")
+    examples = training.with_prior(
+        labelled.selectExpr("text", "double(funded) AS label", "1 AS weight"), F.lit("").alias("text")
     )
-    scored = model.transform(_with_features(works)).select(
-        "pub_id", "funded", "held_out", training.chance().alias("score")
+    model = training.fit_and_reload(NaiveBayes(smoothing=_SMOOTHING), _with_features(examples), folder)
+
+    prior = float(model.pi[1] - model.pi[0])
+    log_odds = vector_to_array(F.col("rawPrediction"))
+    evidence = (
+        model.transform(_with_features(texts))
+        .select("pub_id", "is_heading", (log_odds[1] - log_odds[0] - prior).alias("evidence"))
+        .groupBy("pub_id")
+        .agg(
+            F.expr("avg(evidence) FILTER (WHERE is_heading) AS heading"),
+            F.expr("coalesce(avg(evidence) FILTER (WHERE NOT is_heading), 0) AS abstracts"),
+        )
     )
-    training.write_area_under_roc(scored, "funded", "score", folder)
-    return scored
+    score = 1 / (1 + F.exp(-(F.expr("heading + abstracts") + prior)))
+    scored = works.join(evidence, "pub_id").select(*works.columns, score.alias("score"))
+    stored = (folder / "scores").write(scored)
+    training.write_area_under_roc(stored, "funded", "score", folder)
+    return stored

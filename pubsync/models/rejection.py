@@ -37,8 +37,11 @@ def _examples(tables: Tables, policy: Policy) -> DataFrame:
         .groupBy("record_id")
         .agg(F.count("*").alias("people"), F.count("last_name").alias("surnames"))
     )
-    labels = replies.latest_replies(tables.registry_reply, [replies.METADATA_CREATE]).selectExpr(
-        "pub_id", "CASE WHEN http_status = 400 THEN true WHEN http_status < 300 THEN false END rejected"
+    status = F.max_by("http_status", "reply_id")
+    labels = (
+        replies.at_stages(tables.registry_reply, [replies.METADATA_CREATE])
+        .groupBy("pub_id")
+        .agg(F.when(status == 400, True).when(status < 300, False).alias("rejected"))
     )
     return (
         selection.with_current_record(tables.publications, tables, policy)

@@ -44,7 +44,7 @@ def fit_and_reload(estimator: Estimator, examples: DataFrame, folder: Folder) ->
 
 def logistic_regression(penalty: float, family: str = "binomial") -> LogisticRegression:
     return LogisticRegression(
-        family=family, weightCol="weight", regParam=penalty, standardization=False, tol=1e-4
+        family=family, weightCol="weight", regParam=penalty, standardization=False, tol=1e-3
     )
 
 

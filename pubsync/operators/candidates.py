@@ -9,7 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pubsync.operators import changes, matching, selection
+from pubsync.operators.joins import having_key_in
+from pubsync.operators.ranking import first_per_key
 from pubsync.policy import Policy
+from pubsync.session import side_by_side
 from pubsync.sources.storage import materialize
 from pubsync.sources.tables import Tables
 
@@ -47,6 +50,13 @@ def updatable_submissions(tables: Tables, policy: Policy) -> DataFrame:
     return matching.submissions(tables.submission_ledger, policy).where(matching.is_updatable(policy))
 
 
+def modified_files(tables: Tables, policy: Policy) -> DataFrame:
+    """Submissions that are older than an eligible work's record, with each of its sendable files."""
+    sent = updatable_submissions(tables, policy)
+    modified = changes.modified_pairs(eligible_works(tables, policy), sent, policy)
+    return selection.with_each_file(modified, selection.sendable_files(tables, policy), policy)
+
+
 def replacement_files(tables: Tables, policy: Policy) -> DataFrame:
     """The files that an update may upload; embargoes count only if the policy says so."""
     if policy.embargo_blocks_media_updates:
@@ -60,11 +70,15 @@ def deposits(tables: Tables, policy: Policy) -> DataFrame:
     return selection.with_each_file(works, replacement_files(tables, policy), policy)
 
 
-def narrowed_to(tables: Tables, works: DataFrame | None) -> Tables:
-    """The tables with only the publications whose ``pub_id`` is in ``works``, if that is given."""
-    if works is None:
-        return tables
-    return tables.replace(publications=selection.linked_works(tables.publications, works))
+def _sendable_or_not(tables: Tables, policy: Policy) -> DataFrame:
+    """The one pass over the source that serves all flows: every main file of a current record."""
+    works = selection.with_current_record(selection.flag_due(tables, policy), tables, policy)
+    files = selection.with_files(works, selection.main_files(tables, policy), policy)
+    return files.withColumn("released", selection.is_out_of_embargo(policy)).selectExpr(
+        *_ITEM_COLUMNS,
+        *("file_extension", "title", "repo_id", "doi", "modified_when", "released"),
+        "due AND released AS sendable",
+    )
 
 
 def first_batch(items: DataFrame, cap: int | None) -> DataFrame:
@@ -84,29 +98,30 @@ def pending_items(
     ``only_works`` narrows the two update flows, and ``batch_cap`` the two that send payloads.
     """
 
+    base = _sendable_or_not(tables, policy)
+    if MEDIA not in flows:
+        base = base.where("sendable")
+    sent = updatable_submissions(tables, policy)
+    base, crowded = side_by_side(
+        base.sparkSession,
+        lambda: materialize(base) if len(flows) > 1 else base,
+        lambda: set(flows) != {NEW} and changes.has_crowded_key(sent, policy),
+    )
+    listed = base if only_works is None else having_key_in(base, only_works, "pub_id")
+
     def items(rows: DataFrame, flow: str, key: str, *more: str) -> DataFrame:
-        labelled = (F.lit(flow).alias("flow"), F.col(key).alias("request_key"))
-        return rows.select(*labelled, *_ITEM_COLUMNS, *more)
+        return rows.selectExpr(f"'{flow}' AS flow", f"{key} AS request_key", *_ITEM_COLUMNS, *more)
 
     parts = []
-    if METADATA in flows or MEDIA in flows:
-        sent = updatable_submissions(tables, policy)
-        crowded = changes.has_crowded_key(sent, policy)
-    if NEW in flows or METADATA in flows:
-        files = selection.sendable_files(tables, policy)
-        sendable = selection.with_first_file(eligible_works(tables, policy), files, policy)
-        sendable = sendable.select(*_ITEM_COLUMNS, "repo_id", "doi", "modified_when")
-        if NEW in flows and METADATA in flows:
-            sendable = materialize(sendable)
     if NEW in flows:
-        unsent = matching.unsent(sendable, tables.submission_ledger, policy)
-        parts.append(first_batch(items(unsent, NEW, "pub_id"), batch_cap))
+        unsent = matching.unsent(base.where("sendable"), tables.submission_ledger, policy)
+        works = first_per_key(unsent, ["pub_id"], selection.FILE_ORDER)
+        parts.append(first_batch(items(works, NEW, "pub_id"), batch_cap))
     if METADATA in flows:
-        listed = sendable if only_works is None else selection.linked_works(sendable, only_works)
-        modified = changes.first_modified_work(listed, sent, policy, crowded)
+        modified = changes.first_modified_file(listed.where("sendable"), sent, policy, crowded)
         parts.append(first_batch(items(modified, METADATA, "registry_id"), batch_cap))
     if MEDIA in flows:
-        deposited = deposits(narrowed_to(tables, only_works), policy)
-        stale = changes.first_stale_file(deposited, sent, policy, crowded)
+        files = listed.where("released") if policy.embargo_blocks_media_updates else listed
+        stale = changes.first_stale_file(files, sent, policy, crowded)
         parts.append(items(stale, MEDIA, "registry_id", "title", "media_id"))
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)

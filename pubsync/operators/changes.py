@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pubsync.functions import ColumnOrName, column, first_that_applies, is_true
 from pubsync.functions.dates import to_millis
 from pubsync.functions.text import folded
-from pubsync.operators.joins import one_row_per_key, skew_join
+from pubsync.operators.joins import having_key_in, one_row_per_key, skew_join
 from pubsync.operators.matching import match_submissions, submission_keys, work_keys
 from pubsync.operators.ranking import first_per_key, top_per_key
 from pubsync.operators.selection import FILE_ORDER
@@ -70,14 +70,15 @@ def has_crowded_key(sent: DataFrame, policy: Policy) -> bool:
     return not counts.where(f"count > {MOST_PARTNERS_PER_KEY}").isEmpty()
 
 
-def first_modified_work(
-    works: DataFrame, sent: DataFrame, policy: Policy, crowded: bool
+def first_modified_file(
+    files: DataFrame, sent: DataFrame, policy: Policy, crowded: bool
 ) -> DataFrame:
-    """For each ``registry_id`` of `modified_pairs`, the work with the lowest id."""
+    """For each ``registry_id`` of `modified_pairs`, the first work and file in sending order."""
     if not crowded:
-        pairs = modified_pairs(works, sent, policy).select("registry_id", *works.columns)
-        return first_per_key(pairs, ["registry_id"], ["pub_id"])
+        pairs = modified_pairs(files, sent, policy).select("registry_id", *files.columns)
+        return first_per_key(pairs, ["registry_id"], SENDING_ORDER)
 
+    works = first_per_key(files, ["pub_id"], FILE_ORDER)
     # Under each key, walk from the newest time to the oldest and keep the lowest id passed so far.
     age, sent_age = -to_millis("modified_when"), -to_millis("sent_modified_when")
     changes = one_row_per_key(works, work_keys(policy.update_keys), "pub_id", age.alias("age"))
@@ -105,14 +106,15 @@ def contending_files(files: DataFrame, sent: DataFrame, policy: Policy) -> DataF
     Whatever name the ledger holds, the first file with another name bears one of the first two
     distinct names in sending order, and likewise for sizes. The first file of all is among those.
     """
+    submissions = one_row_per_key(sent, submission_keys(policy.update_keys), "*")
     listed = one_row_per_key(files, work_keys(policy.update_keys), "*")
+    listed = having_key_in(listed, submissions, *_KEY)
     traits = F.array(folded("filename"), F.col("file_size").cast("string"))
     by_trait = listed.select("*", F.posexplode(traits).alias("_trait", "_value"))
     bearers = first_per_key(
         by_trait.where("_value IS NOT NULL"), [*_KEY, "_trait", "_value"], SENDING_ORDER
     )
     contenders = top_per_key(bearers, [*_KEY, "_trait"], SENDING_ORDER, 2, "_rank")
-    submissions = one_row_per_key(sent, submission_keys(policy.update_keys), "*")
     return skew_join(submissions, contenders, _KEY).drop(*_KEY, "_trait", "_value", "_rank")
 
 

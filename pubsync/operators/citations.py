@@ -9,7 +9,7 @@ from pubsync.functions.dates import registry_date
 from pubsync.functions.products import report_number
 from pubsync.functions.text import is_one_of
 from pubsync.operators import nesting, selection
-from pubsync.operators.joins import having_key_in, skew_join
+from pubsync.operators.joins import skew_join
 from pubsync.policy import Policy
 from pubsync.sources.tables import Tables
 
@@ -63,14 +63,15 @@ def describe(chosen: DataFrame, tables: Tables, policy: Policy) -> DataFrame:
     has been cut down to the chosen ids. ``chosen`` is read many times and should be a stored
     table; if it is small, the large tables are then filtered without being shuffled.
     """
+    work_ids, record_ids = (chosen.select(key).distinct() for key in ("pub_id", "record_id"))
 
     def of_works(rows: DataFrame) -> DataFrame:
-        return having_key_in(rows, chosen, "pub_id")
+        return rows.join(work_ids, "pub_id", "left_semi")
 
     def of_records(rows: DataFrame) -> DataFrame:
-        return having_key_in(rows, chosen, "record_id")
+        return rows.join(record_ids, "record_id", "left_semi")
 
-    works = with_conference_name(of_works(tables.publications), of_works(tables.publication_record))
+    works = with_conference_name(of_works(tables.publications), tables.publication_record)
     works = nesting.with_sponsors(works, of_works(selection.agency_links(tables, policy)))
     records = selection.record_details(of_records(tables.publication_record)).drop("pub_id")
     records = nesting.with_persons(records, of_records(tables.record_person), policy)

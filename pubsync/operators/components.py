@@ -33,17 +33,20 @@ def _lowest_neighbours(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand each node's higher neighbours on to its lowest neighbour."""
     parents = _lowest_neighbours(edges).withColumnRenamed("high", "low")
-    return skew_join(edges, parents, "low", "left").selectExpr(
-        "high", "coalesce(lowest, low) AS low", "lowest IS NOT NULL AS moved"
-    )
+    return skew_join(edges, parents, "low", "left").selectExpr("high", "coalesce(lowest, low) AS low")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node's lower neighbours to the lowest of them."""
-    relinked = skew_join(edges, _lowest_neighbours(edges), "high").selectExpr(
-        "IF(low = lowest, high, low) AS high", "lowest AS low", "moved OR low != lowest AS moved"
-    )
-    return relinked.groupBy("high", "low").agg(F.bool_or("moved").alias("moved"))
+    relinked = skew_join(edges, _lowest_neighbours(edges), "high")
+    return relinked.selectExpr("IF(low = lowest, high, low) AS high", "lowest AS low").distinct()
+
+
+def _is_all_stars(edges: DataFrame) -> bool:
+    """Whether every node that points to a lower one has no other edge."""
+    ends = edges.selectExpr("stack(2, high, true, low, false) AS (node, points)")
+    tangled = ends.groupBy("node").agg(F.expr("bool_or(points) AND count(*) > 1 AS tangled"))
+    return tangled.where("tangled").isEmpty()
 
 
 def with_cluster_id(nodes: DataFrame, node: str, links: DataFrame, keys: Keys) -> DataFrame:
@@ -52,9 +55,7 @@ def with_cluster_id(nodes: DataFrame, node: str, links: DataFrame, keys: Keys) -
     ``links`` has the column ``node`` and what the ``keys`` need, any number of rows per node.
     """
     edges = materialize(_edges(links, node, keys))
-    while True:
+    while not _is_all_stars(edges):
         edges = materialize(_small_star(_large_star(edges)))
-        if edges.where("moved").isEmpty():
-            break
     roots = edges.selectExpr(f"high AS {node}", "low AS cluster_id")
     return nodes.join(roots, node, "left").withColumn("cluster_id", F.coalesce("cluster_id", node))

@@ -30,9 +30,9 @@ def skew_join(
     return joined.drop("_route")
 
 
-def having_key_in(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+def having_key_in(rows: DataFrame, wanted: DataFrame, *key: str) -> DataFrame:
     """The rows whose key occurs in ``wanted``; either side may repeat a key any number of times."""
-    return skew_join(rows, wanted.select(key).distinct(), key, "left_semi")
+    return skew_join(rows, wanted.select(*key).distinct(), key, "left_semi")
 
 
 def one_row_per_key(rows: DataFrame, keys: Keys, *columns: Column | str) -> DataFrame:

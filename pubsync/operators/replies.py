@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from pubsync.functions import ColumnOrName, column, first_that_applies
 from pubsync.functions.documents import elements, member
+from pubsync.operators.joins import skew_join
 from pubsync.operators.ranking import first_per_key
 from pubsync.policy import Policy
 
@@ -48,11 +49,16 @@ def at_stages(replies: DataFrame, stages: Sequence[str]) -> DataFrame:
     return replies.where(F.col("stage").isin(*stages))
 
 
-def latest_replies(replies: DataFrame, stages: Sequence[str]) -> DataFrame:
-    """The last attempt at each request of the given stages, with its ``request_key``."""
+def latest_replies(
+    replies: DataFrame, stages: Sequence[str], only: DataFrame | None = None
+) -> DataFrame:
+    """The last attempt at each request of the given stages, or at ``only`` these requests."""
+    request = ["stage", "request_key"]
     keyed = at_stages(replies, stages).withColumn("request_key", request_key())
     known = keyed.where("request_key IS NOT NULL")
-    return first_per_key(known, ["stage", "request_key"], [F.desc("reply_id")])
+    if only is not None:
+        known = skew_join(known, only, request, "left_semi")
+    return first_per_key(known, request, [F.desc("reply_id")])
 
 
 def with_document(replies: DataFrame) -> DataFrame:

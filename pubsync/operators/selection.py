@@ -13,6 +13,7 @@ from pubsync.operators.ranking import first_per_key
 from pubsync.policy import Policy
 from pubsync.sources.tables import Tables
 
+DUE_TESTS = ("reportable", "recent", "funded", "affiliated")
 FILE_COLUMNS = ("filename", "file_extension", "file_size")
 # A record may have several main files; the first in this order is the one that is sent.
 FILE_ORDER = ("filename", "file_size", "file_extension")
@@ -58,16 +59,25 @@ def lab_links(tables: Tables, policy: Policy) -> DataFrame:
     return skew_join(tables.publication_user, users, "user_id")
 
 
-def linked_works(works: DataFrame, links: DataFrame) -> DataFrame:
-    """The works with at least one link. Links are reduced to ids first, so nothing fans out."""
-    return works.join(links.select("pub_id").distinct(), "pub_id", "left_semi")
+def flag_due(tables: Tables, policy: Policy) -> DataFrame:
+    """Every work with the four `DUE_TESTS`, and ``due`` if it passes all; null means that it fails.
+
+    Links are reduced to distinct ids first, so nothing fans out. Under a filter on ``due`` the
+    optimizer turns the outer joins into inner ones and pushes the other tests to the scan.
+    """
+    works = tables.publications
+    for test, links in {"funded": agency_links, "affiliated": lab_links}.items():
+        linked = links(tables, policy).select("pub_id").distinct().withColumn(test, F.lit(True))
+        works = works.join(linked, "pub_id", "left")
+    tested = works.withColumns(
+        {"reportable": has_reportable_type(policy), "recent": in_reporting_window(policy)}
+    )
+    return tested.withColumn("due", F.expr(" AND ".join(DUE_TESTS)))
 
 
 def due_works(tables: Tables, policy: Policy) -> DataFrame:
     """Recent works of a reportable type that have an agency grant and an author at the lab."""
-    works = tables.publications.where(has_reportable_type(policy) & in_reporting_window(policy))
-    funded = linked_works(works, agency_links(tables, policy))
-    return linked_works(funded, lab_links(tables, policy))
+    return flag_due(tables, policy).where("due")
 
 
 def record_details(records: DataFrame) -> DataFrame:
@@ -96,16 +106,16 @@ def sendable_files(tables: Tables, policy: Policy) -> DataFrame:
     return main_files(tables, policy).where(is_out_of_embargo(policy))
 
 
-def _attach(works: DataFrame, files: DataFrame, policy: Policy) -> DataFrame:
+def with_files(works: DataFrame, files: DataFrame, policy: Policy) -> DataFrame:
+    """A row per work and file row of its record, with ``file_url``. Works without one drop out."""
     return skew_join(works, files, "record_id").withColumn("file_url", file_url("repo_id", policy))
 
 
 def with_each_file(works: DataFrame, files: DataFrame, policy: Policy, *extra: str) -> DataFrame:
-    """A row per work and distinct file of its record. Works without one drop out."""
-    return _attach(works, files.select("record_id", *FILE_COLUMNS, *extra).distinct(), policy)
+    """`with_files` for the distinct `FILE_COLUMNS` and ``extra`` columns."""
+    return with_files(works, files.select("record_id", *FILE_COLUMNS, *extra).distinct(), policy)
 
 
 def with_first_file(works: DataFrame, files: DataFrame, policy: Policy) -> DataFrame:
-    """Each work with the one file that would be sent. Works without one drop out."""
-    first = first_per_key(files.select("record_id", *FILE_COLUMNS), ["record_id"], FILE_ORDER)
-    return _attach(works, first, policy)
+    """Each work with the one file that would be sent. Only these works' files are ranked."""
+    return first_per_key(with_files(works, files, policy), ["pub_id"], FILE_ORDER)

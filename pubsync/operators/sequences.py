@@ -1,7 +1,8 @@
 """Order-dependent calculations over groups of any size.
 
-A window function sends each group through one task. Here the order is cut into spans of about
-equal size; windows run within a span, and only one summary row per span crosses between them.
+A window function sends each group through one task. Unless all groups are found to be small, the
+order is therefore cut into spans of about equal size; windows run within a span, and only one
+summary row per span crosses between them.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pubsync.functions import ColumnOrName, or_zero
 from pubsync.operators.joins import skew_join
 from pubsync.sources.storage import materialize
 
+LARGEST_UNSPLIT_GROUP = 20_000
 _SPANS_PER_PARTITION = 4
 
 
@@ -61,17 +63,20 @@ def look_back(rows: DataFrame, keys: Sequence[str], order: str, **measures: Meas
     """Add each measure, taken over the earlier rows of the same group, as a column.
 
     ``order`` names a numeric column that is filled and unique within a group. Null keys are equal
-    to each other, and without keys the whole table is one group. ``rows`` is read three times, so
+    to each other, and without keys the whole table is one group. ``rows`` is read repeatedly, so
     it should be a stored table.
     """
-    group = F.struct(F.lit(0), *keys)
-    spanned = _with_spans(rows, order).withColumns(
-        {"_group": group, "_span": F.col("_span").cast("int")}
-    )
+    rows = rows.withColumn("_group", F.struct(F.lit(0), *keys))
     earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
+    if rows.groupBy(*keys).count().where(f"count > {LARGEST_UNSPLIT_GROUP}").isEmpty():
+        whole = earlier.partitionBy(*keys or ["_group"]).orderBy(order)
+        nothing = F.lit(None)
+        results = {n: m.merge(m.aggregate(m.value).over(whole), nothing) for n, m in measures.items()}
+        return rows.withColumns(results).drop("_group")
+
+    spanned = _with_spans(rows, order).withColumn("_span", F.col("_span").cast("int"))
     earlier_spans = earlier.partitionBy("_group").orderBy("_span")
     earlier_rows = earlier.partitionBy("_group", "_span").orderBy(order)
-
     carried_in = (
         spanned.groupBy("_group", "_span")
         .agg(*(m.aggregate(m.value).alias(name) for name, m in measures.items()))

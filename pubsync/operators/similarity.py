@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pubsync.operators.joins import skew_join
+from pubsync.session import side_by_side
 from pubsync.sources.storage import materialize
 
 # The number of triples grows with the cube of the words that a set may fail to share. Beyond this
@@ -23,8 +24,9 @@ _MOST_SLACK_FOR_TRIPLES = 10
 
 
 def _identified(rows: DataFrame) -> DataFrame:
-    digest = F.unhex(F.sha2(F.to_json(F.sort_array("words")), 256))
-    return rows.where("size(words) > 0").withColumn("set_id", digest)
+    """Store the rows with their words as one sorted text, which equal sets share, and its digest."""
+    as_text = rows.withColumn("words", F.array_join(F.sort_array("words"), " "))
+    return materialize(as_text.withColumn("set_id", F.unhex(F.md5("words"))))
 
 
 def _ordered_sets(left: DataFrame, right: DataFrame, threshold: Fraction) -> DataFrame:
@@ -34,9 +36,9 @@ def _ordered_sets(left: DataFrame, right: DataFrame, threshold: Fraction) -> Dat
     """
 
     def spelled_out(rows: DataFrame, is_left: bool) -> DataFrame:
-        sets = rows.select("set_id", "words").dropDuplicates(["set_id"])
-        return sets.selectExpr(
-            f"{is_left} AS is_left", "set_id", "size(words) AS size", "explode(words) AS word"
+        sets = rows.select("set_id", "words").distinct().withColumn("words", F.split("words", " "))
+        return sets.withColumn("size", F.size("words")).selectExpr(
+            f"{is_left} AS is_left", "set_id", "size", "explode(words) AS word"
         )
 
     left_words = spelled_out(left, True)
@@ -101,12 +103,13 @@ def _qualifies(shared: str, threshold: Fraction) -> Column:
 def similar_pairs(left: DataFrame, right: DataFrame, threshold: Fraction) -> DataFrame:
     """All pairs of rows whose ``words`` have at least this Jaccard ``similarity``.
 
-    ``words`` is a list without repeats. The other columns of both sides are returned and should
-    be few, such as an id each.
+    ``words`` is a list without repeats or spaces. The other columns of both sides are returned and
+    should be few, such as an id each.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
-    left, right = _identified(left), _identified(right)
+    stored = side_by_side(left.sparkSession, lambda: _identified(left), lambda: _identified(right))
+    left, right = (rows.where("words != ''") for rows in stored)
     sets = materialize(_ordered_sets(left, right, threshold))
     left_sets = sets.where("is_left").selectExpr(
         "set_id AS left_set", "size AS left_size", "known AS left_known"

@@ -12,6 +12,8 @@ from pubsync.operators.joins import skew_join
 from pubsync.policy import Policy
 from pubsync.sources.tables import Tables
 
+# The verdicts for failing each of the tests that make a work due.
+EXEMPTIONS = ("type", "date", "funder", "affiliation")
 UNDEPOSITED = ("no_record", "no_file")
 
 
@@ -48,20 +50,8 @@ def due_verdicts(tables: Tables, policy: Policy) -> DataFrame:
 
 def all_verdicts(tables: Tables, policy: Policy) -> DataFrame:
     """Every work with its ``verdict``, which for one that is not ``due`` is the test it fails."""
-
-    def flagged(works: DataFrame, links: DataFrame, flag: str) -> DataFrame:
-        return works.join(links.selectExpr("pub_id", f"true AS {flag}").distinct(), "pub_id", "left")
-
-    works = flagged(tables.publications, selection.agency_links(tables, policy), "funded")
-    works = flagged(works, selection.lab_links(tables, policy), "affiliated")
-    exemption = first_that_applies(
-        {
-            "type": ~is_true(selection.has_reportable_type(policy)),
-            "date": ~is_true(selection.in_reporting_window(policy)),
-            "funder": F.isnull("funded"),
-            "affiliation": F.isnull("affiliated"),
-        }
-    )
-    return _with_progress(works.withColumn("exemption", exemption), tables, policy).withColumns(
-        {"verdict": F.coalesce("exemption", "verdict"), "due": F.isnull("exemption")}
+    failures = zip(EXEMPTIONS, selection.DUE_TESTS, strict=True)
+    exemption = first_that_applies({verdict: ~is_true(test) for verdict, test in failures})
+    return _with_progress(selection.flag_due(tables, policy), tables, policy).withColumns(
+        {"verdict": F.coalesce(exemption, "verdict"), "due": is_true("due")}
     )

@@ -7,99 +7,127 @@ a rare one. Where the evidence allows several people, the entry is left as it is
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pubsync.functions import first_that_applies
 from pubsync.functions.people import is_group
 from pubsync.functions.text import name_key, non_empty, tidied
 from pubsync.operators.joins import skew_join
 from pubsync.operators.ranking import first_per_key
 from pubsync.policy import DEFAULT_POLICY, Policy
 from pubsync.sources.storage import materialize
-from pubsync.sources.tables import Source, Tables, open_tables
+from pubsync.sources.tables import Source, open_tables
 
 # Where to look for the first name behind an initial, and for a missing email; strongest first.
-GIVEN_NAME_EVIDENCE = {
-    "same_email": ("surname", "initial", "address"),
-    "same_work": ("surname", "initial", "pub_id"),
-    "only_bearer": ("surname", "initial"),
-}
-ADDRESS_EVIDENCE = {
-    "same_work": ("surname", "given", "pub_id"),
-    "only_bearer": ("surname", "given"),
-}
+GIVEN_NAME_EVIDENCE = (("surname", "initial", "address"), ("surname", "initial"))
+ADDRESS_EVIDENCE = (("surname", "given"),)
 
+_SPELLING = ("last_name", "first_name", "email")
+_BLOCK = ["surname", "initial"]
 # One or more single letters of a script that has initials, as `name_key` leaves "J.-P.".
 _ONLY_INITIALS = r"^\p{Ll}( \p{Ll})*$"
 
 
-def _entries(tables: Tables, policy: Policy) -> DataFrame:
-    """The people of known records, with their names and email in comparable form."""
-    people = tables.record_person.where(~is_group("first_name", "last_name", policy)).select(
-        *("record_id", "person_index", "last_name", "first_name", "email"),
-        non_empty(name_key("last_name")).alias("surname"),
-        non_empty(name_key("first_name")).alias("first"),
-        F.when(F.col("email").contains("@"), tidied("email")).alias("address"),
-    )
+def _spellings(people: DataFrame, policy: Policy) -> DataFrame:
+    """The distinct spellings with their ``count``, and their parts in comparable form."""
     first = F.col("first")
-    named = people.where("surname IS NOT NULL").withColumns(
-        {"initial": F.substring(first, 1, 1), "given": F.when(~first.rlike(_ONLY_INITIALS), first)}
+    return (
+        people.where(~is_group("first_name", "last_name", policy))
+        .groupBy(*_SPELLING)
+        .count()
+        .withColumn("surname", non_empty(name_key("last_name")))
+        .withColumn("first", non_empty(name_key("first_name")))
+        .withColumn("initial", F.substring(first, 1, 1))
+        .withColumn("given", F.when(~first.rlike(_ONLY_INITIALS), first))
+        .withColumn("address", F.when(F.col("email").contains("@"), tidied("email")))
     )
-    works = tables.publication_record.select("record_id", "pub_id")
-    return skew_join(named, works, "record_id").distinct()
 
 
-def _completed(entries: DataFrame, value: str, evidence: Mapping[str, Sequence[str]]) -> DataFrame:
-    """Fill ``value`` from the first group that knows exactly one, and note which in ``*_from``."""
-    known, lacking = entries.where(F.isnotnull(value)), entries.where(F.isnull(value))
-    for rule, keys in evidence.items():
-        sole = (
-            known.groupBy(*keys)
-            .agg(F.min(value).alias(rule), F.max(value).alias("other"))
-            .where(f"{rule} = other")
-        )
-        lacking = skew_join(lacking, sole.drop("other"), keys, "left")
-    origin = first_that_applies({rule: F.isnotnull(rule) for rule in evidence})
-    filled = lacking.withColumns({value: F.coalesce(*evidence), f"{value}_from": origin})
-    return known.withColumn(f"{value}_from", F.lit("stated")).unionByName(filled.drop(*evidence))
+def _sole_value(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
+    """The groups that know exactly one ``value``, with it as the column ``name``."""
+    extremes = rows.groupBy(*keys).agg(F.min(value).alias(name), F.max(value).alias("_other"))
+    return extremes.where(f"{name} = _other").drop("_other")
 
 
-def _spelling_preference() -> list[Column | str]:
-    """A spelled-out first name, then mixed case, then the commonest form."""
-    return [F.desc("spelled_out"), F.expr("last = upper(last)"), F.desc("count"), "last", "first"]
+def _completed(rows: DataFrame, value: str, evidence: Sequence[Sequence[str]]) -> DataFrame:
+    """Fill ``value`` from the first kind of group that knows exactly one."""
+    known, lacking = rows.where(F.isnotnull(value)), rows.where(F.isnull(value))
+    for keys in evidence:
+        lacking = skew_join(lacking, _sole_value(known, keys, value, "_sole"), keys, "left")
+        lacking = lacking.withColumn(value, F.coalesce(value, "_sole")).drop("_sole")
+    return known.unionByName(lacking)
 
 
-def author_identity_resolution(
-    spark: SparkSession, source: Source, policy: Policy = DEFAULT_POLICY
-) -> DataFrame:
-    """Each distinct entry of a person on a record, with an ``identity_id`` and completed details.
+def _identities(spellings: DataFrame) -> DataFrame:
+    """Each ``spelling`` with the ``identity`` that it has on its own, and whether that is sure.
 
-    Case, accents, punctuation and padding never matter. An initial is spelled out, and a missing
-    email filled in, where the evidence points to one value; ``name_evidence`` and
-    ``email_evidence`` name the rule. An identity is a name with an email, so namesakes with
-    different emails stay apart. Groups and entries without a surname are left out.
+    It is ``contested`` if several identities share its surname and initial.
     """
-    entries = materialize(_entries(open_tables(spark, source), policy))
-    named = materialize(_completed(entries, "given", GIVEN_NAME_EVIDENCE))
+    named = materialize(_completed(spellings, "given", GIVEN_NAME_EVIDENCE))
     person = F.to_json(F.array("surname", F.coalesce("given", "first"), "address"))
     identified = materialize(
         _completed(named, "address", ADDRESS_EVIDENCE).withColumn("identity_id", F.md5(person))
     )
-
-    spellings = identified.groupBy(
+    # A spelled-out first name is preferred, then mixed case, then the commonest form.
+    preference = [F.expr("NOT (first <=> given)"), F.expr("last_name = upper(last_name)")]
+    preferred = first_per_key(identified, ["identity_id"], [*preference, F.desc("count"), *_SPELLING])
+    identities = preferred.selectExpr(
         "identity_id",
-        F.trim("last_name").alias("last"),
-        F.trim("first_name").alias("first"),
-        F.expr("given_from <=> 'stated' AS spelled_out"),
-    ).count()
-    preferred = first_per_key(spellings, ["identity_id"], _spelling_preference()).selectExpr(
-        "identity_id", "last AS resolved_last_name", "first AS resolved_first_name"
+        """struct(identity_id, trim(last_name) AS resolved_last_name,
+            trim(first_name) AS resolved_first_name, address AS resolved_email) AS identity""",
+    )
+    alone = _sole_value(identified, _BLOCK, "identity_id", "only_identity")
+    resolved = skew_join(skew_join(identified, identities, "identity_id"), alone, _BLOCK, "left")
+    return resolved.select(
+        F.struct(*_SPELLING).alias("spelling"),
+        *(*_BLOCK, "given", "address", "identity"),
+        F.expr("given IS NOT NULL AND address IS NOT NULL AS is_sure"),
+        F.expr("initial IS NOT NULL AND only_identity IS NULL AS contested"),
+    )
+
+
+def _settled_within_works(entries: DataFrame) -> DataFrame:
+    """Give an unsure entry the one fuller identity that its work's records have for the name."""
+    block = ["pub_id", *_BLOCK]
+    fuller = entries.where("given IS NOT NULL").selectExpr(
+        *block, "struct(given, address, identity) AS person"
+    )
+    witnesses = fuller.groupBy(*block).agg(
+        F.expr("min(person.given) = max(person.given) AS one_name"),
+        F.expr("min(person.address) <=> max(person.address) AS one_address"),
+        F.max("person").alias("witness"),
     )
-    return skew_join(identified, preferred, "identity_id").selectExpr(
-        *("record_id", "person_index", "last_name", "first_name", "email", "identity_id"),
-        *("resolved_last_name", "resolved_first_name", "address AS resolved_email"),
-        *("given_from AS name_evidence", "address_from AS email_evidence"),
+    unsure = skew_join(
+        entries.where("NOT is_sure"), witnesses.where("one_name AND one_address"), block, "left"
     )
+    fits = "witness IS NOT NULL AND (address IS NULL OR address = witness.address)"
+    settled = unsure.withColumn("identity", F.expr(f"IF({fits}, witness.identity, identity)"))
+    return entries.where("is_sure").unionByName(settled.select(*entries.columns))
+
+
+def author_identity_resolution(
+    spark: SparkSession, source: Source, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
+    """Each entry of a person on a record, with an ``identity_id`` and completed name and email.
+
+    Case, accents, punctuation and padding never matter. An initial is spelled out, and a missing
+    email filled in, where one value is known for that email, for that name anywhere, or for that
+    name on the same work. An identity is a name with an email, so namesakes with different emails
+    stay apart. Groups and entries without a surname are left out.
+
+    Nearly all the work is done on distinct spellings, which are far fewer than entries.
+    """
+    tables = open_tables(spark, source)
+    spellings = materialize(_spellings(tables.record_person, policy)).where("surname IS NOT NULL")
+    identities = materialize(_identities(spellings))
+    people = tables.record_person.select(
+        "record_id", "person_index", F.struct(*_SPELLING).alias("spelling")
+    )
+    clear = skew_join(people, identities.where("NOT contested"), "spelling")
+    contested = skew_join(people, identities.where("contested"), "spelling")
+    works = tables.publication_record.select("record_id", "pub_id")
+    settled = _settled_within_works(materialize(skew_join(contested, works, "record_id", "left")))
+    columns = ("record_id", "person_index", "spelling.*", "identity.*")
+    return clear.select(*columns).unionByName(settled.select(*columns))

@@ -66,9 +66,11 @@ def payload_contributors(
 ) -> DataFrame:
     """Each work's individual ``persons``, and its group authors and sponsors as organizations."""
     tables = open_tables(spark, source)
-    works = nesting.with_sponsors(tables.publications, selection.agency_links(tables, policy))
-    works = selection.with_current_record(works, tables, policy)
-    works = nesting.with_persons(works, tables.record_person, policy)
+    current = selection.with_current_record(tables.publications, tables, policy)
+    current = current.select("pub_id", "record_id")
+    works = nesting.with_sponsors(current, selection.agency_links(tables, policy))
+    people = tables.record_person.join(current, "record_id", "left_semi")
+    works = nesting.with_persons(works, people, policy)
     return payloads.with_contributors(works, policy).select("pub_id", "persons", "organizations")
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pubsync.functions import is_true
@@ -126,11 +126,16 @@ def _link_label(child: str, key: str) -> list[str]:
     return [f"'{child}' AS child_table", f"'{key}' AS child_column"]
 
 
+def _fingerprint(rows: DataFrame) -> list[Column]:
+    """128 bits that stand for a whole row, so that finding repeats shuffles no text."""
+    values = ", ".join(f"isnull({name}), {name}" for name in rows.columns)
+    return [F.expr(f"xxhash64({half}, {values}) AS half_{half}") for half in range(2)]
+
+
 def _link_figures(tables: Tables, child: str, parent: str) -> DataFrame:
     key, rows = KEYS[parent], tables[child]
-    # A table's own key already tells its rows apart, which saves shuffling its texts.
-    identity = [KEYS[child], key] if child in KEYS else rows.columns
-    children = rows.groupBy(*identity).count().selectExpr(key, "count AS copies", "0 AS parents")
+    identity = [KEYS[child]] if child in KEYS else _fingerprint(rows)
+    children = rows.groupBy(key, *identity).count().selectExpr(key, "count AS copies", "0 AS parents")
     per_value = (
         children.unionByName(tables[parent].selectExpr(key, "0 AS copies", "1 AS parents"))
         .groupBy(key)

@@ -17,9 +17,11 @@ from pubsync.functions.registry import media_files
 from pubsync.functions.text import match_key, title_key, without_placeholder
 from pubsync.operators import ledger, matching, replies, selection
 from pubsync.operators.issues import is_own_record
-from pubsync.operators.joins import one_row_per_key, skew_join
+from pubsync.operators.joins import having_key_in, one_row_per_key, skew_join
 from pubsync.operators.merge import insert_missing
 from pubsync.policy import DEFAULT_POLICY, Policy
+from pubsync.sources.database import Database
+from pubsync.sources.schemas import LEDGER_TABLE
 from pubsync.sources.storage import Folder, Output, job_folder, materialize
 from pubsync.sources.tables import Source, open_tables
 from pubsync.sources.text_files import read_csv_as_text, write_csv
@@ -31,11 +33,12 @@ def doi_backfill(
     policy: Policy = DEFAULT_POLICY,
     output: Output = None,
     registry: Registry | None = None,
+    ledger_store: Database | None = None,
 ) -> DataFrame:
     """Copy DOIs that the registry assigned into this fiscal year's ledger rows that have none.
 
     Failed lookups are skipped. The next ledger is written, and each of its rows is returned with
-    whether it was ``looked_up`` and ``backfilled``.
+    whether it was ``looked_up`` and ``backfilled``. A ``ledger_store`` gets the DOIs as well.
     """
     tables = open_tables(spark, source)
     folder = job_folder(spark, "doi_backfill", output)
@@ -46,8 +49,10 @@ def doi_backfill(
         folder / "lookups",
     )
     lookups = lookups.withColumnRenamed("request_key", ledger.KEY)
-    filled = ledger.set_registry_dois(before, replies.assigned_dois(lookups))
-    after = (folder / "ledger").write_once(lambda: filled)
+    dois = replies.assigned_dois(lookups).select(ledger.KEY, "registry_doi")
+    after = (folder / "ledger").write_once(lambda: ledger.set_registry_dois(before, dois))
+    if ledger_store is not None:
+        ledger_store.upsert(dois, LEDGER_TABLE, ledger.KEY)
     return after.join(lookups.select(ledger.KEY, "stage"), ledger.KEY, "left").selectExpr(
         *(ledger.KEY, "doi", "registry_doi"),
         "stage IS NOT NULL AS looked_up",
@@ -195,14 +200,16 @@ def ledger_relink(
     """
     tables = open_tables(spark, source)
     key = F.concat_ws(":", "key_kind", "key").alias("key")
-    records = skew_join(tables.publication_record, tables.publications, "pub_id", "left_semi")
-    owners = one_row_per_key(records, matching.work_keys(), "pub_id").select(key, "pub_id")
-    owners = materialize(owners.distinct())
-    per_key = owners.groupBy("key").agg(F.count("*").alias("works"), F.min("pub_id").alias("first"))
-
     sent = matching.submissions(tables.submission_ledger, policy)
     listed = one_row_per_key(sent, matching.submission_keys(), ledger.KEY, "sent_pub_id")
-    hits = skew_join(listed.select(ledger.KEY, F.expr("sent_pub_id AS pub_id"), key), per_key, "key")
+    listed = listed.select(ledger.KEY, F.expr("sent_pub_id AS pub_id"), key)
+
+    owners = one_row_per_key(tables.publication_record, matching.work_keys(), "pub_id")
+    owners = having_key_in(owners.select(key, "pub_id"), listed, "key").distinct()
+    owners = materialize(skew_join(owners, tables.publications, "pub_id", "left_semi"))
+    per_key = owners.groupBy("key").agg(F.count("*").alias("works"), F.min("pub_id").alias("first"))
+
+    hits = skew_join(listed, per_key, "key")
     hits = skew_join(hits, owners.withColumn("confirms", F.lit(True)), ["key", "pub_id"], "left")
     per_row = materialize(
         hits.groupBy(ledger.KEY).agg(

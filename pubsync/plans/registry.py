@@ -7,11 +7,18 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pubsync.delivery.outbox import lookup_requests
+from pubsync.delivery.outbox import lookup_requests, search_requests
 from pubsync.delivery.registry import RecordedRegistry, Registry
+from pubsync.errors import InvalidInput
 from pubsync.functions import first_that_applies, or_empty
 from pubsync.functions import registry as fields
-from pubsync.functions.dates import MICROS_PER_MILLISECOND, day_literal, floor_div, from_micros
+from pubsync.functions.dates import (
+    MICROS_PER_MILLISECOND,
+    day_literal,
+    floor_div,
+    from_micros,
+    registry_date,
+)
 from pubsync.functions.documents import is_explicit_null, is_object, member
 from pubsync.functions.links import link
 from pubsync.operators import issues, replies
@@ -19,6 +26,7 @@ from pubsync.operators.ranking import first_per_key
 from pubsync.operators.sequences import distribution
 from pubsync.policy import DEFAULT_POLICY, Policy
 from pubsync.session import side_by_side
+from pubsync.sources.registry_export import searched_records
 from pubsync.sources.storage import Output, job_folder
 from pubsync.sources.tables import Source, open_tables
 
@@ -63,6 +71,39 @@ def issue_report(
     return stored
 
 
+def registry_counts(
+    spark: SparkSession, source: Source, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
+    """The headline of the issue report, without any lookup; a record can count for both problems."""
+    records = open_tables(spark, source).registry_record
+    return issues.problem_counts(issues.flagged_records(records, policy))
+
+
+def search_registry(
+    spark: SparkSession,
+    registry: Registry,
+    policy: Policy = DEFAULT_POLICY,
+    output: Output = None,
+    searches: DataFrame | None = None,
+) -> DataFrame:
+    """Fetch records from the registry into ``records``, a table for the reports in this module.
+
+    ``searches`` has a row per search and a column per parameter. One reply is parsed by one task,
+    so a large site should give many narrow searches. The default is one, for all the site's
+    records since ``policy.search_since``.
+    """
+    if searches is None:
+        searches = spark.range(1).select(
+            F.lit(policy.site_code).alias("site_ownership_code"),
+            registry_date(day_literal(policy.search_since)).alias("date_first_submitted_from"),
+        )
+    folder = job_folder(spark, "registry_search", output)
+    outcomes = registry.deliver(search_requests(searches), [replies.SEARCH], folder / "searches")
+    if failed := outcomes.where("NOT (http_status <=> 200)").select("url_path").first():
+        raise InvalidInput(f"the registry did not answer the search {failed['url_path']}")
+    return (folder / "records").write_once(lambda: searched_records(outcomes, policy))
+
+
 def registry_search_count(
     spark: SparkSession, source: Source, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:

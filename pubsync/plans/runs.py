@@ -148,20 +148,20 @@ def resume_stopped_run(
 
 def run_with_databases(
     spark: SparkSession,
-    source: Database,
+    live: Tables,
     ledger_store: Database,
     registry: Registry,
     policy: Policy = DEFAULT_POLICY,
     output: Output = None,
     options: RunOptions = FULL_RUN,
 ) -> RunResult:
-    """Carry out a run whose source and ledger live in relational databases.
+    """Carry out a run on ``live`` tables, such as `Database.tables`, and a ledger in a database.
 
     Each table is read once, in parallel, into a snapshot. Only the ledger rows that the run added
     or changed are written back, in one transaction.
     """
     folder = job_folder(spark, "run", output)
-    live = source.tables(spark).replace(submission_ledger=ledger_store.read(spark, LEDGER_TABLE))
+    live = live.replace(submission_ledger=ledger_store.read(spark, LEDGER_TABLE))
     tables = take_snapshot(live, folder / "snapshot", [*SOURCE_TABLES, LEDGER_TABLE])
     result = run_reporting(tables, registry, folder, policy, options)
     if not options.dry_run:

@@ -83,10 +83,7 @@ def metadata_updates(
     spark: SparkSession, source: Source, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
     """Eligible works whose record changed after it was sent; a row per submission and file."""
-    tables = open_tables(spark, source)
-    sent = candidates.updatable_submissions(tables, policy)
-    modified = changes.modified_pairs(candidates.eligible_works(tables, policy), sent, policy)
-    updates = selection.with_each_file(modified, selection.sendable_files(tables, policy), policy)
+    updates = candidates.modified_files(open_tables(spark, source), policy)
     return updates.select("registry_id", "sent_repo_id", *_CANDIDATE_COLUMNS)
 
 

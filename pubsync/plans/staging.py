@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pubsync.delivery.outbox import build_outbox
 from pubsync.functions import first_that_applies, is_true, links
 from pubsync.operators import candidates, citations, ledger, selection
+from pubsync.operators.changes import SENDING_ORDER
 from pubsync.operators.replies import MEDIA_STAGES
 from pubsync.policy import DEFAULT_POLICY, Policy
 from pubsync.session import side_by_side
@@ -65,26 +66,35 @@ def ledger_snapshot(
     return write_csv((folder / "snapshot").write(staged), folder / "csv")
 
 
-def candidate_rows(tables: Tables, policy: Policy) -> DataFrame:
-    """Everything that is known of each unreported work, a row per file."""
-    chosen = candidates.new_files(tables, policy).select(
-        "pub_id", "record_id", *selection.FILE_COLUMNS, "file_url"
-    )
-    described = citations.describe(materialize(chosen), tables, policy).withColumns(
+def _described_in_full(files: DataFrame, tables: Tables, policy: Policy, *kept: str) -> DataFrame:
+    chosen = files.select(*kept, "pub_id", "record_id", *selection.FILE_COLUMNS, "file_url")
+    return citations.describe(materialize(chosen), tables, policy).withColumns(
         {"pub_url": links.link(policy.links.work, "pub_id"), "ark": links.ark("repo_id", policy)}
     )
-    return described.select(*CANDIDATE_EXPORT_COLUMNS)
 
 
 def candidate_export(
     spark: SparkSession, source: Source, policy: Policy = DEFAULT_POLICY, output: Output = None
 ) -> DataFrame:
     """Export the unreported works in full as CSV for staff to check, and return it read back."""
-    rows = candidate_rows(open_tables(spark, source), policy)
-    ordered = rows.orderBy("pub_id", *selection.FILE_ORDER)
+    tables = open_tables(spark, source)
+    rows = _described_in_full(candidates.new_files(tables, policy), tables, policy)
+    ordered = rows.select(*CANDIDATE_EXPORT_COLUMNS).orderBy(*SENDING_ORDER)
     return write_csv(ordered, job_folder(spark, "candidate_export", output))
 
 
+def update_candidate_export(
+    spark: SparkSession, source: Source, policy: Policy = DEFAULT_POLICY, output: Output = None
+) -> DataFrame:
+    """Export the modified works in full as CSV, each with its submission, and return it read back."""
+    tables, submission = open_tables(spark, source), ("registry_id", "sent_repo_id")
+    rows = _described_in_full(candidates.modified_files(tables, policy), tables, policy, *submission)
+    if not policy.updates_borrow_conference_name:
+        rows = rows.withColumn("conference_name", F.col("own_conference_name"))
+    ordered = rows.select(*submission, *CANDIDATE_EXPORT_COLUMNS).orderBy(*SENDING_ORDER, *submission)
+    return write_csv(ordered, job_folder(spark, "update_candidate_export", output))
+
+
 def delivery_requests(
     spark: SparkSession, source: Source, policy: Policy = DEFAULT_POLICY, output: Output = None
 ) -> DataFrame:
@@ -109,7 +119,7 @@ def media_fetch(
     """
     tables = open_tables(spark, source)
     works = selection.with_current_record(tables.publications, tables, policy)
-    deposits = selection.with_first_file(works, selection.main_files(tables, policy), policy)
+    deposits = selection.with_files(works, selection.main_files(tables, policy), policy)
 
     content = F.col("file_bytes")
     trailer = F.substr(content, F.greatest(F.length(content) - PDF_TRAILER_BYTES + 1, F.lit(1)))

@@ -15,6 +15,7 @@ from pubsync.sources.storage import Folder
 from pubsync.sources.tables import Tables
 
 REPLAY_BATCHES = 3
+_FEWEST_ROWS_PER_FILE = 50_000
 
 
 @dataclass(frozen=True)
@@ -56,10 +57,12 @@ def arriving_rows(
 
 def replay(tables: Tables, table: str, folder: Folder, batches: int = REPLAY_BATCHES) -> DataFrame:
     """A stored table as a stream of about so many batches, for catching up on its history."""
-    landing = folder / "replayed"
+    landing, context = folder / "replayed", folder.spark.sparkContext
     if not landing.exists():
         rows = tables[table]
-        per_file = math.ceil(rows.count() / batches)
+        per_batch = math.ceil(rows.count() / batches)
+        files_per_batch = min(per_batch // _FEWEST_ROWS_PER_FILE + 1, context.defaultParallelism)
+        per_file = math.ceil(per_batch / files_per_batch)
         landing.publish(rows.write.option("maxRecordsPerFile", per_file).parquet)
     files = len(landing.read(SCHEMAS[table]).inputFiles())
     return arriving_rows(folder.spark, landing, table, math.ceil(files / batches))

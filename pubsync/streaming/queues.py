@@ -43,8 +43,7 @@ def track_new_publications(
         with scratch_table(folder.spark, batch) as touched:
             works = touched.join(due, "pub_id", "left_semi")
             unsent = matching.unsent(works, tables.submission_ledger, policy)
-            their_files = files.join(touched, "record_id", "left_semi")
-            queued = selection.with_first_file(unsent, their_files, policy).select("pub_id", *entry)
+            queued = selection.with_first_file(unsent, files, policy).select("pub_id", *entry)
             judged = works.select("pub_id", "record_id").join(queued, "pub_id", "left")
             queue.apply(judged.withColumn("removed", F.isnull("file_url")), batch_id)
 
