@@ -58,7 +58,8 @@ def _times(count: str, ratio: Fraction, rounding) -> Column:
 
 def _signatures(sets: DataFrame, length: int) -> DataFrame:
     """Each choice of ``length`` prefix words, and the overlap it allows if they come first."""
-    positions, start = [], "0"
+    sets = sets.withColumn("slack", F.expr(f"least(slack, size(known) - {length})"))
+    sets, positions, start = sets.where("slack >= 0"), [], "0"
     for step in range(length):
         sets = sets.withColumn(f"p{step}", F.expr(f"explode(sequence({start}, slack + {step}))"))
         positions.append(f"known[p{step}]")

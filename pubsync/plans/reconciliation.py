@@ -80,12 +80,15 @@ def audit_submissions(
     requests = lookup_requests(listed.select(number.alias(ledger.KEY)), replies.PROBE, policy)
     probes = registry.deliver(requests, [replies.PROBE], folder / "probes")
 
-    verdicts = probes.select("request_key", "stage", replies.probe_problem().alias("reason"))
+    verdicts = probes.select(
+        F.col("request_key").alias("_number"),
+        F.struct(replies.probe_problem().alias("problem")).alias("_probe"),
+    )
     problems = (
-        skew_join(listed.withColumn("request_key", number), verdicts, "request_key", "left")
-        .withColumn("reason", F.expr("IF(stage IS NULL, 'no_reply', reason)"))
+        skew_join(listed.withColumn("_number", number), verdicts, "_number", "left")
+        .withColumn("reason", F.expr("IF(_probe IS NULL, 'no_reply', _probe.problem)"))
         .where("reason IS NOT NULL")
-        .drop("request_key", "stage")
+        .drop("_number", "_probe")
     )
     stored = write_csv(problems, folder / "problems")
     (folder / "count").write(stored.agg(F.count("*").alias("problems")))

@@ -238,11 +238,12 @@ def registry_lookup_refresh(spark: SparkSession, source: Source, output: Output
     fresh = {n: F.expr(f"IF(given_{n} IS NULL, {n}, given_{n}.value)") for n in REFRESHED_MEMBERS}
     is_same = F.struct(*REFRESHED_MEMBERS) == F.struct(*(v.alias(n) for n, v in fresh.items()))
     effect = first_that_applies({"inserted": F.isnull("known"), "unchanged": is_same}, "updated")
+    records = tables.registry_record.drop("effect")
     refreshed = (
-        tables.registry_record.withColumn("known", F.lit(True))
+        records.withColumn("known", F.lit(True))
         .join(latest, "registry_id", "full")
         .withColumns({**fresh, "effect": effect})
-        .select(*tables.registry_record.columns, "effect")
+        .select(*records.columns, "effect")
     )
 
     folder = job_folder(spark, "registry_lookup_refresh", output)

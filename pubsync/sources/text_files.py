@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,10 +13,16 @@ from pubsync.sources.storage import Folder
 
 ISO_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
-_CSV_DIALECT = {"header": True, "escape": '"', "timestampNTZFormat": ISO_TIMESTAMP}
+# Quotes are doubled, as in RFC 4180. Without the second setting the reader drops NUL characters.
+_CSV_DIALECT = {
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "header": True,
+    "timestampNTZFormat": ISO_TIMESTAMP,
+}
 # Null is written as a bare empty field and empty text as "". The reader keeps the two apart only
-# if its null marker is something else, so it gets a code point that text may not contain.
-_UNUSED_NULL_MARKER = "\uffff"
+# if its null marker is something else, so it gets one that no data holds.
+_UNUSED_NULL_MARKER = uuid.uuid4().hex
 
 
 def _nested_fields(schema: StructType) -> list[StructField]:
