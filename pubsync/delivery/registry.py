@@ -15,7 +15,7 @@ from pubsync.policy import Policy
 from pubsync.sources.storage import Folder
 from pubsync.sources.tables import Tables
 
-REQUEST_ID = ["stage", "request_key"]
+REQUEST_ID = ["request_key", "stage"]
 REPLY_COLUMNS = ("reply_id", "received_at", "http_status", "body", "error_text")
 DOWNLOAD_FAILED = "the file could not be downloaded"
 

@@ -23,7 +23,7 @@ from pubsync.sources.storage import materialize
 
 MOST_PARTNERS_PER_KEY = 100
 SENDING_ORDER = ("pub_id", *FILE_ORDER)
-_KEY = ("key_kind", "key")
+_KEY = ("key", "key_kind")
 
 
 def is_modified() -> Column:

@@ -20,12 +20,13 @@ def skew_join(
     Spark splits a skewed partition only if both inputs come straight from a shuffle and nothing
     downstream counts on the join's partitioning. An aggregation on the join key, before or after,
     breaks that and pins the hot key to one task. Joining on a hash of the key as well gives the
-    join shuffles of its own. The key must have the same type on both sides.
+    join shuffles of its own, and sorts faster than texts with a common prefix such as DOIs. The key
+    must have the same type on both sides.
     """
     keys = [on] if isinstance(on, str) else list(on)
     route = F.xxhash64(*keys)
     joined = rows.withColumn("_route", route).join(
-        other.withColumn("_route", route), [*keys, "_route"], how
+        other.withColumn("_route", route), ["_route", *keys], how
     )
     return joined.drop("_route")
 
@@ -35,6 +36,12 @@ def having_key_in(rows: DataFrame, wanted: DataFrame, *key: str) -> DataFrame:
     return skew_join(rows, wanted.select(*key).distinct(), key, "left_semi")
 
 
+def flag_key_in(rows: DataFrame, wanted: DataFrame, key: str, flag: str) -> DataFrame:
+    """Add a never-null ``flag`` for whether the row's key occurs in ``wanted``."""
+    found = wanted.select(key, F.lit(True).alias(flag)).distinct()
+    return skew_join(rows, found, key, "left").withColumn(flag, is_true(flag))
+
+
 def one_row_per_key(rows: DataFrame, keys: Keys, *columns: Column | str) -> DataFrame:
     """``columns`` once for each non-null key of a row, with ``key_kind`` and the ``key`` as text."""
     entries = (

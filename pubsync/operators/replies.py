@@ -53,7 +53,7 @@ def latest_replies(
     replies: DataFrame, stages: Sequence[str], only: DataFrame | None = None
 ) -> DataFrame:
     """The last attempt at each request of the given stages, or at ``only`` these requests."""
-    request = ["stage", "request_key"]
+    request = ["request_key", "stage"]
     keyed = at_stages(replies, stages).withColumn("request_key", request_key())
     known = keyed.where("request_key IS NOT NULL")
     if only is not None:

@@ -56,7 +56,8 @@ def _with_spans(rows: DataFrame, order: str) -> DataFrame:
     spans = _SPANS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
     cuts = rows.approxQuantile(order, [i / spans for i in range(1, spans)], 0.25 / spans)
     splits = [-math.inf, *sorted({0.0, *cuts}), math.inf]
-    return Bucketizer(splits=splits, inputCol=order, outputCol="_span").transform(rows)
+    spanned = Bucketizer(splits=splits, inputCol=order, outputCol="_span").transform(rows)
+    return spanned.withColumn("_span", F.col("_span").cast("int"))
 
 
 def look_back(rows: DataFrame, keys: Sequence[str], order: str, **measures: Measure) -> DataFrame:
@@ -66,26 +67,25 @@ def look_back(rows: DataFrame, keys: Sequence[str], order: str, **measures: Meas
     to each other, and without keys the whole table is one group. ``rows`` is read repeatedly, so
     it should be a stored table.
     """
-    rows = rows.withColumn("_group", F.struct(F.lit(0), *keys))
     earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
+    # The struct makes null keys join; the hash in front of it makes sorting cheap.
+    group = {"_hash": F.xxhash64(F.lit(0), *keys), "_group": F.struct(F.lit(0), *keys)}
+    grouped = rows.withColumns(group)
     if rows.groupBy(*keys).count().where(f"count > {LARGEST_UNSPLIT_GROUP}").isEmpty():
-        whole = earlier.partitionBy(*keys or ["_group"]).orderBy(order)
-        nothing = F.lit(None)
-        results = {n: m.merge(m.aggregate(m.value).over(whole), nothing) for n, m in measures.items()}
-        return rows.withColumns(results).drop("_group")
-
-    spanned = _with_spans(rows, order).withColumn("_span", F.col("_span").cast("int"))
-    earlier_spans = earlier.partitionBy("_group").orderBy("_span")
-    earlier_rows = earlier.partitionBy("_group", "_span").orderBy(order)
-    carried_in = (
-        spanned.groupBy("_group", "_span")
-        .agg(*(m.aggregate(m.value).alias(name) for name, m in measures.items()))
-        .withColumns({name: m.aggregate(name).over(earlier_spans) for name, m in measures.items()})
-    )
-    merged = {
-        name: m.merge(name, m.aggregate(m.value).over(earlier_rows)) for name, m in measures.items()
-    }
-    return spanned.join(carried_in, ["_group", "_span"]).withColumns(merged).drop("_group", "_span")
+        spanned = grouped.withColumns({"_span": F.lit(0), **dict.fromkeys(measures, F.lit(None))})
+    else:
+        spanned = _with_spans(grouped, order)
+        earlier_spans = earlier.partitionBy(*group).orderBy("_span")
+        carried_in = (
+            spanned.groupBy(*group, "_span")
+            .agg(*(m.aggregate(m.value).alias(name) for name, m in measures.items()))
+            .withColumns({n: m.aggregate(n).over(earlier_spans) for n, m in measures.items()})
+        )
+        spanned = spanned.join(carried_in, [*group, "_span"])
+
+    earlier_rows = earlier.partitionBy(*group, "_span").orderBy(order)
+    merged = {n: m.merge(n, m.aggregate(m.value).over(earlier_rows)) for n, m in measures.items()}
+    return spanned.withColumns(merged).drop(*group, "_span")
 
 
 def distribution(

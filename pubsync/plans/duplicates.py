@@ -7,23 +7,17 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pubsync.functions import is_true
 from pubsync.functions.text import words
 from pubsync.operators import candidates, matching
 from pubsync.operators.components import with_cluster_id
 from pubsync.operators.issues import is_own_record
-from pubsync.operators.joins import skew_join
+from pubsync.operators.joins import flag_key_in, skew_join
 from pubsync.operators.similarity import similar_pairs
 from pubsync.policy import DEFAULT_POLICY, Policy
 from pubsync.sources.storage import materialize
 from pubsync.sources.tables import Source, open_tables
 
 
-def _flag_listed(rows: DataFrame, listed: DataFrame, key: str, flag: str) -> DataFrame:
-    found = listed.select(key, F.lit(True).alias(flag)).distinct()
-    return skew_join(rows, found, key, "left").withColumn(flag, is_true(flag))
-
-
 def duplicate_risk_candidates(
     spark: SparkSession, source: Source, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
@@ -35,10 +29,10 @@ def duplicate_risk_candidates(
     flagged = new
     for kind in keys:
         shared = new.groupBy(kind).count().where("count > 1")
-        flagged = _flag_listed(flagged, shared, kind, f"shares_{kind}")
+        flagged = flag_key_in(flagged, shared, kind, f"shares_{kind}")
     registered = tables.registry_record.where(is_own_record(policy))
-    flagged = _flag_listed(flagged, tables.submission_ledger, "pub_id", "in_ledger")
-    flagged = _flag_listed(
+    flagged = flag_key_in(flagged, tables.submission_ledger, "pub_id", "in_ledger")
+    flagged = flag_key_in(
         flagged, registered.selectExpr("site_unique_id AS pub_id"), "pub_id", "in_registry"
     )
     flags = [*(f"shares_{kind}" for kind in keys), "in_ledger", "in_registry"]
@@ -68,7 +62,7 @@ def duplicate_work_clusters(spark: SparkSession, source: Source) -> DataFrame:
     works = tables.publications.select("pub_id")
     records = skew_join(tables.publication_record, works, "pub_id", "left_semi")
     members = with_cluster_id(works, "pub_id", records, matching.work_keys())
-    members = _flag_listed(members, tables.submission_ledger, "pub_id", "reported")
+    members = flag_key_in(members, tables.submission_ledger, "pub_id", "reported")
     clustered = _with_cluster_figures(members, F.bool_or("reported").alias("cluster_reported"))
     return clustered.select("pub_id", "cluster_id", "cluster_size", "cluster_reported")
 

@@ -14,6 +14,13 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.session.timeZone": "UTC",
+    # A run generates more classes than the default of 100 holds, and would compile them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Stream state grows with the number of keys, so it is kept on disk rather than on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # A speculative copy of a delivery task would race the original for the same requests.
     "spark.speculation": "false",
     # Recording the Python call site of every column expression slows down plan building.

@@ -182,7 +182,7 @@ def track_stuck_requests(log: DataFrame, folder: Folder) -> StreamJob:
     A late success can fall anywhere in a streak, so the attempts are kept in a table, and each
     batch works out anew the streaks of the requests that it touches.
     """
-    request = ["stage", "request_key"]
+    request = ["request_key", "stage"]
     attempts = StreamTable(
         folder / "attempts",
         """stage string, request_key bigint, reply_id bigint, received_at timestamp_ntz,

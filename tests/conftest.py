@@ -17,7 +17,6 @@ def spark():
         {
             "spark.sql.shuffle.partitions": "4",
             "spark.driver.memory": "4g",
-            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.ui.showConsoleProgress": "false",
             # A zone with daylight saving time, to show that no result depends on the zone.
             "spark.sql.session.timeZone": "America/Los_Angeles",
