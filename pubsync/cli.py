@@ -33,7 +33,8 @@ def find_jobs() -> dict[str, Callable[..., DataFrame]]:
     jobs = {}
     for package in (plans, streaming, models):
         for entry in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, job in inspect.getmembers(importlib.import_module(entry.name), inspect.isfunction):
+            module = importlib.import_module(entry.name)
+            for name, job in inspect.getmembers(module, inspect.isfunction):
                 signature = inspect.signature(job)
                 takes_source = list(signature.parameters)[:2] == ["spark", "source"]
                 if takes_source and signature.return_annotation == "DataFrame" and name[0] != "_":
@@ -94,7 +95,8 @@ def _ingest(spark: SparkSession, args: argparse.Namespace, config: SiteConfig) -
 
 
 def _job(spark: SparkSession, args: argparse.Namespace, config: SiteConfig) -> DataFrame:
-    job, tables, folder = find_jobs()[args.name], _tables(spark, args, config), Folder(spark, args.output)
+    job = find_jobs()[args.name]
+    tables, folder = _tables(spark, args, config), Folder(spark, args.output)
     offered = {
         "policy": config.policy,
         "output": folder / "files",
@@ -113,7 +115,9 @@ def _parser() -> argparse.ArgumentParser:
         "--table", action="append", default=[], metavar="NAME=PATH", help="one table from elsewhere"
     )
     shared.add_argument("--config", help="TOML file with the site's policy and connections")
-    shared.add_argument("--as-of", type=date.fromisoformat, default=date.today(), help="default: today")
+    shared.add_argument(
+        "--as-of", type=date.fromisoformat, default=date.today(), help="default: today"
+    )
 
     parser = argparse.ArgumentParser(prog="pubsync", description="Report funded publications.")
     commands = parser.add_subparsers(dest="command", required=True)

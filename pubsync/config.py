@@ -25,6 +25,10 @@ class SiteConfig:
     source_database: Database | None = None
     ledger_database: Database | None = None
 
+    def __post_init__(self):
+        if self.ledger_database and not self.registry:
+            raise InvalidInput("[ledger_database] needs [registry]: rehearsals must not reach it")
+
 
 _CONNECTIONS = {"registry": Endpoint, "source_database": Database, "ledger_database": Database}
 

@@ -193,6 +193,10 @@ class HttpRegistry(Registry):
     endpoint: Endpoint
     staged_files: DataFrame | None = None
 
+    @property
+    def address(self) -> str:
+        return self.endpoint.base_url
+
     def answer(self, requests: DataFrame, stages: Sequence[str], receipts: Folder) -> DataFrame:
         endpoint, uri, kept = self.endpoint, receipts.uri, requests.columns
         added = ", ".join(f"{name} {types[0]}" for name, types in _OUTCOME_TYPES.items())

@@ -53,7 +53,8 @@ def _routed(requests: DataFrame, *ids: str) -> DataFrame:
 
 def metadata_requests(payloads: DataFrame) -> DataFrame:
     """A create for each new work and a replace for each update."""
-    stage = F.when(F.col("flow") == NEW, replies.METADATA_CREATE).otherwise(replies.METADATA_REPLACE)
+    is_new = F.col("flow") == NEW
+    stage = F.when(is_new, replies.METADATA_CREATE).otherwise(replies.METADATA_REPLACE)
     columns = ("flow", "request_key", "payload", *_FILE_VALUES, *_METADATA_VALUES)
     return _routed(payloads.select(stage.alias("stage"), *columns), "request_key")
 

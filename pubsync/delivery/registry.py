@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from pubsync.operators import replies
 from pubsync.operators.joins import skew_join
+from pubsync.operators.replies import REQUEST_ID
 from pubsync.policy import Policy
-from pubsync.sources.storage import Folder
+from pubsync.sources.storage import Folder, materialize
 from pubsync.sources.tables import Tables
 
-REQUEST_ID = ["request_key", "stage"]
 REPLY_COLUMNS = ("reply_id", "received_at", "http_status", "body", "error_text")
 DOWNLOAD_FAILED = "the file could not be downloaded"
 
@@ -27,6 +27,11 @@ class Registry(ABC):
     upload whose file could not be fetched. A failed call is an outcome too, never an exception.
     """
 
+    @property
+    def address(self) -> str:
+        """Tells registries apart, so that the outcomes of a rehearsal never pass for real ones."""
+        return "recorded replies"
+
     @abstractmethod
     def answer(self, requests: DataFrame, stages: Sequence[str], receipts: Folder) -> DataFrame:
         """The outcomes of requests at the given stages, as a plan that sends when it is run."""
@@ -36,6 +41,7 @@ class Registry(ABC):
 
         Everything downstream reads the stored table, so that no recomputation can send again.
         """
+        folder.claim("registry.txt", self.address)
         outcomes = folder / "outcomes"
         return outcomes.write_once(lambda: self.answer(requests, stages, folder / "receipts"))
 
@@ -63,13 +69,17 @@ class RecordedRegistry(Registry):
     tables: Tables
 
     def answer(self, requests: DataFrame, stages: Sequence[str], receipts: Folder) -> DataFrame:
-        asked, attempted = requests.select(*REQUEST_ID), F.lit(True)
+        recorded = replies.replies_to(requests, self.tables.registry_reply, stages)
+        # Joining on the flag as well leaves an upload without a reply if it was never attempted.
+        answers = replies.latest_replies(recorded).select(
+            *REQUEST_ID, F.lit(True).alias("attempted"), *REPLY_COLUMNS
+        )
+        attempted = F.lit(True)
         if has_uploads(stages):
             served = self.tables.file_download.where("http_status = 200")
-            requests = with_downloads(requests, stages, served.selectExpr("file_url", "true served"))
+            served = served.selectExpr("file_url", "true AS served")
+            requests = with_downloads(requests, stages, served)
             attempted = F.coalesce("served", ~F.col("stage").isin(*replies.MEDIA_STAGES))
-        last = replies.latest_replies(self.tables.registry_reply, stages, only=asked)
-        answers = last.select(*REQUEST_ID, F.lit(True).alias("attempted"), *REPLY_COLUMNS)
         return (
             requests.withColumn("attempted", attempted)
             .drop("served")
@@ -89,12 +99,20 @@ class ResumingRegistry(Registry):
     registry: Registry
     policy: Policy
 
+    @property
+    def address(self) -> str:
+        return self.registry.address
+
     def answer(self, requests: DataFrame, stages: Sequence[str], receipts: Folder) -> DataFrame:
-        decoded = replies.decode_metadata(replies.at_stages(self.stored, stages), self.policy)
-        successes = decoded.where(
+        stored = replies.replies_to(requests, self.stored, stages)
+        successes = replies.decode_metadata(stored, self.policy).where(
             f"IF(stage = '{replies.METADATA_CREATE}', accepted_id IS NOT NULL, success)"
         )
-        settled = replies.latest_replies(successes, stages).select(*REQUEST_ID, *REPLY_COLUMNS)
-        reused = requests.join(settled, REQUEST_ID).selectExpr("*", "true attempted", "true reused")
-        sent = self.registry.answer(requests.join(settled, REQUEST_ID, "left_anti"), stages, receipts)
+        settled = replies.latest_replies(successes).select(*REQUEST_ID, *REPLY_COLUMNS)
+        known = materialize(requests.join(settled, REQUEST_ID, "left"))
+        reused = known.where("reply_id IS NOT NULL").withColumns(
+            {"attempted": F.lit(True), "reused": F.lit(True)}
+        )
+        unsettled = known.where("reply_id IS NULL").drop(*REPLY_COLUMNS)
+        sent = self.registry.answer(unsettled, stages, receipts)
         return reused.unionByName(sent.withColumn("reused", F.lit(False)))

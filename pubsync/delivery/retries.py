@@ -99,6 +99,17 @@ def _starting_states(tables: Tables, policy: Policy) -> DataFrame:
     )
 
 
+def _next_pages(active: DataFrame, log: DataFrame, page_size: int) -> DataFrame:
+    """Each active row's ``page``: its oldest unused replies of either stage, decoded."""
+    unused = skew_join(log, active.select(KEY, "state"), KEY).where(
+        _is_unused(F.struct("reply_id", "stage"), F.col("state"))
+    )
+    reply = ("reply_id", "stage", "update_action", *MEDIA_OUTCOME_COLUMNS)
+    decoded = replies.decode_media(unused).select(KEY, *reply).distinct()
+    oldest = top_per_key(decoded, [KEY, "stage"], ["reply_id"], page_size, "place")
+    return oldest.groupBy(KEY).agg(F.sort_array(F.collect_list(F.struct(*reply))).alias("page"))
+
+
 def replay_retries(tables: Tables, policy: Policy, page_size: int = REPLIES_PER_PASS) -> DataFrame:
     """Where repeated file updates end when each request takes its oldest unused recorded reply.
 
@@ -106,24 +117,18 @@ def replay_retries(tables: Tables, policy: Policy, page_size: int = REPLIES_PER_
     a page of its own next replies. Only rows that use up a whole page go into another pass, which
     bounds a row's memory however many replies it has.
     """
-    log = replies.decode_media(replies.at_stages(tables.registry_reply, replies.MEDIA_STAGES))
-    reply = F.struct("reply_id", "stage", "update_action", *MEDIA_OUTCOME_COLUMNS)
-    log = log.select(KEY, "stage", "reply_id", reply.alias("reply"))
+    log = replies.at_stages(tables.registry_reply, replies.MEDIA_STAGES)
     updates = F.aggregate(F.slice(or_empty("page"), 1, page_size), "state", _one_update)
 
     active = materialize(_starting_states(tables, policy))
     finished = active.limit(0)
     while not active.isEmpty():
-        unused = skew_join(log, active.select(KEY, "state"), KEY)
-        unused = unused.where(_is_unused(F.col("reply"), F.col("state"))).drop("state").distinct()
-        pages = (
-            top_per_key(unused, [KEY, "stage"], ["reply_id"], page_size, "place")
-            .groupBy(KEY)
-            .agg(F.sort_array(F.collect_list("reply")).alias("page"))
-        )
         advanced = materialize(
-            active.join(pages, KEY, "left").select(
-                KEY, F.col("state.replies_used").alias("used_before"), updates.alias("state"), "files"
+            active.join(_next_pages(active, log, page_size), KEY, "left").select(
+                KEY,
+                F.col("state.replies_used").alias("used_before"),
+                updates.alias("state"),
+                "files",
             )
         )
         may_go_on = F.expr(f"state.replies_used - used_before = {page_size:d}")

@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 
 from pubsync.delivery import outbox, run_log
 from pubsync.delivery.registry import Registry
-from pubsync.errors import InvalidInput
 from pubsync.functions.text import translate
 from pubsync.operators import ledger as ledgers
 from pubsync.operators import replies
@@ -71,29 +70,24 @@ class RunResult:
     summary: DataFrame | None = None
 
 
-def _claim(folder: Folder, policy: Policy, options: RunOptions) -> None:
-    """Refuse to continue a run that was started with other settings."""
+def _settings(policy: Policy, options: RunOptions) -> str:
     works = "a table" if isinstance(options.only_works, DataFrame) else sorted(options.only_works)
-    settings = f"{policy}\nflows={sorted(options.flows)} cap={options.batch_cap} works={works}\n"
-    note = folder / "settings.txt"
-    if not note.exists():
-        note.write_note(settings)
-    elif note.read_note() != settings:
-        raise InvalidInput(f"{folder.path} holds a run with other settings; see {note.path}")
+    return f"{policy}\nflows={sorted(options.flows)} cap={options.batch_cap} works={works}\n"
 
 
 def _work_list(spark: SparkSession, works: DataFrame | Sequence[int]) -> DataFrame | None:
     if isinstance(works, DataFrame):
         listed = works.where("pub_id IS NOT NULL")
         return None if listed.isEmpty() else listed
-    return spark.createDataFrame([(pub_id,) for pub_id in works], "pub_id bigint") if works else None
+    rows = [(pub_id,) for pub_id in works]
+    return spark.createDataFrame(rows, "pub_id bigint") if rows else None
 
 
 def prepare_run(
     tables: Tables, folder: Folder, policy: Policy, options: RunOptions
 ) -> tuple[DataFrame, DataFrame]:
     """Fix the starting ledger and write the outbox; returns both. Nothing is sent yet."""
-    _claim(folder, policy, options)
+    folder.claim("settings.txt", _settings(policy, options))
     ledger = (folder / "ledger_before").write_once(lambda: tables.submission_ledger)
 
     def build() -> DataFrame:
@@ -150,7 +144,8 @@ def run_reporting(
     if options.dry_run:
         documents = folder / "payloads"
         if "payload" in requests.columns and not documents.exists():
-            typed = requests.withColumn("submission_type", translate(F.col("flow"), SUBMISSION_TYPES))
+            submission_type = translate(F.col("flow"), SUBMISSION_TYPES)
+            typed = requests.withColumn("submission_type", submission_type)
             text_files.write_payload_documents(typed.where("payload IS NOT NULL"), documents)
         return RunResult(folder, before, requests, before)
 
@@ -159,7 +154,8 @@ def run_reporting(
     ledger = apply_updates(before, outcomes, options.flows, policy)
     uploads = None
     if NEW in options.flows:
-        follow_ups = outbox.first_uploads(ledgers.additions(accepted_works(outcomes, policy), before))
+        added = ledgers.additions(accepted_works(outcomes, policy), before)
+        follow_ups = outbox.first_uploads(added)
         uploads = registry.deliver(follow_ups, [replies.MEDIA_CREATE], folder / "first_uploads")
         ledger = add_new_works(ledger, _by_registry_id(uploads, NEW), policy)
 

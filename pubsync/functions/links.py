@@ -41,5 +41,6 @@ def bare_doi(doi: ColumnOrName, policy: Policy) -> Column:
     """A DOI in lower case without the resolver's address; null if what is left is no DOI."""
     resolver = policy.links.doi.lower()
     text = tidied(doi)
-    bare = F.when(text.startswith(resolver), F.substr(text, F.lit(len(resolver) + 1))).otherwise(text)
+    rest = F.substr(text, F.lit(len(resolver) + 1))
+    bare = F.when(text.startswith(resolver), rest).otherwise(text)
     return F.when(bare.startswith("10."), bare)

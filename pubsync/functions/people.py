@@ -19,7 +19,7 @@ AUTHOR_PROPERTIES = tuple(name for name, kind in PERSON_TYPES.items() if kind ==
 
 
 def roles(source_property: ColumnOrName) -> list[Column]:
-    """The columns ``type`` and ``contributor_type``; both are null for lists such as translators."""
+    """The columns ``type`` and ``contributor_type``; both are null for, say, translators."""
     name = folded(source_property)
     return [
         translate(name, PERSON_TYPES).alias("type"),

@@ -36,7 +36,9 @@ def _labelled_works(tables: Tables, policy: Policy) -> DataFrame:
 
 def _texts(tables: Tables) -> DataFrame:
     headings = tables.publications.selectExpr(
-        "pub_id", "true AS is_heading", "concat_ws(' ', title, canonical_journal_title, journal) text"
+        "pub_id",
+        "true AS is_heading",
+        "concat_ws(' ', title, canonical_journal_title, journal) AS text",
     )
     abstracts = tables.publication_record.selectExpr("pub_id", "false", "abstract")
     return headings.union(abstracts.where("abstract IS NOT NULL"))
@@ -60,9 +62,11 @@ def missing_funding_model(
     works, texts = materialize(_labelled_works(tables, policy)), _texts(tables)
     labelled = skew_join(texts, training.learning_rows(works, "funded"), "pub_id")
     examples = training.with_prior(
-        labelled.selectExpr("text", "double(funded) AS label", "1 AS weight"), F.lit("").alias("text")
+        labelled.selectExpr("text", "double(funded) AS label", "1 AS weight"),
+        blank=F.lit("").alias("text"),
     )
-    model = training.fit_and_reload(NaiveBayes(smoothing=_SMOOTHING), _with_features(examples), folder)
+    estimator = NaiveBayes(smoothing=_SMOOTHING)
+    model = training.fit_and_reload(estimator, _with_features(examples), folder)
 
     prior = float(model.pi[1] - model.pi[0])
     log_odds = vector_to_array(F.col("rawPrediction"))

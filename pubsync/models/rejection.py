@@ -49,7 +49,9 @@ def _examples(tables: Tables, policy: Policy) -> DataFrame:
         .join(labels, "pub_id", "left")
         .join(people, "record_id", "left")
         .select(
-            *("pub_id", "rejected", training.is_held_out("pub_id")),
+            "pub_id",
+            "rejected",
+            training.is_held_out("pub_id"),
             training.feature_array(WARNING_SIGNS),
         )
     )

@@ -62,9 +62,9 @@ def release_delay_model(
     examples = training.with_prior(known, training.feature_array("0" for _ in PREDICTORS))
     estimator = LinearRegression(solver="normal", regParam=1e-3, weightCol="weight")
     model = training.fit_and_reload(estimator, training.with_features(examples), folder)
+    bounded = f"least(greatest(prediction, 0), {math.log(_LONGEST_DELAY_HOURS)})"
     scored = model.transform(training.with_features(records)).selectExpr(
-        *("registry_id", "actual_hours", "held_out"),
-        f"expm1(least(greatest(prediction, 0), {math.log(_LONGEST_DELAY_HOURS)})) AS predicted_hours",
+        "registry_id", "actual_hours", "held_out", f"expm1({bounded}) AS predicted_hours"
     )
     quality = scored.where("held_out").selectExpr(
         "count(actual_hours) AS held_out",

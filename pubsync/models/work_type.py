@@ -48,7 +48,9 @@ def publication_type_model(
         )
     )
     learning = training.learning_rows(works, "known_type")
-    counted = materialize(learning.groupBy("traits", "known_type").agg(F.count("*").alias("weight")))
+    counted = materialize(
+        learning.groupBy("traits", "known_type").agg(F.count("*").alias("weight"))
+    )
     by_frequency = counted.groupBy("known_type").agg(F.sum("weight").alias("works"))
     types = [row[0] for row in by_frequency.orderBy(F.desc("works"), "known_type").take(MOST_TYPES)]
     (folder / "types.json").write_note(json.dumps(types))

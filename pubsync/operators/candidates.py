@@ -6,7 +6,6 @@ from collections.abc import Collection
 from functools import reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from pubsync.operators import changes, matching, selection
 from pubsync.operators.joins import having_key_in
@@ -47,11 +46,12 @@ def new_works(tables: Tables, policy: Policy) -> DataFrame:
 
 
 def updatable_submissions(tables: Tables, policy: Policy) -> DataFrame:
-    return matching.submissions(tables.submission_ledger, policy).where(matching.is_updatable(policy))
+    sent = matching.submissions(tables.submission_ledger, policy)
+    return sent.where(matching.is_updatable(policy))
 
 
 def modified_files(tables: Tables, policy: Policy) -> DataFrame:
-    """Submissions that are older than an eligible work's record, with each of its sendable files."""
+    """Submissions that are older than an eligible work's record, with each sendable file."""
     sent = updatable_submissions(tables, policy)
     modified = changes.modified_pairs(eligible_works(tables, policy), sent, policy)
     return selection.with_each_file(modified, selection.sendable_files(tables, policy), policy)
@@ -76,7 +76,12 @@ def _sendable_or_not(tables: Tables, policy: Policy) -> DataFrame:
     files = selection.with_files(works, selection.main_files(tables, policy), policy)
     return files.withColumn("released", selection.is_out_of_embargo(policy)).selectExpr(
         *_ITEM_COLUMNS,
-        *("file_extension", "title", "repo_id", "doi", "modified_when", "released"),
+        "file_extension",
+        "title",
+        "repo_id",
+        "doi",
+        "modified_when",
+        "released",
         "due AND released AS sendable",
     )
 

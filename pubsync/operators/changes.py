@@ -124,4 +124,5 @@ def first_stale_file(files: DataFrame, sent: DataFrame, policy: Policy, crowded:
         pairs = contending_files(files, sent, policy).where(upload_reason().isNotNull())
     else:
         pairs = stale_file_pairs(files, sent, policy)
-    return first_per_key(pairs.select(*sent.columns, *files.columns), ["registry_id"], SENDING_ORDER)
+    pairs = pairs.select(*sent.columns, *files.columns)
+    return first_per_key(pairs, ["registry_id"], SENDING_ORDER)

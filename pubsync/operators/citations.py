@@ -76,4 +76,5 @@ def describe(chosen: DataFrame, tables: Tables, policy: Policy) -> DataFrame:
     records = selection.record_details(of_records(tables.publication_record)).drop("pub_id")
     records = nesting.with_persons(records, of_records(tables.record_person), policy)
     records = nesting.with_supplements(records, of_records(tables.record_file), policy)
-    return with_citation(skew_join(skew_join(chosen, works, "pub_id"), records, "record_id"), policy)
+    widened = skew_join(skew_join(chosen, works, "pub_id"), records, "record_id")
+    return with_citation(widened, policy)

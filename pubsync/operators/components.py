@@ -33,7 +33,8 @@ def _lowest_neighbours(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand each node's higher neighbours on to its lowest neighbour."""
     parents = _lowest_neighbours(edges).withColumnRenamed("high", "low")
-    return skew_join(edges, parents, "low", "left").selectExpr("high", "coalesce(lowest, low) AS low")
+    handed_on = skew_join(edges, parents, "low", "left")
+    return handed_on.selectExpr("high", "coalesce(lowest, low) AS low")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:

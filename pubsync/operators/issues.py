@@ -22,12 +22,14 @@ def is_own_record(policy: Policy) -> Column:
 
 
 def site_records(records: DataFrame, since: date, policy: Policy) -> DataFrame:
-    return records.where(is_own_record(policy) & (F.col("date_first_submitted") >= day_literal(since)))
+    is_recent = F.col("date_first_submitted") >= day_literal(since)
+    return records.where(is_own_record(policy) & is_recent)
 
 
 def flagged_records(records: DataFrame, policy: Policy) -> DataFrame:
     """The site's recent records once for each ``problem`` that they have."""
-    recent = site_records(records, policy.issues_since, policy).where(" OR ".join(PROBLEMS.values()))
+    has_problem = " OR ".join(PROBLEMS.values())
+    recent = site_records(records, policy.issues_since, policy).where(has_problem)
     problems = (F.when(F.expr(test), problem) for problem, test in PROBLEMS.items())
     return recent.withColumn("problem", F.explode(F.array_compact(F.array(*problems))))
 

@@ -43,7 +43,7 @@ def flag_key_in(rows: DataFrame, wanted: DataFrame, key: str, flag: str) -> Data
 
 
 def one_row_per_key(rows: DataFrame, keys: Keys, *columns: Column | str) -> DataFrame:
-    """``columns`` once for each non-null key of a row, with ``key_kind`` and the ``key`` as text."""
+    """``columns`` once for each non-null key of a row, with ``key_kind`` and ``key`` as text."""
     entries = (
         F.struct(F.lit(kind).alias("key_kind"), key.cast("string").alias("key"))
         for kind, key in keys.items()

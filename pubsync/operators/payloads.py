@@ -77,7 +77,8 @@ def _document(policy: Policy) -> Column:
             members[name] = F.concat(fixed, elements(F.parse_json(_to_json(members[name]))))
     for name, value in policy.template.members.items():
         fixed = F.parse_json(_json_literal(value))
-        members[name] = F.coalesce(members[name].cast("variant"), fixed) if name in members else fixed
+        own = members.get(name, F.lit(None))
+        members[name] = F.coalesce(own.cast("variant"), fixed)
     return _to_json(F.struct(*(value.alias(name) for name, value in members.items())))
 
 

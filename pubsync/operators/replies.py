@@ -21,6 +21,8 @@ COMMENT_LOOKUP = "comment_lookup"
 PROBE = "probe"
 SEARCH = "search"
 
+REQUEST_ID = ["request_key", "stage"]
+
 # What an upload's outcome does to its ledger row.
 RECORD, TOMBSTONE, SKIP = "record", "tombstone", "skip"
 
@@ -30,11 +32,6 @@ EMPTY_PROBE_RESULT = '<records start="0" rows="0" numfound="0">'
 _END_OF_BODY = "end of the reply body"
 
 
-def request_key() -> Column:
-    """The id under which a request is logged: the work's until the registry has given its own."""
-    return F.expr(f"IF(stage = '{METADATA_CREATE}', pub_id, registry_id)")
-
-
 def upload_stage(media_id: ColumnOrName) -> Column:
     """A file is created unless the ledger knows the id of one to replace."""
     return F.when(column(media_id).isNull(), MEDIA_CREATE).otherwise(MEDIA_REPLACE)
@@ -49,16 +46,21 @@ def at_stages(replies: DataFrame, stages: Sequence[str]) -> DataFrame:
     return replies.where(F.col("stage").isin(*stages))
 
 
-def latest_replies(
-    replies: DataFrame, stages: Sequence[str], only: DataFrame | None = None
-) -> DataFrame:
-    """The last attempt at each request of the given stages, or at ``only`` these requests."""
-    request = ["request_key", "stage"]
-    keyed = at_stages(replies, stages).withColumn("request_key", request_key())
-    known = keyed.where("request_key IS NOT NULL")
-    if only is not None:
-        known = skew_join(known, only, request, "left_semi")
-    return first_per_key(known, request, [F.desc("reply_id")])
+def with_request_key(replies: DataFrame) -> DataFrame:
+    """The replies that name their request: by the work's id until the registry gives its own."""
+    key = F.expr(f"IF(stage = '{METADATA_CREATE}', pub_id, registry_id)")
+    return replies.withColumn("request_key", key).where("request_key IS NOT NULL")
+
+
+def replies_to(requests: DataFrame, log: DataFrame, stages: Sequence[str]) -> DataFrame:
+    """All attempts at these requests. Naming their ``stages`` lets the scan skip the others."""
+    keyed = with_request_key(at_stages(log, stages))
+    return skew_join(keyed, requests.select(*REQUEST_ID), REQUEST_ID, "left_semi")
+
+
+def latest_replies(keyed: DataFrame) -> DataFrame:
+    """The last attempt at each request."""
+    return first_per_key(keyed, REQUEST_ID, [F.desc("reply_id")])
 
 
 def with_document(replies: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ _MOST_SLACK_FOR_TRIPLES = 10
 
 
 def _identified(rows: DataFrame) -> DataFrame:
-    """Store the rows with their words as one sorted text, which equal sets share, and its digest."""
+    """Store the rows with their words as one sorted text and its digest, alike for equal sets."""
     as_text = rows.withColumn("words", F.array_join(F.sort_array("words"), " "))
     return materialize(as_text.withColumn("set_id", F.unhex(F.md5("words"))))
 
@@ -79,7 +79,8 @@ def _candidates(sets: DataFrame, threshold: Fraction) -> DataFrame:
 
     def signatures(side: DataFrame, least: Column, most: Column) -> DataFrame:
         triples = _signatures(side.where((most >= smallest) & (least <= largest)), 3)
-        return triples.unionByName(_signatures(side.where((least < smallest) | (most > largest)), 1))
+        singles = _signatures(side.where((least < smallest) | (most > largest)), 1)
+        return triples.unionByName(singles)
 
     size = F.col("size")
     left = signatures(sets.where("is_left"), size, size).selectExpr(

@@ -20,12 +20,13 @@ UNDEPOSITED = ("no_record", "no_file")
 def _with_progress(works: DataFrame, tables: Tables, policy: Policy) -> DataFrame:
     """Add the ``verdict`` that a work has if it is due, and the facts behind it."""
     records = selection.record_details(selection.latest_records(tables.publication_record, policy))
+    release = F.struct("embargo_release_date", "filename", "file_size")
     files = (
         selection.main_files(tables, policy)
         .groupBy("record_id")
         .agg(
             F.bool_or(selection.is_out_of_embargo(policy)).alias("has_sendable_file"),
-            F.min(F.struct("embargo_release_date", "filename", "file_size")).alias("first_released"),
+            F.min(release).alias("first_released"),
         )
     )
     deposited = skew_join(works.join(records, "pub_id", "left"), files, "record_id", "left")

@@ -169,7 +169,8 @@ def backlog_by_month(
     totals = monthly.withColumns(
         {"backlog": F.sum(F.expr("arrived - cleared")).over(in_order), "span": span}
     )
-    return totals.withColumn("later", F.expr("explode(sequence(0, coalesce(span - 1, 0)))")).selectExpr(
+    later = F.expr("explode(sequence(0, coalesce(span - 1, 0)))")
+    return totals.withColumn("later", later).selectExpr(
         "add_months(month, later) AS month_start",
         "IF(later = 0, arrived, 0) AS arrived",
         "IF(later = 0, cleared, 0) AS cleared",

@@ -24,7 +24,8 @@ def duplicate_risk_candidates(
     """New works that would probably become duplicates at the registry, with the signs of it."""
     tables = open_tables(spark, source)
     keys = matching.work_keys()
-    new = materialize(candidates.new_works(tables, policy).withColumns(keys).select("pub_id", *keys))
+    keyed = candidates.new_works(tables, policy).withColumns(keys)
+    new = materialize(keyed.select("pub_id", *keys))
 
     flagged = new
     for kind in keys:

@@ -1,4 +1,4 @@
-"""Figures from mergeable sketches, where an exact answer would cost a shuffle of the whole table."""
+"""Figures from mergeable sketches, where an exact answer would shuffle a whole table."""
 
 from __future__ import annotations
 
@@ -93,8 +93,8 @@ def approx_heavy_keys(spark: SparkSession, source: Source, share: float = 0.01)
     tables = open_tables(spark, source)
 
     def suspects_counted(table: str, name: str) -> DataFrame:
-        values = tables[table].select((folded(name) if name == "doi" else F.col(name)).alias("value"))
-        values = values.dropna()
+        value = folded(name) if name == "doi" else F.col(name)
+        values = tables[table].select(value.alias("value")).dropna()
         suspects = values.freqItems(["value"], share / 2).selectExpr(
             "explode(value_freqItems) AS value", "true AS suspect"
         )

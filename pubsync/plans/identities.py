@@ -71,8 +71,13 @@ def _identities(spellings: DataFrame) -> DataFrame:
         _completed(named, "address", ADDRESS_EVIDENCE).withColumn("identity_id", F.md5(person))
     )
     # A spelled-out first name is preferred, then mixed case, then the commonest form.
-    preference = [F.expr("NOT (first <=> given)"), F.expr("last_name = upper(last_name)")]
-    preferred = first_per_key(identified, ["identity_id"], [*preference, F.desc("count"), *_SPELLING])
+    preference = [
+        F.expr("NOT (first <=> given)"),
+        F.expr("last_name = upper(last_name)"),
+        F.desc("count"),
+        *_SPELLING,
+    ]
+    preferred = first_per_key(identified, ["identity_id"], preference)
     identities = preferred.selectExpr(
         "identity_id",
         """struct(identity_id, trim(last_name) AS resolved_last_name,
@@ -82,7 +87,10 @@ def _identities(spellings: DataFrame) -> DataFrame:
     resolved = skew_join(skew_join(identified, identities, "identity_id"), alone, _BLOCK, "left")
     return resolved.select(
         F.struct(*_SPELLING).alias("spelling"),
-        *(*_BLOCK, "given", "address", "identity"),
+        *_BLOCK,
+        "given",
+        "address",
+        "identity",
         F.expr("given IS NOT NULL AND address IS NOT NULL AS is_sure"),
         F.expr("initial IS NOT NULL AND only_identity IS NULL AS contested"),
     )

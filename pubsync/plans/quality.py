@@ -55,7 +55,8 @@ def embargo_breaches(
 
     today = day_literal(policy.as_of)
     embargoed = works.where(F.col("embargo_end") >= today)
-    files = selection.with_each_file(embargoed, candidates.replacement_files(tables, policy), policy)
+    replacements = candidates.replacement_files(tables, policy)
+    files = selection.with_each_file(embargoed, replacements, policy)
     pending = changes.stale_file_pairs(
         files, candidates.updatable_submissions(tables, policy), policy
     ).withColumns({"breach": F.lit("pending_upload"), "sent_on": today})
@@ -135,7 +136,8 @@ def _fingerprint(rows: DataFrame) -> list[Column]:
 def _link_figures(tables: Tables, child: str, parent: str) -> DataFrame:
     key, rows = KEYS[parent], tables[child]
     identity = [KEYS[child]] if child in KEYS else _fingerprint(rows)
-    children = rows.groupBy(key, *identity).count().selectExpr(key, "count AS copies", "0 AS parents")
+    distinct_rows = rows.groupBy(key, *identity).count()
+    children = distinct_rows.selectExpr(key, "count AS copies", "0 AS parents")
     per_value = (
         children.unionByName(tables[parent].selectExpr(key, "0 AS copies", "1 AS parents"))
         .groupBy(key)
@@ -158,10 +160,14 @@ def _link_figures(tables: Tables, child: str, parent: str) -> DataFrame:
 def _dangling_rows(tables: Tables, child: str, parent: str) -> DataFrame:
     key = KEYS[parent]
     orphans = tables[child].join(tables[parent], key, "left_anti")
-    return orphans.selectExpr(*_link_label(child, key), f"{key} AS value", "to_json(struct(*)) AS row")
+    return orphans.selectExpr(
+        *_link_label(child, key), f"{key} AS value", "to_json(struct(*)) AS row"
+    )
 
 
-def source_integrity_report(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
+def source_integrity_report(
+    spark: SparkSession, source: Source, output: Output = None
+) -> DataFrame:
     """Dangling ids, repeated rows and fan-out on each link between the source tables.
 
     Writes the ``report`` and, each as JSON, the ``dangling_rows``.

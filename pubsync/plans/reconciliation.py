@@ -54,7 +54,9 @@ def doi_backfill(
     if ledger_store is not None:
         ledger_store.upsert(dois, LEDGER_TABLE, ledger.KEY)
     return after.join(lookups.select(ledger.KEY, "stage"), ledger.KEY, "left").selectExpr(
-        *(ledger.KEY, "doi", "registry_doi"),
+        ledger.KEY,
+        "doi",
+        "registry_doi",
         "stage IS NOT NULL AS looked_up",
         "stage IS NOT NULL AND registry_doi IS NOT NULL AS backfilled",
     )
@@ -110,7 +112,10 @@ def ledger_recovery(
         .withColumn("ark", F.get(arks, 0))
         .withColumnsRenamed({"site_unique_id": "pub_id", "date_first_submitted": "date_stamp"})
         .select(
-            *(ledger.KEY, "pub_id", "date_stamp", "ark"),
+            ledger.KEY,
+            "pub_id",
+            "date_stamp",
+            "ark",
             without_placeholder(repo_id_of_ark("ark", policy)).alias("repo_id"),
             without_placeholder("doi").alias("doi"),
         )
@@ -165,7 +170,8 @@ def registry_metadata_drift(
     """
     tables = open_tables(spark, source)
     works = selection.with_current_record(tables.publications, tables, policy).select(
-        "pub_id", F.struct("title", "doi", product_type("pub_type").alias("product_type")).alias("ours")
+        "pub_id",
+        F.struct("title", "doi", product_type("pub_type").alias("product_type")).alias("ours"),
     )
     records = tables.registry_record.select(
         ledger.KEY, F.struct("title", "doi", "product_type").alias("theirs")
@@ -227,9 +233,8 @@ def ledger_relink(
     pair = ["rarer", "commoner"]
     key_pairs = per_row.where("rarer != commoner").select(*pair).distinct()
     under_rarer = skew_join(key_pairs, owners.withColumnRenamed("key", "rarer"), "rarer")
-    under_both = skew_join(
-        under_rarer, owners.withColumnRenamed("key", "commoner"), ["commoner", "pub_id"], "left_semi"
-    )
+    under_commoner = owners.withColumnRenamed("key", "commoner")
+    under_both = skew_join(under_rarer, under_commoner, ["commoner", "pub_id"], "left_semi")
     overlaps = under_both.groupBy(*pair).agg(F.count("*").alias("twice"))
     counted = skew_join(per_row, overlaps, pair, "left")
 

@@ -74,7 +74,7 @@ def issue_report(
 def registry_counts(
     spark: SparkSession, source: Source, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
-    """The headline of the issue report, without any lookup; a record can count for both problems."""
+    """The headline of the issue report, without any lookup; a record can have both problems."""
     records = open_tables(spark, source).registry_record
     return issues.problem_counts(issues.flagged_records(records, policy))
 
@@ -132,8 +132,8 @@ def registry_audit_lines(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _comment_threads(spark: SparkSession, source: Source) -> DataFrame:
-    log = open_tables(spark, source).registry_reply
-    return replies.decode_comments(replies.latest_replies(log, [replies.COMMENT_LOOKUP]))
+    log = replies.at_stages(open_tables(spark, source).registry_reply, [replies.COMMENT_LOOKUP])
+    return replies.decode_comments(replies.latest_replies(replies.with_request_key(log)))
 
 
 def registry_comment_lines(spark: SparkSession, source: Source) -> DataFrame:
@@ -152,7 +152,7 @@ def registry_comment_lines(spark: SparkSession, source: Source) -> DataFrame:
 def open_comment_issues(
     spark: SparkSession, source: Source, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
-    """Records with an issue raised since the last closing comment, and how long it has been open."""
+    """Records with an issue raised since the last closing comment, and for how long."""
     threads = _comment_threads(spark, source).select(
         "registry_id", F.reverse(fields.timeline("comments", "date_added", "state")).alias("newest")
     )
@@ -161,7 +161,10 @@ def open_comment_issues(
         threads.select("registry_id", closed_at.alias("closed_at"), F.posexplode("newest"))
         .where("col.kind = 'O' AND coalesce(pos < closed_at, true)")
         .groupBy("registry_id")
-        .agg(F.count("*").alias("open_comments"), from_micros(F.min("col.micros")).alias("open_since"))
+        .agg(
+            F.count("*").alias("open_comments"),
+            from_micros(F.min("col.micros")).alias("open_since"),
+        )
         .withColumn("days_open", F.datediff(day_literal(policy.as_of), "open_since"))
     )
 
@@ -181,7 +184,9 @@ def audit_step_durations(spark: SparkSession, source: Source) -> DataFrame:
         steps.select("*", F.posexplode("steps"))
         .where("pos > 0")
         .withColumn("millis", end - start)
-        .selectExpr("registry_id", "get(steps, pos - 1).kind from_type", "col.kind to_type", "millis")
+        .selectExpr(
+            "registry_id", "get(steps, pos - 1).kind AS from_type", "col.kind AS to_type", "millis"
+        )
     )
     quantiles = {"median_ms": Fraction(1, 2), "p90_ms": Fraction(9, 10), "max_ms": Fraction(1)}
     records = moves.groupBy(*move).agg(F.count_distinct("registry_id").alias("records"))
@@ -216,14 +221,17 @@ def unreleased_by_day(
     return daily.withColumn("waiting", waiting)
 
 
-def registry_lookup_refresh(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
+def registry_lookup_refresh(
+    spark: SparkSession, source: Source, output: Output = None
+) -> DataFrame:
     """Upsert each record's last usable lookup into the local copy of the registry.
 
     An explicit null overwrites, while an absent or mistyped member keeps the stored value. Writes
     the refreshed ``records``, each with its ``effect``, and the ``unusable_lookups``.
     """
     tables = open_tables(spark, source)
-    lookups = replies.with_document(replies.at_stages(tables.registry_reply, [replies.RECORD_LOOKUP]))
+    log = replies.at_stages(tables.registry_reply, [replies.RECORD_LOOKUP])
+    lookups = replies.with_document(log)
     is_usable = F.expr("registry_id IS NOT NULL AND http_status <=> 200") & is_object("document")
 
     def given(name: str, data_type: str):

@@ -43,7 +43,8 @@ def media_state_history(spark: SparkSession, source: Source) -> DataFrame:
     Consecutive replies that leave the same state and file form one version.
     """
     media_state = first_that_applies(
-        {"deleted": F.col("update_action") == replies.TOMBSTONE, "stored": F.col("success")}, "failed"
+        {"deleted": F.col("update_action") == replies.TOMBSTONE, "stored": F.col("success")},
+        otherwise="failed",
     )
     state = F.struct(media_state.alias("media_state"), "media_file_id")
     events = materialize(
@@ -77,7 +78,9 @@ def rejection_reasons(spark: SparkSession, source: Source) -> DataFrame:
     """The registry's error messages, grouped with their numbers masked as ``#``."""
     refusals = open_tables(spark, source).registry_reply.where("http_status BETWEEN 400 AND 499")
     errors = replies.with_document(refusals).select(
-        *("reply_id", "stage", "received_at"),
+        "reply_id",
+        "stage",
+        "received_at",
         F.posexplode(elements("document", "$.errors")).alias("position", "error"),
     )
     field_name = member("error", "$.field", "string")

@@ -21,8 +21,15 @@ from pubsync.sources.storage import materialize
 from pubsync.sources.tables import Source, open_tables
 
 _CANDIDATE_COLUMNS = (
-    *("pub_id", "title", "pub_type", "record_id", "repo_id", "doi", "modified_when"),
-    *(*FILE_COLUMNS, "file_url"),
+    "pub_id",
+    "title",
+    "pub_type",
+    "record_id",
+    "repo_id",
+    "doi",
+    "modified_when",
+    *FILE_COLUMNS,
+    "file_url",
 )
 
 
@@ -94,8 +101,18 @@ def media_updates(
     tables = open_tables(spark, source)
     sent = candidates.updatable_submissions(tables, policy)
     return changes.stale_file_pairs(candidates.deposits(tables, policy), sent, policy).select(
-        *("registry_id", "sent_repo_id", "media_id", "media_file_id", "sent_filename", "sent_size"),
-        *("pub_id", "title", "record_id", "repo_id", *FILE_COLUMNS, "file_url"),
+        "registry_id",
+        "sent_repo_id",
+        "media_id",
+        "media_file_id",
+        "sent_filename",
+        "sent_size",
+        "pub_id",
+        "title",
+        "record_id",
+        "repo_id",
+        *FILE_COLUMNS,
+        "file_url",
     )
 
 
@@ -107,7 +124,8 @@ def next_submission_batch(
     items = materialize(candidates.pending_items(tables, policy, SUBMISSION_TYPES.keys()))
     flow = F.col("flow")
     heads = (candidates.first_batch(items.where(flow == name), cap) for name in SUBMISSION_TYPES)
-    left_over = items.groupBy("flow").agg(F.greatest(F.count("*") - cap, F.lit(0)).alias("left_over"))
+    beyond_cap = F.greatest(F.count("*") - cap, F.lit(0))
+    left_over = items.groupBy("flow").agg(beyond_cap.alias("left_over"))
     in_batch = Window.partitionBy("flow").orderBy("pub_id", "request_key")
     return (
         reduce(DataFrame.unionByName, heads)

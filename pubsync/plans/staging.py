@@ -86,12 +86,14 @@ def candidate_export(
 def update_candidate_export(
     spark: SparkSession, source: Source, policy: Policy = DEFAULT_POLICY, output: Output = None
 ) -> DataFrame:
-    """Export the modified works in full as CSV, each with its submission, and return it read back."""
+    """Export the modified works in full as CSV, each with its submission; returns it read back."""
     tables, submission = open_tables(spark, source), ("registry_id", "sent_repo_id")
-    rows = _described_in_full(candidates.modified_files(tables, policy), tables, policy, *submission)
+    modified = candidates.modified_files(tables, policy)
+    rows = _described_in_full(modified, tables, policy, *submission)
     if not policy.updates_borrow_conference_name:
         rows = rows.withColumn("conference_name", F.col("own_conference_name"))
-    ordered = rows.select(*submission, *CANDIDATE_EXPORT_COLUMNS).orderBy(*SENDING_ORDER, *submission)
+    exported = rows.select(*submission, *CANDIDATE_EXPORT_COLUMNS)
+    ordered = exported.orderBy(*SENDING_ORDER, "registry_id")
     return write_csv(ordered, job_folder(spark, "update_candidate_export", output))
 
 
@@ -103,9 +105,14 @@ def delivery_requests(
     folder = job_folder(spark, "delivery_requests", output)
     outbox = folder.write_once(lambda: build_outbox(tables, policy), partition_by="stage")
     is_upload = F.col("stage").isin(*MEDIA_STAGES)
+    upload_columns = ("file_url", "upload_name", "title")
     return outbox.select(
-        *("stage", "request_key", "pub_id", "http_method", "url_path"),
-        *(F.when(is_upload, F.col(name)).alias(name) for name in ("file_url", "upload_name", "title")),
+        "stage",
+        "request_key",
+        "pub_id",
+        "http_method",
+        "url_path",
+        *(F.when(is_upload, F.col(name)).alias(name) for name in upload_columns),
     )
 
 
@@ -141,7 +148,9 @@ def media_fetch(
         .select(
             "file_url",
             links.upload_name("file_url").alias("upload_name"),
-            *("http_status", "byte_count", "md5"),
+            "http_status",
+            "byte_count",
+            "md5",
             F.coalesce("verdict", F.lit("missing")).alias("verdict"),
         )
     )

@@ -70,8 +70,12 @@ def ingest_search_results(landing: str | os.PathLike, folder: Folder, policy: Po
     others = {**child_tables(records), "unreadable_files": unreadable}
     side_by_side(spark, *(partial((folder / name).write, rows) for name, rows in others.items()))
     return records.select(
-        *("registry_id", "title", "site_ownership_code", "date_first_submitted"),
-        *("workflow_status", "hidden_flag"),
+        "registry_id",
+        "title",
+        "site_ownership_code",
+        "date_first_submitted",
+        "workflow_status",
+        "hidden_flag",
         F.size(or_empty("identifiers")).alias("identifier_count"),
         F.size(media_files("media")).alias("file_count"),
         F.size(or_empty("audit_logs")).alias("audit_count"),

@@ -17,6 +17,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from pubsync.errors import InvalidInput
+
 Output = str | os.PathLike | None
 
 
@@ -103,6 +105,14 @@ class Folder:
         finally:
             stream.close()
 
+    def claim(self, name: str, settings: str) -> None:
+        """Note the settings that this folder is filled under, and refuse others on a restart."""
+        note = self / name
+        if not note.exists():
+            note.write_note(settings)
+        elif note.read_note() != settings:
+            raise InvalidInput(f"{self.path} was started with other settings; see {note.path}")
+
 
 def shared_root(spark: SparkSession) -> Folder:
     """The folder that the cluster names in ``spark.checkpoint.dir``.

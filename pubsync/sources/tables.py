@@ -58,7 +58,7 @@ def table_path(folder: str | os.PathLike, name: str) -> str:
 
 
 def open_tables(spark: SparkSession, source: Source) -> Tables:
-    """The tables ``NAME.parquet`` of a folder, with their declared schemas; or ``source`` itself."""
+    """The tables ``NAME.parquet`` of a folder with their declared schemas, or ``source`` itself."""
     if isinstance(source, Tables):
         return source
     return Tables(lambda name: spark.read.schema(SCHEMAS[name]).parquet(table_path(source, name)))

@@ -42,7 +42,9 @@ def write_csv(rows: DataFrame, folder: Folder) -> DataFrame:
 def read_csv(folder: Folder, schema: StructType) -> DataFrame:
     """Read what `write_csv` wrote, with its types restored."""
     nested = {f.name: f.dataType for f in _nested_fields(schema)}
-    flat = StructType([StructField(f.name, StringType()) if f.name in nested else f for f in schema])
+    flat = StructType(
+        [StructField(f.name, StringType()) if f.name in nested else f for f in schema]
+    )
     reader = folder.spark.read.schema(flat).options(
         **_CSV_DIALECT, lineSep="\n", multiLine=True, nullValue=_UNUSED_NULL_MARKER
     )
@@ -70,6 +72,7 @@ def write_payload_documents(payloads: DataFrame, folder: Folder) -> DataFrame:
     A line is ``{"request_key": N, "payload": {...}}``, the payload exactly as it would be sent.
     """
     line = F.format_string('{"request_key":%d,"payload":%s}', "request_key", "payload")
-    folder.publish(payloads.select("submission_type", line).write.partitionBy("submission_type").text)
+    writer = payloads.select("submission_type", line).write.partitionBy("submission_type")
+    folder.publish(writer.text)
     reader = folder.spark.read.schema("request_key bigint, payload string, submission_type string")
     return reader.json(folder.path).select("submission_type", "request_key", "payload")

@@ -18,7 +18,7 @@ from pubsync.streaming.table import StreamTable
 
 
 def stored_ledger(folder: Folder) -> StreamTable:
-    """The ledger of the job in ``folder``, each row with the reply that it last took values from."""
+    """The ledger of the job in ``folder``, each row with the reply that last gave it values."""
     schema = f"{SCHEMAS['submission_ledger']}, applied_reply_id bigint"
     return StreamTable(folder / "ledger", schema, keys=[KEY])
 
@@ -39,7 +39,8 @@ def track_accepted_submissions(
     table, quarantine = stored_ledger(folder), quarantined_replies(folder)
     starting = table.start_from(ledger)
     creates = replies.at_stages(log, [replies.METADATA_CREATE]).where(replies.is_ok())
-    reply = F.struct("reply_id", "pub_id", "received_at", F.expr("IF(accepted_id IS NULL, body, NULL) body"))
+    body = F.expr("IF(accepted_id IS NULL, body, NULL) AS body")
+    reply = F.struct("reply_id", "pub_id", "received_at", body)
     earliest = (
         replies.decode_metadata(creates, policy)
         .where("accepted_id IS NULL OR pub_id IS NOT NULL")
@@ -89,7 +90,7 @@ def track_media_states(log: DataFrame, ledger: DataFrame, folder: Folder) -> Str
         .agg(F.max(outcome).alias("last"), F.bool_or(action == replies.TOMBSTONE).alias("dropped"))
     )
     merged = {
-        **{name: F.expr(f"IF(last IS NULL, {name}, last.{name})") for name in MEDIA_OUTCOME_COLUMNS},
+        **{c: F.expr(f"IF(last IS NULL, {c}, last.{c})") for c in MEDIA_OUTCOME_COLUMNS},
         "media_id_deleted": F.expr("IF(dropped, true, media_id_deleted)"),
         "applied_reply_id": F.col("last.reply_id"),
     }
@@ -111,7 +112,9 @@ def stream_ledger_inserts(
     return track_accepted_submissions(log, tables.submission_ledger, folder, policy).catch_up()
 
 
-def stream_ledger_media_merge(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
+def stream_ledger_media_merge(
+    spark: SparkSession, source: Source, output: Output = None
+) -> DataFrame:
     """Replay the reply log through `track_media_states`; returns each row's final media state."""
     tables, folder = open_tables(spark, source), job_folder(spark, "ledger_media_merge", output)
     log = replay(tables, "registry_reply", folder)

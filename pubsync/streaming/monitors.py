@@ -8,7 +8,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pubsync.functions import first_that_applies
-from pubsync.functions.dates import MICROS_PER_HOUR, MICROS_PER_MINUTE, cut_down, floor_div, to_micros
+from pubsync.functions.dates import (
+    MICROS_PER_HOUR,
+    MICROS_PER_MINUTE,
+    cut_down,
+    floor_div,
+    to_micros,
+)
 from pubsync.operators import replies
 from pubsync.operators.joins import skew_join
 from pubsync.policy import DEFAULT_POLICY, Policy
@@ -32,10 +38,13 @@ def _each_reply_once(log: DataFrame, max_lateness: str | None) -> DataFrame:
     if max_lateness is None:
         return narrow.dropDuplicates(["reply_id"])
     timed = narrow.withColumn("event_time", F.timestamp_micros(to_micros("received_at")))
-    return timed.withWatermark("event_time", max_lateness).dropDuplicates(["reply_id", "event_time"])
+    bounded = timed.withWatermark("event_time", max_lateness)
+    return bounded.dropDuplicates(["reply_id", "event_time"])
 
 
-def track_reply_health(log: DataFrame, folder: Folder, max_lateness: str | None = None) -> StreamJob:
+def track_reply_health(
+    log: DataFrame, folder: Folder, max_lateness: str | None = None
+) -> StreamJob:
     """Count replies by hour, stage and kind; an hour with a fifth of faults is an ``outage``."""
     table = StreamTable(
         folder / "hours",
@@ -52,7 +61,8 @@ def track_reply_health(log: DataFrame, folder: Folder, max_lateness: str | None
             F.expr("count_if(http_status = 429) AS throttled"),
             F.expr("count_if(http_status IS NULL OR http_status >= 500) AS faults"),
         )
-        .selectExpr("*", "replies - ok - throttled - faults AS refused", "5 * faults >= replies outage")
+        .withColumn("refused", F.expr("replies - ok - throttled - faults"))
+        .withColumn("outage", F.expr("5 * faults >= replies"))
     )
     return StreamJob(hours, table.apply, table.read, folder)
 
@@ -83,7 +93,8 @@ def track_delivery_sessions(
     A session window would put each stage in one task. Replies are counted in slots as long as the
     pause instead: no session can break inside a slot, so only slots have to be chained.
     """
-    figures = "stage string, first_at timestamp_ntz, last_at timestamp_ntz, replies bigint, ok bigint"
+    figures = """stage string, first_at timestamp_ntz, last_at timestamp_ntz, replies bigint,
+        ok bigint"""
     slots = StreamTable(folder / "slots", f"slot bigint, {figures}", keys=["stage", "slot"])
     sessions = StreamTable(folder / "sessions", figures)
     counted = (
@@ -126,7 +137,8 @@ def _followups(events: DataFrame) -> DataFrame:
         {
             "uploads": F.count(own).over(later) + F.count(shifted).over(earlier),
             "stored_at": F.least(
-                F.min(F.when(success, own)).over(later), F.min(F.when(success, shifted)).over(earlier)
+                F.min(F.when(success, own)).over(later),
+                F.min(F.when(success, shifted)).over(earlier),
             ),
         }
     )
@@ -134,8 +146,13 @@ def _followups(events: DataFrame) -> DataFrame:
         {"stored": F.isnotnull("stored_at"), "failed": F.expr("uploads > 0")}, otherwise="missing"
     )
     return counted.where("NOT is_upload").select(
-        *("reply_id", "pub_id", "registry_id", F.col("received_at").alias("accepted_at")),
-        *("uploads", "stored_at", followup.alias("followup")),
+        "reply_id",
+        "pub_id",
+        "registry_id",
+        F.col("received_at").alias("accepted_at"),
+        "uploads",
+        "stored_at",
+        followup.alias("followup"),
     )
 
 
@@ -182,7 +199,7 @@ def track_stuck_requests(log: DataFrame, folder: Folder) -> StreamJob:
     A late success can fall anywhere in a streak, so the attempts are kept in a table, and each
     batch works out anew the streaks of the requests that it touches.
     """
-    request = ["request_key", "stage"]
+    request = replies.REQUEST_ID
     attempts = StreamTable(
         folder / "attempts",
         """stage string, request_key bigint, reply_id bigint, received_at timestamp_ntz,
@@ -194,11 +211,8 @@ def track_stuck_requests(log: DataFrame, folder: Folder) -> StreamJob:
         last_status int""",
         keys=request,
     )
-    arriving = (
-        log.withColumn("request_key", replies.request_key())
-        .where("request_key IS NOT NULL")
-        .select(*request, "reply_id", "received_at", "http_status")
-    )
+    keyed = replies.with_request_key(log)
+    arriving = keyed.select(*request, "reply_id", "received_at", "http_status")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         touched = attempts.apply(batch, batch_id).select(*request).distinct()
@@ -223,7 +237,8 @@ def track_stuck_requests(log: DataFrame, folder: Folder) -> StreamJob:
                 F.max_by("http_status", "reply_id").alias("last_status"),
             )
         )
-        stuck.apply(streaks.selectExpr("*", f"failures < {STUCK_AFTER_FAILURES} AS removed"), batch_id)
+        is_over = F.col("failures") < STUCK_AFTER_FAILURES
+        stuck.apply(streaks.withColumn("removed", is_over), batch_id)
 
     return StreamJob(arriving, apply, stuck.read, folder)
 
@@ -243,7 +258,9 @@ def stream_reply_health(spark: SparkSession, source: Source, output: Output = No
     return _replayed(track_reply_health, spark, source, output)
 
 
-def stream_delivery_sessions(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
+def stream_delivery_sessions(
+    spark: SparkSession, source: Source, output: Output = None
+) -> DataFrame:
     """Replay the reply log through `track_delivery_sessions`; returns the sessions."""
     return _replayed(track_delivery_sessions, spark, source, output)
 

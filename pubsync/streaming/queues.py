@@ -72,7 +72,10 @@ def track_media_changes(
         .dropDuplicates()
     )
     entry = [
-        *("registry_id", "pub_id", "filename", "file_size"),
+        "registry_id",
+        "pub_id",
+        "filename",
+        "file_size",
         upload_stage("media_id").alias("stage"),
         changes.upload_reason().alias("reason"),
     ]

@@ -40,7 +40,7 @@ class StreamTable:
         return target.read(self.schema)
 
     def replace(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Store the whole table as of a batch, unless it is stored already; returns it as stored."""
+        """Store the whole table as of a batch, unless it is there; returns it as stored."""
         return (self.folder / f"kind=whole/batch={batch_id}").write_once(lambda: rows)
 
     def start_from(self, rows: DataFrame) -> DataFrame:
@@ -54,7 +54,8 @@ class StreamTable:
     def read(self) -> DataFrame:
         whole = self._batches("whole")[-1:]
         later = [batch for batch in self._batches("changes") if not whole or batch > whole[0]]
-        parts = [f"kind=whole/batch={n}" for n in whole] + [f"kind=changes/batch={n}" for n in later]
+        parts = [f"kind=whole/batch={batch}" for batch in whole]
+        parts += [f"kind=changes/batch={batch}" for batch in later]
         spark = self.folder.spark
         if not parts:
             return spark.createDataFrame([], self.schema)

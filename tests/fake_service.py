@@ -51,8 +51,8 @@ class FakeService(requests.adapters.BaseAdapter):
         if status is None:
             raise requests.ConnectionError(body)
         response = requests.Response()
-        response.status_code, response.raw, response.request = status, io.BytesIO(body.encode()), request
-        response.encoding = "utf-8"
+        response.status_code, response.request = status, request
+        response.raw, response.encoding = io.BytesIO(body.encode()), "utf-8"
         return response
 
     def close(self) -> None:

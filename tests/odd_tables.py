@@ -74,6 +74,12 @@ class _Draw(random.Random):
         return self.sample(rows, len(rows))
 
 
+def _links(draw: _Draw, key: str, most: int) -> list[dict]:
+    return draw.with_repeats(
+        [{key: draw.randint(0, most), "pub_id": draw.randint(0, len(WORKS))} for _ in range(450)]
+    )
+
+
 def _source(draw: _Draw) -> Rows:
     types = ("Journal article", "POSTER ", "Conference papers", "report", "Book", "Chapter")
     text_columns = """publication_status parent_title canonical_journal_title journal volume issue
@@ -96,12 +102,17 @@ def _source(draw: _Draw) -> Rows:
             {
                 "record_id": record_id,
                 "pub_id": draw.randint(0, len(WORKS)),
-                "data_source": draw.one(*["repository"] * 4, "Repository ", "data-repository", None),
+                "data_source": draw.one(
+                    *["repository"] * 4, "Repository ", "data-repository", None
+                ),
                 "repo_id": draw.key("qt"),
                 "doi": draw.doi(),
                 "created_when": draw.choice(created),
                 "modified_when": draw.choice(TIMES),
-                **{name: draw.choice(DAYS) for name in ("publication_date", "online_publication_date")},
+                **{
+                    name: draw.choice(DAYS)
+                    for name in ("publication_date", "online_publication_date")
+                },
                 **{
                     name: draw.choice(TEXTS)
                     for name in ("volume", "issue", "abstract", "public_url", "conference_name")
@@ -128,7 +139,9 @@ def _source(draw: _Draw) -> Rows:
                 {
                     "record_id": draw.randint(0, len(RECORDS)),
                     "person_index": draw.one(-1, 0, 0, 1, 499, 500, None),
-                    "property": draw.one("authors", "Associated-Authors ", "editors", "other", None),
+                    "property": draw.one(
+                        "authors", "Associated-Authors ", "editors", "other", None
+                    ),
                     "last_name": draw.choice(names),
                     "first_name": draw.choice(names),
                     "email": draw.one(None, "", "ada@example.org"),
@@ -138,19 +151,21 @@ def _source(draw: _Draw) -> Rows:
             ]
         ),
         "funding_grant": [
-            {"grant_id": n, "funder_name": draw.one(*["USDOE A", " usdoe a ", "B USDOE"] * 2, "US DOE", None)}
+            {
+                "grant_id": n,
+                "funder_name": draw.one(*["USDOE A", " usdoe a ", "B USDOE"] * 2, "US DOE", None),
+            }
             for n in range(1, 40)
         ],
         "staff_user": [
-            {"user_id": n, "primary_group": draw.one(*["lbl-a", " LBL-A", "lbl-b"] * 2, "lbnl", None)}
+            {
+                "user_id": n,
+                "primary_group": draw.one(*["lbl-a", " LBL-A", "lbl-b"] * 2, "lbnl", None),
+            }
             for n in range(1, 9)
         ],
-        **{
-            table: draw.with_repeats(
-                [{key: draw.randint(0, most), "pub_id": draw.randint(0, len(WORKS))} for _ in range(450)]
-            )
-            for table, key, most in (("grant_publication", "grant_id", 39), ("publication_user", "user_id", 8))
-        },
+        "grant_publication": _links(draw, "grant_id", 39),
+        "publication_user": _links(draw, "user_id", 8),
     }
 
 
@@ -213,7 +228,9 @@ def _body(draw: _Draw, stage: str, status: int | None) -> str | None:
         return partly({"state": state, "date_added": draw.one(7, *INSTANTS), "comments": texts})
 
     def error() -> dict:
-        return partly({"field": draw.one("doi", 1, None), "detail": draw.one("No 12", "No 3", [], None)})
+        return partly(
+            {"field": draw.one("doi", 1, None), "detail": draw.one("No 12", "No 3", [], None)}
+        )
 
     if draw.random() < 0.15:
         return draw.choice(BROKEN_BODIES + ODD_BODIES)
@@ -222,10 +239,17 @@ def _body(draw: _Draw, stage: str, status: int | None) -> str | None:
     elif stage.startswith("metadata"):
         body = {"registry_id": draw.one(*draw.sample(NEW_IDS, 20), "7", 7.5, 10**30, None)}
     elif stage.startswith("media"):
-        body = draw.one(stored_file(10), stored_file(10), stored_file(20), {"files": [{"media_id": "7"}]})
+        body = draw.one(
+            stored_file(10), stored_file(10), stored_file(20), {"files": [{"media_id": "7"}]}
+        )
     elif stage == "record_lookup":
-        doi, flag = draw.one("10.5/r", "10.5/r", "", "None", 7, None), draw.one(True, False, "true", None)
-        body = partly({"doi": doi, "workflow_status": draw.one("SV", [], None), "hidden_flag": flag})
+        body = partly(
+            {
+                "doi": draw.one("10.5/r", "10.5/r", "", "None", 7, None),
+                "hidden_flag": draw.one(True, False, "true", None),
+                "workflow_status": draw.one("SV", [], None),
+            }
+        )
     elif stage == "comment_lookup":
         body = draw.some(comment, 6)
     else:
@@ -243,7 +267,9 @@ def _replies(draw: _Draw) -> list[dict]:
         key = draw.one(None, ids[9], ids[9], *draw.sample(ids, 20))
         offset = timedelta(minutes=10 * int(draw.gauss(0, 12)), microseconds=draw.one(0, 0, 1))
         moment = datetime(2025, 9, 22, 2) + offset
-        rows.append(reply(reply_id, stage, key, status, _body(draw, stage, status), received_at=moment))
+        rows.append(
+            reply(reply_id, stage, key, status, _body(draw, stage, status), received_at=moment)
+        )
     return draw.with_repeats(rows)
 
 

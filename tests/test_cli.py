@@ -36,6 +36,12 @@ def test_settings_take_secrets_from_the_environment(tmp_path, monkeypatch):
     assert config.policy.template.organizations[0]["name"] == "The Lab"
 
 
+def test_a_real_ledger_is_never_fed_from_recorded_replies(tmp_path):
+    (path := tmp_path / "site.toml").write_text('[ledger_database]\nurl = "jdbc:made-up"')
+    with pytest.raises(InvalidInput, match="rehearsals"):
+        load_config(path, date(2026, 1, 1))
+
+
 def test_a_run_hands_its_ledger_to_the_next_job(spark, tables_of, tmp_path, capsys):
     accepted = reply(1, "metadata_create", 1, 201, {"registry_id": 3_000_001})
     source = tables_of(work(1), work(2), registry_reply=[accepted])
@@ -46,7 +52,8 @@ def test_a_run_hands_its_ledger_to_the_next_job(spark, tables_of, tmp_path, caps
 
     ledger = f"submission_ledger={tmp_path / 'run' / 'ledger'}"
     main(["job", "new_publications", "--table", ledger, *shared, str(tmp_path / "left")], spark)
-    assert [row.pub_id for row in spark.read.parquet(str(tmp_path / "left" / "result")).collect()] == [2]
+    left = spark.read.parquet(str(tmp_path / "left" / "result"))
+    assert [row.pub_id for row in left.collect()] == [2]
 
 
 def test_a_missing_source_is_explained(spark, tmp_path, capsys):

@@ -29,7 +29,10 @@ TRULY_SENT = """-- uses: keyed_records, keyed_ledger
 
 
 def test_author_counts_are_within_a_few_percent(spark, data_dir):
-    exact = {(funder, year): n for funder, year, n in open_database(data_dir).sql(DISTINCT_AUTHORS).fetchall()}
+    exact = {
+        (funder, year): n
+        for funder, year, n in open_database(data_dir).sql(DISTINCT_AUTHORS).fetchall()
+    }
     rows = estimates.approx_authors_per_funder(spark, data_dir).collect()
     assert sorted((row.funder, row.fiscal_year) for row in rows) == sorted(exact)
     for funder, year, authors in rows:
@@ -61,7 +64,8 @@ def test_heavy_keys_are_those_with_a_hundredth_of_their_column(spark, data_dir):
             WHERE {name} IS NOT NULL GROUP BY ALL
             HAVING 100 * count(*) >= (SELECT count({name}) FROM {table})"""
         ).fetchall()
-    assert sorted(map(tuple, estimates.approx_heavy_keys(spark, data_dir).collect())) == sorted(expected)
+    found = estimates.approx_heavy_keys(spark, data_dir).collect()
+    assert sorted(map(tuple, found)) == sorted(expected)
 
 
 def test_the_screen_misses_no_sent_record_and_is_small(spark, data_dir, tmp_path):
@@ -75,4 +79,5 @@ def test_the_screen_misses_no_sent_record_and_is_small(spark, data_dir, tmp_path
     assert sum(flags["unsent"]) <= 2 + 0.01 * len(flags["unsent"])
 
     [(ledger_rows,)] = database.sql("SELECT count(*) FROM submission_ledger").fetchall()
-    assert sum(path.stat().st_size for path in (tmp_path / "summary").iterdir()) <= 8 * ledger_rows + 4096
+    stored_bytes = sum(path.stat().st_size for path in (tmp_path / "summary").iterdir())
+    assert stored_bytes <= 8 * ledger_rows + 4096

@@ -57,12 +57,15 @@ def test_a_run_speaks_the_registrys_protocol(spark, tables_of, service):
     }
     result = runs.run(spark, source, registry=registry_of(service))
 
-    assert {row.pub_id: (row.media_id, row.sent_modified_when) for row in result.ledger.collect()} == {
+    ledger = result.ledger.collect()
+    assert {row.pub_id: (row.media_id, row.sent_modified_when) for row in ledger} == {
         1: (10, SENT_AT),
         2: (20, SENT_AT),
         3: (7, stale["sent_modified_when"]),
     }
-    unsuccessful = {row.run_stage: row for row in result.log.where("outcome != 'success'").collect()}
+    unsuccessful = {
+        row.run_stage: row for row in result.log.where("outcome != 'success'").collect()
+    }
     assert "connection reset" in unsuccessful["metadata_update"].error_text
     assert unsuccessful["media_update"].outcome == "not_attempted"
 
@@ -81,7 +84,9 @@ def test_a_repeated_task_finds_its_receipts_and_sends_nothing_again(spark, servi
     service.script[f"POST {API}/media/1"] = [(201, "first"), (201, "second")]
     staged = frame(spark, "file_url string, file_bytes binary", (file_url("qt1"), PDF))
     registry = registry_of(service, staged)
-    outcomes = registry.answer(uploads(spark, 1, 2), ["media_create"], Folder(spark, tmp_path / "a b"))
+    outcomes = registry.answer(
+        uploads(spark, 1, 2), ["media_create"], Folder(spark, tmp_path / "a b")
+    )
     first, second = outcomes.toArrow(), outcomes.select("*").toArrow()
     assert_same_rows(second, first)
     assert [call["route"] for call in service.calls()] == [f"POST {API}/media/1"]
@@ -92,7 +97,9 @@ def test_a_repeated_task_finds_its_receipts_and_sends_nothing_again(spark, servi
 def test_all_connections_together_keep_to_the_rate(spark, service, tmp_path):
     ids = spark.range(22).withColumnRenamed("id", "registry_id")
     requests = outbox.lookup_requests(ids, "record_lookup", DEFAULT_POLICY)
-    registry_of(service, calls_per_second=20).deliver(requests, ["record_lookup"], Folder(spark, tmp_path))
+    registry_of(service, calls_per_second=20).deliver(
+        requests, ["record_lookup"], Folder(spark, tmp_path)
+    )
     times = [call["at"] for call in service.calls()]
     assert len(times) == 22
     assert max(times) - min(times) >= 0.95
@@ -101,8 +108,12 @@ def test_all_connections_together_keep_to_the_rate(spark, service, tmp_path):
 def test_an_audit_probes_the_older_interface_and_keeps_all_columns(spark, service, tmp_path):
     service.script[f"GET {PROBE}"] = [(200, '<records start="0" rows="0" numfound="0"></records>')]
     listed = tmp_path / "list.csv"
-    listed.write_bytes(b'id,registry_id,stage,"a. note"\r\n1,77,x,"two\nlines, ""quoted"""\r\n2,junk,y,\r\n')
-    problems = reconciliation.audit_submissions(spark, listed, registry_of(service), output=tmp_path / "out")
+    listed.write_bytes(
+        b'id,registry_id,stage,"a. note"\r\n1,77,x,"two\nlines, ""quoted"""\r\n2,junk,y,\r\n'
+    )
+    problems = reconciliation.audit_submissions(
+        spark, listed, registry_of(service), output=tmp_path / "out"
+    )
     assert sorted(map(tuple, problems.collect())) == [
         ("1", "77", "x", 'two\nlines, "quoted"', "empty_record"),
         ("2", "junk", "y", None, "no_reply"),
@@ -117,12 +128,21 @@ def test_a_search_becomes_a_table_of_records(spark, service):
     found = json.dumps([{"record_no": 1, "workflow_status": "SV"}, {"record_no": 2, "media": []}])
     service.script[f"GET {API}/records"] = [(200, found), (500, "")]
     records = search_registry(spark, registry_of(service), Policy(id_member="record_no"))
-    assert sorted((row.registry_id, row.workflow_status) for row in records.collect()) == [(1, "SV"), (2, None)]
+    assert dict(records.select("registry_id", "workflow_status").collect()) == {1: "SV", 2: None}
     query = "site_ownership_code=LBNLSCH&date_first_submitted_from=06%2F01%2F2024"
     assert service.calls()[0]["url"] == f"{API}/records?{query}"
     with pytest.raises(InvalidInput, match="did not answer"):
         search_registry(spark, registry_of(service))
 
 
+def test_a_rehearsal_cannot_be_continued_against_the_live_registry(
+    spark, tables_of, service, tmp_path
+):
+    source = tables_of(submission_ledger=[submission(3_000_001, 1, doi=None)])
+    reconciliation.doi_backfill(spark, source, output=tmp_path)
+    with pytest.raises(InvalidInput, match="other settings"):
+        reconciliation.doi_backfill(spark, source, output=tmp_path, registry=registry_of(service))
+
+
 def test_secrets_are_not_shown(service):
     assert "made-up" not in repr(registry_of(service))

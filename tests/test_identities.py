@@ -50,4 +50,6 @@ def test_every_named_person_is_returned_once(spark, data_dir):
     expected = query(open_database(data_dir), named)
     resolved = author_identity_resolution(spark, data_dir)
     assert_same_rows(resolved.select(expected.column_names), expected)
-    assert resolved.where("contains(email, '@') AND NOT resolved_email <=> lower(trim(email))").isEmpty()
+    assert resolved.where(
+        "contains(email, '@') AND NOT resolved_email <=> lower(trim(email))"
+    ).isEmpty()

@@ -55,7 +55,10 @@ def quality(spark, folder):
 
 @pytest.mark.parametrize(
     ("job", "label", "score", "floor"),
-    [(rejection_risk_model, "rejected", "risk", 0.8), (missing_funding_model, "funded", "score", 0.75)],
+    [
+        (rejection_risk_model, "rejected", "risk", 0.8),
+        (missing_funding_model, "funded", "score", 0.75),
+    ],
 )
 def test_scores_rank_held_out_works(spark, sample_dir, tmp_path, job, label, score, floor):
     rows, _ = held_out(job(spark, sample_dir, output=tmp_path), label)
@@ -67,7 +70,9 @@ def test_scores_rank_held_out_works(spark, sample_dir, tmp_path, job, label, sco
 
 
 def test_types_beat_the_commonest_type(spark, sample_dir, tmp_path):
-    rows, learnt = held_out(publication_type_model(spark, sample_dir, output=tmp_path), "known_type")
+    rows, learnt = held_out(
+        publication_type_model(spark, sample_dir, output=tmp_path), "known_type"
+    )
     accuracy = (rows.predicted_type == rows.known_type).mean()
     assert accuracy >= (rows.known_type == learnt.mode()[0]).mean() + 0.2
     assert set(rows.predicted_type) <= set(learnt)

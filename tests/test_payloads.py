@@ -50,7 +50,12 @@ def test_a_whole_document_worked_out_by_hand(spark, tables_of):
             {"type": "RN", "value": "None"},
         ],
         "persons": [
-            {"last_name": "Lane", "first_name": "Ada", "email": ["ada@example.org"], "type": "AUTHOR"},
+            {
+                "last_name": "Lane",
+                "first_name": "Ada",
+                "email": ["ada@example.org"],
+                "type": "AUTHOR",
+            },
             {"last_name": "Roe", "type": "CONTRIBUTING", "contributor_type": "Editor"},
         ],
         "organizations": [
@@ -87,10 +92,13 @@ def test_template_entries_come_first_and_keep_their_own_fields(spark, tables_of)
         organizations=[{"type": "RESEARCHING", "name": "The Lab"}],
         members={"access": ["OPEN"], "title": "never used", "description": "none given"},
     )
-    source, policy = tables_of(work(42), record_person=[person(0, "authors", "Lane")]), Policy(template=template)
+    source = tables_of(work(42), record_person=[person(0, "authors", "Lane")])
+    policy = Policy(template=template)
     document = documents(payloads.dry_run_export(spark, source, policy))["NEW", 42]
     assert document["persons"] == [*template.persons, {"last_name": "Lane", "type": "AUTHOR"}]
-    assert [entry["type"] for entry in document["identifiers"]] == ["CONTRACT", "OTHER_ID", "OTHER_ID", "RN"]
+    assert [entry["type"] for entry in document["identifiers"]] == [
+        "CONTRACT", "OTHER_ID", "OTHER_ID", "RN"
+    ]
     assert [document[name] for name in template.members] == [["OPEN"], "Work 42", "none given"]
 
     row = payloads.submission_payloads(spark, source, policy).first()
@@ -116,7 +124,9 @@ def test_only_new_works_borrow_a_conference_name_unless_the_policy_says_so(spark
 
 def test_report_numbers_get_the_prefix_exactly_once(spark, tables_of):
     expected = {"LBNL-1": "LBNL-1", "LBL-1": "LBNL-LBL-1", "lbnl-1": "LBNL-lbnl-1", "TR-1": "None"}
-    source = tables_of(*(work(n, publication={"pub_number": text}) for n, text in enumerate(expected)))
+    source = tables_of(
+        *(work(n, publication={"pub_number": text}) for n, text in enumerate(expected))
+    )
     rows = payloads.product_fields(spark, source).orderBy("pub_id").collect()
     assert [row.identifiers[2].value for row in rows] == list(expected.values())
 
@@ -128,4 +138,5 @@ def test_each_payload_is_either_ready_or_quarantined(spark, tables_of, tmp_path)
     faults = payloads.payload_validation(spark, source, output=tmp_path / "out").collect()
     assert sorted((row.pub_id, row.fault) for row in faults) == [(2, "no_people"), (2, "no_title")]
     stored = spark.read.parquet(str(tmp_path / "out")).collect()
-    assert sorted((row.request_key, row.standing) for row in stored) == [(2, "quarantined"), (42, "ready")]
+    standings = sorted((row.request_key, row.standing) for row in stored)
+    assert standings == [(2, "quarantined"), (42, "ready")]

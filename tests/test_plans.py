@@ -20,7 +20,9 @@ def plan_of(rows) -> str:
 @pytest.fixture
 def large_tables(settings):
     """Plan as if nothing were small enough to broadcast."""
-    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "999"})
+    settings(
+        {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "999"}
+    )
 
 
 @pytest.mark.parametrize(
@@ -49,7 +51,9 @@ def test_selection_reads_no_abstracts_and_filters_at_the_scan(spark, odd_dir, la
 
 
 def test_a_reply_body_is_parsed_once(spark, odd_dir):
-    failures = replies.media_outcomes(spark, odd_dir).where("NOT success AND update_action = 'record'")
+    failures = replies.media_outcomes(spark, odd_dir).where(
+        "NOT success AND update_action = 'record'"
+    )
     assert plan_of(failures).count("parseJson") == 1
 
 
@@ -63,7 +67,9 @@ def test_a_hot_key_is_split_between_two_aggregations(spark, settings, large_tabl
             "spark.sql.shuffle.partitions": "64",
         }
     )
-    rows = spark.range(0, 90_000, 1, 8).selectExpr("IF(id % 3 = 0, 0, id) AS key", "xxhash64(id) AS load")
+    rows = spark.range(0, 90_000, 1, 8).selectExpr(
+        "IF(id % 3 = 0, 0, id) AS key", "xxhash64(id) AS load"
+    )
     counts = spark.range(1000).groupBy(F.expr("id % 500 AS key")).count()
     totals = skew_join(rows, counts, "key", how).groupBy("key").max()
     totals.collect()

@@ -61,10 +61,14 @@ def tables(spark, tables_of):
 
 
 def test_a_stopped_run_resends_nothing_that_is_stored(spark, tables, tmp_path):
-    with_notes = tables.replace(submission_ledger=tables.submission_ledger.selectExpr("*", "'kept' note"))
+    with_notes = tables.replace(
+        submission_ledger=tables.submission_ledger.selectExpr("*", "'kept' note")
+    )
     recorded = RecordedRegistry(tables)
     with pytest.raises(ConnectionError):
-        runs.run(spark, with_notes, output=tmp_path, registry=WatchedRegistry(recorded, fails_after=1))
+        runs.run(
+            spark, with_notes, output=tmp_path, registry=WatchedRegistry(recorded, fails_after=1)
+        )
     assert not (tmp_path / "ledger").exists()
 
     second = WatchedRegistry(recorded)
@@ -78,12 +82,16 @@ def test_a_stopped_run_resends_nothing_that_is_stored(spark, tables, tmp_path):
         (3_000_005, SENT_AT, 201, 7, "kept"),
     ]
 
-    again = runs.run(spark, with_notes, output=tmp_path, registry=WatchedRegistry(recorded, fails_after=0))
+    again = runs.run(
+        spark, with_notes, output=tmp_path, registry=WatchedRegistry(recorded, fails_after=0)
+    )
     assert_same_rows(again.ledger, result.ledger)
     with pytest.raises(InvalidInput, match="other settings"):
         runs.run(spark, tables, Policy(as_of=date(2026, 1, 1)), output=tmp_path)
 
-    lines = [line for path in (tmp_path / "log").glob("*.json") for line in path.read_text().splitlines()]
+    lines = [
+        line for path in (tmp_path / "log").glob("*.json") for line in path.read_text().splitlines()
+    ]
     logged = {(item["run_stage"], item["pub_id"]): item for item in map(json.loads, lines)}
     assert logged["new_media", 2]["outcome"] == "not_attempted"
     assert logged["new_metadata", 1]["failure_body"] is None
@@ -96,7 +104,10 @@ def test_a_capped_dry_run_writes_the_first_payloads_and_sends_nothing(spark, tab
     options = RunOptions(batch_cap=1, dry_run=True)
     result = runs.run(spark, tables, output=tmp_path, registry=unreachable, options=options)
     assert sorted((row.flow, row.pub_id) for row in result.requests.collect()) == [
-        *(("media", 3), ("media", 4), ("metadata", 3), ("new", 1))
+        ("media", 3),
+        ("media", 4),
+        ("metadata", 3),
+        ("new", 1),
     ]
     assert spark.read.json(str(tmp_path / "payloads")).count() == 2
     assert not (tmp_path / "ledger").exists()
@@ -106,14 +117,18 @@ def test_a_capped_dry_run_writes_the_first_payloads_and_sends_nothing(spark, tab
 def test_a_list_of_works_narrows_updates_but_forces_none(spark, tables):
     def updated(works):
         options = RunOptions(["metadata", "media"], only_works=works, dry_run=True)
-        return sorted(row.pub_id for row in runs.run(spark, tables, options=options).requests.collect())
+        return sorted(
+            row.pub_id for row in runs.run(spark, tables, options=options).requests.collect()
+        )
 
     assert updated([4, 5, 99]) == [4, 4]
     assert updated(tables.publications.limit(0)) == [3, 3, 4, 4]
 
 
 def test_a_ledger_with_a_repeated_id_stops_the_run_before_anything_is_sent(spark, tables):
-    doubled = tables.replace(submission_ledger=tables.submission_ledger.union(tables.submission_ledger))
+    doubled = tables.replace(
+        submission_ledger=tables.submission_ledger.union(tables.submission_ledger)
+    )
     unreachable = WatchedRegistry(RecordedRegistry(tables), fails_after=0)
     with pytest.raises(InvalidInput, match="registry_id must be filled and unique"):
         runs.submit_media_updates(spark, doubled, registry=unreachable)
@@ -127,7 +142,9 @@ def test_unknown_flows_are_refused():
 def test_a_second_submission_adds_no_row(spark, tables):
     first = runs.submit_new_publications(spark, tables)
     assert first.count() == 4
-    assert_same_rows(runs.submit_new_publications(spark, tables.replace(submission_ledger=first)), first)
+    assert_same_rows(
+        runs.submit_new_publications(spark, tables.replace(submission_ledger=first)), first
+    )
 
 
 def test_a_resumed_run_records_stored_successes_without_sending_them(spark, tables, tmp_path):
@@ -200,7 +217,9 @@ def retried_one_update_at_a_time(folder):
             break
         used |= {registry_id: used[registry_id] + 1 for registry_id in answered}
         swap(database, "submission_ledger", statement("submit_media_updates"))
-        database.execute("DELETE FROM unused WHERE reply_id IN (SELECT reply_id FROM registry_reply)")
+        database.execute(
+            "DELETE FROM unused WHERE reply_id IN (SELECT reply_id FROM registry_reply)"
+        )
 
     left = set(query(database, statement("media_updates"))["registry_id"].to_pylist())
     ledger = query(database, "FROM submission_ledger")

@@ -17,7 +17,9 @@ EARLIER = SENT_AT - timedelta(days=1)
 
 
 def values(rows, *columns):
-    return sorted(row[0] if len(columns) == 1 else tuple(row) for row in rows.select(*columns).collect())
+    return sorted(
+        row[0] if len(columns) == 1 else tuple(row) for row in rows.select(*columns).collect()
+    )
 
 
 @pytest.mark.parametrize(
@@ -74,8 +76,8 @@ def test_metadata_updates_need_a_later_millisecond_and_an_updatable_id(spark, ta
         ],
     )
     assert values(selection.metadata_updates(spark, source), "registry_id") == [FLOOR, FLOOR + 1]
-    without_pub_id = Policy(update_keys=("doi", "repo_id"))
-    assert values(selection.metadata_updates(spark, source, without_pub_id), "registry_id") == [FLOOR]
+    by_text_keys = selection.metadata_updates(spark, source, Policy(update_keys=("doi", "repo_id")))
+    assert values(by_text_keys, "registry_id") == [FLOOR]
 
 
 def test_media_updates_by_code_name_size_and_tombstone(spark, tables_of):
@@ -92,14 +94,19 @@ def test_media_updates_by_code_name_size_and_tombstone(spark, tables_of):
         {"sent_size": 1, "media_id_deleted": True},
     ]
     source = tables_of(
-        work(1, publication={"pub_type": "Dataset"}, file={"embargo_release_date": date(2199, 1, 1)}),
-        submission_ledger=[submission(FLOOR + n, 1, **row) for n, row in enumerate(selected + passed_over)],
+        work(
+            1, publication={"pub_type": "Dataset"}, file={"embargo_release_date": date(2199, 1, 1)}
+        ),
+        submission_ledger=[
+            submission(FLOOR + n, 1, **row) for n, row in enumerate(selected + passed_over)
+        ],
     )
-    assert values(selection.media_updates(spark, source), "registry_id") == [*range(FLOOR, FLOOR + 4)]
+    found = selection.media_updates(spark, source)
+    assert values(found, "registry_id") == [*range(FLOOR, FLOOR + 4)]
 
     careful = Policy(embargo_blocks_media_updates=True)
     assert selection.media_updates(spark, source, careful).isEmpty()
-    assert candidates.pending_items(open_tables(spark, source), careful, [candidates.MEDIA]).isEmpty()
+    assert candidates.pending_items(open_tables(spark, source), careful, ["media"]).isEmpty()
 
 
 def test_batches_take_the_lowest_ids_and_each_work_once(spark, tables_of):
@@ -112,7 +119,9 @@ def test_batches_take_the_lowest_ids_and_each_work_once(spark, tables_of):
     assert (batch[0].filename, batch[0].left_over) == ("a first.pdf", 1)
 
     planned = selection.backlog_batches(spark, source).where("place = 1")
-    assert values(planned, "pub_id", "batch_no", "batch_bytes") == [(1, 1, 199 * 1234), (201, 2, 1234)]
+    assert values(planned, "pub_id", "batch_no", "batch_bytes") == [
+        (1, 1, 199 * 1234), (201, 2, 1234)
+    ]
 
 
 def test_the_pair_free_search_chooses_what_pairing_chooses(spark, odd_dir, monkeypatch):
@@ -130,6 +139,10 @@ def test_a_doi_shared_by_a_crowd_leads_each_submission_to_the_lowest_work(spark,
         submission_ledger=[submission(FLOOR + pub_id, pub_id, **stale) for pub_id in crowd],
     )
     tables = open_tables(spark, source)
-    assert changes.has_crowded_key(candidates.updatable_submissions(tables, DEFAULT_POLICY), DEFAULT_POLICY)
+    assert changes.has_crowded_key(
+        candidates.updatable_submissions(tables, DEFAULT_POLICY), DEFAULT_POLICY
+    )
     chosen = candidates.pending_items(tables, DEFAULT_POLICY).groupBy("flow", "pub_id").count()
-    assert values(chosen, *chosen.columns) == [("media", 1, len(crowd)), ("metadata", 1, len(crowd))]
+    assert values(chosen, *chosen.columns) == [
+        ("media", 1, len(crowd)), ("metadata", 1, len(crowd))
+    ]

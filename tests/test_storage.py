@@ -44,7 +44,10 @@ def test_a_folder_appears_whole_or_not_at_all_and_is_never_overwritten(spark, tm
 
 
 def test_scratch_tables_lie_under_the_shared_root(spark):
-    assert all(shared_root(spark).path.removeprefix("file:") in path for path in materialize(spark.range(2)).inputFiles())
+    assert all(
+        shared_root(spark).path.removeprefix("file:") in path
+        for path in materialize(spark.range(2)).inputFiles()
+    )
 
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
@@ -131,14 +134,17 @@ def test_ingest_keeps_positions_and_sets_unreadable_files_aside(spark, tmp_path)
     counts = records.select("registry_id", "title", "identifier_count", "file_count", "audit_count")
     assert sorted(map(tuple, counts.collect())) == [(1, "new", 2, 2, 0), (2, None, 0, 0, 0)]
     assert stored(spark, out / "identifiers", "position", "value") == [(0, None), (1, "7")]
-    assert stored(spark, out / "media_files", "media_position", "position", "url") == [(1, 0, "a"), (1, 1, None)]
+    media_files = stored(spark, out / "media_files", "media_position", "position", "url")
+    assert media_files == [(1, 0, "a"), (1, 1, None)]
     set_aside = stored(spark, out / "unreadable_files", "file_path")
     assert [path.rsplit("/", 1)[1] for (path,) in set_aside] == ["cut.json", "page.json"]
 
 
 def test_only_sound_files_are_staged(spark, tables_of, tmp_path):
     cut_off = {"file_url": file_url("qt2"), "http_status": 200, "file_bytes": PDF[:-1]}
-    source = tables_of(work(1), work(2) | {"file_download": [cut_off]}, work(3) | {"file_download": []})
+    source = tables_of(
+        work(1), work(2) | {"file_download": [cut_off]}, work(3) | {"file_download": []}
+    )
     staging.media_fetch(spark, source, output=tmp_path)
     assert stored(spark, tmp_path / "staged", "file_url", "file_bytes") == [(file_url("qt1"), PDF)]
     refused = stored(spark, tmp_path / "refused", "upload_name", "verdict")
@@ -154,7 +160,9 @@ def test_dangling_rows_are_kept_whole(spark, tables_of, tmp_path):
 
 def test_unusable_lookups_are_kept_and_a_replay_changes_nothing(spark, tables_of, tmp_path):
     source = tables_of(
-        registry_record=[{"registry_id": 1, "title": "kept", "doi": "10.5/a", "workflow_status": "SV"}],
+        registry_record=[
+            {"registry_id": 1, "title": "kept", "doi": "10.5/a", "workflow_status": "SV"}
+        ],
         registry_reply=[
             reply(1, "record_lookup", 1, 200, {"doi": None, "workflow_status": 7}),
             reply(2, "record_lookup", 1, 200, "{cut off"),
@@ -167,7 +175,9 @@ def test_unusable_lookups_are_kept_and_a_replay_changes_nothing(spark, tables_of
     assert stored(spark, tmp_path / "unusable_lookups", "reply_id") == [(2,), (3,)]
 
     refreshed = spark.read.parquet(str(tmp_path / "records"))
-    again = registry.registry_lookup_refresh(spark, open_tables(spark, source).replace(registry_record=refreshed))
+    again = registry.registry_lookup_refresh(
+        spark, open_tables(spark, source).replace(registry_record=refreshed)
+    )
     assert [row.effect for row in again.collect()] == ["unchanged"]
 
 

@@ -65,7 +65,9 @@ def test_a_crash_and_late_rows_change_nothing(spark, odd_dir, tmp_path, name):
 def test_compaction_keeps_replacements_and_removals(spark, tmp_path):
     table = StreamTable(Folder(spark, tmp_path), "id int, text string", ["id"], compact_every=2)
     assert table.read().isEmpty()
-    batches = [[(1, "a", False), (2, "b", False)], [(1, None, True), (3, "c", None)], [(2, "B", False)]]
+    batches = [
+        [(1, "a", False), (2, "b", False)], [(1, None, True), (3, "c", None)], [(2, "B", False)]
+    ]
     for number, rows in enumerate(batches):
         table.apply(frame(spark, "id int, text string, removed boolean", *rows), number)
     assert sorted(map(tuple, table.read().collect())) == [(2, "B"), (3, "c")]
@@ -83,7 +85,8 @@ def test_a_success_without_an_id_is_quarantined_and_starting_rows_stay(spark, ta
     )
     assert ledger.stream_ledger_inserts(spark, source, output=tmp_path).isEmpty()
     folder = Folder(spark, tmp_path)
-    assert [(row.reply_id, row.body) for row in ledger.quarantined_replies(folder).read().collect()] == [(2, "{}")]
+    quarantined = ledger.quarantined_replies(folder).read().collect()
+    assert [(row.reply_id, row.body) for row in quarantined] == [(2, "{}")]
     kept = ledger.stored_ledger(folder).read().drop("applied_reply_id")
     assert_same_rows(kept, open_tables(spark, source).submission_ledger)
 
