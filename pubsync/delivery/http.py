@@ -198,14 +198,14 @@ class HttpRegistry(Registry):
         return self.endpoint.base_url
 
     def answer(self, requests: DataFrame, stages: Sequence[str], receipts: Folder) -> DataFrame:
-        endpoint, uri, kept = self.endpoint, receipts.uri, requests.columns
+        endpoint, uri, kept = self.endpoint, receipts.uri, requests.drop("payload").schema
         added = ", ".join(f"{name} {types[0]}" for name, types in _OUTCOME_TYPES.items())
-        schema = StructType([*requests.schema, *StructType.fromDDL(added)])
+        schema = StructType([*kept, *StructType.fromDDL(added)])
         if self.staged_files is not None and has_uploads(stages):
             files = self.staged_files.select("file_url", "file_bytes")
             requests = with_downloads(requests, stages, files)
         return requests.repartition(endpoint.connections, "request_key").mapInArrow(
-            lambda batches: _deliver_partition(batches, endpoint, uri, kept), schema
+            lambda batches: _deliver_partition(batches, endpoint, uri, kept.names), schema
         )
 
 

@@ -40,10 +40,12 @@ class Registry(ABC):
         """Send the requests, unless ``folder`` has their outcomes, and return those as stored.
 
         Everything downstream reads the stored table, so that no recomputation can send again.
+        Payloads, by far the largest column, are not stored a second time.
         """
         folder.claim("registry.txt", self.address)
-        outcomes = folder / "outcomes"
-        return outcomes.write_once(lambda: self.answer(requests, stages, folder / "receipts"))
+        return (folder / "outcomes").write_once(
+            lambda: self.answer(requests, stages, folder / "receipts").drop("payload")
+        )
 
 
 def has_uploads(stages: Sequence[str]) -> bool:
@@ -108,11 +110,10 @@ class ResumingRegistry(Registry):
         successes = replies.decode_metadata(stored, self.policy).where(
             f"IF(stage = '{replies.METADATA_CREATE}', accepted_id IS NOT NULL, success)"
         )
-        settled = replies.latest_replies(successes).select(*REQUEST_ID, *REPLY_COLUMNS)
-        known = materialize(requests.join(settled, REQUEST_ID, "left"))
-        reused = known.where("reply_id IS NOT NULL").withColumns(
+        settled = materialize(replies.latest_replies(successes).select(*REQUEST_ID, *REPLY_COLUMNS))
+        reused = requests.join(settled, REQUEST_ID).withColumns(
             {"attempted": F.lit(True), "reused": F.lit(True)}
         )
-        unsettled = known.where("reply_id IS NULL").drop(*REPLY_COLUMNS)
+        unsettled = requests.join(settled, REQUEST_ID, "left_anti")
         sent = self.registry.answer(unsettled, stages, receipts)
-        return reused.unionByName(sent.withColumn("reused", F.lit(False)))
+        return reused.unionByName(sent.withColumn("reused", F.lit(False)), allowMissingColumns=True)

@@ -6,7 +6,7 @@ Every step publishes a table in the run's folder and later steps read only those
     ledger_before/   the one ledger that all flows see
     requests/        the outbox, with payloads
     first_calls/     its outcomes
-    first_uploads/   the outcomes of uploading the PDFs of newly accepted works
+    first_uploads/   the requests and outcomes for the PDFs of newly accepted works
     ledger/          the next ledger
     log/  summary/   each item with its payload and reply as JSON, and the counts per stage
 
@@ -109,6 +109,13 @@ def accepted_works(outcomes: DataFrame, policy: Policy) -> DataFrame:
     return decoded.where("accepted_id IS NOT NULL").withColumnRenamed("accepted_id", "registry_id")
 
 
+def upload_first_files(accepted: DataFrame, registry: Registry, folder: Folder) -> DataFrame:
+    """Store and deliver the upload that follows each acceptance; returns the outcomes."""
+    step = folder / "first_uploads"
+    requests = (step / "requests").write_once(lambda: outbox.first_uploads(accepted))
+    return registry.deliver(requests, [replies.MEDIA_CREATE], step)
+
+
 def _by_registry_id(outcomes: DataFrame, flow: str) -> DataFrame:
     return outcomes.where(F.col("flow") == flow).withColumnRenamed("request_key", "registry_id")
 
@@ -155,15 +162,14 @@ def run_reporting(
     uploads = None
     if NEW in options.flows:
         added = ledgers.additions(accepted_works(outcomes, policy), before)
-        follow_ups = outbox.first_uploads(added)
-        uploads = registry.deliver(follow_ups, [replies.MEDIA_CREATE], folder / "first_uploads")
+        uploads = upload_first_files(added, registry, folder)
         ledger = add_new_works(ledger, _by_registry_id(uploads, NEW), policy)
 
     items = run_log.items(outcomes, uploads)
     stored = side_by_side(
         folder.spark,
         lambda: (folder / "ledger").write_once(lambda: ledger),
-        lambda: text_files.write_json_once(items, folder / "log"),
+        lambda: text_files.write_json_once(run_log.with_payloads(items, requests), folder / "log"),
         lambda: (folder / "summary").write_once(lambda: run_log.summarize(items)),
     )
     return RunResult(folder, before, requests, *stored)

@@ -70,7 +70,7 @@ def deposits(tables: Tables, policy: Policy) -> DataFrame:
     return selection.with_each_file(works, replacement_files(tables, policy), policy)
 
 
-def _sendable_or_not(tables: Tables, policy: Policy) -> DataFrame:
+def _current_files(tables: Tables, policy: Policy) -> DataFrame:
     """The one pass over the source that serves all flows: every main file of a current record."""
     works = selection.with_current_record(selection.flag_due(tables, policy), tables, policy)
     files = selection.with_files(works, selection.main_files(tables, policy), policy)
@@ -102,15 +102,15 @@ def pending_items(
     ``request_key`` is the work's id in the flow ``new`` and the registry's id in the others.
     ``only_works`` narrows the two update flows, and ``batch_cap`` the two that send payloads.
     """
-
-    base = _sendable_or_not(tables, policy)
+    base = _current_files(tables, policy)
     if MEDIA not in flows:
         base = base.where("sendable")
     sent = updatable_submissions(tables, policy)
+    has_updates = METADATA in flows or MEDIA in flows
     base, crowded = side_by_side(
         base.sparkSession,
         lambda: materialize(base) if len(flows) > 1 else base,
-        lambda: set(flows) != {NEW} and changes.has_crowded_key(sent, policy),
+        lambda: has_updates and changes.has_crowded_key(sent, policy),
     )
     listed = base if only_works is None else having_key_in(base, only_works, "pub_id")
 

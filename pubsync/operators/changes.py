@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pubsync.functions import ColumnOrName, column, first_that_applies, is_true
 from pubsync.functions.dates import to_millis
 from pubsync.functions.text import folded
-from pubsync.operators.joins import having_key_in, one_row_per_key, skew_join
+from pubsync.operators.joins import LISTED_KEY, having_key_in, one_row_per_key, skew_join
 from pubsync.operators.matching import match_submissions, submission_keys, work_keys
 from pubsync.operators.ranking import first_per_key, top_per_key
 from pubsync.operators.selection import FILE_ORDER
@@ -23,7 +23,6 @@ from pubsync.sources.storage import materialize
 
 MOST_PARTNERS_PER_KEY = 100
 SENDING_ORDER = ("pub_id", *FILE_ORDER)
-_KEY = ("key", "key_kind")
 
 
 def is_modified() -> Column:
@@ -66,7 +65,7 @@ def stale_file_pairs(files: DataFrame, sent: DataFrame, policy: Policy) -> DataF
 
 def has_crowded_key(sent: DataFrame, policy: Policy) -> bool:
     """Whether any key is shared by more than `MOST_PARTNERS_PER_KEY` submissions."""
-    counts = one_row_per_key(sent, submission_keys(policy.update_keys)).groupBy(*_KEY).count()
+    counts = one_row_per_key(sent, submission_keys(policy.update_keys)).groupBy(*LISTED_KEY).count()
     return not counts.where(f"count > {MOST_PARTNERS_PER_KEY}").isEmpty()
 
 
@@ -88,12 +87,12 @@ def first_modified_file(
     moments = (
         changes.where("age IS NOT NULL")
         .unionByName(sendings, allowMissingColumns=True)
-        .groupBy(*_KEY, "age")
+        .groupBy(*LISTED_KEY, "age")
         .agg(F.min("pub_id").alias("changed_then"))
     )
-    later = look_back(materialize(moments), _KEY, "age", pub_id=least("changed_then"))
+    later = look_back(materialize(moments), LISTED_KEY, "age", pub_id=least("changed_then"))
     chosen = (
-        skew_join(sendings, later.where("pub_id IS NOT NULL"), [*_KEY, "age"])
+        skew_join(sendings, later.where("pub_id IS NOT NULL"), [*LISTED_KEY, "age"])
         .groupBy("registry_id")
         .agg(F.min("pub_id").alias("pub_id"))
     )
@@ -108,14 +107,16 @@ def contending_files(files: DataFrame, sent: DataFrame, policy: Policy) -> DataF
     """
     submissions = one_row_per_key(sent, submission_keys(policy.update_keys), "*")
     listed = one_row_per_key(files, work_keys(policy.update_keys), "*")
-    listed = having_key_in(listed, submissions, *_KEY)
+    listed = having_key_in(listed, submissions, *LISTED_KEY)
     traits = F.array(folded("filename"), F.col("file_size").cast("string"))
     by_trait = listed.select("*", F.posexplode(traits).alias("_trait", "_value"))
     bearers = first_per_key(
-        by_trait.where("_value IS NOT NULL"), [*_KEY, "_trait", "_value"], SENDING_ORDER
+        by_trait.where("_value IS NOT NULL"), [*LISTED_KEY, "_trait", "_value"], SENDING_ORDER
+    )
+    contenders = top_per_key(bearers, [*LISTED_KEY, "_trait"], SENDING_ORDER, 2, "_rank")
+    return skew_join(submissions, contenders, LISTED_KEY).drop(
+        *LISTED_KEY, "_trait", "_value", "_rank"
     )
-    contenders = top_per_key(bearers, [*_KEY, "_trait"], SENDING_ORDER, 2, "_rank")
-    return skew_join(submissions, contenders, _KEY).drop(*_KEY, "_trait", "_value", "_rank")
 
 
 def first_stale_file(files: DataFrame, sent: DataFrame, policy: Policy, crowded: bool) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pubsync.operators.joins import Keys, one_row_per_key, skew_join
+from pubsync.operators.joins import LISTED_KEY, Keys, one_row_per_key, skew_join
 from pubsync.sources.storage import materialize
 
 
@@ -18,11 +18,11 @@ def _edges(rows: DataFrame, node: str, keys: Keys) -> DataFrame:
     """Link each node to the lowest node of each of its keys: one edge per member, not per pair."""
     members = one_row_per_key(rows, keys, F.col(node).alias("high"))
     shared = (
-        members.groupBy("key_kind", "key")
+        members.groupBy(*LISTED_KEY)
         .agg(F.min("high").alias("low"), F.max("high").alias("highest"))
         .where("low < highest")
     )
-    linked = skew_join(members, shared, ["key_kind", "key"])
+    linked = skew_join(members, shared, LISTED_KEY)
     return linked.where("low < high").select("high", "low").distinct()
 
 

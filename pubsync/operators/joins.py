@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from pubsync.functions import first_that_applies, is_true
 
 Keys = Mapping[str, Column]
+# The columns that `one_row_per_key` adds.
+LISTED_KEY = ("key", "key_kind")
 
 
 def skew_join(
@@ -64,13 +66,13 @@ def join_on_any(left: DataFrame, left_keys: Keys, right: DataFrame, right_keys:
         return one_row_per_key(keyed, {kind: F.col(f"{side}.{kind}") for kind in left_keys}, "*")
 
     pairs = skew_join(
-        listed(left, left_keys, "_left"), listed(right, right_keys, "_right"), ["key_kind", "key"]
+        listed(left, left_keys, "_left"), listed(right, right_keys, "_right"), LISTED_KEY
     )
     agrees = {kind: is_true(F.expr(f"_left.{kind} = _right.{kind}")) for kind in left_keys}
     return (
         pairs.where(F.col("key_kind") == first_that_applies(agrees))
         .withColumns({f"by_{kind}": flag for kind, flag in agrees.items()})
-        .drop("key_kind", "key", "_left", "_right")
+        .drop(*LISTED_KEY, "_left", "_right")
     )
 
 

@@ -9,7 +9,7 @@ from pubsync.functions import first_that_applies, is_true
 from pubsync.functions.text import folded, is_one_of, match_key
 from pubsync.operators import candidates, changes, matching, selection
 from pubsync.operators.issues import is_own_record
-from pubsync.operators.joins import flag_key_in, one_row_per_key, skew_join
+from pubsync.operators.joins import LISTED_KEY, flag_key_in, one_row_per_key, skew_join
 from pubsync.policy import DEFAULT_POLICY, Policy
 from pubsync.sources.tables import Source, open_tables
 
@@ -57,9 +57,8 @@ def contested_submissions(
 
     sent = candidates.updatable_submissions(tables, policy).where(~is_true("media_id_deleted"))
     keys = one_row_per_key(sent, matching.submission_keys(policy.update_keys), "registry_id")
-    key = ["key", "key_kind"]
     return (
-        skew_join(keys, listed.groupBy(*key).agg(*ranges), key)
+        skew_join(keys, listed.groupBy(*LISTED_KEY).agg(*ranges), LISTED_KEY)
         .groupBy("registry_id")
         .agg(*ranges)
         .where("lowest_name != highest_name OR lowest_size != highest_size")

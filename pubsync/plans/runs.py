@@ -10,7 +10,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pubsync.delivery import outbox
 from pubsync.delivery.registry import RecordedRegistry, Registry, ResumingRegistry
 from pubsync.delivery.retries import replay_retries
 from pubsync.delivery.run import (
@@ -21,6 +20,7 @@ from pubsync.delivery.run import (
     add_new_works,
     prepare_run,
     run_reporting,
+    upload_first_files,
 )
 from pubsync.functions import first_that_applies
 from pubsync.functions.dates import time_literal
@@ -133,8 +133,7 @@ def resume_stopped_run(
 
     before, requests = prepare_run(tables, folder, policy, RunOptions(flows=[NEW]))
     metadata = resuming.deliver(requests, [replies.METADATA_CREATE], folder / "first_calls")
-    follow_ups = outbox.first_uploads(accepted_works(metadata, policy))
-    uploads = resuming.deliver(follow_ups, [replies.MEDIA_CREATE], folder / "first_uploads")
+    uploads = upload_first_files(accepted_works(metadata, policy), resuming, folder)
     uploads = uploads.withColumnRenamed("request_key", ledger.KEY)
     added = ledger.additions(uploads, before)
     (folder / "ledger").write_once(lambda: add_new_works(before, added, policy))

@@ -57,10 +57,12 @@ def track_accepted_submissions(
                 "date(received_at) AS date_stamp",
                 "reply_id AS applied_reply_id",
             )
+            # Looking up the batch's ids first lets Spark scan the ledger instead of shuffling it.
+            known = starting.join(rows, KEY, "left_semi")
             unreadable = changed.where("accepted_id IS NULL").drop("accepted_id")
             side_by_side(
                 folder.spark,
-                lambda: table.apply(rows.join(starting, KEY, "left_anti"), batch_id),
+                lambda: table.apply(rows.join(known, KEY, "left_anti"), batch_id),
                 lambda: quarantine.apply(unreadable, batch_id),
             )
 

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pubsync.operators import candidates, changes, matching, selection
-from pubsync.operators.joins import skew_join
+from pubsync.operators.joins import LISTED_KEY, one_row_per_key, skew_join
 from pubsync.operators.replies import upload_stage
 from pubsync.policy import DEFAULT_POLICY, Policy
+from pubsync.session import side_by_side
 from pubsync.sources.storage import Folder, Output, job_folder, materialize, scratch_table
 from pubsync.sources.tables import Source, Tables, open_tables
 from pubsync.streaming.job import StreamJob, replay
@@ -21,7 +22,8 @@ def track_new_publications(
     """Keep the queue of unreported works as ``records`` arrive and the other tables stand still.
 
     The state is the highest repository record of each work. When a batch touches a work, that
-    record is judged afresh, and it replaces the work's entry or removes it.
+    record is judged afresh, and it replaces the work's entry or removes it. All joins to the
+    standing tables are inner ones, so that a small batch never makes Spark shuffle those.
     """
     entry = ("repo_id", "doi", "filename", "file_size", "file_url")
     queue = StreamTable(
@@ -30,7 +32,13 @@ def track_new_publications(
         file_size bigint, file_url string""",
         keys=["pub_id"],
     )
-    due = materialize(selection.due_works(tables, policy).select("pub_id"))
+    sent = matching.submissions(tables.submission_ledger, policy)
+    listed = one_row_per_key(sent, matching.submission_keys(policy.sent_keys))
+    due, sent_keys = side_by_side(
+        folder.spark,
+        lambda: materialize(selection.due_works(tables, policy).select("pub_id")),
+        lambda: materialize(listed.distinct()),
+    )
     files = selection.sendable_files(tables, policy)
     highest = (
         records.where(selection.is_repository_record(policy))
@@ -41,8 +49,9 @@ def track_new_publications(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         with scratch_table(folder.spark, batch) as touched:
-            works = touched.join(due, "pub_id", "left_semi")
-            unsent = matching.unsent(works, tables.submission_ledger, policy)
+            works = touched.join(due, "pub_id")
+            keys = one_row_per_key(touched, matching.work_keys(policy.sent_keys), "pub_id")
+            unsent = works.join(skew_join(keys, sent_keys, LISTED_KEY), "pub_id", "left_anti")
             queued = selection.with_first_file(unsent, files, policy).select("pub_id", *entry)
             judged = works.select("pub_id", "record_id").join(queued, "pub_id", "left")
             queue.apply(judged.withColumn("removed", F.isnull("file_url")), batch_id)

@@ -52,8 +52,14 @@ def assert_same_rows(actual, expected) -> None:
     )
 
 
-def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
+def _typed_columns(table: pa.Table) -> list[tuple[str, str]]:
+    schema = from_arrow_schema(table.schema, prefer_timestamp_ntz=True)
+    return [(field.name, field.dataType.simpleString()) for field in schema]
+
+
+def assert_same_table(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
     """The same columns in the same order with the same types, and the same rows."""
-    schema = from_arrow_schema(expected.schema, prefer_timestamp_ntz=True)
-    assert actual.dtypes == [(field.name, field.dataType.simpleString()) for field in schema]
+    if isinstance(actual, DataFrame):
+        actual = actual.toArrow()
+    assert _typed_columns(actual) == _typed_columns(expected)
     assert_same_rows(actual, expected)

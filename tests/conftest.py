@@ -36,7 +36,7 @@ def odd_dir(spark, tmp_path_factory) -> Path:
     return write_tables(tmp_path_factory.mktemp("odd"), odd_rows(seed=1))
 
 
-@pytest.fixture(scope="session", params=["sample_dir", "odd_dir"])
+@pytest.fixture(scope="module", params=["sample_dir", "odd_dir"])
 def data_dir(request) -> Path:
     return request.getfixturevalue(request.param)
 

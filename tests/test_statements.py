@@ -1,6 +1,8 @@
 """Every job that has a SQL statement returns exactly what the statement returns."""
 
 import inspect
+import threading
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -14,16 +16,28 @@ VIEWS_OF_ONE_RUN = {"reporting_run", "run_outcome_log", "run_summary", "ledger_c
 
 
 @pytest.fixture(scope="module")
-def run_folder(data_dir, tmp_path_factory):
-    return tmp_path_factory.mktemp("run")
+def results(request, spark, data_dir, tmp_path_factory):
+    """The result of each selected job. Small jobs mostly wait, so several run at a time."""
+    run_folder, one_run = tmp_path_factory.mktemp("run"), threading.Lock()
+
+    def result(name):
+        if name not in VIEWS_OF_ONE_RUN:
+            return JOBS[name](spark, data_dir).toArrow()
+        with one_run:
+            return JOBS[name](spark, data_dir, output=run_folder).toArrow()
+
+    selected = [item for item in request.session.items if "results" in item.fixturenames]
+    names = sorted({item.callspec.params["name"] for item in selected})
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {name: pool.submit(result, name) for name in names}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_job_agrees_with_its_statement(spark, data_dir, run_folder, name):
+def test_job_agrees_with_its_statement(data_dir, results, name):
     expected = query(open_database(data_dir), statement(name))
     assert expected.num_rows > 0
-    arguments = {"output": run_folder} if name in VIEWS_OF_ONE_RUN else {}
-    assert_same_table(JOBS[name](spark, data_dir, **arguments), expected)
+    assert_same_table(results[name].result(), expected)
 
 
 def test_every_job_says_what_it_does():
