@@ -7,7 +7,8 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,6 +28,8 @@ from pubsync.sources.schemas import LEDGER_TABLE, SCHEMAS, SOURCE_TABLES
 from pubsync.sources.storage import Folder
 from pubsync.sources.tables import Tables, open_tables
 
+_OPTION_READERS = {int: int, float: float, Fraction: Fraction, datetime: datetime.fromisoformat}
+
 
 def find_jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every public function that takes a session and a source and returns a table."""
@@ -94,6 +97,19 @@ def _ingest(spark: SparkSession, args: argparse.Namespace, config: SiteConfig) -
     return ingest_search_results(args.landing, Folder(spark, args.output), config.policy)
 
 
+def _job_options(job: Callable, assignments: Sequence[str]) -> dict:
+    """``NAME=VALUE`` for a job's own parameters, each read as the type of its default."""
+    readers = {
+        name: reader
+        for name, parameter in inspect.signature(job).parameters.items()
+        if (reader := _OPTION_READERS.get(type(parameter.default)))
+    }
+    options = dict(assignment.partition("=")[::2] for assignment in assignments)
+    if unknown := options.keys() - readers.keys():
+        raise InvalidInput(f"{job.__name__} has no option {', '.join(sorted(unknown))}")
+    return {name: readers[name](value) for name, value in options.items()}
+
+
 def _job(spark: SparkSession, args: argparse.Namespace, config: SiteConfig) -> DataFrame:
     job = find_jobs()[args.name]
     tables, folder = _tables(spark, args, config), Folder(spark, args.output)
@@ -102,6 +118,7 @@ def _job(spark: SparkSession, args: argparse.Namespace, config: SiteConfig) -> D
         "output": folder / "files",
         "registry": _registry(tables, config),
         "ledger_store": config.ledger_database,
+        **_job_options(job, args.set),
     }
     taken = {name: offered[name] for name in inspect.signature(job).parameters if name in offered}
     return (folder / "result").write_once(lambda: job(spark, tables, **taken))
@@ -139,6 +156,9 @@ def _parser() -> argparse.ArgumentParser:
     command("ingest", _ingest, "load search results from JSON files").add_argument("landing")
     job = command("job", _job, "run any job by name")
     job.add_argument("name", choices=find_jobs(), metavar="NAME")
+    job.add_argument(
+        "--set", action="append", default=[], metavar="NAME=VALUE", help="an option of the job"
+    )
     commands.add_parser("jobs", help="list the jobs")
     return parser
 

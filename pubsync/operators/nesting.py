@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pubsync.functions import ColumnOrName, column, or_empty
+from pubsync.functions import ColumnOrName, or_empty
 from pubsync.functions.links import supplement_url
 from pubsync.functions.people import SPONSOR, roles
 from pubsync.operators.selection import is_supplement
@@ -16,8 +16,9 @@ def with_list(
     parents: DataFrame, children: DataFrame, key: str, name: str, rank: ColumnOrName, entry: Column
 ) -> DataFrame:
     """Add the list ``name`` with an entry per child, ordered by ``rank`` and then by the entry."""
-    ranked = F.struct(column(rank).alias("rank"), entry.alias("entry"))
-    lists = children.groupBy(key).agg(F.sort_array(F.collect_list(ranked))["entry"].alias(name))
+    # Built inside collect_list, the entries would be interpreted rather than compiled.
+    ranked = children.select(key, F.struct(rank, entry.alias("entry")).alias("ranked"))
+    lists = ranked.groupBy(key).agg(F.sort_array(F.collect_list("ranked"))["entry"].alias(name))
     return parents.join(lists, key, "left").withColumn(name, or_empty(name))
 
 

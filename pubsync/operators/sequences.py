@@ -22,6 +22,7 @@ from pubsync.sources.storage import materialize
 
 LARGEST_UNSPLIT_GROUP = 20_000
 _SPANS_PER_PARTITION = 4
+_MOST_SPANS = 16_384
 
 
 @dataclass(frozen=True)
@@ -52,8 +53,8 @@ def least(value: ColumnOrName) -> Measure:
 
 
 def _with_spans(rows: DataFrame, order: str) -> DataFrame:
-    spark = rows.sparkSession
-    spans = _SPANS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spans = min(_SPANS_PER_PARTITION * partitions, _MOST_SPANS)
     cuts = rows.approxQuantile(order, [i / spans for i in range(1, spans)], 0.25 / spans)
     splits = [-math.inf, *sorted({0.0, *cuts}), math.inf]
     spanned = Bucketizer(splits=splits, inputCol=order, outputCol="_span").transform(rows)
@@ -71,7 +72,7 @@ def look_back(rows: DataFrame, keys: Sequence[str], order: str, **measures: Meas
     # The struct makes null keys join; the hash in front of it makes sorting cheap.
     group = {"_hash": F.xxhash64(F.lit(0), *keys), "_group": F.struct(F.lit(0), *keys)}
     grouped = rows.withColumns(group)
-    if rows.groupBy(*keys).count().where(f"count > {LARGEST_UNSPLIT_GROUP}").isEmpty():
+    if keys and rows.groupBy(*keys).count().where(f"count > {LARGEST_UNSPLIT_GROUP}").isEmpty():
         spanned = grouped.withColumns({"_span": F.lit(0), **dict.fromkeys(measures, F.lit(None))})
     else:
         spanned = _with_spans(grouped, order)

@@ -45,8 +45,9 @@ def _ordered_sets(left: DataFrame, right: DataFrame, threshold: Fraction) -> Dat
     frequencies = left_words.groupBy("word").count()
     return (
         skew_join(left_words.unionByName(spelled_out(right, False)), frequencies, "word")
-        .groupBy("is_left", "set_id", "size")
-        .agg(F.sort_array(F.collect_list(F.struct("count", "word")))["word"].alias("known"))
+        .withColumn("ranked", F.struct("count", "word"))
+        .groupBy("set_id", "is_left", "size")
+        .agg(F.sort_array(F.collect_list("ranked"))["word"].alias("known"))
         .withColumn("slack", (F.size("known") - _times("size", threshold, F.ceil)).cast("int"))
         .where("slack >= 0")
     )

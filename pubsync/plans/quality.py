@@ -30,6 +30,7 @@ TABLE_LINKS = (
     ("grant_publication", "funding_grant"),
     ("publication_user", "staff_user"),
 )
+_LINK = ("child_table", "child_column")
 
 
 def embargo_breaches(
@@ -123,22 +124,19 @@ def author_list_gaps(
     )
 
 
-def _link_label(child: str, key: str) -> list[str]:
-    return [f"'{child}' AS child_table", f"'{key}' AS child_column"]
-
-
 def _fingerprint(rows: DataFrame) -> list[Column]:
     """128 bits that stand for a whole row, so that finding repeats shuffles no text."""
     values = ", ".join(f"isnull({name}), {name}" for name in rows.columns)
     return [F.expr(f"xxhash64({half}, {values}) AS half_{half}") for half in range(2)]
 
 
-def _link_figures(tables: Tables, child: str, parent: str) -> DataFrame:
+def _families(tables: Tables, child: str, parent: str) -> DataFrame:
+    """For each value of a link, its number of ``children``, ``repeats`` and ``parents``."""
     key, rows = KEYS[parent], tables[child]
     identity = [KEYS[child]] if child in KEYS else _fingerprint(rows)
     distinct_rows = rows.groupBy(key, *identity).count()
     children = distinct_rows.selectExpr(key, "count AS copies", "0 AS parents")
-    per_value = (
+    return (
         children.unionByName(tables[parent].selectExpr(key, "0 AS copies", "1 AS parents"))
         .groupBy(key)
         .agg(
@@ -147,40 +145,58 @@ def _link_figures(tables: Tables, child: str, parent: str) -> DataFrame:
             F.sum("parents").alias("parents"),
         )
     )
-    return per_value.selectExpr(
-        *_link_label(child, key),
-        "coalesce(sum(children), 0) AS child_rows",
-        "coalesce(sum(repeats), 0) AS repeated_rows",
-        "coalesce(sum(children) FILTER (WHERE parents = 0), 0) AS dangling_rows",
-        "count_if(children = 0) AS childless_parents",
-        "coalesce(max(children), 0) AS max_children",
-    )
 
 
-def _dangling_rows(tables: Tables, child: str, parent: str) -> DataFrame:
+def _link_figures(tables: Tables, child: str, parent: str) -> DataFrame:
+    """A link's figures in parts: one for each dangling ``value``, and one for all other values."""
     key = KEYS[parent]
-    orphans = tables[child].join(tables[parent], key, "left_anti")
-    return orphans.selectExpr(
-        *_link_label(child, key), f"{key} AS value", "to_json(struct(*)) AS row"
+    return (
+        _families(tables, child, parent)
+        .groupBy(F.expr(f"IF(parents = 0, {key}, NULL) AS value"))
+        .agg(
+            F.sum("children").alias("child_rows"),
+            F.sum("repeats").alias("repeated_rows"),
+            F.expr("sum(IF(parents = 0, children, 0)) AS dangling_rows"),
+            F.expr("count_if(children = 0) AS childless_parents"),
+            F.max("children").alias("max_children"),
+        )
+        .withColumns({"child_table": F.lit(child), "child_column": F.lit(key)})
     )
 
 
+def _dangling_rows(tables: Tables, parts: DataFrame, child: str, parent: str) -> DataFrame:
+    key = KEYS[parent]
+    values = parts.where(f"child_table = '{child}' AND child_column = '{key}'")
+    rows = tables[child].selectExpr(f"{key} AS value", "struct(*) AS row")
+    return rows.join(values, "value").selectExpr(*_LINK, "value", "to_json(row) AS row")
+
+
 def source_integrity_report(
     spark: SparkSession, source: Source, output: Output = None
 ) -> DataFrame:
     """Dangling ids, repeated rows and fan-out on each link between the source tables.
 
-    Writes the ``report`` and, each as JSON, the ``dangling_rows``.
+    Writes the ``report`` and, each as JSON, the ``dangling_rows``. Those are picked by their ids,
+    which are usually few, so that the tables' whole rows need not be shuffled.
     """
     tables = open_tables(spark, source)
+    figures = (_link_figures(tables, *link) for link in TABLE_LINKS)
+    parts = materialize(reduce(DataFrame.unionByName, figures))
+    dangling = (_dangling_rows(tables, parts, *link) for link in TABLE_LINKS)
+
+    names = ", ".join(f"('{child}', '{KEYS[parent]}')" for child, parent in TABLE_LINKS)
+    links = spark.sql(f"VALUES {names}").toDF(*_LINK)
+    sums = ("child_rows", "repeated_rows", "dangling_rows", "childless_parents")
+    report = (
+        parts.unionByName(links, allowMissingColumns=True)
+        .groupBy(*_LINK)
+        .agg(*(F.sum(c).alias(c) for c in sums), F.max("max_children").alias("max_children"))
+        .fillna(0)
+    )
     folder = job_folder(spark, "source_integrity_report", output)
-
-    def over_all_links(measure) -> DataFrame:
-        return reduce(DataFrame.unionByName, (measure(tables, *link) for link in TABLE_LINKS))
-
-    report, _ = side_by_side(
+    stored, _ = side_by_side(
         spark,
-        lambda: (folder / "report").write(over_all_links(_link_figures)),
-        lambda: (folder / "dangling_rows").write(over_all_links(_dangling_rows)),
+        lambda: (folder / "report").write(report),
+        lambda: (folder / "dangling_rows").write(reduce(DataFrame.unionByName, dangling)),
     )
-    return report
+    return stored

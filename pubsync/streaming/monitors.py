@@ -13,6 +13,7 @@ from pubsync.functions.dates import (
     MICROS_PER_MINUTE,
     cut_down,
     floor_div,
+    from_micros,
     to_micros,
 )
 from pubsync.operators import replies
@@ -186,8 +187,12 @@ def track_upload_followups(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         period = ["registry_id", "period"]
-        touched = _in_periods(events.apply(batch, batch_id)).select(*period).distinct()
-        history = skew_join(_in_periods(events.read()), touched, period, "left_semi")
+        arrived = events.apply(batch, batch_id)
+        touched = _in_periods(arrived).select(*period).distinct()
+        # This bound changes no result; it lets the scan skip the files of older batches.
+        horizon = arrived.agg(from_micros(to_micros(F.min("received_at")) - 2 * FOLLOWUP_MICROS))
+        recent = events.read().where(F.col("received_at") >= horizon.scalar())
+        history = skew_join(_in_periods(recent), touched, period, "left_semi")
         followups.apply(_followups(history.distinct()), batch_id)
 
     return StreamJob(arriving, apply, followups.read, folder)

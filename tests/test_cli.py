@@ -56,6 +56,17 @@ def test_a_run_hands_its_ledger_to_the_next_job(spark, tables_of, tmp_path, caps
     assert [row.pub_id for row in left.collect()] == [2]
 
 
+def test_a_job_takes_its_own_options(spark, tables_of, tmp_path, capsys):
+    source = tables_of(work(1), work(2), work(3))
+    job = ["job", "backlog_batches", "--source", str(source), "--as-of", "2025-09-15"]
+    main([*job, "--output", str(tmp_path), "--set", "size=2"], spark)
+    planned = spark.read.parquet(str(tmp_path / "result")).select("pub_id", "batch_no")
+    assert dict(planned.collect()) == {1: 1, 2: 1, 3: 2}
+    with pytest.raises(SystemExit):
+        main([*job, "--output", str(tmp_path), "--set", "colour=red"], spark)
+    assert "no option colour" in capsys.readouterr().err
+
+
 def test_a_missing_source_is_explained(spark, tmp_path, capsys):
     with pytest.raises(SystemExit):
         main(["job", "new_publications", "--output", str(tmp_path)], spark)

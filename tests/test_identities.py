@@ -1,4 +1,7 @@
+from pyspark.sql import functions as F
+
 from pubsync.plans.identities import author_identity_resolution
+from pubsync.sources.tables import open_tables
 from tests.builders import record
 from tests.compare import assert_same_rows, open_database, query
 
@@ -53,3 +56,24 @@ def test_every_named_person_is_returned_once(spark, data_dir):
     assert resolved.where(
         "contains(email, '@') AND NOT resolved_email <=> lower(trim(email))"
     ).isEmpty()
+
+
+def test_hidden_emails_are_recovered_from_an_initial(spark, sample_dir):
+    tables = open_tables(spark, sample_dir)
+    is_hidden = F.expr("record_id % 10 = 1 AND contains(email, '@') AND length(first_name) > 2")
+    masked = tables.record_person.withColumns(
+        {
+            "first_name": F.when(is_hidden, F.substring("first_name", 1, 1)).otherwise(
+                F.col("first_name")
+            ),
+            "email": F.when(is_hidden, None).otherwise(F.col("email")),
+        }
+    )
+    entry = ["record_id", "person_index", "last_name"]
+    truth = tables.record_person.where(is_hidden).selectExpr(*entry, "lower(trim(email)) AS truth")
+    resolved = author_identity_resolution(spark, tables.replace(record_person=masked))
+    counts = resolved.join(truth, entry).selectExpr(
+        "count(*)", "count(resolved_email)", "count_if(resolved_email = truth)"
+    )
+    hidden, guessed, right = counts.first()
+    assert hidden > 500 and guessed >= 0.9 * hidden and right >= 0.99 * guessed

@@ -165,6 +165,7 @@ def test_unusable_lookups_are_kept_and_a_replay_changes_nothing(spark, tables_of
         ],
         registry_reply=[
             reply(1, "record_lookup", 1, 200, {"doi": None, "workflow_status": 7}),
+            # A body that is broken on purpose.
             reply(2, "record_lookup", 1, 200, "{cut off"),
             reply(3, "record_lookup", 1, None, None),
         ],
