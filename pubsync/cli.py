@@ -126,7 +126,7 @@ def _job(spark: SparkSession, args: argparse.Namespace, config: SiteConfig) -> D
 
 def _parser() -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
-    shared.add_argument("--output", required=True, help="a new folder, or that of a stopped job")
+    shared.add_argument("--output", required=True, help="a new folder, or that of a stopped run")
     shared.add_argument("--source", help="folder of the tables NAME.parquet")
     shared.add_argument(
         "--table", action="append", default=[], metavar="NAME=PATH", help="one table from elsewhere"
@@ -164,6 +164,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run one command and show the first rows of its result."""
     parser = _parser()
     args = parser.parse_args(argv)
     if args.command == "jobs":
@@ -173,5 +174,5 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     try:
         config = load_config(args.config, args.as_of)
         args.action(spark or build_session(), args, config).show(truncate=60)
-    except InvalidInput as error:
+    except (InvalidInput, FileExistsError) as error:
         parser.exit(2, f"pubsync: {error}\n")

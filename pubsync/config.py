@@ -46,6 +46,7 @@ def _with_secrets(value: Any) -> Any:
 
 
 def load_config(path: str | os.PathLike | None, as_of: date) -> SiteConfig:
+    """Read the settings; without a file the default policy holds and nothing is connected."""
     settings = tomllib.loads(Path(path).read_text(encoding="utf-8")) if path else {}
     policy = Policy.from_mapping({**settings.pop("policy", {}), "as_of": as_of})
     if unknown := settings.keys() - _CONNECTIONS.keys():

@@ -41,6 +41,7 @@ _OUTCOME_TYPES = {
 
 
 def open_http_session():
+    """The default session of an `Endpoint`. Only the executors need the package."""
     try:
         import requests
     except ImportError as error:

@@ -49,6 +49,7 @@ class Registry(ABC):
 
 
 def has_uploads(stages: Sequence[str]) -> bool:
+    """Whether any request at these stages carries a file."""
     return any(stage in replies.MEDIA_STAGES for stage in stages)
 
 

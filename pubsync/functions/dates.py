@@ -20,6 +20,7 @@ _ISO_INSTANT = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?
 
 
 def day_literal(day: date) -> Column:
+    """A date constant that filters can push down to the scan."""
     return F.expr(f"DATE '{day.isoformat()}'")
 
 
@@ -45,6 +46,7 @@ def to_micros(timestamp: ColumnOrName) -> Column:
 
 
 def from_micros(micros: ColumnOrName) -> Column:
+    """The inverse of `to_micros`."""
     return F.timestamp_add("MICROSECOND", micros, time_literal(_EPOCH))
 
 

@@ -18,10 +18,12 @@ def member(document: ColumnOrName, path: str, data_type: str) -> Column:
 
 
 def is_explicit_null(document: ColumnOrName, path: str) -> Column:
+    """True for a member written as ``null``, false for one that is absent."""
     return F.is_variant_null(F.try_variant_get(document, path, "variant"))
 
 
 def is_object(document: ColumnOrName) -> Column:
+    """Whether the document is a JSON object; never null."""
     return F.try_variant_get(document, "$", "map<string, variant>").isNotNull()
 
 

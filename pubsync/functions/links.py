@@ -16,6 +16,7 @@ def link(base: str, identifier: ColumnOrName) -> Column:
 
 
 def ark(repo_id: ColumnOrName, policy: Policy) -> Column:
+    """A deposit's archival resource key; the bare prefix if it has no id."""
     return F.concat_ws("", F.lit(policy.ark_prefix), repo_id)
 
 
@@ -30,10 +31,12 @@ def file_url(repo_id: ColumnOrName, policy: Policy) -> Column:
 
 
 def supplement_url(repo_id: ColumnOrName, filename: ColumnOrName, policy: Policy) -> Column:
+    """Where the repository serves a supplement. The name is not escaped."""
     return F.concat_ws("", F.lit(policy.links.content), repo_id, F.lit("/supp/"), filename)
 
 
 def upload_name(url: ColumnOrName) -> Column:
+    """The name under which a file is uploaded: the last part of its address."""
     return F.substring_index(url, "/", -1)
 
 

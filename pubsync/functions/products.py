@@ -39,6 +39,7 @@ TYPE_SPECIFIC_FIELDS = {
 
 
 def product_type(pub_type: ColumnOrName) -> Column:
+    """The registry's code for a publication type; null for one that it does not take."""
     return translate(folded(pub_type), PRODUCT_TYPES)
 
 

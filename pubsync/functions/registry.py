@@ -22,6 +22,7 @@ def media_files(media: ColumnOrName) -> Column:
 
 
 def media_urls(media: ColumnOrName) -> Column:
+    """The addresses of all media files, without null and empty ones."""
     return F.filter(media_files(media)["url"], lambda url: url != "")
 
 
@@ -44,6 +45,7 @@ def audit_line(entry: Column) -> Column:
 
 
 def comment_state(comment: Column) -> Column:
+    """A comment's state spelled out."""
     return F.coalesce(translate(comment["state"], COMMENT_STATES), F.lit(UNKNOWN_STATE))
 
 

@@ -32,6 +32,7 @@ def tidied(text: ColumnOrName) -> Column:
 
 
 def is_one_of(text: ColumnOrName, values: Iterable[str]) -> Column:
+    """Whether the text is among the values, both compared `folded`."""
     return folded(text).isin([value.lower().rstrip(" ") for value in values])
 
 
@@ -47,6 +48,7 @@ def translate(text: Column, table: Mapping[str, str]) -> Column:
 
 
 def non_empty(text: ColumnOrName) -> Column:
+    """The text, or null in place of an empty one."""
     return F.nullif(text, F.lit(""))
 
 

@@ -17,6 +17,7 @@ _ROC_BINS = 10_000
 
 
 def is_held_out(key: str) -> Column:
+    """The column ``held_out``. It depends on the id alone, so it is the same in every run."""
     return F.expr(f"{key} % {HELD_OUT_ONE_IN} = 0 AS held_out")
 
 
@@ -27,10 +28,12 @@ def feature_array(expressions: Iterable[str]) -> Column:
 
 
 def with_features(rows: DataFrame) -> DataFrame:
+    """Add ``traits`` as the vector that estimators take."""
     return rows.withColumn("features", array_to_vector(F.col("traits")))
 
 
 def learning_rows(rows: DataFrame, label: str) -> DataFrame:
+    """The only rows that a model may learn from."""
     return rows.where(f"NOT held_out AND {label} IS NOT NULL")
 
 
@@ -43,6 +46,7 @@ def fit_and_reload(estimator: Estimator, examples: DataFrame, folder: Folder) ->
 
 
 def logistic_regression(penalty: float, family: str = "binomial") -> LogisticRegression:
+    """An estimator for weighted rows of 0/1 traits, which need no scaling."""
     return LogisticRegression(
         family=family, weightCol="weight", regParam=penalty, standardization=False, tol=1e-3
     )

@@ -30,6 +30,7 @@ def eligible_works(tables: Tables, policy: Policy) -> DataFrame:
 
 
 def unreported_works(tables: Tables, policy: Policy) -> DataFrame:
+    """Eligible works that the ledger does not know, with or without a file."""
     return matching.unsent(eligible_works(tables, policy), tables.submission_ledger, policy)
 
 
@@ -46,6 +47,7 @@ def new_works(tables: Tables, policy: Policy) -> DataFrame:
 
 
 def updatable_submissions(tables: Tables, policy: Policy) -> DataFrame:
+    """The ledger rows that the registry takes updates for, ready to be matched."""
     sent = matching.submissions(tables.submission_ledger, policy)
     return sent.where(matching.is_updatable(policy))
 
@@ -87,6 +89,7 @@ def _current_files(tables: Tables, policy: Policy) -> DataFrame:
 
 
 def first_batch(items: DataFrame, cap: int | None) -> DataFrame:
+    """The first ``cap`` items by work and request; all of them without a cap."""
     return items if cap is None else items.orderBy("pub_id", "request_key").limit(cap)
 
 

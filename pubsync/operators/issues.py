@@ -18,10 +18,12 @@ PROBLEMS = {"SV Status": "workflow_status = 'SV'", "Hidden": "hidden_flag"}
 
 
 def is_own_record(policy: Policy) -> Column:
+    """Whether the site owns the record; null if no owner is given."""
     return F.col("site_ownership_code") == policy.site_code
 
 
 def site_records(records: DataFrame, since: date, policy: Policy) -> DataFrame:
+    """The site's records that were first submitted on or after a day."""
     is_recent = F.col("date_first_submitted") >= day_literal(since)
     return records.where(is_own_record(policy) & is_recent)
 

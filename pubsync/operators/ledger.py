@@ -23,6 +23,7 @@ MEDIA_COLUMNS = ("sent_filename", "sent_size", *MEDIA_OUTCOME_COLUMNS, "media_id
 
 
 def check_key(ledger: DataFrame) -> None:
+    """Stop a job whose ledger repeats an id, since every merge would multiply that row."""
     require_unique(ledger, KEY, "submission_ledger")
 
 
@@ -57,11 +58,13 @@ def additions(accepted: DataFrame, ledger: DataFrame) -> DataFrame:
 
 
 def insert_submissions(ledger: DataFrame, accepted: DataFrame, policy: Policy) -> DataFrame:
+    """Add a row, stamped with the as-of day, for each accepted work whose id is new."""
     rows = accepted.select(*_sent_metadata(policy), day_literal(policy.as_of).alias("date_stamp"))
     return insert_missing(ledger, rows, KEY)
 
 
 def update_metadata(ledger: DataFrame, accepted: DataFrame, policy: Policy) -> DataFrame:
+    """Note the identifiers and modification time that were resent; nulls overwrite too."""
     return overwrite(ledger, accepted.select(*_sent_metadata(policy)), KEY)
 
 
@@ -87,6 +90,7 @@ def apply_media_updates(ledger: DataFrame, uploads: DataFrame) -> DataFrame:
 
 
 def set_registry_dois(ledger: DataFrame, dois: DataFrame) -> DataFrame:
+    """Note DOIs that the registry assigned. They are kept apart and never used for matching."""
     return overwrite(ledger, dois.select(KEY, "registry_doi"), KEY)
 
 

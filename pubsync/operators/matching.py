@@ -43,6 +43,7 @@ def submissions(ledger: DataFrame, policy: Policy) -> DataFrame:
 
 
 def is_updatable(policy: Policy) -> Column:
+    """Whether the registry takes updates for a submission. Older ones still count as sent."""
     return F.col("registry_id") >= policy.first_updatable_id
 
 

@@ -28,6 +28,7 @@ def is_listed_person(policy: Policy) -> Column:
 
 
 def with_persons(records: DataFrame, people: DataFrame, policy: Policy) -> DataFrame:
+    """Add each record's listed people with their roles; repeated rows stay."""
     entry = F.struct("last_name", "first_name", "middle_name", "email", "phone", *roles("property"))
     listed = people.where(is_listed_person(policy))
     return with_list(records, listed, "record_id", "persons", "person_index", entry)

@@ -43,6 +43,7 @@ def is_ok() -> Column:
 
 
 def at_stages(replies: DataFrame, stages: Sequence[str]) -> DataFrame:
+    """The replies to these kinds of call."""
     return replies.where(F.col("stage").isin(*stages))
 
 

@@ -20,10 +20,12 @@ FILE_ORDER = ("filename", "file_size", "file_extension")
 
 
 def has_reportable_type(policy: Policy) -> Column:
+    """Whether the agency wants works of this type."""
     return is_one_of("pub_type", policy.reportable_types)
 
 
 def in_reporting_window(policy: Policy) -> Column:
+    """Whether a work's reporting date is on or after the cutoff; it may lie in the future."""
     return F.col("reporting_date") >= day_literal(policy.cutoff)
 
 
@@ -39,10 +41,12 @@ def is_supplement(policy: Policy) -> Column:
 
 
 def is_main_file(policy: Policy) -> Column:
+    """Whether a file is the work itself and can be fetched."""
     return F.expr("filename IS NOT NULL AND source_url IS NOT NULL") & ~is_supplement(policy)
 
 
 def is_out_of_embargo(policy: Policy) -> Column:
+    """Whether a file has no embargo, or one that ended before the as-of day."""
     release = F.col("embargo_release_date")
     return release.isNull() | (release < day_literal(policy.as_of))
 
@@ -99,10 +103,12 @@ def with_current_record(works: DataFrame, tables: Tables, policy: Policy) -> Dat
 
 
 def main_files(tables: Tables, policy: Policy) -> DataFrame:
+    """The main files of all records, embargoed or not."""
     return tables.record_file.where(is_main_file(policy))
 
 
 def sendable_files(tables: Tables, policy: Policy) -> DataFrame:
+    """The main files that may be made public."""
     return main_files(tables, policy).where(is_out_of_embargo(policy))
 
 

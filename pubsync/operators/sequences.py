@@ -40,6 +40,7 @@ def total(value: ColumnOrName) -> Measure:
 
 
 def row_count() -> Measure:
+    """The number of rows."""
     return total(F.lit(1))
 
 
@@ -49,6 +50,7 @@ def greatest(value: ColumnOrName) -> Measure:
 
 
 def least(value: ColumnOrName) -> Measure:
+    """The least value; null over no rows."""
     return Measure(value, F.min, F.least)
 
 

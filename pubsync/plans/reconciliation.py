@@ -17,13 +17,13 @@ from pubsync.functions.registry import media_files
 from pubsync.functions.text import match_key, title_key, without_placeholder
 from pubsync.operators import ledger, matching, replies, selection
 from pubsync.operators.issues import is_own_record
-from pubsync.operators.joins import having_key_in, one_row_per_key, skew_join
+from pubsync.operators.joins import flag_key_in, having_key_in, one_row_per_key, skew_join
 from pubsync.operators.merge import insert_missing
 from pubsync.policy import DEFAULT_POLICY, Policy
 from pubsync.sources.database import Database
 from pubsync.sources.schemas import LEDGER_TABLE
 from pubsync.sources.storage import Folder, Output, job_folder, materialize
-from pubsync.sources.tables import Source, open_tables
+from pubsync.sources.tables import Source, Tables, open_tables
 from pubsync.sources.text_files import read_csv_as_text, write_csv
 
 
@@ -199,15 +199,20 @@ def registry_metadata_drift(
     )
 
 
-def ledger_relink(
-    spark: SparkSession, source: Source, policy: Policy = DEFAULT_POLICY
-) -> DataFrame:
-    """Check each ledger row's ``pub_id`` against the works that its DOI and repository id lead to.
+def _shared_works(key_pairs: DataFrame, owners: DataFrame) -> DataFrame:
+    """How many works have both keys of a pair. Only those of the ``rarer`` key are gone through."""
+    under_rarer = skew_join(key_pairs, owners.withColumnRenamed("key", "rarer"), "rarer")
+    under_commoner = owners.withColumnRenamed("key", "commoner")
+    under_both = skew_join(under_rarer, under_commoner, ["commoner", "pub_id"], "left_semi")
+    return under_both.groupBy(*key_pairs.columns).agg(F.count("*").alias("shared"))
+
+
+def _leads(tables: Tables, policy: Policy) -> DataFrame:
+    """For ledger rows whose keys lead to works: how many, the ``first``, and if theirs is one.
 
     Candidates are counted, never listed per row: the works under either key, less those under
-    both. The overlap is found from the rarer key, so a DOI shared by a crowd costs no pairs.
+    both. A DOI that a crowd shares therefore costs no pairs.
     """
-    tables = open_tables(spark, source)
     key = F.concat_ws(":", "key_kind", "key").alias("key")
     sent = matching.submissions(tables.submission_ledger, policy)
     listed = one_row_per_key(sent, matching.submission_keys(), ledger.KEY, "sent_pub_id")
@@ -229,18 +234,22 @@ def ledger_relink(
             F.expr("max(struct(works, key)).key AS commoner"),
         )
     )
+    key_pairs = per_row.where("rarer != commoner").select("rarer", "commoner").distinct()
+    counted = skew_join(per_row, _shared_works(key_pairs, owners), key_pairs.columns, "left")
+    return counted.withColumn("candidates", F.col("works") - or_zero("shared"))
 
-    pair = ["rarer", "commoner"]
-    key_pairs = per_row.where("rarer != commoner").select(*pair).distinct()
-    under_rarer = skew_join(key_pairs, owners.withColumnRenamed("key", "rarer"), "rarer")
-    under_commoner = owners.withColumnRenamed("key", "commoner")
-    under_both = skew_join(under_rarer, under_commoner, ["commoner", "pub_id"], "left_semi")
-    overlaps = under_both.groupBy(*pair).agg(F.count("*").alias("twice"))
-    counted = skew_join(per_row, overlaps, pair, "left")
 
-    known = tables.publications.selectExpr("pub_id", "true AS known")
-    rows = skew_join(tables.submission_ledger.select(ledger.KEY, "pub_id"), known, "pub_id", "left")
-    candidates = or_zero("works") - or_zero("twice")
+def ledger_relink(
+    spark: SparkSession, source: Source, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
+    """Check each ledger row's ``pub_id`` against the works that its DOI and repository id lead to.
+
+    Records of any source and age count. Where they lead to one other work, that is suggested.
+    """
+    tables = open_tables(spark, source)
+    rows = tables.submission_ledger.select(ledger.KEY, "pub_id")
+    rows = flag_key_in(rows, tables.publications, "pub_id", "known")
+    candidates = or_zero("candidates")
     finding = first_that_applies(
         {
             "confirmed": F.col("confirmed"),
@@ -250,7 +259,7 @@ def ledger_relink(
         },
         otherwise="orphan",
     )
-    return rows.join(counted, ledger.KEY, "left").select(
+    return rows.join(_leads(tables, policy), ledger.KEY, "left").select(
         ledger.KEY,
         "pub_id",
         candidates.alias("candidates"),

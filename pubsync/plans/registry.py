@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pubsync.delivery.outbox import lookup_requests, search_requests
@@ -234,7 +234,7 @@ def registry_lookup_refresh(
     lookups = replies.with_document(log)
     is_usable = F.expr("registry_id IS NOT NULL AND http_status <=> 200") & is_object("document")
 
-    def given(name: str, data_type: str):
+    def given(name: str, data_type: str) -> Column:
         value = member("document", f"$.{name}", data_type)
         is_given = value.isNotNull() | is_explicit_null("document", f"$.{name}")
         return F.when(is_given, F.struct(value.alias("value"))).alias(f"given_{name}")

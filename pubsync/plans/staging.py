@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pubsync.delivery.outbox import build_outbox
-from pubsync.functions import first_that_applies, is_true, links
+from pubsync.functions import links
+from pubsync.functions.downloads import pdf_verdict
 from pubsync.operators import candidates, citations, ledger, selection
 from pubsync.operators.changes import SENDING_ORDER
 from pubsync.operators.replies import MEDIA_STAGES
@@ -26,11 +27,6 @@ CANDIDATE_EXPORT_COLUMNS = """
     ark filename file_extension file_size file_url journal_name volume issue report_number
     conference_name persons sponsors supplements""".split()
 
-# A PDF starts with its header and has its end marker within the last kilobyte.
-PDF_HEADER = b"%PDF-"
-PDF_END_MARKER = b"%%EOF"
-PDF_TRAILER_BYTES = 1024
-
 
 def _column_profile(rows: DataFrame, table: str) -> DataFrame:
     def figures(name: str, data_type: str) -> str:
@@ -128,18 +124,12 @@ def media_fetch(
     works = selection.with_current_record(tables.publications, tables, policy)
     deposits = selection.with_files(works, selection.main_files(tables, policy), policy)
 
-    content = F.col("file_bytes")
-    trailer = F.substr(content, F.greatest(F.length(content) - PDF_TRAILER_BYTES + 1, F.lit(1)))
-    verdict = first_that_applies(
-        {
-            "failed": ~is_true(F.col("http_status") == 200),
-            "not_pdf": ~is_true(F.startswith(content, F.lit(PDF_HEADER))),
-            "truncated": ~F.contains(trailer, F.lit(PDF_END_MARKER)),
-        },
-        otherwise="ok",
-    )
     downloads = tables.file_download.withColumns(
-        {"byte_count": F.length(content).cast("bigint"), "md5": F.md5(content), "verdict": verdict}
+        {
+            "byte_count": F.length("file_bytes").cast("bigint"),
+            "md5": F.md5("file_bytes"),
+            "verdict": pdf_verdict("http_status", "file_bytes"),
+        }
     )
     checks = materialize(
         deposits.select("file_url")

@@ -71,6 +71,7 @@ class Folder:
             raise OSError(f"could not move {draft.path} to {self.path}")
 
     def read(self, schema: StructType | str | None = None) -> DataFrame:
+        """The Parquet table stored here."""
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(self.path)
 
@@ -99,6 +100,7 @@ class Folder:
         self.publish(write)
 
     def read_note(self) -> str:
+        """The text that `write_note` stored here."""
         stream = self._file_system.open(self._location)
         try:
             return bytes(stream.readAllBytes()).decode()

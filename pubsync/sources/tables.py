@@ -54,6 +54,7 @@ Source = str | os.PathLike | Tables
 
 
 def table_path(folder: str | os.PathLike, name: str) -> str:
+    """Where a table lies in a source folder, as one file or as a folder of files."""
     return f"{os.fspath(folder).rstrip('/')}/{name}.parquet"
 
 

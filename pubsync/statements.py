@@ -13,6 +13,7 @@ _PACKAGE = Path(__file__).parent
 
 
 def statement_files() -> dict[str, Path]:
+    """The file of each statement, by its name."""
     return {path.stem: path for path in sorted(_PACKAGE.glob("**/sql/*.sql"))}
 
 
@@ -35,4 +36,5 @@ def expand(text: str) -> str:
 
 
 def statement(name: str) -> str:
+    """The statement of this name, ready to run."""
     return expand(statement_files()[name].read_text(encoding="utf-8"))

@@ -198,6 +198,34 @@ def track_upload_followups(
     return StreamJob(arriving, apply, followups.read, folder)
 
 
+def _streaks(attempts: DataFrame, requests: DataFrame) -> DataFrame:
+    """The failures of each request since its last success.
+
+    A request with too few failures in all has never been listed, so it is left out.
+    """
+    request = replies.REQUEST_ID
+    suspects = (
+        skew_join(attempts, requests, request, "left_semi")
+        .groupBy(*request)
+        .agg(
+            F.max(F.when(replies.is_ok(), F.col("reply_id"))).alias("last_ok"),
+            F.count_if(~replies.is_ok()).alias("all_failures"),
+        )
+        .where(f"all_failures >= {STUCK_AFTER_FAILURES}")
+    )
+    in_streak = "FILTER (WHERE last_ok IS NULL OR reply_id > last_ok)"
+    return (
+        skew_join(attempts, suspects, request)
+        .distinct()
+        .groupBy(*request)
+        .agg(
+            F.expr(f"count(*) {in_streak} AS failures"),
+            F.expr(f"min(received_at) {in_streak} AS failing_since"),
+            F.max_by("http_status", "reply_id").alias("last_status"),
+        )
+    )
+
+
 def track_stuck_requests(log: DataFrame, folder: Folder) -> StreamJob:
     """Keep a list of the requests that have failed three or more times since their last success.
 
@@ -221,27 +249,7 @@ def track_stuck_requests(log: DataFrame, folder: Folder) -> StreamJob:
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         touched = attempts.apply(batch, batch_id).select(*request).distinct()
-        history = skew_join(attempts.read(), touched, request, "left_semi")
-        # A request with fewer failures in all has never been listed, so it needs no removal.
-        suspects = (
-            history.groupBy(*request)
-            .agg(
-                F.max(F.when(replies.is_ok(), F.col("reply_id"))).alias("last_ok"),
-                F.count_if(~replies.is_ok()).alias("all_failures"),
-            )
-            .where(f"all_failures >= {STUCK_AFTER_FAILURES}")
-        )
-        in_streak = "FILTER (WHERE last_ok IS NULL OR reply_id > last_ok)"
-        streaks = (
-            skew_join(attempts.read(), suspects, request)
-            .distinct()
-            .groupBy(*request)
-            .agg(
-                F.expr(f"count(*) {in_streak} AS failures"),
-                F.expr(f"min(received_at) {in_streak} AS failing_since"),
-                F.max_by("http_status", "reply_id").alias("last_status"),
-            )
-        )
+        streaks = _streaks(attempts.read(), touched)
         is_over = F.col("failures") < STUCK_AFTER_FAILURES
         stuck.apply(streaks.withColumn("removed", is_over), batch_id)
 

@@ -52,6 +52,7 @@ class StreamTable:
         return sorted(int(m[1]) for name in names if (m := re.fullmatch(r"batch=(-?\d+)", name)))
 
     def read(self) -> DataFrame:
+        """The table as of its last stored batch."""
         whole = self._batches("whole")[-1:]
         later = [batch for batch in self._batches("changes") if not whole or batch > whole[0]]
         parts = [f"kind=whole/batch={batch}" for batch in whole]
