@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pubsync.sources.schemas import SCHEMAS
 from pubsync.sources.storage import Folder
-from pubsync.sources.tables import Tables
+from pubsync.sources.tables import Source, Tables, open_tables, table_path
 
 REPLAY_BATCHES = 3
 _FEWEST_ROWS_PER_FILE = 50_000
@@ -55,14 +55,24 @@ def arriving_rows(
     return reader.parquet(os.fspath(landing))
 
 
-def replay(tables: Tables, table: str, folder: Folder, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """A stored table as a stream of about so many batches, for catching up on its history."""
-    landing, context = folder / "replayed", folder.spark.sparkContext
+def _cut_into_files(rows: DataFrame, landing: Folder, batches: int) -> None:
+    per_batch = math.ceil(rows.count() / batches)
+    cores = landing.spark.sparkContext.defaultParallelism
+    per_file = math.ceil(per_batch / min(per_batch // _FEWEST_ROWS_PER_FILE + 1, cores))
+    landing.publish(rows.write.option("maxRecordsPerFile", per_file).parquet)
+
+
+def replay(source: Source, table: str, folder: Folder, batches: int = REPLAY_BATCHES) -> DataFrame:
+    """A stored table as a stream of about so many batches, for catching up on its history.
+
+    A table of enough files is streamed where it lies. Any other is first copied into ``folder``.
+    """
+    spark, landing = folder.spark, folder / "replayed"
     if not landing.exists():
-        rows = tables[table]
-        per_batch = math.ceil(rows.count() / batches)
-        files_per_batch = min(per_batch // _FEWEST_ROWS_PER_FILE + 1, context.defaultParallelism)
-        per_file = math.ceil(per_batch / files_per_batch)
-        landing.publish(rows.write.option("maxRecordsPerFile", per_file).parquet)
+        rows = open_tables(spark, source)[table]
+        if isinstance(source, Tables) or len(rows.inputFiles()) < batches:
+            _cut_into_files(rows, landing, batches)
+        else:
+            landing = Folder(spark, table_path(source, table))
     files = len(landing.read(SCHEMAS[table]).inputFiles())
-    return arriving_rows(folder.spark, landing, table, math.ceil(files / batches))
+    return arriving_rows(spark, landing, table, math.ceil(files / batches))

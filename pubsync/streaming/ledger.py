@@ -110,7 +110,7 @@ def stream_ledger_inserts(
 ) -> DataFrame:
     """Replay the reply log through `track_accepted_submissions`; returns the added rows."""
     tables, folder = open_tables(spark, source), job_folder(spark, "ledger_inserts", output)
-    log = replay(tables, "registry_reply", folder)
+    log = replay(source, "registry_reply", folder)
     return track_accepted_submissions(log, tables.submission_ledger, folder, policy).catch_up()
 
 
@@ -119,5 +119,5 @@ def stream_ledger_media_merge(
 ) -> DataFrame:
     """Replay the reply log through `track_media_states`; returns each row's final media state."""
     tables, folder = open_tables(spark, source), job_folder(spark, "ledger_media_merge", output)
-    log = replay(tables, "registry_reply", folder)
+    log = replay(source, "registry_reply", folder)
     return track_media_states(log, tables.submission_ledger, folder).catch_up()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from pubsync.operators import replies
 from pubsync.operators.joins import skew_join
 from pubsync.policy import DEFAULT_POLICY, Policy
 from pubsync.sources.storage import Folder, Output, job_folder
-from pubsync.sources.tables import Source, open_tables
+from pubsync.sources.tables import Source
 from pubsync.streaming.job import StreamJob, replay
 from pubsync.streaming.table import StreamTable
 
@@ -262,8 +263,8 @@ def _replayed(
     source: Source,
     output: Output,
 ) -> DataFrame:
-    folder = job_folder(spark, track.__name__, output)
-    return track(replay(open_tables(spark, source), "registry_reply", folder), folder).catch_up()
+    folder = job_folder(spark, "reply_monitor", output)
+    return track(replay(source, "registry_reply", folder), folder).catch_up()
 
 
 def stream_reply_health(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
@@ -278,9 +279,11 @@ def stream_delivery_sessions(
     return _replayed(track_delivery_sessions, spark, source, output)
 
 
-def stream_upload_followup(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
+def stream_upload_followup(
+    spark: SparkSession, source: Source, policy: Policy = DEFAULT_POLICY, output: Output = None
+) -> DataFrame:
     """Replay the reply log through `track_upload_followups`; returns a row per acceptance."""
-    return _replayed(track_upload_followups, spark, source, output)
+    return _replayed(partial(track_upload_followups, policy=policy), spark, source, output)
 
 
 def stream_stuck_requests(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:

@@ -102,7 +102,7 @@ def stream_new_publications(
 ) -> DataFrame:
     """Replay the source's records through `track_new_publications`; returns the final queue."""
     tables, folder = open_tables(spark, source), job_folder(spark, "new_publications", output)
-    records = replay(tables, "publication_record", folder)
+    records = replay(source, "publication_record", folder)
     return track_new_publications(records, tables, folder, policy).catch_up()
 
 
@@ -111,5 +111,5 @@ def stream_media_changes(
 ) -> DataFrame:
     """Replay the source's files through `track_media_changes`; returns the final queue."""
     tables, folder = open_tables(spark, source), job_folder(spark, "media_changes", output)
-    files = replay(tables, "record_file", folder)
+    files = replay(source, "record_file", folder)
     return track_media_changes(files, tables, folder, policy).catch_up()

@@ -16,6 +16,9 @@ from pathlib import Path
 import requests
 from pyspark import cloudpickle
 
+# Stands for a status in a script, and makes the calling task fail.
+CRASH = -1
+
 
 @dataclass
 class FakeService(requests.adapters.BaseAdapter):
@@ -48,6 +51,8 @@ class FakeService(requests.adapters.BaseAdapter):
 
         answers = self.script.get(route, [(404, "unknown")])
         status, body = answers[min(earlier, len(answers) - 1)]
+        if status == CRASH:
+            raise RuntimeError(body)
         if status is None:
             raise requests.ConnectionError(body)
         response = requests.Response()

@@ -2,6 +2,7 @@ import json
 from datetime import timedelta
 
 import pytest
+from pyspark.errors import PythonException
 
 from pubsync.delivery import outbox
 from pubsync.delivery.http import Endpoint, HttpRegistry
@@ -12,7 +13,7 @@ from pubsync.policy import DEFAULT_POLICY, Policy
 from pubsync.sources.storage import Folder
 from tests.builders import PDF, SENT_AT, file_url, frame, stored_file, submission, work
 from tests.compare import assert_same_rows
-from tests.fake_service import FakeService
+from tests.fake_service import CRASH, FakeService
 
 API = "https://registry.example.org/api"
 PROBE = "https://registry.example.org/xml"
@@ -94,6 +95,23 @@ def test_a_repeated_task_finds_its_receipts_and_sends_nothing_again(spark, servi
     assert "file_bytes" not in first.column_names
 
 
+def test_a_task_that_dies_midway_repeats_only_the_call_in_flight(spark, service, tmp_path):
+    keys = range(1, 7)
+    service.script |= {f"POST {API}/media/{key}": [(201, "{}")] for key in keys}
+    service.script[f"POST {API}/media/4"] = [(CRASH, "the executor is gone"), (201, "{}")]
+    files = frame(
+        spark, "file_url string, file_bytes binary", *((file_url(f"qt{k}"), PDF) for k in keys)
+    )
+    registry = registry_of(service, files, connections=1)
+    delivery = (uploads(spark, *keys), ["media_create"], Folder(spark, tmp_path))
+
+    with pytest.raises(PythonException, match="the executor is gone"):
+        registry.deliver(*delivery)
+    assert len(service.calls()) == 4
+    assert [row.http_status for row in registry.deliver(*delivery).collect()] == [201] * len(keys)
+    assert sorted(int(call["route"][-1]) for call in service.calls()) == [1, 2, 3, 4, 4, 5, 6]
+
+
 def test_all_connections_together_keep_to_the_rate(spark, service, tmp_path):
     ids = spark.range(22).withColumnRenamed("id", "registry_id")
     requests = outbox.lookup_requests(ids, "record_lookup", DEFAULT_POLICY)

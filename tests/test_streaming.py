@@ -62,6 +62,15 @@ def test_a_crash_and_late_rows_change_nothing(spark, odd_dir, tmp_path, name):
     assert_same_rows(job().catch_up(), query(open_database(odd_dir), statement(name)))
 
 
+def test_a_table_of_many_files_is_replayed_in_batches_without_a_copy(spark, odd_dir, tmp_path):
+    log = open_tables(spark, odd_dir).registry_reply
+    log.repartition(6).write.parquet(str(tmp_path / "tables" / "registry_reply.parquet"))
+    hours = monitors.stream_reply_health(spark, tmp_path / "tables", tmp_path / "job")
+    assert_same_rows(hours, query(open_database(odd_dir), statement("stream_reply_health")))
+    assert len(list((tmp_path / "job" / "hours" / "kind=changes").glob("batch=*"))) == 3
+    assert not (tmp_path / "job" / "replayed").exists()
+
+
 def test_compaction_keeps_replacements_and_removals(spark, tmp_path):
     table = StreamTable(Folder(spark, tmp_path), "id int, text string", ["id"], compact_every=2)
     assert table.read().isEmpty()
