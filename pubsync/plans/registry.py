@@ -27,7 +27,7 @@ from pubsync.operators.sequences import distribution
 from pubsync.policy import DEFAULT_POLICY, Policy
 from pubsync.session import side_by_side
 from pubsync.sources.registry_export import searched_records
-from pubsync.sources.storage import Output, job_folder
+from pubsync.sources.storage import Output, job_folder, materialize
 from pubsync.sources.tables import Source, open_tables
 
 # The members of a record lookup that refresh the local copy, with their types.
@@ -53,7 +53,9 @@ def issue_report(
         [replies.COMMENT_LOOKUP],
         folder / "comment_lookups",
     )
-    report = issues.with_comments(flagged, lookups).select(
+    section = F.array_position(F.lit(list(issues.PROBLEMS)), F.col("problem"))
+    ordered = issues.with_comments(flagged, lookups).orderBy(section, "registry_id")
+    report = ordered.select(
         "problem",
         "registry_id",
         link(policy.links.registry_record, "registry_id").alias("record_url"),
@@ -62,10 +64,9 @@ def issue_report(
         F.transform(or_empty("audit_logs"), fields.audit_line).alias("audit_lines"),
         F.transform("comments", fields.comment_line).alias("comment_lines"),
     )
-    section = F.array_position(F.lit(list(issues.PROBLEMS)), F.col("problem"))
     stored, _ = side_by_side(
         spark,
-        lambda: (folder / "report").write_once(lambda: report.orderBy(section, "registry_id")),
+        lambda: (folder / "report").write_once(lambda: report),
         lambda: (folder / "counts").write_once(lambda: issues.problem_counts(flagged)),
     )
     return stored
@@ -180,7 +181,7 @@ def audit_step_durations(spark: SparkSession, source: Source) -> DataFrame:
         for step in ("get(steps, pos - 1)", "col")
     )
     move = ["from_type", "to_type"]
-    moves = (
+    moves = materialize(
         steps.select("*", F.posexplode("steps"))
         .where("pos > 0")
         .withColumn("millis", end - start)

@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import replace
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pubsync.functions import or_zero
 from pubsync.functions.text import translate
 from pubsync.operators import candidates, changes, matching, selection
 from pubsync.operators.candidates import BATCH_SIZE, SUBMISSION_TYPES
+from pubsync.operators.ranking import first_per_key
 from pubsync.operators.selection import FILE_COLUMNS
 from pubsync.operators.sequences import look_back, row_count
 from pubsync.policy import DEFAULT_POLICY, Policy
@@ -174,11 +175,23 @@ def lookback_shift(
         "october": date(year, 10, 1),
         "january": date(year + 1, 1, 1),
     }
-    backlogs = (
-        candidates.new_works(tables, replace(policy, as_of=day)).select(
-            "pub_id", "record_id", F.lit(f"record_{name}").alias("day")
-        )
-        for name, day in days.items()
+    policies = {f"record_{name}": replace(policy, as_of=day) for name, day in days.items()}
+
+    def days_when(test: Callable[[Policy], Column]) -> Column:
+        passed = (F.when(test(then), name) for name, then in policies.items())
+        return F.array_compact(F.array(*passed))
+
+    # Each table is read once: rows carry the days on which they pass the tests that depend on one.
+    records = tables.publication_record.withColumn(
+        "day", F.explode(days_when(selection.is_repository_record))
+    )
+    current = first_per_key(records, ["pub_id", "day"], [F.desc("record_id")])
+    widest = min(policies.values(), key=lambda then: then.cutoff)
+    works = current.join(selection.due_works(tables, widest), "pub_id").where(
+        F.array_contains(days_when(selection.in_reporting_window), F.col("day"))
+    )
+    unsent = matching.unsent(works, tables.submission_ledger, policy)
+    new = selection.with_files(unsent, selection.main_files(tables, policy), policy).where(
+        F.array_contains(days_when(selection.is_out_of_embargo), F.col("day"))
     )
-    by_day = reduce(DataFrame.unionByName, backlogs).groupBy("pub_id")
-    return by_day.pivot("day", [f"record_{name}" for name in days]).max("record_id")
+    return new.groupBy("pub_id").pivot("day", list(policies)).max("record_id")
