@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pubsync.operators.joins import LISTED_KEY, Keys, one_row_per_key, skew_join
-from pubsync.sources.storage import materialize
+from pubsync.sources.storage import WorkingTable
 
 
 def _edges(rows: DataFrame, node: str, keys: Keys) -> DataFrame:
@@ -50,13 +50,22 @@ def _is_all_stars(edges: DataFrame) -> bool:
     return tangled.where("tangled").isEmpty()
 
 
+def component_roots(edges: DataFrame) -> DataFrame:
+    """Link each node ``high`` straight to ``low``, the lowest node that it is connected with.
+
+    ``edges`` holds distinct pairs with ``high`` above ``low``. The lowest nodes get no row.
+    """
+    graph = WorkingTable(edges)
+    while not _is_all_stars(graph.rows):
+        graph.replace(_small_star(_large_star(graph.rows)))
+    return graph.rows
+
+
 def with_cluster_id(nodes: DataFrame, node: str, links: DataFrame, keys: Keys) -> DataFrame:
     """Add ``cluster_id``, the lowest node that a chain of shared keys leads to.
 
     ``links`` has the column ``node`` and what the ``keys`` need, any number of rows per node.
     """
-    edges = materialize(_edges(links, node, keys))
-    while not _is_all_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
-    roots = edges.selectExpr(f"high AS {node}", "low AS cluster_id")
+    stars = component_roots(_edges(links, node, keys))
+    roots = stars.selectExpr(f"high AS {node}", "low AS cluster_id")
     return nodes.join(roots, node, "left").withColumn("cluster_id", F.coalesce("cluster_id", node))

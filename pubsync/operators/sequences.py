@@ -54,7 +54,8 @@ def least(value: ColumnOrName) -> Measure:
     return Measure(value, F.min, F.least)
 
 
-def _with_spans(rows: DataFrame, order: str) -> DataFrame:
+def with_spans(rows: DataFrame, order: str) -> DataFrame:
+    """Add ``_span``, which cuts the range of a numeric column into parts of about equal size."""
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     spans = min(_SPANS_PER_PARTITION * partitions, _MOST_SPANS)
     cuts = rows.approxQuantile(order, [i / spans for i in range(1, spans)], 0.25 / spans)
@@ -77,7 +78,7 @@ def look_back(rows: DataFrame, keys: Sequence[str], order: str, **measures: Meas
     if keys and rows.groupBy(*keys).count().where(f"count > {LARGEST_UNSPLIT_GROUP}").isEmpty():
         spanned = grouped.withColumns({"_span": F.lit(0), **dict.fromkeys(measures, F.lit(None))})
     else:
-        spanned = _with_spans(grouped, order)
+        spanned = with_spans(grouped, order)
         earlier_spans = earlier.partitionBy(*group).orderBy("_span")
         carried_in = (
             spanned.groupBy(*group, "_span")

@@ -12,7 +12,8 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from functools import cached_property
+from functools import cache, cached_property
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -79,7 +80,9 @@ class Folder:
         """Publish ``rows`` as a Parquet table and return them as stored."""
         self.publish(lambda path: rows.write.parquet(path, partitionBy=partition_by))
         stored = self.read(rows.schema)
-        return stored.select(*rows.columns) if partition_by else stored
+        if partition_by is None:
+            return stored
+        return stored.to(StructType([stored.schema[name] for name in rows.columns]))
 
     def write_once(
         self, compute: Callable[[], DataFrame], partition_by: str | None = None
@@ -87,18 +90,22 @@ class Folder:
         """The table stored here; it is computed only if no earlier attempt has published it."""
         return self.read() if self.exists() else self.write(compute(), partition_by)
 
-    def write_note(self, text: str) -> None:
-        """Publish a short text as a file at this path."""
+    def write_bytes(self, content: bytes) -> None:
+        """Publish a small file at this path."""
 
         def write(path: str) -> None:
             stream = self._file_system.create(Folder(self.spark, path)._location)
             try:
-                stream.write(text.encode())
+                stream.write(content)
             finally:
                 stream.close()
 
         self.publish(write)
 
+    def write_note(self, text: str) -> None:
+        """Publish a short text as a file at this path."""
+        self.write_bytes(text.encode())
+
     def read_note(self) -> str:
         """The text that `write_note` stored here."""
         stream = self._file_system.open(self._location)
@@ -116,6 +123,11 @@ class Folder:
             raise InvalidInput(f"{self.path} was started with other settings; see {note.path}")
 
 
+@cache
+def _single_machine_root() -> str:
+    return Path(tempfile.mkdtemp(prefix="pubsync-")).as_uri()
+
+
 def shared_root(spark: SparkSession) -> Folder:
     """The folder that the cluster names in ``spark.checkpoint.dir``.
 
@@ -126,8 +138,7 @@ def shared_root(spark: SparkSession) -> Folder:
     if not root:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="pubsync-"))
-        root = context.getCheckpointDir()
+        root = _single_machine_root()
     return Folder(spark, root)
 
 
@@ -138,24 +149,53 @@ def job_folder(spark: SparkSession, job: str, output: Output = None) -> Folder:
     return shared_root(spark) / "pubsync" / f"{job}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession) -> Folder:
+    """A new, empty folder under the shared root, which is removed when the application ends."""
+    scratch = job_folder(spark, "scratch")
+    scratch._file_system.mkdirs(scratch._location)
+    scratch._file_system.deleteOnExit(scratch._location)
+    return scratch
+
+
+def _write_scratch(spark: SparkSession, rows: DataFrame) -> Folder:
+    scratch = scratch_folder(spark)
+    rows.write.parquet(scratch.path, mode="append")
+    return scratch
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a scratch table that lasts until the application ends.
 
     Unlike a cache this survives the loss of executors, and it shows the optimizer the true size
     of the result when it chooses how to join it.
     """
-    scratch = job_folder(rows.sparkSession, "scratch")
-    rows.write.parquet(scratch.path)
-    scratch._file_system.deleteOnExit(scratch._location)
-    return scratch.read(rows.schema)
+    return _write_scratch(rows.sparkSession, rows).read(rows.schema)
+
+
+class WorkingTable:
+    """A scratch table for the state of a loop, of which only the latest version is kept."""
+
+    def __init__(self, rows: DataFrame, spark: SparkSession | None = None):
+        self._scratch = _write_scratch(spark or rows.sparkSession, rows)
+        self.rows = self._scratch.read(rows.schema)
+
+    def replace(self, rows: DataFrame) -> None:
+        """Store the next version, which may be computed from this one, and then drop this one."""
+        following = _write_scratch(self._scratch.spark, rows)
+        self.release()
+        self._scratch, self.rows = following, following.read(rows.schema)
+
+    def release(self) -> None:
+        """Remove the scratch folder that this table made for itself."""
+        self._scratch._file_system.delete(self._scratch._location, True)
+        self._scratch._file_system.cancelDeleteOnExit(self._scratch._location)
 
 
 @contextmanager
 def scratch_table(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
     """Like `materialize`, but read with ``spark``, and removed at the end of the block."""
-    scratch = job_folder(spark, "scratch")
-    rows.write.parquet(scratch.path)
+    table = WorkingTable(rows, spark)
     try:
-        yield scratch.read(rows.schema)
+        yield table.rows
     finally:
-        scratch._file_system.delete(scratch._location, True)
+        table.release()
