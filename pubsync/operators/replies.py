@@ -29,8 +29,6 @@ RECORD, TOMBSTONE, SKIP = "record", "tombstone", "skip"
 # How the registry's older XML interface says that it does not know an id.
 EMPTY_PROBE_RESULT = '<records start="0" rows="0" numfound="0">'
 
-_END_OF_BODY = "end of the reply body"
-
 
 def upload_stage(media_id: ColumnOrName) -> Column:
     """A file is created unless the ledger knows the id of one to replace."""
@@ -68,11 +66,15 @@ def with_document(replies: DataFrame) -> DataFrame:
     """Add ``document``: the body as VARIANT, or null unless the whole body is valid JSON.
 
     Spark's parser stops after the first value and ignores the rest, so the body is parsed inside a
-    list with a marker behind it. Exploding the single result keeps the optimizer from copying the
-    parse into every filter that looks at the document.
+    list with a marker behind it: its own digest, which no body can contain. Exploding the single
+    result keeps the optimizer from copying the parse into every filter that looks at the document.
+
+    JSON may repeat a member, and the last one then counts. Spark allows that only by a setting,
+    which is therefore switched on in the session of ``replies``.
     """
-    marked = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(f',"{_END_OF_BODY}"]')))
-    is_whole = F.try_variant_get("_marked", "$[1]", "string") == _END_OF_BODY
+    replies.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    marked = F.expr("""try_parse_json(concat('[', body, ',"', md5(body), '"]'))""")
+    is_whole = F.expr("try_variant_get(_marked, '$[1]', 'string') = md5(body)")
     return (
         replies.withColumn("_marked", F.explode(F.array(marked)))
         .withColumn("document", F.when(is_whole, F.try_variant_get("_marked", "$[0]", "variant")))
@@ -125,6 +127,11 @@ def decode_comments(replies: DataFrame) -> DataFrame:
     return with_document(replies).withColumn("comments", comments).drop("document")
 
 
+def comment_threads(log: DataFrame) -> DataFrame:
+    """The last comment lookup of each record in a reply log, with its ``comments``."""
+    return decode_comments(latest_replies(with_request_key(at_stages(log, [COMMENT_LOOKUP]))))
+
+
 def assigned_dois(lookups: DataFrame) -> DataFrame:
     """The record lookups that name a DOI, with it as ``registry_doi``."""
     doi = member("document", "$.doi", "string")
