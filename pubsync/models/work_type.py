@@ -1,42 +1,71 @@
-"""What type a work is, so that an untyped one is not silently left out of reporting."""
+"""What type a work is, so that an untyped one is not silently left out of reporting.
 
-from __future__ import annotations
+A work's `TRAITS` form a pattern of zeros and ones. The model is a table with the commonest type of
+every pattern, and of every start of a pattern, that was seen in learning. A work takes the type of
+its longest known start. Types are only ever rows, so there may be any number of them.
+"""
 
-import json
+from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pubsync.functions.products import report_number
 from pubsync.functions.text import folded, non_empty
 from pubsync.models import training
+from pubsync.operators.ranking import first_per_key
 from pubsync.policy import DEFAULT_POLICY, Policy
-from pubsync.sources.storage import Output, job_folder, materialize
+from pubsync.sources.storage import Output, job_folder
 from pubsync.sources.tables import Source, open_tables
 
-# Types beyond the commonest so many are typing errors, and are not offered as predictions.
-MOST_TYPES = 100
-
-_TEXT_FIELDS = """parent_title canonical_journal_title journal volume issue pub_number
-    conference_name publication_status""".split()
+# The most telling come first, because a pattern that was never seen gives up its last traits.
 TRAITS = (
-    *(f"{name} != ''" for name in _TEXT_FIELDS),
     "coalesce(canonical_journal_title, journal) != ''",
-    "lower(publication_status) = 'published'",
+    "parent_title != ''",
+    "conference_name != ''",
     "report_number IS NOT NULL",
+    "volume != ''",
+    "issue != ''",
+    "pub_number != ''",
     "pub_number RLIKE '^[a-z]?[0-9]+$'",
+    "canonical_journal_title != ''",
+    "journal != ''",
+    "publication_status != ''",
+    "lower(publication_status) = 'published'",
 )
 
 
+def _starts() -> Column:
+    """A row for each ``start`` of the ``pattern``, from the empty one to the whole."""
+    return F.expr(f"explode(transform(sequence(0, {len(TRAITS)}), n -> left(pattern, n))) AS start")
+
+
+def _fit(learning: DataFrame) -> DataFrame:
+    counted = learning.groupBy("pattern", "known_type").count().select("*", _starts())
+    votes = counted.groupBy("start", "known_type").agg(F.sum("count").alias("works"))
+    winners = first_per_key(votes, ["start"], [F.desc("works"), "known_type"])
+    return winners.withColumnRenamed("known_type", "predicted_type")
+
+
+def _predict(works: DataFrame, model: DataFrame) -> DataFrame:
+    """The model is unfolded to one row for each possible pattern, which is what is broadcast."""
+    patterns = works.sparkSession.range(2 ** len(TRAITS), numPartitions=1).select(
+        F.lpad(F.bin("id"), len(TRAITS), "0").alias("pattern")
+    )
+    known = patterns.select("*", _starts()).join(model, "start")
+    answers = first_per_key(known, ["pattern"], [F.length("start").desc()])
+    return works.join(F.broadcast(answers), "pattern", "left")
+
+
 def publication_type_model(
     spark: SparkSession, source: Source, policy: Policy = DEFAULT_POLICY, output: Output = None
 ) -> DataFrame:
     """Each work's ``predicted_type``, learnt from which of its fields are filled and how.
 
-    Works with the same traits are counted before the fit, whose cost therefore does not grow. The
-    model's classes are saved beside it in ``types.json``.
+    Writes the ``model``, scores with it as stored, and writes its ``quality`` on held-out works.
     """
     folder = job_folder(spark, "publication_type_model", output)
+    pattern = F.concat(*(F.expr(f"IF({trait}, '1', '0')") for trait in TRAITS))
     works = (
         open_tables(spark, source)
         .publications.withColumn("report_number", report_number("pub_number", policy))
@@ -44,33 +73,17 @@ def publication_type_model(
             "pub_id",
             non_empty(folded("pub_type")).alias("known_type"),
             training.is_held_out("pub_id"),
-            training.feature_array(TRAITS),
+            pattern.alias("pattern"),
         )
     )
-    learning = training.learning_rows(works, "known_type")
-    counted = materialize(
-        learning.groupBy("traits", "known_type").agg(F.count("*").alias("weight"))
-    )
-    by_frequency = counted.groupBy("known_type").agg(F.sum("weight").alias("works"))
-    types = [row[0] for row in by_frequency.orderBy(F.desc("works"), "known_type").take(MOST_TYPES)]
-    (folder / "types.json").write_note(json.dumps(types))
-    classes = F.from_json(F.lit((folder / "types.json").read_note()), "array<string>")
-
-    if len(types) > 1:
-        label = F.array_position(classes, F.col("known_type")) - 1
-        examples = training.with_features(counted.withColumn("label", label).where("label >= 0"))
-        estimator = training.logistic_regression(penalty=1e-3, family="multinomial")
-        model = training.fit_and_reload(estimator, examples, folder)
-        predicted = model.transform(training.with_features(works))
-    else:
-        predicted = works.withColumn("prediction", F.lit(0))
-    predicted_type = F.get(classes, F.col("prediction").cast("int")).alias("predicted_type")
-    scored = predicted.select("pub_id", "known_type", "held_out", predicted_type)
+    model = (folder / "model").write(_fit(training.learning_rows(works, "known_type")))
+    scored = _predict(works, model).select("pub_id", "known_type", "held_out", "predicted_type")
 
+    commonest = model.where("start = ''").agg(F.max("predicted_type")).first()[0]
     quality = scored.where("held_out AND known_type IS NOT NULL").agg(
         F.count("*").alias("held_out"),
         F.expr("avg(int(predicted_type = known_type)) AS accuracy"),
-        F.avg((F.get(classes, 0) == F.col("known_type")).cast("int")).alias("baseline_accuracy"),
+        F.avg((F.col("known_type") == commonest).cast("int")).alias("baseline_accuracy"),
     )
     (folder / "quality").write(quality)
     return scored

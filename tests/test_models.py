@@ -79,6 +79,14 @@ def test_types_beat_the_commonest_type(spark, sample_dir, tmp_path):
     assert quality(spark, tmp_path).accuracy == pytest.approx(accuracy)
 
 
+def test_the_rarest_of_many_types_is_predicted_where_it_is_clearly_marked(spark, tables_of):
+    common = [{"pub_id": n, "pub_type": f"Type {n % 151}", "journal": "J"} for n in range(1_000)]
+    marked = [{"pub_id": n, "pub_type": "Zine", "parent_title": "P"} for n in (1_000, 1_001)]
+    unseen = {"pub_id": 1_002, "parent_title": "P", "issue": "2"}
+    scored = publication_type_model(spark, tables_of(publications=[*common, *marked, unseen]))
+    assert [row.predicted_type for row in scored.where("pub_id >= 1000").collect()] == ["zine"] * 3
+
+
 def test_delays_beat_the_median(spark, sample_dir, tmp_path):
     rows, learnt = held_out(release_delay_model(spark, sample_dir, output=tmp_path), "actual_hours")
     error = (rows.predicted_hours - rows.actual_hours).abs().mean()
