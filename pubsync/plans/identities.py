@@ -9,9 +9,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pubsync.functions import ColumnOrName, is_true
 from pubsync.functions.people import is_group
 from pubsync.functions.text import name_key, non_empty, tidied
 from pubsync.operators.joins import skew_join
@@ -20,11 +21,16 @@ from pubsync.policy import DEFAULT_POLICY, Policy
 from pubsync.sources.storage import materialize
 from pubsync.sources.tables import Source, open_tables
 
-# Where to look for the first name behind an initial, and for a missing email; strongest first.
-GIVEN_NAME_EVIDENCE = (("surname", "initial", "address"), ("surname", "initial"))
-ADDRESS_EVIDENCE = (("surname", "given"),)
+# Where to look for what an entry lacks; the strongest evidence comes first.
+GIVEN_NAME_EVIDENCE = (
+    ("surname", "initial", "address"),
+    ("surname", "initial", "middle"),
+    ("surname", "initial"),
+)
+ADDRESS_EVIDENCE = (("surname", "given", "middle"), ("surname", "given"))
+MIDDLE_INITIAL_EVIDENCE = (("surname", "given"),)
 
-_SPELLING = ("last_name", "first_name", "email")
+_SPELLING = ("last_name", "first_name", "middle_name", "email")
 _BLOCK = ["surname", "initial"]
 # One or more single letters of a script that has initials, as `name_key` leaves "J.-P.".
 _ONLY_INITIALS = r"^\p{Ll}( \p{Ll})*$"
@@ -41,78 +47,111 @@ def _spellings(people: DataFrame, policy: Policy) -> DataFrame:
         .withColumn("first", non_empty(name_key("first_name")))
         .withColumn("initial", F.substring(first, 1, 1))
         .withColumn("given", F.when(~first.rlike(_ONLY_INITIALS), first))
+        .withColumn("middle", F.substring(non_empty(name_key("middle_name")), 1, 1))
         .withColumn("address", F.when(F.col("email").contains("@"), tidied("email")))
     )
 
 
 def _sole_value(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
-    """The groups that know exactly one ``value``, with it as the column ``name``."""
-    extremes = rows.groupBy(*keys).agg(F.min(value).alias(name), F.max(value).alias("_other"))
-    return extremes.where(f"{name} = _other").drop("_other")
+    """The groups that know exactly one ``value``, with a struct ``name`` for `_offered`."""
+    extremes = rows.groupBy(*keys).agg(
+        F.min(value).alias("value"),
+        F.max(value).alias("other"),
+        F.min("middle").alias("first_middle"),
+        F.max("middle").alias("last_middle"),
+    )
+    sole = F.struct("value", "first_middle", "last_middle").alias(name)
+    return extremes.where("value = other").select(*keys, sole)
+
+
+def _offered(name: str) -> Column:
+    """A group's sole value, unless the group knows a middle initial other than the row's."""
+    clashes = f"middle != {name}.first_middle OR middle != {name}.last_middle"
+    return F.expr(f"IF({clashes}, NULL, {name}.value)")
 
 
 def _completed(rows: DataFrame, value: str, evidence: Sequence[Sequence[str]]) -> DataFrame:
-    """Fill ``value`` from the first kind of group that knows exactly one."""
+    """Fill ``value`` from the first kind of group that knows exactly one, and store the rows."""
     known, lacking = rows.where(F.isnotnull(value)), rows.where(F.isnull(value))
     for keys in evidence:
-        lacking = skew_join(lacking, _sole_value(known, keys, value, "_sole"), keys, "left")
-        lacking = lacking.withColumn(value, F.coalesce(value, "_sole")).drop("_sole")
-    return known.unionByName(lacking)
+        lacking = skew_join(lacking, _sole_value(known, keys, value, "sole"), keys, "left")
+        lacking = lacking.withColumn(value, F.coalesce(value, _offered("sole"))).drop("sole")
+    return materialize(known.unionByName(lacking))
+
+
+def _identity(*person: ColumnOrName) -> Column:
+    """An identity that these values set apart, under the row's own name and address."""
+    return F.struct(
+        F.md5(F.to_json(F.array(*person))).alias("identity_id"),
+        F.trim("last_name").alias("resolved_last_name"),
+        F.trim("first_name").alias("resolved_first_name"),
+        F.col("address").alias("resolved_email"),
+    )
 
 
 def _identities(spellings: DataFrame) -> DataFrame:
-    """Each ``spelling`` with the ``identity`` that it has on its own, and whether that is sure.
+    """Each ``spelling`` with the ``identity`` that it has on its own.
 
-    It is ``contested`` if several identities share its surname and initial.
+    It is ``contested`` if several identities share its surname and initial, and ``by_initial`` if
+    it has neither a first name nor an email of its own.
     """
-    named = materialize(_completed(spellings, "given", GIVEN_NAME_EVIDENCE))
-    person = F.to_json(F.array("surname", F.coalesce("given", "first"), "address"))
-    identified = materialize(
-        _completed(named, "address", ADDRESS_EVIDENCE).withColumn("identity_id", F.md5(person))
-    )
-    # A spelled-out first name is preferred, then mixed case, then the commonest form.
+    rows = spellings.withColumn("by_initial", F.expr("given IS NULL AND address IS NULL"))
+    rows = _completed(rows, "given", GIVEN_NAME_EVIDENCE)
+    rows = _completed(rows, "address", ADDRESS_EVIDENCE)
+    rows = _completed(rows, "middle", MIDDLE_INITIAL_EVIDENCE)
+    names = F.expr("IF(address IS NULL, to_json(array(coalesce(given, first), middle)), NULL)")
+    identified = rows.withColumn("own", _identity("surname", "address", names))
+    identified = identified.withColumn("identity_id", F.col("own.identity_id"))
+    # A spelled-out first name is preferred, then mixed case, the commonest form, and the longest.
     preference = [
-        F.expr("NOT (first <=> given)"),
+        ~is_true(F.expr("first = given")),
         F.expr("last_name = upper(last_name)"),
         F.desc("count"),
+        F.length("first").desc(),
         *_SPELLING,
     ]
     preferred = first_per_key(identified, ["identity_id"], preference)
-    identities = preferred.selectExpr(
-        "identity_id",
-        """struct(identity_id, trim(last_name) AS resolved_last_name,
-            trim(first_name) AS resolved_first_name, address AS resolved_email) AS identity""",
-    )
+    identities = preferred.selectExpr("identity_id", "own AS identity")
     alone = _sole_value(identified, _BLOCK, "identity_id", "only_identity")
     resolved = skew_join(skew_join(identified, identities, "identity_id"), alone, _BLOCK, "left")
     return resolved.select(
         F.struct(*_SPELLING).alias("spelling"),
         *_BLOCK,
-        "given",
-        "address",
-        "identity",
-        F.expr("given IS NOT NULL AND address IS NOT NULL AS is_sure"),
+        *("given", "middle", "address", "identity", "by_initial"),
         F.expr("initial IS NOT NULL AND only_identity IS NULL AS contested"),
     )
 
 
 def _settled_within_works(entries: DataFrame) -> DataFrame:
-    """Give an unsure entry the one fuller identity that its work's records have for the name."""
+    """Give an entry without an email the one fuller identity that its work has for the name."""
     block = ["pub_id", *_BLOCK]
-    fuller = entries.where("given IS NOT NULL").selectExpr(
-        *block, "struct(given, address, identity) AS person"
-    )
-    witnesses = fuller.groupBy(*block).agg(
-        F.expr("min(person.given) = max(person.given) AS one_name"),
-        F.expr("min(person.address) <=> max(person.address) AS one_address"),
-        F.max("person").alias("witness"),
-    )
-    unsure = skew_join(
-        entries.where("NOT is_sure"), witnesses.where("one_name AND one_address"), block, "left"
+    fuller = entries.where("given IS NOT NULL")
+    witnesses = (
+        fuller.groupBy(*block)
+        .agg(
+            F.expr("min(given) = max(given) AND min(address) <=> max(address) AS one_person"),
+            F.expr("max(struct(address, middle, identity)).identity AS value"),
+            F.min("middle").alias("first_middle"),
+            F.max("middle").alias("last_middle"),
+        )
+        .where("one_person AND first_middle <=> last_middle")
+        .select(*block, F.struct("value", "first_middle", "last_middle").alias("witness"))
     )
-    fits = "witness IS NOT NULL AND (address IS NULL OR address = witness.address)"
-    settled = unsure.withColumn("identity", F.expr(f"IF({fits}, witness.identity, identity)"))
-    return entries.where("is_sure").unionByName(settled.select(*entries.columns))
+    unsure = skew_join(entries.where("address IS NULL"), witnesses, block, "left")
+    settled = unsure.withColumn("identity", F.coalesce(_offered("witness"), "identity"))
+    return entries.where("address IS NOT NULL").unionByName(settled.drop("witness"))
+
+
+def _parted_within_records(entries: DataFrame) -> DataFrame:
+    """Take back an identity that rests on an initial, where another place of the record has it."""
+    place, bearer = F.col("person_index"), ["record_id", "identity_id"]
+    entries = entries.withColumn("identity_id", F.col("identity.identity_id"))
+    doubled = entries.groupBy(*bearer).agg((F.min(place) < F.max(place)).alias("doubled"))
+    guessed = skew_join(entries.where("by_initial"), doubled.where("doubled"), bearer, "left")
+    guessed = guessed.select("*", "spelling.*", F.lit(None).cast("string").alias("address"))
+    apart = _identity("identity_id", F.concat_ws(" ", "record_id", place))
+    parted = guessed.withColumn("identity", F.coalesce(F.when(F.col("doubled"), apart), "identity"))
+    return entries.where("NOT by_initial").unionByName(parted.select(*entries.columns))
 
 
 def author_identity_resolution(
@@ -120,12 +159,14 @@ def author_identity_resolution(
 ) -> DataFrame:
     """Each entry of a person on a record, with an ``identity_id`` and completed name and email.
 
-    Case, accents, punctuation and padding never matter. An initial is spelled out, and a missing
-    email filled in, where one value is known for that email, for that name anywhere, or for that
-    name on the same work. An identity is a name with an email, so namesakes with different emails
-    stay apart. Groups and entries without a surname are left out.
+    Case, accents, punctuation and padding never matter. A surname with an email is one identity,
+    whatever first names go with it, so namesakes with different emails stay apart. An initial is
+    spelled out, and a missing email filled in, where one value is known for that email, for that
+    name anywhere, or for that name on the same work. Differing middle initials prevent that, and
+    an initial alone never unites two places of one record. Groups and entries without a surname
+    are left out.
 
-    Nearly all the work is done on distinct spellings, which are far fewer than entries.
+    Most of the work is done on distinct spellings, which are far fewer than entries.
     """
     tables = open_tables(spark, source)
     spellings = materialize(_spellings(tables.record_person, policy)).where("surname IS NOT NULL")
@@ -137,5 +178,7 @@ def author_identity_resolution(
     contested = skew_join(people, identities.where("contested"), "spelling")
     works = tables.publication_record.select("record_id", "pub_id")
     settled = _settled_within_works(materialize(skew_join(contested, works, "record_id", "left")))
+    entry = (*people.columns, "identity", "by_initial")
+    entries = materialize(clear.select(*entry).union(settled.select(*entry)))
     columns = ("record_id", "person_index", "spelling.*", "identity.*")
-    return clear.select(*columns).unionByName(settled.select(*columns))
+    return _parted_within_records(entries).select(*columns)

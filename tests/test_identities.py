@@ -45,6 +45,37 @@ def test_spellings_are_united_and_namesakes_kept_apart(spark, tables_of):
     assert tuple(rows[4][-3:]) == ("Lane", "Ada", "ada@example.org")
 
 
+def test_emails_unite_while_middle_initials_and_places_keep_apart(spark, tables_of):
+    # Made-up people as (who it really is, record, last, first and middle name, email).
+    entries = [
+        ("robert", 1, "Jones", "Robert", None, "rj@example.org"),
+        ("robert", 2, "Jones", "Rob", None, "rj@example.org"),
+        ("robert", 3, "Jones", None, None, "rj@example.org"),
+        ("yi", 1, "Wang", "Yi", None, "yi@example.org"),
+        ("other wang", 1, "Wang", "Y.", None, None),
+        ("yi", 2, "Wang", "Y.", None, None),
+        ("john a", 1, "Smith", "John", "A", "john@example.org"),
+        ("john b", 2, "Smith", "John", "B.", None),
+        ("john a", 3, "Smith", "John", "Adam", None),
+        ("john b", 4, "Smith", "J.", "B", None),
+        ("mia", 1, "Diaz", "Mia", "C", None),
+        ("mia", 2, "Diaz", "Mia", None, None),
+    ]
+    columns = ("record_id", "last_name", "first_name", "middle_name", "email")
+    source = tables_of(
+        publication_record=[record(1, 1), record(2, 1), record(3, 3), record(4, 4)],
+        record_person=[
+            {"person_index": index, **dict(zip(columns, entry[1:], strict=True))}
+            for index, entry in enumerate(entries)
+        ],
+    )
+    rows = author_identity_resolution(spark, source).orderBy("person_index").collect()
+    pairs = {(who, row.identity_id) for (who, *_), row in zip(entries, rows, strict=True)}
+    assert len(pairs) == len(dict(pairs)) == len({row.identity_id for row in rows})
+    assert [row.resolved_first_name for row in rows[:6]] == [*["Robert"] * 3, "Yi", "Y.", "Yi"]
+    assert [rows[n].resolved_email for n in (4, 7, 8)] == [None, None, "john@example.org"]
+
+
 def test_every_named_person_is_returned_once(spark, data_dir):
     named = """
         SELECT record_id, person_index, last_name, first_name, email FROM record_person
