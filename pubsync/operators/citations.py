@@ -9,8 +9,9 @@ from pubsync.functions.dates import registry_date
 from pubsync.functions.products import report_number
 from pubsync.functions.text import is_one_of
 from pubsync.operators import nesting, selection
-from pubsync.operators.joins import skew_join
+from pubsync.operators.joins import crowded_keys, skew_join
 from pubsync.policy import Policy
+from pubsync.session import side_by_side
 from pubsync.sources.tables import Tables
 
 # The publication types that can have been presented at a conference.
@@ -56,13 +57,8 @@ def cited_works(tables: Tables, policy: Policy) -> DataFrame:
     return with_citation(selection.with_current_record(works, tables, policy), policy)
 
 
-def describe(chosen: DataFrame, tables: Tables, policy: Policy) -> DataFrame:
-    """Widen rows with a ``pub_id`` and ``record_id`` by all that is known of the work and record.
-
-    Selection runs on narrow rows and abstracts and lists are fetched only here, after each table
-    has been cut down to the chosen ids. ``chosen`` is read many times and should be a stored
-    table; if it is small, the large tables are then filtered without being shuffled.
-    """
+def _details(chosen: DataFrame, tables: Tables, policy: Policy) -> tuple[DataFrame, DataFrame]:
+    """The chosen works and the chosen records, each once and with its lists."""
     work_ids, record_ids = (chosen.select(key).distinct() for key in ("pub_id", "record_id"))
 
     def of_works(rows: DataFrame) -> DataFrame:
@@ -71,10 +67,30 @@ def describe(chosen: DataFrame, tables: Tables, policy: Policy) -> DataFrame:
     def of_records(rows: DataFrame) -> DataFrame:
         return rows.join(record_ids, "record_id", "left_semi")
 
-    works = with_conference_name(of_works(tables.publications), tables.publication_record)
+    works = with_conference_name(of_works(tables.publications), of_works(tables.publication_record))
     works = nesting.with_sponsors(works, of_works(selection.agency_links(tables, policy)))
     records = selection.record_details(of_records(tables.publication_record)).drop("pub_id")
     records = nesting.with_persons(records, of_records(tables.record_person), policy)
-    records = nesting.with_supplements(records, of_records(tables.record_file), policy)
-    widened = skew_join(skew_join(chosen, works, "pub_id"), records, "record_id")
+    return works, nesting.with_supplements(records, of_records(tables.record_file), policy)
+
+
+def describe(chosen: DataFrame, tables: Tables, policy: Policy) -> DataFrame:
+    """Widen rows with a ``pub_id`` and ``record_id`` by all that is known of the work and record.
+
+    Selection runs on narrow rows and abstracts and lists are fetched only here, after each table
+    has been cut down to the chosen ids. ``chosen`` is read many times and should be a stored
+    table; if it is small, the large tables are then filtered without being shuffled.
+
+    The details stay where they were assembled and the chosen rows come to them. Only if one work
+    is chosen very many times do they move again, so that its rows can be split.
+    """
+    (works, records), is_even = side_by_side(
+        chosen.sparkSession,
+        lambda: _details(chosen, tables, policy),
+        crowded_keys(chosen, "pub_id").isEmpty,
+    )
+    if is_even:
+        widened = chosen.join(works, "pub_id").join(records, "record_id")
+    else:
+        widened = skew_join(skew_join(chosen, works, "pub_id"), records, "record_id")
     return with_citation(widened, policy)

@@ -2,14 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import itertools
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pubsync.functions import first_that_applies, is_true
+from pubsync.functions import first_that_applies, is_true, or_zero
+from pubsync.session import side_by_side
+from pubsync.sources.storage import materialize
 
 Keys = Mapping[str, Column]
+Join = Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]
+
+# A key with more rows than this on the right side of a join is crowded.
+MOST_PARTNERS_PER_KEY = 100
 # The columns that `one_row_per_key` adds.
 LISTED_KEY = ("key", "key_kind")
 
@@ -53,21 +61,46 @@ def one_row_per_key(rows: DataFrame, keys: Keys, *columns: Column | str) -> Data
     return rows.select(*columns, F.inline(F.array(*entries))).where("key IS NOT NULL")
 
 
-def join_on_any(left: DataFrame, left_keys: Keys, right: DataFrame, right_keys: Keys) -> DataFrame:
+def crowded_keys(rows: DataFrame, *key: str) -> DataFrame:
+    """The keys that more than `MOST_PARTNERS_PER_KEY` rows share."""
+    return rows.groupBy(*key).count().where(f"count > {MOST_PARTNERS_PER_KEY}").drop("count")
+
+
+def _join_crowds_apart(left: DataFrame, right: DataFrame, crowd_join: Join) -> DataFrame:
+    left = materialize(left)
+    right = materialize(having_key_in(right, left, *LISTED_KEY))
+    crowds = crowded_keys(right, *LISTED_KEY).withColumn("_crowded", F.lit(True))
+    flagged = (skew_join(side, crowds, LISTED_KEY, "left") for side in (left, right))
+    sides = side_by_side(left.sparkSession, *(partial(materialize, side) for side in flagged))
+    sparse = (side.where("_crowded IS NULL").drop("_crowded") for side in sides)
+    dense = (side.where("_crowded").drop("_crowded") for side in sides)
+    return skew_join(*sparse, LISTED_KEY).unionByName(crowd_join(*dense, LISTED_KEY))
+
+
+def join_on_any(
+    left: DataFrame,
+    left_keys: Keys,
+    right: DataFrame,
+    right_keys: Keys,
+    crowd_join: Join | None = None,
+) -> DataFrame:
     """Pairs of rows that agree on at least one of the named keys, with a flag ``by_NAME`` for each.
 
     Spark would run ``a = a' OR b = b'`` as a nested loop. Here every row is listed under each of
     its keys and the lists meet in one equi-join. A pair that agrees on several keys is kept only
     under the first of them, so no second shuffle is needed to drop repeats.
+
+    If a ``crowd_join`` from `pubsync.operators.pairing` is given, it pairs the rows under crowded
+    keys, and may leave out pairs that the caller would discard. Both sides are then stored, so
+    they should be narrow.
     """
 
     def listed(rows: DataFrame, keys: Keys, side: str) -> DataFrame:
         keyed = rows.withColumn(side, F.struct(*(keys[kind].alias(kind) for kind in left_keys)))
         return one_row_per_key(keyed, {kind: F.col(f"{side}.{kind}") for kind in left_keys}, "*")
 
-    pairs = skew_join(
-        listed(left, left_keys, "_left"), listed(right, right_keys, "_right"), LISTED_KEY
-    )
+    sides = listed(left, left_keys, "_left"), listed(right, right_keys, "_right")
+    pairs = _join_crowds_apart(*sides, crowd_join) if crowd_join else skew_join(*sides, LISTED_KEY)
     agrees = {kind: is_true(F.expr(f"_left.{kind} = _right.{kind}")) for kind in left_keys}
     return (
         pairs.where(F.col("key_kind") == first_that_applies(agrees))
@@ -96,6 +129,40 @@ def with_least_match(
     return left
 
 
+def _combinations(keys: Keys) -> Keys:
+    """Every set of the keys as one key, which is null unless all of its members are filled."""
+    sets = (c for size in range(len(keys)) for c in itertools.combinations(sorted(keys), size + 1))
+    values = {" ".join(kinds): F.array(*(keys[k].cast("string") for k in kinds)) for kinds in sets}
+    return {name: F.when(F.forall(v, F.isnotnull), F.to_json(v)) for name, v in values.items()}
+
+
+def summarize_matches(
+    left: DataFrame,
+    left_keys: Keys,
+    right: DataFrame,
+    right_keys: Keys,
+    identity: Sequence[str],
+    value: Column,
+) -> DataFrame:
+    """Each left row's unique ``identity``, its ``matches`` on any key, and their ``least`` value.
+
+    The right rows are counted under every combination of their keys, and by inclusion and
+    exclusion each then counts once, so no pairs are formed.
+    """
+    listed = one_row_per_key(right, _combinations(right_keys), value.alias("_value"))
+    per_key = listed.groupBy(*LISTED_KEY).agg(
+        F.count("*").alias("_rows"), F.min("_value").alias("_least")
+    )
+    asked = one_row_per_key(left, _combinations(left_keys), F.struct(*identity).alias("_identity"))
+    sign = F.expr("IF(size(split(key_kind, ' ')) % 2 = 1, 1, -1)")
+    found = skew_join(asked, per_key, LISTED_KEY).selectExpr("_identity.*", "*")
+    return (
+        found.unionByName(left.select(*identity), allowMissingColumns=True)
+        .groupBy(*identity)
+        .agg(or_zero(F.sum(sign * F.col("_rows"))).alias("matches"), F.min("_least").alias("least"))
+    )
+
+
 def without_any_match(
     left: DataFrame, left_keys: Keys, right: DataFrame, right_keys: Keys
 ) -> DataFrame:

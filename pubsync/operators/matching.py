@@ -10,7 +10,16 @@ from pyspark.sql import functions as F
 from pubsync.functions import is_true
 from pubsync.functions.links import repo_id_of_ark
 from pubsync.functions.text import match_key
-from pubsync.operators.joins import Keys, join_on_any, with_least_match, without_any_match
+from pubsync.operators.joins import (
+    LISTED_KEY,
+    Join,
+    Keys,
+    crowded_keys,
+    join_on_any,
+    one_row_per_key,
+    with_least_match,
+    without_any_match,
+)
 from pubsync.policy import Policy
 
 TEXT_KEYS = ("doi", "repo_id")
@@ -63,6 +72,17 @@ def flag_sent(works: DataFrame, ledger: DataFrame, policy: Policy) -> DataFrame:
     return flagged.withColumn("is_sent", is_true("is_sent"))
 
 
-def match_submissions(works: DataFrame, sent: DataFrame, kinds: Sequence[str]) -> DataFrame:
-    """Each pair of a work and one of `submissions` that share a key, with flags ``by_KIND``."""
-    return join_on_any(works, work_keys(kinds), sent, submission_keys(kinds))
+def has_crowded_key(sent: DataFrame, kinds: Sequence[str]) -> bool:
+    """Whether so many `submissions` share a key that plain pairing could take quadratic time."""
+    return not crowded_keys(one_row_per_key(sent, submission_keys(kinds)), *LISTED_KEY).isEmpty()
+
+
+def match_submissions(
+    works: DataFrame, sent: DataFrame, kinds: Sequence[str], crowd_join: Join | None = None
+) -> DataFrame:
+    """Each pair of a work and one of `submissions` that share a key, with flags ``by_KIND``.
+
+    ``crowd_join`` is used if a key turns out to be crowded. Give none only if that is ruled out.
+    """
+    needed = crowd_join if crowd_join and has_crowded_key(sent, kinds) else None
+    return join_on_any(works, work_keys(kinds), sent, submission_keys(kinds), needed)

@@ -64,12 +64,14 @@ def with_spans(rows: DataFrame, order: str) -> DataFrame:
     return spanned.withColumn("_span", F.col("_span").cast("int"))
 
 
-def look_back(rows: DataFrame, keys: Sequence[str], order: str, **measures: Measure) -> DataFrame:
+def look_back(
+    rows: DataFrame, keys: Sequence[str], order: str, *ties: ColumnOrName, **measures: Measure
+) -> DataFrame:
     """Add each measure, taken over the earlier rows of the same group, as a column.
 
-    ``order`` names a numeric column that is filled and unique within a group. Null keys are equal
-    to each other, and without keys the whole table is one group. ``rows`` is read repeatedly, so
-    it should be a stored table.
+    ``order`` names a filled numeric column that, with ``ties``, is unique within a group. Null keys
+    are equal to each other, and without keys the whole table is one group. ``rows`` is read
+    repeatedly, so it should be a stored table.
     """
     earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
     # The struct makes null keys join; the hash in front of it makes sorting cheap.
@@ -87,7 +89,7 @@ def look_back(rows: DataFrame, keys: Sequence[str], order: str, **measures: Meas
         )
         spanned = spanned.join(carried_in, [*group, "_span"])
 
-    earlier_rows = earlier.partitionBy(*group, "_span").orderBy(order)
+    earlier_rows = earlier.partitionBy(*group, "_span").orderBy(order, *ties)
     merged = {n: m.merge(n, m.aggregate(m.value).over(earlier_rows)) for n, m in measures.items()}
     return spanned.withColumns(merged).drop(*group, "_span")
 

@@ -22,7 +22,7 @@ from pubsync.operators.merge import insert_missing
 from pubsync.policy import DEFAULT_POLICY, Policy
 from pubsync.sources.database import Database
 from pubsync.sources.schemas import LEDGER_TABLE
-from pubsync.sources.storage import Folder, Output, job_folder, materialize
+from pubsync.sources.storage import Output, job_folder, materialize
 from pubsync.sources.tables import Source, Tables, open_tables
 from pubsync.sources.text_files import read_csv_as_text, write_csv
 
@@ -121,14 +121,8 @@ def ledger_recovery(
         )
     )
     repaired = insert_missing(before, recovered, ledger.KEY)
-
-    def write_checked(path: str) -> None:
-        repaired.write.parquet(path)
-        ledger.check_key(Folder(spark, path).read(repaired.schema))
-
     folder = job_folder(spark, "ledger_recovery", output) / "ledger"
-    folder.publish(write_checked)
-    added = folder.read(repaired.schema).join(before, ledger.KEY, "left_anti")
+    added = folder.write_checked(repaired, ledger.check_key).join(before, ledger.KEY, "left_anti")
     return added.select(*recovered.columns)
 
 

@@ -12,6 +12,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache, cached_property
 from pathlib import Path
 
@@ -22,6 +23,8 @@ from pubsync.errors import InvalidInput
 
 Output = str | os.PathLike | None
 
+_made_in_scope: ContextVar[list[Folder]] = ContextVar("made_in_scope")
+
 
 class Folder:
     """A path on any file system that Spark can write to."""
@@ -68,8 +71,13 @@ class Folder:
             raise FileExistsError(f"{self.path} exists already and is never overwritten")
         draft = Folder(self.spark, f"{self.path}.draft-{uuid.uuid4().hex}")
         write(draft.path)
-        if self.exists() or not self._file_system.rename(draft._location, self._location):
-            raise OSError(f"could not move {draft.path} to {self.path}")
+        draft.move_to(self.path)
+
+    def move_to(self, path: str) -> None:
+        """Rename what a job has just written to a path that does not exist yet."""
+        target = Folder(self.spark, path)
+        if target.exists() or not self._file_system.rename(self._location, target._location):
+            raise OSError(f"could not move {self.path} to {path}")
 
     def read(self, schema: StructType | str | None = None) -> DataFrame:
         """The Parquet table stored here."""
@@ -84,6 +92,16 @@ class Folder:
             return stored
         return stored.to(StructType([stored.schema[name] for name in rows.columns]))
 
+    def write_checked(self, rows: DataFrame, check: Callable[[DataFrame], None]) -> DataFrame:
+        """Like `write`, but nothing is published if ``check`` refuses the rows as written."""
+
+        def write(path: str) -> None:
+            rows.write.parquet(path)
+            check(Folder(self.spark, path).read(rows.schema))
+
+        self.publish(write)
+        return self.read(rows.schema)
+
     def write_once(
         self, compute: Callable[[], DataFrame], partition_by: str | None = None
     ) -> DataFrame:
@@ -157,6 +175,11 @@ def scratch_folder(spark: SparkSession) -> Folder:
     return scratch
 
 
+def _remove_scratch(scratch: Folder) -> None:
+    scratch._file_system.delete(scratch._location, True)
+    scratch._file_system.cancelDeleteOnExit(scratch._location)
+
+
 def _write_scratch(spark: SparkSession, rows: DataFrame) -> Folder:
     scratch = scratch_folder(spark)
     rows.write.parquet(scratch.path, mode="append")
@@ -164,12 +187,26 @@ def _write_scratch(spark: SparkSession, rows: DataFrame) -> Folder:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a scratch table that lasts until the application ends.
+    """Compute ``rows`` once into a table that lasts as long as the application or `scratch_scope`.
 
     Unlike a cache this survives the loss of executors, and it shows the optimizer the true size
     of the result when it chooses how to join it.
     """
-    return _write_scratch(rows.sparkSession, rows).read(rows.schema)
+    scratch = _write_scratch(rows.sparkSession, rows)
+    _made_in_scope.get([]).append(scratch)
+    return scratch.read(rows.schema)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """For a block that stores its results: at its end, remove what it has `materialize` write."""
+    token = _made_in_scope.set([])
+    try:
+        yield
+    finally:
+        for scratch in _made_in_scope.get():
+            _remove_scratch(scratch)
+        _made_in_scope.reset(token)
 
 
 class WorkingTable:
@@ -187,8 +224,7 @@ class WorkingTable:
 
     def release(self) -> None:
         """Remove the scratch folder that this table made for itself."""
-        self._scratch._file_system.delete(self._scratch._location, True)
-        self._scratch._file_system.cancelDeleteOnExit(self._scratch._location)
+        _remove_scratch(self._scratch)
 
 
 @contextmanager
