@@ -8,19 +8,18 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pubsync.functions import first_that_applies
+from pubsync.functions import first_that_applies, is_true, or_zero
 from pubsync.functions.dates import (
     MICROS_PER_HOUR,
     MICROS_PER_MINUTE,
     cut_down,
     floor_div,
-    from_micros,
     to_micros,
 )
 from pubsync.operators import replies
 from pubsync.operators.joins import skew_join
 from pubsync.policy import DEFAULT_POLICY, Policy
-from pubsync.sources.storage import Folder, Output, job_folder
+from pubsync.sources.storage import Folder, Output, job_folder, scratch_table
 from pubsync.sources.tables import Source
 from pubsync.streaming.job import StreamJob, replay
 from pubsync.streaming.table import StreamTable
@@ -163,14 +162,10 @@ def track_upload_followups(
 ) -> StreamJob:
     """Check that each accepted submission has its PDF stored within ten minutes.
 
-    A stream-to-stream join would need a watermark and so lose late replies. The few columns that
-    matter are kept in a table instead, and each batch works out anew the periods that it touches.
+    A stream-to-stream join would need a watermark and so lose late replies. The state holds instead
+    the distinct replies for each record and period, of which the rate limit allows only so many,
+    and a batch works out anew just the periods that it touches.
     """
-    events = StreamTable(
-        folder / "events",
-        """reply_id bigint, pub_id bigint, registry_id bigint, received_at timestamp_ntz,
-        is_upload boolean, success boolean""",
-    )
     followups = StreamTable(
         folder / "followups",
         """reply_id bigint, pub_id bigint, registry_id bigint, accepted_at timestamp_ntz,
@@ -183,61 +178,64 @@ def track_upload_followups(
         .withColumn("is_upload", F.col("stage") == replies.MEDIA_CREATE)
         .withColumn("registry_id", F.expr("IF(is_upload, registry_id, accepted_id)"))
         .where("registry_id IS NOT NULL")
-        .select("reply_id", "pub_id", "registry_id", "received_at", "is_upload", "success")
     )
+    event = ("reply_id", "pub_id", "received_at", "is_upload", "success", "shift", "position")
+    periods = _in_periods(arriving).groupBy("registry_id", "period")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        period = ["registry_id", "period"]
-        arrived = events.apply(batch, batch_id)
-        touched = _in_periods(arrived).select(*period).distinct()
-        # This bound changes no result; it lets the scan skip the files of older batches.
-        horizon = arrived.agg(from_micros(to_micros(F.min("received_at")) - 2 * FOLLOWUP_MICROS))
-        recent = events.read().where(F.col("received_at") >= horizon.scalar())
-        history = skew_join(_in_periods(recent), touched, period, "left_semi")
-        followups.apply(_followups(history.distinct()), batch_id)
+        events = batch.select("registry_id", "period", F.inline("events"))
+        followups.apply(_followups(events), batch_id)
 
-    return StreamJob(arriving, apply, followups.read, folder)
+    touched = periods.agg(F.collect_set(F.struct(*event)).alias("events"))
+    return StreamJob(touched, apply, followups.read, folder)
 
 
-def _streaks(attempts: DataFrame, requests: DataFrame) -> DataFrame:
-    """The failures of each request since its last success.
+def _requests_and_failures(log: DataFrame) -> DataFrame:
+    """A row for each failed reply, and one of running figures for each request.
 
-    A request with too few failures in all has never been listed, so it is left out.
+    The figures are ``last_ok``, the ids of the ``first_failure`` and ``last_failure``, and the
+    number of ``all_failures``. Only the failures' rows have a ``failure``.
     """
-    request = replies.REQUEST_ID
-    suspects = (
-        skew_join(attempts, requests, request, "left_semi")
-        .groupBy(*request)
+    reply = F.struct("reply_id", "received_at", "http_status")
+    failed = F.when(~replies.is_ok(), reply)
+    return (
+        replies.with_request_key(log)
+        .withColumn("failure", F.explode(F.array_distinct(F.array(F.lit(None), failed))))
+        .groupBy(*replies.REQUEST_ID, "failure")
         .agg(
             F.max(F.when(replies.is_ok(), F.col("reply_id"))).alias("last_ok"),
-            F.count_if(~replies.is_ok()).alias("all_failures"),
+            F.min(failed["reply_id"]).alias("first_failure"),
+            F.max(failed["reply_id"]).alias("last_failure"),
+            F.count(failed).alias("all_failures"),
         )
-        .where(f"all_failures >= {STUCK_AFTER_FAILURES}")
     )
-    in_streak = "FILTER (WHERE last_ok IS NULL OR reply_id > last_ok)"
-    return (
-        skew_join(attempts, suspects, request)
-        .distinct()
-        .groupBy(*request)
-        .agg(
-            F.expr(f"count(*) {in_streak} AS failures"),
-            F.expr(f"min(received_at) {in_streak} AS failing_since"),
-            F.max_by("http_status", "reply_id").alias("last_status"),
-        )
+
+
+def _streaks(failures: DataFrame, requests: DataFrame) -> DataFrame:
+    """These requests' entries, or removals. One with too few failures in all was never listed."""
+    streaks = failures.groupBy(*replies.REQUEST_ID).agg(
+        F.count("*").alias("failures"),
+        F.min("received_at").alias("failing_since"),
+        F.max_by("http_status", "reply_id").alias("last_status"),
     )
+    suspects = requests.where(f"all_failures >= {STUCK_AFTER_FAILURES}").select(*replies.REQUEST_ID)
+    is_over = or_zero("failures") < STUCK_AFTER_FAILURES
+    return suspects.join(streaks, replies.REQUEST_ID, "left").withColumn("removed", is_over)
 
 
 def track_stuck_requests(log: DataFrame, folder: Folder) -> StreamJob:
     """Keep a list of the requests that have failed three or more times since their last success.
 
-    A late success can fall anywhere in a streak, so the attempts are kept in a table, and each
-    batch works out anew the streaks of the requests that it touches.
+    The state holds each request's last success. A late one can fall anywhere in a streak, so the
+    failures after it are kept in a table, which a streak of any length fits in. A batch reads only
+    the part of that table in which the requests that it touches have failures.
     """
     request = replies.REQUEST_ID
-    attempts = StreamTable(
-        folder / "attempts",
+    unresolved = StreamTable(
+        folder / "unresolved",
         """stage string, request_key bigint, reply_id bigint, received_at timestamp_ntz,
         http_status int""",
+        keys=["reply_id"],
     )
     stuck = StreamTable(
         folder / "stuck",
@@ -245,16 +243,24 @@ def track_stuck_requests(log: DataFrame, folder: Folder) -> StreamJob:
         last_status int""",
         keys=request,
     )
-    keyed = replies.with_request_key(log)
-    arriving = keyed.select(*request, "reply_id", "received_at", "http_status")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        touched = attempts.apply(batch, batch_id).select(*request).distinct()
-        streaks = _streaks(attempts.read(), touched)
-        is_over = F.col("failures") < STUCK_AFTER_FAILURES
-        stuck.apply(streaks.withColumn("removed", is_over), batch_id)
-
-    return StreamJob(arriving, apply, stuck.read, folder)
+        with scratch_table(folder.spark, batch.where("all_failures > 0")) as touched:
+            requests = touched.where("failure IS NULL").select(*request, "last_ok", "all_failures")
+            arrived = touched.where("failure IS NOT NULL").select(*request, "failure.*")
+            reach = touched.agg(F.min("first_failure"), F.max("last_failure")).first()
+            stored = unresolved.read().where(F.col("reply_id").between(*reach))
+            failures = stored.withColumn("is_new", F.lit(False)).unionByName(
+                arrived.join(stored, "reply_id", "left_anti").withColumn("is_new", F.lit(True))
+            )
+            failures = skew_join(failures, requests, request).withColumn(
+                "removed", is_true(F.col("reply_id") < F.col("last_ok"))
+            )
+            stuck.apply(_streaks(failures.where("NOT removed"), requests), batch_id)
+            changed = failures.where("is_new != removed").select(*stored.columns, "removed")
+            unresolved.apply(changed, batch_id)
+
+    return StreamJob(_requests_and_failures(log), apply, stuck.read, folder)
 
 
 def _replayed(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -18,8 +19,9 @@ class StreamTable:
     """Each batch publishes only its changes, under its own number, so none is applied twice.
 
     With ``keys`` a row replaces the earlier one of its key, or takes it away if its column
-    ``removed`` is true; without keys rows are appended. Every ``compact_every`` batches the whole
-    table is published too, so that a reader never merges more than that many folders.
+    ``removed`` is true; without keys rows are appended. Every ``compact_every`` batches are merged
+    into one folder, every ``compact_every`` of those again, and so on. A row is thus copied only a
+    logarithmic number of times, and a reader never opens more than a few folders of each size.
     """
 
     folder: Folder
@@ -35,8 +37,9 @@ class StreamTable:
             changes.write.format("noop").mode("append").save()
         else:
             target.publish(changes.write.parquet)
-        if (batch_id + 1) % self.compact_every == 0:
-            self.replace(self.read(), batch_id)
+        merged, span = self.folder / f"kind=merged/batch={batch_id}", self._span(batch_id)
+        if span > 1 and not merged.exists():
+            merged.write(self._latest(self._parts(after=batch_id - span)))
         return target.read(self.schema)
 
     def replace(self, rows: DataFrame, batch_id: int) -> DataFrame:
@@ -47,23 +50,41 @@ class StreamTable:
         """Give a new table its first content; returns the content that it was started with."""
         return self.replace(rows, -1)
 
-    def _batches(self, kind: str) -> list[int]:
-        names = (self.folder / f"kind={kind}").names()
-        return sorted(int(m[1]) for name in names if (m := re.fullmatch(r"batch=(-?\d+)", name)))
+    def _span(self, batch_id: int) -> int:
+        """How many batches, up to this one, are merged once it is stored."""
+        span = 1
+        while (batch_id + 1) % (span * self.compact_every) == 0:
+            span *= self.compact_every
+        return span
 
-    def read(self) -> DataFrame:
-        """The table as of its last stored batch."""
-        whole = self._batches("whole")[-1:]
-        later = [batch for batch in self._batches("changes") if not whole or batch > whole[0]]
-        parts = [f"kind=whole/batch={batch}" for batch in whole]
-        parts += [f"kind=changes/batch={batch}" for batch in later]
-        spark = self.folder.spark
-        if not parts:
-            return spark.createDataFrame([], self.schema)
-        reader = spark.read.schema(f"{self.schema}, removed boolean, kind string, batch bigint")
-        rows = reader.option("basePath", self.folder.path).parquet(
-            *((self.folder / part).path for part in parts)
-        )
+    def _parts(self, after: float = -math.inf) -> list[str]:
+        """The fewest folders that together hold all batches after the given one."""
+        widest = {
+            int(numbered[1]): kind
+            for kind in ("changes", "merged", "whole")
+            for name in (self.folder / f"kind={kind}").names()
+            if (numbered := re.fullmatch(r"batch=(-?\d+)", name))
+        }
+        parts, last_needed = [], math.inf
+        for batch_id, kind in sorted(widest.items(), reverse=True):
+            if after < batch_id <= last_needed:
+                parts.append((self.folder / f"kind={kind}/batch={batch_id}").path)
+                if kind == "whole":
+                    break
+                last_needed = batch_id - (self._span(batch_id) if kind == "merged" else 1)
+        return parts
+
+    def _latest(self, parts: list[str]) -> DataFrame:
+        """The rows of these folders that no later one replaces, removals included."""
+        schema = f"{self.schema}, removed boolean, kind string, batch bigint"
+        reader = self.folder.spark.read.schema(schema).option("basePath", self.folder.path)
+        rows = reader.parquet(*parts)
         if self.keys:
-            rows = first_per_key(rows, self.keys, [F.desc("batch")]).where("removed IS NOT TRUE")
-        return rows.drop("removed", "kind", "batch")
+            rows = first_per_key(rows, self.keys, [F.desc("batch")])
+        return rows.drop("kind", "batch")
+
+    def read(self) -> DataFrame:
+        """The table as of its last stored batch. A filter on its keys reaches the files."""
+        if not (parts := self._parts()):
+            return self.folder.spark.createDataFrame([], self.schema)
+        return self._latest(parts).where("removed IS NOT TRUE").drop("removed")

@@ -1,5 +1,7 @@
 """Streams that are fed backwards, crash before a commit and are started again."""
 
+import os
+import time
 from dataclasses import replace
 from datetime import datetime, timedelta
 
@@ -16,6 +18,7 @@ from pubsync.streaming.job import arriving_rows
 from pubsync.streaming.table import StreamTable
 from tests.builders import arrow_table, frame, reply, submission
 from tests.compare import assert_same_rows, open_database, query
+from tests.metrics import Measured
 
 
 def on_ledger(track):
@@ -83,6 +86,55 @@ def test_compaction_keeps_replacements_and_removals(spark, tmp_path):
     assert not any("batch=0" in path for path in table.read().inputFiles())
 
 
+def test_compaction_never_copies_the_starting_rows_nor_any_row_often(spark, tmp_path):
+    table = StreamTable(Folder(spark, tmp_path), "id bigint", compact_every=3)
+    table.start_from(spark.range(100, 200))
+    for number in range(13):
+        table.apply(spark.range(number, number + 1, numPartitions=1), number)
+    assert sorted(row.id for row in table.read().collect()) == [*range(13), *range(100, 200)]
+    copied = spark.read.parquet(str(tmp_path / "kind=merged")).groupBy("batch").count()
+    assert dict(copied.collect()) == {2: 3, 5: 3, 8: 9, 11: 3}
+
+
+def replies_of_hour(hour):
+    """Twenty works are accepted and their uploads refused; half of the last hour's then succeed."""
+    log, first_work = [], 20 * hour
+    for n in range(first_work, first_work + 20):
+        log += [("metadata_create", n, 201, {"registry_id": n})]
+        log += [("media_create", n, 500, {})] * 3
+    log += [("media_create", n, 201, {}) for n in range(first_work - 10, first_work)]
+    start = datetime(2025, 9, 16) + timedelta(hours=hour)
+    return [
+        reply(1_000 * hour + n, *each, received_at=start + timedelta(seconds=n))
+        for n, each in enumerate(log)
+    ]
+
+
+@pytest.mark.parametrize("name", ["stream_stuck_requests", "stream_upload_followup"])
+def test_a_batch_reads_no_more_as_the_stream_ages(spark, settings, tables_of, tmp_path, name):
+    settings({"spark.sql.shuffle.partitions": "1"})
+    (landing := tmp_path / "landing").mkdir()
+    arriving = arriving_rows(spark, landing, "registry_reply", files_per_batch=1)
+    job, rows_read = STREAMS[name][1](arriving, None, Folder(spark, tmp_path / "job")), []
+
+    def apply_and_measure(batch, batch_id):
+        with Measured(spark) as measured:
+            job.apply(batch, batch_id)
+        rows_read.append(measured.rows_read)
+
+    def catch_up_on(hours):
+        for hour in hours:
+            path = landing / f"{hour}.parquet"
+            pq.write_table(arrow_table(replies_of_hour(hour), SCHEMAS["registry_reply"]), path)
+            os.utime(path, (path.stat().st_atime, time.time() + hour))
+        return replace(job, apply=apply_and_measure).catch_up()
+
+    catch_up_on(hour for hour in range(41) if hour != 5)
+    assert len(rows_read) == 40 and max(rows_read[-5:]) <= max(rows_read[:5])
+    source = tables_of(registry_reply=[row for hour in range(41) for row in replies_of_hour(hour)])
+    assert_same_rows(catch_up_on([5]), query(open_database(source), statement(name)))
+
+
 def test_a_success_without_an_id_is_quarantined_and_starting_rows_stay(spark, tables_of, tmp_path):
     source = tables_of(
         submission_ledger=[submission(5, 1)],
