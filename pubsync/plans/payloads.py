@@ -2,18 +2,41 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from dataclasses import replace
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pubsync.functions.text import translate
 from pubsync.operators import citations, nesting, payloads, selection
 from pubsync.operators.candidates import SUBMISSION_TYPES, pending_items
-from pubsync.policy import DEFAULT_POLICY, Policy
+from pubsync.policy import DEFAULT_POLICY, PayloadTemplate, Policy
 from pubsync.sources.storage import Output, job_folder, materialize
 from pubsync.sources.tables import Source, Tables, open_tables
 from pubsync.sources.text_files import write_payload_documents
 
+# A template with every kind of content, for trying templates out before a site has its own.
+EXAMPLE_TEMPLATE = {
+    "site_ownership_code": "LBNLSCH",
+    "access": ["OPEN"],
+    "title": "Untitled",
+    "description": "No abstract",
+    "volume": "0",
+    "identifiers": [{"type": "CONTRACT", "value": "X-700"}],
+    "persons": [{"type": "RELEASE", "last_name": "Desk", "email": ["desk@example.org"]}],
+    "organizations": [{"type": "RESEARCHING", "name": "Example Lab", "code": 7}],
+}
+
 _PAYLOAD_KEY = ("submission_type", "request_key")
+_TEMPLATED_MEMBERS = """
+    site_ownership_code string, access array<string>, title string, description string,
+    volume string, identifiers array<struct<type: string, value: string>>,
+    persons array<struct<
+        last_name: string, first_name: string, middle_name: string, email: array<string>,
+        phone: string, type: string, contributor_type: string>>,
+    organizations array<struct<type: string, name: string, code: bigint>>"""
 
 
 def citation_fields(
@@ -113,3 +136,21 @@ def dry_run_export(
     documents = write_payload_documents(pending, job_folder(spark, "dry_run_export", output))
     member_names = F.sort_array(F.json_object_keys("payload")).alias("member_names")
     return documents.select(*_PAYLOAD_KEY, member_names, "payload")
+
+
+def templated_payloads(
+    spark: SparkSession,
+    source: Source,
+    policy: Policy = DEFAULT_POLICY,
+    output: Output = None,
+    template: Mapping[str, Any] = EXAMPLE_TEMPLATE,
+) -> DataFrame:
+    """Write the documents as they would be under ``template``, and show the members it affects.
+
+    The template takes the place of the policy's, and may have any members. Its list entries come
+    before the work's, and any other member of the work replaces the template's, even with null.
+    """
+    templated = replace(policy, template=PayloadTemplate.from_document(template))
+    documents = dry_run_export(spark, source, templated, output)
+    parsed = documents.withColumn("members", F.from_json("payload", _TEMPLATED_MEMBERS))
+    return parsed.select(*_PAYLOAD_KEY, "member_names", "members.*", "payload")

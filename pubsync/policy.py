@@ -34,6 +34,13 @@ class PayloadTemplate:
     organizations: Sequence[Mapping[str, Any]] = ()
     members: Mapping[str, Any] = field(default_factory=dict)
 
+    @classmethod
+    def from_document(cls, document: Mapping[str, Any]) -> PayloadTemplate:
+        """A template that is written as a payload is, with all members side by side."""
+        members = dict(document)
+        lists = (members.pop(name, ()) for name in ("identifiers", "persons", "organizations"))
+        return cls(*lists, members)
+
 
 @dataclass(frozen=True)
 class Policy:

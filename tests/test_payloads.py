@@ -106,6 +106,23 @@ def test_template_entries_come_first_and_keep_their_own_fields(spark, tables_of)
     assert [entry.type for entry in row.organizations] == ["RESEARCHING", "SPONSOR"]
 
 
+def test_templated_documents_are_the_plain_ones_laid_over_the_template(spark, data_dir):
+    template = payloads.EXAMPLE_TEMPLATE | {"odd.member": {"nested": [1, None]}}
+    lists = ("identifiers", "persons", "organizations")
+    expected = {
+        key: template | own | {name: template[name] + own[name] for name in lists}
+        for key, own in documents(payloads.dry_run_export(spark, data_dir)).items()
+    }
+    templated = payloads.templated_payloads(spark, data_dir, template=template)
+    assert documents(templated) == expected != {}
+    for row in templated.collect():
+        document = expected[row.submission_type, row.request_key]
+        assert row.member_names == sorted(document)
+        assert all(row[name] == document[name] for name in templated.columns[3:8])
+        assert [len(row[name]) for name in lists] == [len(document[name]) for name in lists]
+        assert row.organizations[0] == ("RESEARCHING", "Example Lab", 7)
+
+
 def test_only_new_works_borrow_a_conference_name_unless_the_policy_says_so(spark, tables_of):
     matched_by_id_alone = {"doi": None, "ark": None, "sent_modified_when": SENT_AT - timedelta(1)}
     source = tables_of(
