@@ -1,4 +1,4 @@
-"""The command line: ``pubsync run``, ``audit``, ``search``, ``ingest``, ``job`` and ``jobs``."""
+"""The command line: ``pubsync run``, ``audit``, ``issues``, ``search``, ``ingest`` and ``job``."""
 
 from __future__ import annotations
 
@@ -11,16 +11,21 @@ from datetime import date, datetime
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pubsync import models, plans, streaming
 from pubsync.config import SiteConfig, load_config
 from pubsync.delivery.http import HttpRegistry
 from pubsync.delivery.registry import RecordedRegistry, Registry
 from pubsync.delivery.run import RunOptions
+from pubsync.delivery.run_log import FIRST_STAGES
+from pubsync.delivery.searches import fetch_pages
 from pubsync.errors import InvalidInput
-from pubsync.operators.candidates import BATCH_SIZE, FLOWS, MEDIA, METADATA, NEW
+from pubsync.functions.text import translate
+from pubsync.operators.candidates import FLOWS, MEDIA, METADATA, NEW
+from pubsync.operators.issues import issue_searches, problem_counts
 from pubsync.plans.reconciliation import audit_submissions
-from pubsync.plans.registry import search_registry
+from pubsync.plans.registry import report_searched_issues, search_registry
 from pubsync.plans.runs import run, run_with_databases
 from pubsync.session import build_session
 from pubsync.sources.registry_export import ingest_search_results
@@ -78,7 +83,11 @@ def _run(spark: SparkSession, args: argparse.Namespace, config: SiteConfig) -> D
         )
     else:
         result = run(spark, tables, config.policy, args.output, registry, options)
-    return result.requests.groupBy("stage").count() if args.dry_run else result.summary
+    if args.dry_run:
+        return result.coverage()
+    stage = translate(F.col("flow"), FIRST_STAGES).alias("run_stage")
+    left_over = result.coverage().select(stage, "left_over")
+    return result.summary.join(left_over, "run_stage", "left").fillna({"left_over": 0})
 
 
 def _audit(spark: SparkSession, args: argparse.Namespace, config: SiteConfig) -> DataFrame:
@@ -86,13 +95,23 @@ def _audit(spark: SparkSession, args: argparse.Namespace, config: SiteConfig) ->
     return audit_submissions(spark, args.list, registry, config.policy, args.output)
 
 
-def _search(spark: SparkSession, args: argparse.Namespace, config: SiteConfig) -> DataFrame:
+def _live_registry(config: SiteConfig) -> HttpRegistry:
     if config.registry is None:
         raise InvalidInput("a search needs the section [registry] in the settings")
-    records = search_registry(spark, HttpRegistry(config.registry), config.policy, args.output)
+    return HttpRegistry(config.registry)
+
+
+def _search(spark: SparkSession, args: argparse.Namespace, config: SiteConfig) -> DataFrame:
+    records = search_registry(spark, _live_registry(config), config.policy, args.output)
     return records.groupBy("workflow_status").count()
 
 
+def _issues(spark: SparkSession, args: argparse.Namespace, config: SiteConfig) -> DataFrame:
+    registry, folder = _live_registry(config), Folder(spark, args.output)
+    answers = fetch_pages(issue_searches(config.policy), registry, folder / "searches")
+    return problem_counts(report_searched_issues(answers, registry, config.policy, folder))
+
+
 def _ingest(spark: SparkSession, args: argparse.Namespace, config: SiteConfig) -> DataFrame:
     return ingest_search_results(args.landing, Folder(spark, args.output), config.policy)
 
@@ -149,9 +168,12 @@ def _parser() -> argparse.ArgumentParser:
         "--flows", nargs="+", choices=FLOWS, help="default: new, or both updates with --only-works"
     )
     reporting.add_argument("--only-works", nargs="+", type=int, default=(), metavar="PUB_ID")
-    reporting.add_argument("--batch-cap", type=int, default=BATCH_SIZE, help="0 for no cap")
+    reporting.add_argument(
+        "--batch-cap", type=int, metavar="N", help="send only N new works and N metadata updates"
+    )
     reporting.add_argument("--dry-run", action="store_true", help="write payloads, send nothing")
     command("audit", _audit, "check a CSV list of submissions").add_argument("list")
+    command("issues", _issues, "report the live registry's unreleased and hidden records")
     command("search", _search, "fetch the site's records from the live registry")
     command("ingest", _ingest, "load search results from JSON files").add_argument("landing")
     job = command("job", _job, "run any job by name")

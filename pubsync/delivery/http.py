@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from pubsync.delivery.registry import DOWNLOAD_FAILED, Registry, has_uploads, with_downloads
-from pubsync.operators.replies import MEDIA_STAGES, PROBE
+from pubsync.operators.replies import MEDIA_STAGES, PROBE, SEARCH
 from pubsync.sources.storage import Folder
 
 Row = dict[str, Any]
@@ -37,6 +37,7 @@ _OUTCOME_TYPES = {
     "http_status": ("int", pa.int32()),
     "body": ("string", pa.string()),
     "error_text": ("string", pa.string()),
+    "total": ("bigint", pa.int64()),
 }
 
 
@@ -58,6 +59,8 @@ class Endpoint:
     probe_url: str = ""
     probe_login: tuple[str, str] | None = field(default=None, repr=False)
     download_user_agent: str = "pubsync"
+    # The header in which a page of a search tells how many records there are on all pages.
+    total_header: str = "X-Total-Count"
     calls_per_second: float = 1.0
     connections: int = 4
     timeout_seconds: float = 120.0
@@ -114,6 +117,8 @@ class _Connection:
         try:
             response = self._call(request["http_method"], arguments)
             reply = {"http_status": response.status_code, "body": response.text}
+            if (total := response.headers.get(self._endpoint.total_header, "")).isdecimal():
+                reply["total"] = int(total)
         except OSError as error:
             reply = {"error_text": f"{type(error).__name__}: {error}"}
         now = time.time_ns()
@@ -189,6 +194,8 @@ class HttpRegistry(Registry):
 
     Each upload fetches its PDF inside the task that sends it, so no file is ever shuffled. Give
     ``staged_files`` (``file_url``, ``file_bytes``) to upload files that were fetched beforehand.
+    Each connection sends requests that have a ``batch_no`` in that order. The outcome of a search
+    has the further column ``total``.
     """
 
     endpoint: Endpoint
@@ -204,10 +211,16 @@ class HttpRegistry(Registry):
         schema = StructType([*kept, *StructType.fromDDL(added)])
         if self.staged_files is not None and has_uploads(stages):
             files = self.staged_files.select("file_url", "file_bytes")
-            requests = with_downloads(requests, stages, files)
-        return requests.repartition(endpoint.connections, "request_key").mapInArrow(
+            # Merging the join's partitions spares the bytes another shuffle.
+            dealt = with_downloads(requests, stages, files).coalesce(endpoint.connections)
+        else:
+            dealt = requests.repartition(endpoint.connections, "request_key")
+        if "batch_no" in requests.columns:
+            dealt = dealt.sortWithinPartitions("batch_no")
+        outcomes = dealt.mapInArrow(
             lambda batches: _deliver_partition(batches, endpoint, uri, kept.names), schema
         )
+        return outcomes if SEARCH in stages else outcomes.drop("total")
 
 
 # Tasks carry this module with them, so the package need not be installed on the executors.

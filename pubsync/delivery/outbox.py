@@ -16,11 +16,10 @@ from pyspark.sql import functions as F
 from pubsync.functions.links import upload_name
 from pubsync.functions.text import translate
 from pubsync.operators import replies
-from pubsync.operators.candidates import FLOWS, MEDIA, METADATA, NEW, pending_items
+from pubsync.operators.candidates import FLOWS, MEDIA, METADATA, NEW
 from pubsync.operators.citations import describe
 from pubsync.operators.payloads import with_payload
 from pubsync.policy import Policy
-from pubsync.sources.storage import materialize
 from pubsync.sources.tables import Tables
 
 # The registry's interface: method and path of each stage. The first placeholder takes the
@@ -51,11 +50,16 @@ def _routed(requests: DataFrame, *ids: str) -> DataFrame:
     return requests.withColumns({"http_method": method, "url_path": F.printf(path, *ids)})
 
 
+def _riding_along(rows: DataFrame) -> list[str]:
+    """What the ledger will record, and the batch if the run has batches."""
+    return [*_FILE_VALUES, *_METADATA_VALUES, *({"batch_no"} & {*rows.columns})]
+
+
 def metadata_requests(payloads: DataFrame) -> DataFrame:
     """A create for each new work and a replace for each update."""
     is_new = F.col("flow") == NEW
     stage = F.when(is_new, replies.METADATA_CREATE).otherwise(replies.METADATA_REPLACE)
-    columns = ("flow", "request_key", "payload", *_FILE_VALUES, *_METADATA_VALUES)
+    columns = ("flow", "request_key", "payload", *_riding_along(payloads))
     return _routed(payloads.select(stage.alias("stage"), *columns), "request_key")
 
 
@@ -70,7 +74,7 @@ def upload_requests(files: DataFrame) -> DataFrame:
 def first_uploads(accepted: DataFrame) -> DataFrame:
     """The upload that follows once a new work has been given a ``registry_id``."""
     ids = ("registry_id AS request_key", "CAST(NULL AS bigint) AS media_id")
-    return upload_requests(accepted.selectExpr("flow", *ids, *_FILE_VALUES, *_METADATA_VALUES))
+    return upload_requests(accepted.selectExpr("flow", *ids, *_riding_along(accepted)))
 
 
 def lookup_requests(records: DataFrame, stage: str, policy: Policy) -> DataFrame:
@@ -83,35 +87,15 @@ def lookup_requests(records: DataFrame, stage: str, policy: Policy) -> DataFrame
     return requests.withColumns({"http_method": F.lit("GET"), "url_path": query})
 
 
-def search_requests(searches: DataFrame) -> DataFrame:
-    """One search for each row. Its columns are the search parameters; null ones are left out."""
-    terms = (
-        F.concat(F.lit(f"{name}="), F.url_encode(F.col(name).cast("string")))
-        for name in searches.columns
-    )
-    path = F.concat(F.lit("/records?"), F.concat_ws("&", *terms))
-    return searches.select(
-        F.lit(replies.SEARCH).alias("stage"),
-        F.xxhash64(path).alias("request_key"),
-        F.lit("GET").alias("http_method"),
-        path.alias("url_path"),
-    )
-
-
 def build_outbox(
-    tables: Tables,
-    policy: Policy,
-    flows: Collection[str] = FLOWS,
-    only_works: DataFrame | None = None,
-    batch_cap: int | None = None,
+    items: DataFrame, tables: Tables, policy: Policy, flows: Collection[str] = FLOWS
 ) -> DataFrame:
-    """All requests that the flows can make before any reply; see `pending_items`."""
-    items = materialize(pending_items(tables, policy, flows, only_works, batch_cap))
+    """The request for each of the stored `pending_items` of these flows."""
     is_upload = F.col("flow") == MEDIA
     parts = []
     if NEW in flows or METADATA in flows:
         described = describe(items.where(~is_upload).drop("title"), tables, policy)
         parts.append(metadata_requests(with_payload(described, policy)))
     if MEDIA in flows:
-        parts.append(upload_requests(items.where(is_upload).drop("record_id")))
+        parts.append(upload_requests(items.where(is_upload).drop("record_id", "left_over")))
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)

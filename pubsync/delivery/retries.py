@@ -9,12 +9,12 @@ from pubsync.delivery.registry import Registry
 from pubsync.delivery.run import RunOptions, run_reporting
 from pubsync.functions import or_empty
 from pubsync.functions.text import without_placeholder
-from pubsync.operators import candidates, changes, replies
+from pubsync.operators import candidates, changes, matching, replies
 from pubsync.operators.joins import skew_join
 from pubsync.operators.ledger import KEY, MEDIA_COLUMNS, MEDIA_OUTCOME_COLUMNS
 from pubsync.operators.ranking import top_per_key
 from pubsync.policy import Policy
-from pubsync.sources.storage import Folder, materialize
+from pubsync.sources.storage import Folder, WorkingTable, materialize
 from pubsync.sources.tables import Tables
 
 REPLIES_PER_PASS = 256
@@ -86,7 +86,8 @@ def _starting_states(tables: Tables, policy: Policy) -> DataFrame:
     sent = candidates.updatable_submissions(tables, policy)
     columns = ("repo_id", "doi", "file_url", *changes.SENDING_ORDER)
     deposits = materialize(candidates.deposits(tables, policy).select(*columns))
-    stale = changes.first_stale_file(deposits, sent, policy, changes.has_crowded_key(sent, policy))
+    crowded = matching.has_crowded_key(sent, policy.update_keys)
+    stale = changes.first_stale_file(deposits, sent, policy, crowded)
     files = changes.contending_files(deposits, materialize(stale.select(*sent.columns)), policy)
     served = tables.file_download.selectExpr("file_url", "http_status = 200 AS served")
     unused = (f"CAST(NULL AS bigint) AS {stage}" for stage in replies.MEDIA_STAGES)
@@ -120,20 +121,14 @@ def replay_retries(tables: Tables, policy: Policy, page_size: int = REPLIES_PER_
     log = replies.at_stages(tables.registry_reply, replies.MEDIA_STAGES)
     updates = F.aggregate(F.slice(or_empty("page"), 1, page_size), "state", _one_update)
 
-    active = materialize(_starting_states(tables, policy))
-    finished = active.limit(0)
-    while not active.isEmpty():
-        advanced = materialize(
-            active.join(_next_pages(active, log, page_size), KEY, "left").select(
-                KEY,
-                F.col("state.replies_used").alias("used_before"),
-                updates.alias("state"),
-                "files",
-            )
+    progress = WorkingTable(_starting_states(tables, policy).withColumn("active", F.lit(True)))
+    while not (active := progress.rows.where("active")).isEmpty():
+        advanced = (
+            active.join(_next_pages(active, log, page_size), KEY, "left")
+            .withColumns({"used_before": F.col("state.replies_used"), "state": updates})
+            .withColumn("active", F.expr(f"state.replies_used - used_before = {page_size:d}"))
         )
-        may_go_on = F.expr(f"state.replies_used - used_before = {page_size:d}")
-        finished = finished.unionByName(advanced.where(~may_go_on).drop("used_before"))
-        active = advanced.where(may_go_on).drop("used_before")
+        progress.replace(progress.rows.where("NOT active").union(advanced.select(*active.columns)))
 
     values = (f"state.{name}" for name in (*MEDIA_COLUMNS, "replies_used"))
-    return finished.select(KEY, *values, _next_file(F.col("state")).isNull().alias("settled"))
+    return progress.rows.select(KEY, *values, _next_file(F.col("state")).isNull().alias("settled"))

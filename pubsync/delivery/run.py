@@ -3,7 +3,9 @@
 Every step publishes a table in the run's folder and later steps read only those tables::
 
     settings.txt     the policy and options that the folder belongs to
+    only_works/      the works that the updates were narrowed to, if any
     ledger_before/   the one ledger that all flows see
+    pending/         every item that was due, even if a cap then left it over
     requests/        the outbox, with payloads
     first_calls/     its outcomes
     first_uploads/   the requests and outcomes for the PDFs of newly accepted works
@@ -24,14 +26,15 @@ from pyspark.sql import functions as F
 
 from pubsync.delivery import outbox, run_log
 from pubsync.delivery.registry import Registry
+from pubsync.errors import InvalidInput
 from pubsync.functions.text import translate
+from pubsync.operators import candidates, replies
 from pubsync.operators import ledger as ledgers
-from pubsync.operators import replies
 from pubsync.operators.candidates import FLOWS, MEDIA, METADATA, NEW, SUBMISSION_TYPES
 from pubsync.policy import DEFAULT_POLICY, Policy
 from pubsync.session import side_by_side
 from pubsync.sources import text_files
-from pubsync.sources.storage import Folder
+from pubsync.sources.storage import Folder, materialize, scratch_scope
 from pubsync.sources.tables import Tables
 
 
@@ -42,6 +45,7 @@ class RunOptions:
     ``only_works`` narrows the update flows to these publication ids, given as a list or as a table
     with the column ``pub_id``; it never forces an update, and an empty one narrows nothing.
     ``batch_cap`` limits the new works, and the metadata updates, to the first so many by id.
+    ``batch_size`` instead sends them all, so many to a batch; see `pubsync.delivery.batches`.
     A ``dry_run`` writes the payloads as JSON, sends nothing and publishes no ledger.
     """
 
@@ -49,10 +53,13 @@ class RunOptions:
     only_works: DataFrame | Sequence[int] = ()
     batch_cap: int | None = None
     dry_run: bool = False
+    batch_size: int | None = None
 
     def __post_init__(self):
         if not self.flows or not set(self.flows) <= set(FLOWS):
             raise ValueError(f"flows must be one or more of {', '.join(FLOWS)}")
+        if any(size is not None and size < 1 for size in (self.batch_cap, self.batch_size)):
+            raise InvalidInput("a batch must hold at least one item")
 
 
 FULL_RUN = RunOptions()
@@ -64,43 +71,67 @@ class RunResult:
 
     folder: Folder
     ledger_before: DataFrame
+    pending: DataFrame
     requests: DataFrame
     ledger: DataFrame
     log: DataFrame | None = None
     summary: DataFrame | None = None
 
+    def coverage(self) -> DataFrame:
+        """For each flow with items, how many are ``requests`` and how many a cap ``left_over``."""
+        due = self.pending.selectExpr("flow", "0 AS requests", "1 AS left_over")
+        counted = due.union(self.requests.selectExpr("flow", "1", "-1")).groupBy("flow")
+        return counted.agg(*(F.sum(name).alias(name) for name in ("requests", "left_over")))
 
-def _settings(policy: Policy, options: RunOptions) -> str:
-    works = "a table" if isinstance(options.only_works, DataFrame) else sorted(options.only_works)
-    return f"{policy}\nflows={sorted(options.flows)} cap={options.batch_cap} works={works}\n"
+
+def _settings(policy: Policy, options: RunOptions, is_narrowed: bool) -> str:
+    sizes = f"cap={options.batch_cap} batch_size={options.batch_size}"
+    return f"{policy}\nflows={sorted(options.flows)} {sizes} narrowed={is_narrowed}\n"
 
 
 def _work_list(spark: SparkSession, works: DataFrame | Sequence[int]) -> DataFrame | None:
     if isinstance(works, DataFrame):
-        listed = works.where("pub_id IS NOT NULL")
+        listed = works.where("pub_id IS NOT NULL").select("pub_id")
         return None if listed.isEmpty() else listed
     rows = [(pub_id,) for pub_id in works]
     return spark.createDataFrame(rows, "pub_id bigint") if rows else None
 
 
-def prepare_run(
-    tables: Tables, folder: Folder, policy: Policy, options: RunOptions
-) -> tuple[DataFrame, DataFrame]:
-    """Fix the starting ledger and write the outbox; returns both. Nothing is sent yet."""
-    folder.claim("settings.txt", _settings(policy, options))
-    ledger = (folder / "ledger_before").write_once(lambda: tables.submission_ledger)
+def _claim(folder: Folder, policy: Policy, options: RunOptions) -> DataFrame | None:
+    """Tie the folder to these settings, or refuse it; returns its stored list of works, if any."""
+    works = _work_list(folder.spark, options.only_works)
+    folder.claim("settings.txt", _settings(policy, options, works is not None))
+    if works is None:
+        return None
+    stored = (folder / "only_works").write_once(works.distinct)
+    if not works.subtract(stored).union(stored.subtract(works)).isEmpty():
+        raise InvalidInput(f"{folder.path} was started with another list of works")
+    return stored
+
+
+def prepare_run(tables: Tables, folder: Folder, policy: Policy, options: RunOptions) -> RunResult:
+    """Fix the starting ledger, select the items and write the outbox. Nothing is sent yet."""
+    works, snapshot = _claim(folder, policy, options), folder / "ledger_before"
+    if snapshot.exists():
+        ledger = snapshot.read()
+    else:
+        ledger = snapshot.write_checked(tables.submission_ledger, ledgers.check_key)
+    tables = tables.replace(submission_ledger=ledger)
+
+    def select() -> DataFrame:
+        items = candidates.pending_items(tables, policy, options.flows, works)
+        size = options.batch_size
+        return candidates.in_batches(materialize(items), size) if size else items
 
     def build() -> DataFrame:
-        works = _work_list(folder.spark, options.only_works)
-        fixed = tables.replace(submission_ledger=ledger)
-        return outbox.build_outbox(fixed, policy, options.flows, works, options.batch_cap)
+        cap = options.batch_cap
+        items = materialize(candidates.first_batch(pending, cap)) if cap else pending
+        return outbox.build_outbox(items, tables, policy, options.flows)
 
-    _, requests = side_by_side(
-        folder.spark,
-        lambda: ledgers.check_key(ledger),
-        lambda: (folder / "requests").write_once(build),
-    )
-    return ledger, requests
+    with scratch_scope():
+        pending = (folder / "pending").write_once(select)
+        requests = (folder / "requests").write_once(build)
+    return RunResult(folder, ledger, pending, requests, ledger)
 
 
 def accepted_works(outcomes: DataFrame, policy: Policy) -> DataFrame:
@@ -147,14 +178,15 @@ def run_reporting(
     options: RunOptions = FULL_RUN,
 ) -> RunResult:
     """Carry out a reporting run in ``folder``, or finish the one that was stopped there."""
-    before, requests = prepare_run(tables, folder, policy, options)
+    prepared = prepare_run(tables, folder, policy, options)
+    before, requests = prepared.ledger_before, prepared.requests
     if options.dry_run:
         documents = folder / "payloads"
         if "payload" in requests.columns and not documents.exists():
             submission_type = translate(F.col("flow"), SUBMISSION_TYPES)
             typed = requests.withColumn("submission_type", submission_type)
             text_files.write_payload_documents(typed.where("payload IS NOT NULL"), documents)
-        return RunResult(folder, before, requests, before)
+        return prepared
 
     stages = [stage for flow in options.flows for stage in outbox.FLOW_STAGES[flow]]
     outcomes = registry.deliver(requests, stages, folder / "first_calls")
@@ -172,4 +204,4 @@ def run_reporting(
         lambda: text_files.write_json_once(run_log.with_payloads(items, requests), folder / "log"),
         lambda: (folder / "summary").write_once(lambda: run_log.summarize(items)),
     )
-    return RunResult(folder, before, requests, *stored)
+    return RunResult(folder, before, prepared.pending, requests, *stored)

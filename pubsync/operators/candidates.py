@@ -6,10 +6,12 @@ from collections.abc import Collection
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pubsync.operators import changes, matching, selection
 from pubsync.operators.joins import having_key_in
 from pubsync.operators.ranking import first_per_key
+from pubsync.operators.sequences import look_back, row_count
 from pubsync.policy import Policy
 from pubsync.session import side_by_side
 from pubsync.sources.storage import materialize
@@ -18,9 +20,12 @@ from pubsync.sources.tables import Tables
 NEW, METADATA, MEDIA = FLOWS = ("new", "metadata", "media")
 # How exports label the two flows that send a payload.
 SUBMISSION_TYPES = {NEW: "NEW", METADATA: "UPDATE-METADATA"}
-# The number of new works, and of metadata updates, in a capped run.
+# The usual number of new works, and of metadata updates, in a batch.
 BATCH_SIZE = 200
+_BATCH_ORDER = ("pub_id", "request_key")
 
+# What is known of a work and its current record while it is being matched with the ledger.
+WORK_COLUMNS = ("pub_id", "title", "pub_type", "record_id", "repo_id", "doi", "modified_when")
 _ITEM_COLUMNS = ("pub_id", "record_id", "filename", "file_size", "file_url")
 
 
@@ -54,8 +59,8 @@ def updatable_submissions(tables: Tables, policy: Policy) -> DataFrame:
 
 def modified_files(tables: Tables, policy: Policy) -> DataFrame:
     """Submissions that are older than an eligible work's record, with each sendable file."""
-    sent = updatable_submissions(tables, policy)
-    modified = changes.modified_pairs(eligible_works(tables, policy), sent, policy)
+    works = eligible_works(tables, policy).selectExpr(*WORK_COLUMNS)
+    modified = changes.modified_pairs(works, updatable_submissions(tables, policy), policy)
     return selection.with_each_file(modified, selection.sendable_files(tables, policy), policy)
 
 
@@ -69,7 +74,8 @@ def replacement_files(tables: Tables, policy: Policy) -> DataFrame:
 def deposits(tables: Tables, policy: Policy) -> DataFrame:
     """Every work with each of its `replacement_files`. Once reported, a work need not stay due."""
     works = selection.with_current_record(tables.publications, tables, policy)
-    return selection.with_each_file(works, replacement_files(tables, policy), policy)
+    files = replacement_files(tables, policy)
+    return selection.with_each_file(works.selectExpr(*WORK_COLUMNS), files, policy)
 
 
 def _current_files(tables: Tables, policy: Policy) -> DataFrame:
@@ -88,9 +94,29 @@ def _current_files(tables: Tables, policy: Policy) -> DataFrame:
     )
 
 
-def first_batch(items: DataFrame, cap: int | None) -> DataFrame:
-    """The first ``cap`` items by work and request; all of them without a cap."""
-    return items if cap is None else items.orderBy("pub_id", "request_key").limit(cap)
+def first_batch(items: DataFrame, cap: int) -> DataFrame:
+    """The first ``cap`` items, by work and request, of each flow with payloads; and all uploads."""
+    flow = F.col("flow")
+    heads = (items.where(flow == f).orderBy(*_BATCH_ORDER).limit(cap) for f in SUBMISSION_TYPES)
+    return reduce(DataFrame.union, heads, items.where(flow == MEDIA))
+
+
+def in_batches(items: DataFrame, size: int) -> DataFrame:
+    """Add to stored items their ``batch_no``, and how many of their flow are then ``left_over``.
+
+    Batches follow each other as repeated `first_batch` would, with all uploads in the first.
+    """
+    is_upload = F.col("flow") == MEDIA
+    payloads = items.where(~is_upload)
+    numbered = (
+        look_back(payloads, ["flow"], *_BATCH_ORDER, ahead=row_count())
+        .join(F.broadcast(payloads.groupBy("flow").count()), "flow")
+        .withColumn("batch_no", F.expr(f"ahead DIV {size:d} + 1"))
+        .withColumn("left_over", F.expr(f"greatest(count - batch_no * {size:d}, 0)"))
+        .drop("ahead", "count")
+    )
+    uploads = items.where(is_upload).withColumn("batch_no", F.lit(1))
+    return numbered.unionByName(uploads, allowMissingColumns=True)
 
 
 def pending_items(
@@ -98,12 +124,11 @@ def pending_items(
     policy: Policy,
     flows: Collection[str] = FLOWS,
     only_works: DataFrame | None = None,
-    batch_cap: int | None = None,
 ) -> DataFrame:
     """One narrow row per request that the chosen flows would make, all against the same ledger.
 
     ``request_key`` is the work's id in the flow ``new`` and the registry's id in the others.
-    ``only_works`` narrows the two update flows, and ``batch_cap`` the two that send payloads.
+    ``only_works`` narrows the two update flows.
     """
     base = _current_files(tables, policy)
     if MEDIA not in flows:
@@ -113,7 +138,7 @@ def pending_items(
     base, crowded = side_by_side(
         base.sparkSession,
         lambda: materialize(base) if len(flows) > 1 else base,
-        lambda: has_updates and changes.has_crowded_key(sent, policy),
+        lambda: has_updates and matching.has_crowded_key(sent, policy.update_keys),
     )
     listed = base if only_works is None else having_key_in(base, only_works, "pub_id")
 
@@ -124,10 +149,10 @@ def pending_items(
     if NEW in flows:
         unsent = matching.unsent(base.where("sendable"), tables.submission_ledger, policy)
         works = first_per_key(unsent, ["pub_id"], selection.FILE_ORDER)
-        parts.append(first_batch(items(works, NEW, "pub_id"), batch_cap))
+        parts.append(items(works, NEW, "pub_id"))
     if METADATA in flows:
         modified = changes.first_modified_file(listed.where("sendable"), sent, policy, crowded)
-        parts.append(first_batch(items(modified, METADATA, "registry_id"), batch_cap))
+        parts.append(items(modified, METADATA, "registry_id"))
     if MEDIA in flows:
         files = listed.where("released") if policy.embargo_blocks_media_updates else listed
         stale = changes.first_stale_file(files, sent, policy, crowded)

@@ -2,11 +2,14 @@
 
 Pairing works with ledger rows is cheap while no key is shared by many ledger rows, because each
 work then has few partners. Where one is, say a book's DOI on all of its chapters, the pairs would
-grow with the square of the group, and the same answer is reached without forming them.
+grow with the square of the group. Only the pairs that are out of date are then formed, and the
+first pair of each ledger row is found without forming any.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,19 +18,16 @@ from pubsync.functions.dates import to_millis
 from pubsync.functions.text import folded
 from pubsync.operators.joins import LISTED_KEY, having_key_in, one_row_per_key, skew_join
 from pubsync.operators.matching import match_submissions, submission_keys, work_keys
+from pubsync.operators.pairing import classwise_join, greater_join
 from pubsync.operators.ranking import first_per_key, top_per_key
 from pubsync.operators.selection import FILE_ORDER
 from pubsync.operators.sequences import least, look_back
 from pubsync.policy import Policy
 from pubsync.sources.storage import materialize
 
-MOST_PARTNERS_PER_KEY = 100
 SENDING_ORDER = ("pub_id", *FILE_ORDER)
-
-
-def is_modified() -> Column:
-    """Whether the record changed after it was sent. The ledger may hold only milliseconds."""
-    return to_millis("modified_when") > to_millis("sent_modified_when")
+# The columns of a ledger row that `upload_reason` reads.
+_UPLOAD_STATE = ("media_response_code", "sent_filename", "sent_size", "media_id_deleted")
 
 
 def upload_reason(
@@ -52,21 +52,27 @@ def upload_reason(
     return F.when(~is_true(stored("media_id_deleted")), reason)
 
 
-def modified_pairs(works: DataFrame, sent: DataFrame, policy: Policy) -> DataFrame:
-    """Every pair of a work and a submission of it that is older than the work's record."""
-    return match_submissions(works, sent, policy.update_keys).where(is_modified())
-
+def modified_pairs(
+    works: DataFrame, sent: DataFrame, policy: Policy, may_be_crowded: bool = True
+) -> DataFrame:
+    """Every pair of a work and a submission of it that is older than the work's record.
 
-def stale_file_pairs(files: DataFrame, sent: DataFrame, policy: Policy) -> DataFrame:
-    """Every pair of a work's file and a submission that lacks that file, with the ``reason``."""
-    pairs = match_submissions(files, sent, policy.update_keys)
-    return pairs.withColumn("reason", upload_reason()).where("reason IS NOT NULL")
+    Times are compared in whole milliseconds, which may be all that the ledger holds.
+    """
+    times = {"higher": to_millis("modified_when"), "lower": to_millis("sent_modified_when")}
+    crowd_join = partial(greater_join, **times) if may_be_crowded else None
+    pairs = match_submissions(works, sent, policy.update_keys, crowd_join)
+    return pairs.where(times["higher"] > times["lower"])
 
 
-def has_crowded_key(sent: DataFrame, policy: Policy) -> bool:
-    """Whether any key is shared by more than `MOST_PARTNERS_PER_KEY` submissions."""
-    counts = one_row_per_key(sent, submission_keys(policy.update_keys)).groupBy(*LISTED_KEY).count()
-    return not counts.where(f"count > {MOST_PARTNERS_PER_KEY}").isEmpty()
+def stale_file_pairs(
+    files: DataFrame, sent: DataFrame, policy: Policy, may_be_crowded: bool = True
+) -> DataFrame:
+    """Every pair of a work's file and a submission that lacks that file, with the ``reason``."""
+    reason = upload_reason()
+    stale = partial(classwise_join, traits=_UPLOAD_STATE, wanted=reason.isNotNull())
+    pairs = match_submissions(files, sent, policy.update_keys, stale if may_be_crowded else None)
+    return pairs.withColumn("reason", reason).where("reason IS NOT NULL")
 
 
 def first_modified_file(
@@ -74,8 +80,9 @@ def first_modified_file(
 ) -> DataFrame:
     """For each ``registry_id`` of `modified_pairs`, the first work and file in sending order."""
     if not crowded:
-        pairs = modified_pairs(files, sent, policy).select("registry_id", *files.columns)
-        return first_per_key(pairs, ["registry_id"], SENDING_ORDER)
+        pairs = modified_pairs(files, sent, policy, may_be_crowded=False)
+        chosen = pairs.select("registry_id", *files.columns)
+        return first_per_key(chosen, ["registry_id"], SENDING_ORDER)
 
     works = first_per_key(files, ["pub_id"], FILE_ORDER)
     # Under each key, walk from the newest time to the oldest and keep the lowest id passed so far.
@@ -124,6 +131,6 @@ def first_stale_file(files: DataFrame, sent: DataFrame, policy: Policy, crowded:
     if crowded:
         pairs = contending_files(files, sent, policy).where(upload_reason().isNotNull())
     else:
-        pairs = stale_file_pairs(files, sent, policy)
+        pairs = stale_file_pairs(files, sent, policy, may_be_crowded=False)
     pairs = pairs.select(*sent.columns, *files.columns)
     return first_per_key(pairs, ["registry_id"], SENDING_ORDER)

@@ -12,9 +12,9 @@ from pubsync.functions.dates import day_literal
 from pubsync.operators.replies import decode_comments
 from pubsync.policy import Policy
 
-# The problems that the issue report knows, in the order of the report. The workflow status SV
-# marks a record that was submitted but not yet released.
-PROBLEMS = {"SV Status": "workflow_status = 'SV'", "Hidden": "hidden_flag"}
+# The problems that the issue report knows, in its order, each with the field and value that mark
+# it. The workflow status SV is that of a record that was submitted but not yet released.
+PROBLEMS = {"SV Status": ("workflow_status", "SV"), "Hidden": ("hidden_flag", "true")}
 
 
 def is_own_record(policy: Policy) -> Column:
@@ -28,11 +28,23 @@ def site_records(records: DataFrame, since: date, policy: Policy) -> DataFrame:
     return records.where(is_own_record(policy) & is_recent)
 
 
+def site_search(since: date, policy: Policy) -> dict[str, str]:
+    """The parameters with which the registry is asked for `site_records`."""
+    first_day = since.strftime("%m/%d/%Y")
+    return {"site_ownership_code": policy.site_code, "date_first_submitted_from": first_day}
+
+
+def issue_searches(policy: Policy) -> dict[str, dict[str, str]]:
+    """For each problem, the parameters with which the registry is asked for its records."""
+    recent = site_search(policy.issues_since, policy)
+    return {problem: recent | {field: value} for problem, (field, value) in PROBLEMS.items()}
+
+
 def flagged_records(records: DataFrame, policy: Policy) -> DataFrame:
     """The site's recent records once for each ``problem`` that they have."""
-    has_problem = " OR ".join(PROBLEMS.values())
-    recent = site_records(records, policy.issues_since, policy).where(has_problem)
-    problems = (F.when(F.expr(test), problem) for problem, test in PROBLEMS.items())
+    tests = {problem: f"{field} = '{value}'" for problem, (field, value) in PROBLEMS.items()}
+    recent = site_records(records, policy.issues_since, policy).where(" OR ".join(tests.values()))
+    problems = (F.when(F.expr(test), problem) for problem, test in tests.items())
     return recent.withColumn("problem", F.explode(F.array_compact(F.array(*problems))))
 
 
@@ -47,3 +59,27 @@ def problem_counts(flagged: DataFrame) -> DataFrame:
     counts = [F.count_if(F.col("problem") == problem).alias(problem) for problem in PROBLEMS]
     totals = flagged.agg(*counts, F.count("*").alias("Total"))
     return totals.unpivot([], None, "problem", "records")
+
+
+def section() -> Column:
+    """The place of a row's ``problem`` in the report, from 1."""
+    return F.array_position(F.lit(list(PROBLEMS)), F.col("problem"))
+
+
+def report_text(entries: DataFrame) -> DataFrame:
+    """The issue report for reading: a paragraph of counts, then one for each entry, in order."""
+    counts = (F.count_if(F.col("problem") == problem) for problem in PROBLEMS)
+    headline = "".join(f"{name}: %d\n" for name in (*PROBLEMS, "Total"))
+    opening = entries.agg(F.format_string(headline, *counts, F.count("*")).alias("text"))
+    lists = {"Links": "urls", "Audit trail": "audit_lines", "Comments": "comment_lines"}
+    paragraph = F.concat_ws(
+        "\n",
+        F.format_string("%s: record %d", "problem", "registry_id"),
+        "record_url",
+        "doi_url",
+        *(F.when(F.size(c) > 0, F.concat_ws("\n  ", F.lit(f"{h}:"), c)) for h, c in lists.items()),
+        F.lit(""),
+    )
+    paragraphs = entries.select(section().alias("section"), "registry_id", paragraph.alias("text"))
+    whole = opening.unionByName(paragraphs, allowMissingColumns=True)
+    return whole.orderBy("section", "registry_id").select("text")

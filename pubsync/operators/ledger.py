@@ -12,14 +12,16 @@ from pyspark.sql import functions as F
 from pubsync.functions.dates import MICROS_PER_MILLISECOND, cut_down, day_literal
 from pubsync.functions.links import ark, repo_id_of_ark
 from pubsync.functions.text import without_placeholder
-from pubsync.operators.merge import insert_missing, overwrite, require_unique
+from pubsync.operators.merge import changed_rows, insert_missing, overwrite, require_unique
 from pubsync.operators.ranking import first_per_key
 from pubsync.operators.replies import RECORD, TOMBSTONE
 from pubsync.policy import Policy
 
 KEY = "registry_id"
+METADATA_COLUMNS = ("pub_id", "ark", "repo_id", "doi", "report_number", "sent_modified_when")
 MEDIA_OUTCOME_COLUMNS = ("media_response_code", "media_id", "media_file_id")
-MEDIA_COLUMNS = ("sent_filename", "sent_size", *MEDIA_OUTCOME_COLUMNS, "media_id_deleted")
+UPLOAD_COLUMNS = ("sent_filename", "sent_size", *MEDIA_OUTCOME_COLUMNS)
+MEDIA_COLUMNS = (*UPLOAD_COLUMNS, "media_id_deleted")
 
 
 def check_key(ledger: DataFrame) -> None:
@@ -94,6 +96,16 @@ def set_registry_dois(ledger: DataFrame, dois: DataFrame) -> DataFrame:
     return overwrite(ledger, dois.select(KEY, "registry_doi"), KEY)
 
 
+def changes_by_kind(before: DataFrame, after: DataFrame) -> dict[str, DataFrame]:
+    """What a run did to the ledger: for each kind of change its rows, with only its own columns."""
+    owned = {"metadata": METADATA_COLUMNS, "uploads": UPLOAD_COLUMNS, "drops": ["media_id_deleted"]}
+    added, known = (after.join(before, KEY, how) for how in ("left_anti", "left_semi"))
+    return {
+        "additions": added.select(KEY, "date_stamp", *METADATA_COLUMNS, *UPLOAD_COLUMNS),
+        **{kind: changed_rows(before, known.select(KEY, *owned[kind]), KEY) for kind in owned},
+    }
+
+
 def lacks_doi(policy: Policy) -> Column:
     """Whether a submission of this fiscal year has neither a DOI of its own nor an assigned one."""
     this_year = F.col("date_stamp") >= day_literal(policy.fiscal_year_start)

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pubsync.functions import first_that_applies, is_true
-from pubsync.functions.text import folded, is_one_of, match_key
+from pubsync.functions import first_that_applies
+from pubsync.functions.text import folded, is_one_of, match_key, without_placeholder
 from pubsync.operators import candidates, changes, matching, selection
 from pubsync.operators.issues import is_own_record
 from pubsync.operators.joins import LISTED_KEY, flag_key_in, one_row_per_key, skew_join
 from pubsync.policy import DEFAULT_POLICY, Policy
+from pubsync.sources.storage import materialize
 from pubsync.sources.tables import Source, open_tables
 
 
@@ -26,22 +27,13 @@ def frozen_submission_changes(
     frozen = sent.where(~matching.is_updatable(policy))
     works = candidates.eligible_works(tables, policy)
     files = selection.with_files(works, selection.sendable_files(tables, policy), policy)
-    crowded = changes.has_crowded_key(frozen, policy)
+    crowded = matching.has_crowded_key(frozen, policy.update_keys)
     modified = changes.first_modified_file(files, frozen, policy, crowded)
     return modified.select("registry_id", "pub_id", "title", "record_id", "modified_when")
 
 
-def contested_submissions(
-    spark: SparkSession, source: Source, policy: Policy = DEFAULT_POLICY
-) -> DataFrame:
-    """Submissions that match files of different names or sizes, so that uploads never end.
-
-    The ledger remembers one file, and every run replaces it with another. The ``cause`` is either
-    ``several_works`` under the submission's keys or ``several_files`` on one work.
-    """
-    tables = open_tables(spark, source)
-    works = selection.with_current_record(tables.publications, tables, policy)
-    files = selection.with_files(works, candidates.replacement_files(tables, policy), policy)
+def _ranges_of_files(files: DataFrame, sent: DataFrame, policy: Policy) -> DataFrame:
+    """For each submission, the lowest and highest work, file name and size under its keys."""
     traits = {"pub_id": F.col("pub_id"), "name": folded("filename"), "size": F.col("file_size")}
     extremes = {"lowest": F.min, "highest": F.max}
     listed = one_row_per_key(
@@ -54,14 +46,32 @@ def contested_submissions(
         for name in traits
         for end, extreme in extremes.items()
     ]
-
-    sent = candidates.updatable_submissions(tables, policy).where(~is_true("media_id_deleted"))
     keys = one_row_per_key(sent, matching.submission_keys(policy.update_keys), "registry_id")
+    per_key = skew_join(keys, listed.groupBy(*LISTED_KEY).agg(*ranges), LISTED_KEY)
+    return per_key.groupBy("registry_id").agg(*ranges)
+
+
+def contested_submissions(
+    spark: SparkSession, source: Source, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
+    """Submissions that need an upload now, and would need another as soon as it had succeeded.
+
+    The ledger remembers one file, while these match several of different names or sizes. The
+    ``cause`` is ``several_works`` under the submission's keys or ``several_files`` on one work.
+    """
+    tables = open_tables(spark, source)
+    files = materialize(candidates.deposits(tables, policy).drop("title"))
+    sent = candidates.updatable_submissions(tables, policy)
+    crowded = matching.has_crowded_key(sent, policy.update_keys)
+    uploaded = changes.first_stale_file(files, sent, policy, crowded).select(
+        "registry_id", folded(without_placeholder("filename")).alias("name"), "file_size"
+    )
     return (
-        skew_join(keys, listed.groupBy(*LISTED_KEY).agg(*ranges), LISTED_KEY)
-        .groupBy("registry_id")
-        .agg(*ranges)
-        .where("lowest_name != highest_name OR lowest_size != highest_size")
+        uploaded.join(_ranges_of_files(files, sent, policy), "registry_id")
+        .where(
+            """name != lowest_name OR name != highest_name
+            OR file_size != lowest_size OR file_size != highest_size"""
+        )
         .selectExpr(
             "registry_id",
             "IF(lowest_pub_id = highest_pub_id, 'several_files', 'several_works') AS cause",

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +14,7 @@ from pubsync.functions.text import non_empty, tidied
 from pubsync.operators import candidates, changes, matching, selection
 from pubsync.operators.joins import skew_join
 from pubsync.operators.nesting import is_listed_person
+from pubsync.operators.pairing import greater_join
 from pubsync.policy import DEFAULT_POLICY, Policy
 from pubsync.session import side_by_side
 from pubsync.sources.schemas import KEYS
@@ -45,11 +46,12 @@ def embargo_breaches(
         .agg(F.max("embargo_release_date").alias("embargo_end"))
     )
     works = selection.with_current_record(tables.publications, tables, policy)
-    works = works.join(embargoes, "record_id")
+    works = works.select(*matching.ALL_KEYS, "record_id").join(embargoes, "record_id")
 
     uploaded = matching.submissions(tables.submission_ledger, policy).where("media_id IS NOT NULL")
+    days = {"higher": F.unix_date("embargo_end"), "lower": F.unix_date("date_stamp")}
     sent_early = (
-        matching.match_submissions(works, uploaded, ["repo_id"])
+        matching.match_submissions(works, uploaded, ["repo_id"], partial(greater_join, **days))
         .where("date_stamp < embargo_end")
         .withColumns({"breach": F.lit("sent_early"), "sent_on": F.col("date_stamp")})
     )

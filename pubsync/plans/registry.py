@@ -7,18 +7,12 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pubsync.delivery.outbox import lookup_requests, search_requests
+from pubsync.delivery.outbox import lookup_requests
 from pubsync.delivery.registry import RecordedRegistry, Registry
-from pubsync.errors import InvalidInput
+from pubsync.delivery.searches import Searches, fetch_pages
 from pubsync.functions import first_that_applies, or_empty
 from pubsync.functions import registry as fields
-from pubsync.functions.dates import (
-    MICROS_PER_MILLISECOND,
-    day_literal,
-    floor_div,
-    from_micros,
-    registry_date,
-)
+from pubsync.functions.dates import MICROS_PER_MILLISECOND, day_literal, floor_div, from_micros
 from pubsync.functions.documents import is_explicit_null, is_object, member
 from pubsync.functions.links import link
 from pubsync.operators import issues, replies
@@ -26,14 +20,36 @@ from pubsync.operators.ranking import first_per_key
 from pubsync.operators.sequences import distribution
 from pubsync.policy import DEFAULT_POLICY, Policy
 from pubsync.session import side_by_side
-from pubsync.sources.registry_export import searched_records
-from pubsync.sources.storage import Output, job_folder, materialize
+from pubsync.sources.registry_export import SearchAnswers
+from pubsync.sources.storage import Folder, Output, job_folder, materialize
 from pubsync.sources.tables import Source, open_tables
 
 # The members of a record lookup that refresh the local copy, with their types.
 REFRESHED_MEMBERS = {"doi": "string", "workflow_status": "string", "hidden_flag": "boolean"}
 
 
+def _issue_entries(
+    flagged: DataFrame, registry: Registry, folder: Folder, policy: Policy, *kept: str
+) -> DataFrame:
+    """Look up the comments of records with a ``problem``, and describe them in report order."""
+    lookups = registry.deliver(
+        lookup_requests(flagged, replies.COMMENT_LOOKUP, policy),
+        [replies.COMMENT_LOOKUP],
+        folder / "comment_lookups",
+    )
+    ordered = issues.with_comments(flagged, lookups).orderBy(issues.section(), "registry_id")
+    return ordered.select(
+        "problem",
+        "registry_id",
+        *kept,
+        link(policy.links.registry_record, "registry_id").alias("record_url"),
+        link(policy.links.doi, "doi").alias("doi_url"),
+        fields.record_urls(policy).alias("urls"),
+        F.transform(or_empty("audit_logs"), fields.audit_line).alias("audit_lines"),
+        F.transform("comments", fields.comment_line).alias("comment_lines"),
+    )
+
+
 def issue_report(
     spark: SparkSession,
     source: Source,
@@ -48,22 +64,7 @@ def issue_report(
     tables = open_tables(spark, source)
     folder = job_folder(spark, "issue_report", output)
     flagged = issues.flagged_records(tables.registry_record, policy)
-    lookups = (registry or RecordedRegistry(tables)).deliver(
-        lookup_requests(flagged, replies.COMMENT_LOOKUP, policy),
-        [replies.COMMENT_LOOKUP],
-        folder / "comment_lookups",
-    )
-    section = F.array_position(F.lit(list(issues.PROBLEMS)), F.col("problem"))
-    ordered = issues.with_comments(flagged, lookups).orderBy(section, "registry_id")
-    report = ordered.select(
-        "problem",
-        "registry_id",
-        link(policy.links.registry_record, "registry_id").alias("record_url"),
-        link(policy.links.doi, "doi").alias("doi_url"),
-        fields.record_urls(policy).alias("urls"),
-        F.transform(or_empty("audit_logs"), fields.audit_line).alias("audit_lines"),
-        F.transform("comments", fields.comment_line).alias("comment_lines"),
-    )
+    report = _issue_entries(flagged, registry or RecordedRegistry(tables), folder, policy)
     stored, _ = side_by_side(
         spark,
         lambda: (folder / "report").write_once(lambda: report),
@@ -72,6 +73,26 @@ def issue_report(
     return stored
 
 
+def report_searched_issues(
+    answers: SearchAnswers,
+    registry: Registry,
+    policy: Policy = DEFAULT_POLICY,
+    output: Output = None,
+) -> DataFrame:
+    """`issue_report` from the answers to `issues.issue_searches`, without a copy of the registry.
+
+    Each row also has the number ``found`` by its search. Writes the ``report`` and its ``text``,
+    and neither if a search is unreadable or incomplete.
+    """
+    found = answers.records(issues.PROBLEMS, policy).withColumnRenamed("search", "problem")
+    folder = job_folder(found.sparkSession, "issue_report", output)
+    entries = _issue_entries(found, registry, folder, policy, "found")
+    report = (folder / "report").write_once(lambda: entries)
+    if not (folder / "text").exists():
+        (folder / "text").publish(issues.report_text(report).write.text)
+    return report
+
+
 def registry_counts(
     spark: SparkSession, source: Source, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
@@ -85,24 +106,18 @@ def search_registry(
     registry: Registry,
     policy: Policy = DEFAULT_POLICY,
     output: Output = None,
-    searches: DataFrame | None = None,
+    searches: Searches | None = None,
 ) -> DataFrame:
     """Fetch records from the registry into ``records``, a table for the reports in this module.
 
-    ``searches`` has a row per search and a column per parameter. One reply is parsed by one task,
-    so a large site should give many narrow searches. The default is one, for all the site's
-    records since ``policy.search_since``.
+    The default search is for all the site's records since ``policy.search_since``. Every page is
+    fetched, and nothing is published unless each search is complete.
     """
-    if searches is None:
-        searches = spark.range(1).select(
-            F.lit(policy.site_code).alias("site_ownership_code"),
-            registry_date(day_literal(policy.search_since)).alias("date_first_submitted_from"),
-        )
+    searches = searches or {"site": issues.site_search(policy.search_since, policy)}
     folder = job_folder(spark, "registry_search", output)
-    outcomes = registry.deliver(search_requests(searches), [replies.SEARCH], folder / "searches")
-    if failed := outcomes.where("NOT (http_status <=> 200)").select("url_path").first():
-        raise InvalidInput(f"the registry did not answer the search {failed['url_path']}")
-    return (folder / "records").write_once(lambda: searched_records(outcomes, policy))
+    found = fetch_pages(searches, registry, folder / "searches").records(searches, policy)
+    records = first_per_key(found, ["registry_id"], ["search"]).drop("search", "found")
+    return (folder / "records").write_once(lambda: records)
 
 
 def registry_search_count(
@@ -133,8 +148,7 @@ def registry_audit_lines(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _comment_threads(spark: SparkSession, source: Source) -> DataFrame:
-    log = replies.at_stages(open_tables(spark, source).registry_reply, [replies.COMMENT_LOOKUP])
-    return replies.decode_comments(replies.latest_replies(replies.with_request_key(log)))
+    return replies.comment_threads(open_tables(spark, source).registry_reply)
 
 
 def registry_comment_lines(spark: SparkSession, source: Source) -> DataFrame:

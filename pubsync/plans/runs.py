@@ -10,6 +10,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pubsync.delivery.batches import record_batches
 from pubsync.delivery.registry import RecordedRegistry, Registry, ResumingRegistry
 from pubsync.delivery.retries import replay_retries
 from pubsync.delivery.run import (
@@ -25,14 +26,14 @@ from pubsync.delivery.run import (
 from pubsync.functions import first_that_applies
 from pubsync.functions.dates import time_literal
 from pubsync.operators import ledger, merge, replies
-from pubsync.operators.candidates import MEDIA, METADATA, NEW, pending_items
+from pubsync.operators.candidates import BATCH_SIZE, MEDIA, METADATA, NEW, pending_items
 from pubsync.operators.issues import flagged_records
 from pubsync.policy import DEFAULT_POLICY, Policy
 from pubsync.sources.database import Database
 from pubsync.sources.schemas import LEDGER_TABLE, SOURCE_TABLES
 from pubsync.sources.snapshot import take_snapshot
 from pubsync.sources.storage import Output, job_folder
-from pubsync.sources.tables import Source, open_tables
+from pubsync.sources.tables import Source, Tables, open_tables
 
 
 def run(
@@ -61,6 +62,23 @@ def reporting_run(
     return run(spark, source, policy, output, registry, options).ledger
 
 
+def capped_reporting_run(
+    spark: SparkSession,
+    source: Source,
+    policy: Policy = DEFAULT_POLICY,
+    output: Output = None,
+    registry: Registry | None = None,
+    batch_size: int = BATCH_SIZE,
+) -> DataFrame:
+    """Work off the whole backlog in consecutive batches, and return the final ledger.
+
+    A row that a batch added, or whose metadata it tried to update, also has the item's
+    ``submission_type`` and ``batch_no``, and the number of such items ``left_over`` after it.
+    """
+    options = RunOptions(batch_size=batch_size)
+    return record_batches(run(spark, source, policy, output, registry, options))
+
+
 def submit_new_publications(
     spark: SparkSession,
     source: Source,
@@ -131,7 +149,8 @@ def resume_stopped_run(
     registry = registry or RecordedRegistry(tables.replace(registry_reply=log.where(~was_stored)))
     resuming = ResumingRegistry(log.where(was_stored), registry, policy)
 
-    before, requests = prepare_run(tables, folder, policy, RunOptions(flows=[NEW]))
+    prepared = prepare_run(tables, folder, policy, RunOptions(flows=[NEW]))
+    before, requests = prepared.ledger_before, prepared.requests
     metadata = resuming.deliver(requests, [replies.METADATA_CREATE], folder / "first_calls")
     uploads = upload_first_files(accepted_works(metadata, policy), resuming, folder)
     uploads = uploads.withColumnRenamed("request_key", ledger.KEY)
@@ -156,16 +175,20 @@ def run_with_databases(
 ) -> RunResult:
     """Carry out a run on ``live`` tables, such as `Database.tables`, and a ledger in a database.
 
-    Each table is read once, in parallel, into a snapshot. Only the ledger rows that the run added
-    or changed are written back, in one transaction.
+    Each table is read once, in parallel, into a snapshot. Each kind of change is then written back
+    in one transaction, with only its own rows and columns, so that what other jobs have stored
+    meanwhile stays. The run's folder notes what has been written, and a restart skips that.
     """
     folder = job_folder(spark, "run", output)
     live = live.replace(submission_ledger=ledger_store.read(spark, LEDGER_TABLE))
     tables = take_snapshot(live, folder / "snapshot", [*SOURCE_TABLES, LEDGER_TABLE])
     result = run_reporting(tables, registry, folder, policy, options)
     if not options.dry_run:
-        changed = merge.changed_rows(result.ledger_before, result.ledger, ledger.KEY)
-        ledger_store.upsert(changed, LEDGER_TABLE, ledger.KEY)
+        for kind, rows in ledger.changes_by_kind(result.ledger_before, result.ledger).items():
+            if not (note := folder / "written_back" / kind).exists():
+                if not rows.isEmpty():
+                    ledger_store.upsert(rows, LEDGER_TABLE, ledger.KEY)
+                note.write_note(", ".join(rows.columns))
     return result
 
 

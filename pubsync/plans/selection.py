@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from dataclasses import replace
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,6 +13,7 @@ from pubsync.functions import or_zero
 from pubsync.functions.text import translate
 from pubsync.operators import candidates, changes, matching, selection
 from pubsync.operators.candidates import BATCH_SIZE, SUBMISSION_TYPES
+from pubsync.operators.pairing import spread_join
 from pubsync.operators.ranking import first_per_key
 from pubsync.operators.selection import FILE_COLUMNS
 from pubsync.operators.sequences import look_back, row_count
@@ -21,17 +21,7 @@ from pubsync.policy import DEFAULT_POLICY, Policy
 from pubsync.sources.storage import materialize
 from pubsync.sources.tables import Source, open_tables
 
-_CANDIDATE_COLUMNS = (
-    "pub_id",
-    "title",
-    "pub_type",
-    "record_id",
-    "repo_id",
-    "doi",
-    "modified_when",
-    *FILE_COLUMNS,
-    "file_url",
-)
+_CANDIDATE_COLUMNS = (*candidates.WORK_COLUMNS, *FILE_COLUMNS, "file_url")
 
 
 def current_records(
@@ -72,7 +62,8 @@ def ledger_matches(
     tables = open_tables(spark, source)
     works = selection.with_current_record(tables.publications, tables, policy)
     sent = matching.submissions(tables.submission_ledger, policy)
-    return matching.match_submissions(works, sent, matching.ALL_KEYS).select(
+    keyed = works.select(*matching.ALL_KEYS)
+    return matching.match_submissions(keyed, sent, matching.ALL_KEYS, spread_join).select(
         "pub_id",
         "registry_id",
         *(f"by_{kind}" for kind in matching.ALL_KEYS),
@@ -124,12 +115,11 @@ def next_submission_batch(
     tables = open_tables(spark, source)
     items = materialize(candidates.pending_items(tables, policy, SUBMISSION_TYPES.keys()))
     flow = F.col("flow")
-    heads = (candidates.first_batch(items.where(flow == name), cap) for name in SUBMISSION_TYPES)
     beyond_cap = F.greatest(F.count("*") - cap, F.lit(0))
     left_over = items.groupBy("flow").agg(beyond_cap.alias("left_over"))
     in_batch = Window.partitionBy("flow").orderBy("pub_id", "request_key")
     return (
-        reduce(DataFrame.unionByName, heads)
+        candidates.first_batch(items, cap)
         .join(left_over, "flow")
         .select(
             translate(flow, SUBMISSION_TYPES).alias("submission_type"),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,13 +12,13 @@ from pubsync.delivery.outbox import build_outbox
 from pubsync.functions import links
 from pubsync.functions.downloads import pdf_verdict
 from pubsync.operators import candidates, citations, ledger, selection
+from pubsync.operators.bulky import bulky_rows_with_key
 from pubsync.operators.changes import SENDING_ORDER
 from pubsync.operators.replies import MEDIA_STAGES
 from pubsync.policy import DEFAULT_POLICY, Policy
-from pubsync.session import side_by_side
 from pubsync.sources.schemas import SOURCE_TABLES
 from pubsync.sources.snapshot import tables_as_stored, take_snapshot
-from pubsync.sources.storage import Output, job_folder, materialize
+from pubsync.sources.storage import Folder, Output, job_folder, materialize, scratch_scope
 from pubsync.sources.tables import Source, Tables, open_tables
 from pubsync.sources.text_files import write_csv
 
@@ -99,7 +100,12 @@ def delivery_requests(
     """Write the outbox of calls that a run knows before any reply, by stage, and list them."""
     tables = open_tables(spark, source)
     folder = job_folder(spark, "delivery_requests", output)
-    outbox = folder.write_once(lambda: build_outbox(tables, policy), partition_by="stage")
+
+    def build() -> DataFrame:
+        return build_outbox(materialize(candidates.pending_items(tables, policy)), tables, policy)
+
+    with scratch_scope():
+        outbox = folder.write_once(build, partition_by="stage")
     is_upload = F.col("stage").isin(*MEDIA_STAGES)
     upload_columns = ("file_url", "upload_name", "title")
     return outbox.select(
@@ -112,44 +118,52 @@ def delivery_requests(
     )
 
 
+def _judge_and_stage(portions: Iterable[DataFrame], folder: Folder) -> DataFrame:
+    """Write the downloads by ``verdict``, and publish the sound ones, which keep their bytes."""
+    by_verdict, sound = folder / "by_verdict", folder / "by_verdict" / "verdict=ok"
+    findings = "file_url string, http_status int, byte_count bigint, md5 string"
+
+    def write(path: str) -> None:
+        for downloads in portions:
+            judged = downloads.withColumn("verdict", pdf_verdict("http_status", "file_bytes"))
+            judged.selectExpr(
+                "file_url",
+                "http_status",
+                "bigint(length(file_bytes)) AS byte_count",
+                "md5(file_bytes) AS md5",
+                "IF(verdict = 'ok', file_bytes, NULL) AS file_bytes",
+                "verdict",
+            ).write.parquet(path, mode="append", partitionBy="verdict")
+
+    by_verdict.publish(write)
+    if not sound.exists():
+        sound.write(folder.spark.createDataFrame([], f"{findings}, file_bytes binary"))
+    (folder / "staged").publish(sound.move_to)
+    staged = (folder / "staged").read(findings).withColumn("verdict", F.lit("ok"))
+    return staged.unionByName(by_verdict.read(f"{findings}, verdict string"))
+
+
 def media_fetch(
     spark: SparkSession, source: Source, policy: Policy = DEFAULT_POLICY, output: Output = None
 ) -> DataFrame:
     """Check the downloaded PDF of every deposited work; returns a ``verdict`` for each address.
 
-    Sound files go to ``staged`` with their bytes and the others are listed in ``refused``. Files
-    are judged where they are read, so only the bytes of sound ones ever move.
+    Sound files go to ``staged`` with their bytes and the others are listed in ``refused``. The
+    wanted addresses are brought to the files, so each PDF is read once and none is shuffled.
     """
     tables = open_tables(spark, source)
     works = selection.with_current_record(tables.publications, tables, policy)
     deposits = selection.with_files(works, selection.main_files(tables, policy), policy)
-
-    downloads = tables.file_download.withColumns(
-        {
-            "byte_count": F.length("file_bytes").cast("bigint"),
-            "md5": F.md5("file_bytes"),
-            "verdict": pdf_verdict("http_status", "file_bytes"),
-        }
-    )
-    checks = materialize(
-        deposits.select("file_url")
-        .distinct()
-        .join(downloads, "file_url", "left")
-        .select(
-            "file_url",
-            links.upload_name("file_url").alias("upload_name"),
-            "http_status",
-            "byte_count",
-            "md5",
-            F.coalesce("verdict", F.lit("missing")).alias("verdict"),
-        )
-    )
-    is_sound = F.col("verdict") == "ok"
-    sound = downloads.where(is_sound).join(checks.where(is_sound), "file_url", "left_semi")
+    wanted = materialize(deposits.select("file_url").distinct())
     folder = job_folder(spark, "media_fetch", output)
-    side_by_side(
-        spark,
-        lambda: (folder / "staged").write(sound.select("file_url", "file_bytes")),
-        lambda: (folder / "refused").write(checks.where(~is_sound)),
+    judged = _judge_and_stage(bulky_rows_with_key(tables.file_download, wanted, "file_url"), folder)
+    checks = wanted.join(judged, "file_url", "left").select(
+        "file_url",
+        links.upload_name("file_url").alias("upload_name"),
+        "http_status",
+        "byte_count",
+        "md5",
+        F.coalesce("verdict", F.lit("missing")).alias("verdict"),
     )
+    (folder / "refused").write(checks.where("verdict != 'ok'"))
     return checks

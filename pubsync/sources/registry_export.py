@@ -3,15 +3,20 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterable
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from pubsync.errors import InvalidInput
 from pubsync.functions import or_empty
+from pubsync.functions.documents import elements
 from pubsync.functions.registry import media_files
 from pubsync.operators.ranking import first_per_key
+from pubsync.operators.replies import with_document
 from pubsync.policy import Policy
 from pubsync.session import side_by_side
 from pubsync.sources.schemas import SCHEMAS
@@ -22,12 +27,51 @@ def _wire_schema(policy: Policy) -> StructType:
     return StructType.fromDDL(SCHEMAS["registry_record"].replace("registry_id", policy.id_member))
 
 
-def searched_records(outcomes: DataFrame, policy: Policy) -> DataFrame:
-    """The records in the replies to searches, each once, in the shape of ``registry_record``."""
-    found = F.from_json("body", ArrayType(_wire_schema(policy)), {"mode": "FAILFAST"})
-    records = outcomes.where("http_status = 200").select("reply_id", F.inline(found))
-    records = records.withColumnRenamed(policy.id_member, "registry_id")
-    return first_per_key(records, ["registry_id"], [F.desc("reply_id")]).drop("reply_id")
+@dataclass(frozen=True)
+class SearchAnswers:
+    """What the registry answered to named searches.
+
+    ``pages`` holds ``search`` and ``body``, a JSON array of records; ``totals`` holds ``search``
+    and the ``total`` of records that the registry says it has for it.
+    """
+
+    pages: DataFrame
+    totals: DataFrame
+
+    @classmethod
+    def landed_in(cls, folder: Folder) -> SearchAnswers:
+        """Answers stored as a file per page in ``pages/search=NAME``, and as JSON in ``totals``."""
+        pages = folder.spark.read.text((folder / "pages").path, wholetext=True)
+        search = "search" if "search" in pages.columns else "NULL"
+        totals = folder.spark.read.json((folder / "totals").path, "search string, total bigint")
+        return cls(pages.selectExpr(f"string({search}) AS search", "value AS body"), totals)
+
+    def records(self, searches: Iterable[str], policy: Policy) -> DataFrame:
+        """Each record once per ``search`` that has it, with the number ``found`` by that search.
+
+        Order and repetition of pages do not matter. Raises `InvalidInput` if a page is unreadable,
+        or if one of the ``searches`` has no total or fewer records than its total.
+        """
+        searches = list(searches)
+        pages = with_document(self.pages.where(F.col("search").isin(searches)))
+        parsed = F.from_json("body", ArrayType(_wire_schema(policy)))
+        # Whatever is not a list turns into one null record, and so fails like a record without id.
+        listed = F.coalesce(F.when(elements("document").isNotNull(), parsed), F.array(F.lit(None)))
+        rows = pages.select("search", F.inline(listed))
+        rows = rows.withColumnRenamed(policy.id_member, "registry_id")
+        version = F.xxhash64(*rows.columns)
+        found = materialize(first_per_key(rows, ["search", "registry_id"], [version]))
+
+        counts = found.groupBy("search").agg(F.count("registry_id").alias("found"), F.count("*"))
+        promised = self.totals.where(F.col("search").isin(searches)).groupBy("search").max("total")
+        figures = {name: rest for name, *rest in promised.join(counts, "search", "full").collect()}
+        for name in searches:
+            total, readable, received = figures.get(name, (None, None, None))
+            if readable != received:
+                raise InvalidInput(f"the registry did not answer a page of search {name} readably")
+            if total is None or (readable or 0) < total:
+                raise InvalidInput(f"search {name} is incomplete: {readable or 0} of {total}")
+        return found.join(F.broadcast(counts.select("search", "found")), "search")
 
 
 def child_tables(records: DataFrame) -> dict[str, DataFrame]:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,14 @@ from pubsync.operators.joins import LISTED_KEY, one_row_per_key, skew_join
 from pubsync.operators.replies import upload_stage
 from pubsync.policy import DEFAULT_POLICY, Policy
 from pubsync.session import side_by_side
-from pubsync.sources.storage import Folder, Output, job_folder, materialize, scratch_table
+from pubsync.sources.storage import (
+    Folder,
+    Output,
+    job_folder,
+    materialize,
+    scratch_scope,
+    scratch_table,
+)
 from pubsync.sources.tables import Source, Tables, open_tables
 from pubsync.streaming.job import StreamJob, replay
 from pubsync.streaming.table import StreamTable
@@ -64,7 +73,8 @@ def track_media_changes(
 ) -> StreamJob:
     """Queue an upload for each arriving file that a submission lacks, once however often it comes.
 
-    Which submissions a record's files belong to is worked out once, when the job is built.
+    Works and submissions are stored apart when the job is built. A batch looks up those that its
+    files lead to, and pairs only them.
     """
     queue = StreamTable(
         folder / "queue",
@@ -73,8 +83,12 @@ def track_media_changes(
     )
     works = selection.with_current_record(tables.publications, tables, policy)
     sent = candidates.updatable_submissions(tables, policy)
-    matched = matching.match_submissions(works, sent, policy.update_keys)
-    submissions = materialize(matched.select("record_id", "pub_id", *sent.columns))
+    works, sent, crowded = side_by_side(
+        folder.spark,
+        partial(materialize, works.select("record_id", *matching.ALL_KEYS)),
+        partial(materialize, sent),
+        partial(matching.has_crowded_key, sent, policy.update_keys),
+    )
     first_seen = (
         candidates.replacement_files(tables.replace(record_file=files), policy)
         .select("record_id", "filename", "file_size")
@@ -86,13 +100,14 @@ def track_media_changes(
         "filename",
         "file_size",
         upload_stage("media_id").alias("stage"),
-        changes.upload_reason().alias("reason"),
+        "reason",
     ]
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        with scratch_table(folder.spark, batch) as arrived:
-            uploads = skew_join(arrived, submissions, "record_id").select(*entry)
-            queue.apply(uploads.where("reason IS NOT NULL"), batch_id)
+        with scratch_table(folder.spark, batch) as arrived, scratch_scope():
+            deposits = materialize(skew_join(arrived, works, "record_id"))
+            uploads = changes.stale_file_pairs(deposits, sent, policy, may_be_crowded=crowded)
+            queue.apply(uploads.select(*entry), batch_id)
 
     return StreamJob(first_seen, apply, queue.read, folder)
 

@@ -10,7 +10,7 @@ import json
 import sys
 import time
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from pathlib import Path
 
 import requests
@@ -22,10 +22,14 @@ CRASH = -1
 
 @dataclass
 class FakeService(requests.adapters.BaseAdapter):
-    """``script`` maps "METHOD address" to its successive (status, body); the last one repeats."""
+    """``script`` maps "METHOD address" to its successive (status, body); the last one repeats.
+
+    An address without a query stands for all queries. Every answer has the same ``headers``.
+    """
 
     folder: Path
     script: dict[str, list[tuple[int | None, str]]]
+    headers: dict[str, str] = field(default_factory=dict)
 
     def calls(self) -> list[dict]:
         return [json.loads(path.read_text()) for path in sorted(self.folder.glob("*.call"))]
@@ -50,6 +54,7 @@ class FakeService(requests.adapters.BaseAdapter):
         draft.rename(draft.with_suffix(".call"))
 
         answers = self.script.get(route, [(404, "unknown")])
+        answers = self.script.get(f"{request.method} {request.url}", answers)
         status, body = answers[min(earlier, len(answers) - 1)]
         if status == CRASH:
             raise RuntimeError(body)
@@ -58,6 +63,7 @@ class FakeService(requests.adapters.BaseAdapter):
         response = requests.Response()
         response.status_code, response.request = status, request
         response.raw, response.encoding = io.BytesIO(body.encode()), "utf-8"
+        response.headers.update(self.headers)
         return response
 
     def close(self) -> None:

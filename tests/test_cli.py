@@ -56,6 +56,16 @@ def test_a_run_hands_its_ledger_to_the_next_job(spark, tables_of, tmp_path, caps
     assert [row.pub_id for row in left.collect()] == [2]
 
 
+def test_a_run_is_capped_only_on_request_and_then_tells_what_is_left(
+    spark, tables_of, tmp_path, capsys
+):
+    run = ["run", "--source", str(tables_of(*map(work, range(201)))), "--as-of", "2025-09-15"]
+    main([*run, "--output", str(tmp_path / "whole")], spark)
+    assert "|new_metadata|201|0|201|0|0.0|0|" in capsys.readouterr().out.replace(" ", "")
+    main([*run, "--output", str(tmp_path / "capped"), "--batch-cap", "200", "--dry-run"], spark)
+    assert "|new|200|1|" in capsys.readouterr().out.replace(" ", "")
+
+
 def test_a_job_takes_its_own_options(spark, tables_of, tmp_path, capsys):
     source = tables_of(work(1), work(2), work(3))
     job = ["job", "backlog_batches", "--source", str(source), "--as-of", "2025-09-15"]

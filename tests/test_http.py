@@ -6,6 +6,7 @@ from pyspark.errors import PythonException
 
 from pubsync.delivery import outbox
 from pubsync.delivery.http import Endpoint, HttpRegistry
+from pubsync.delivery.run import RunOptions
 from pubsync.errors import InvalidInput
 from pubsync.plans import reconciliation, runs
 from pubsync.plans.registry import search_registry
@@ -145,14 +146,46 @@ def test_an_audit_probes_the_older_interface_and_keeps_all_columns(spark, servic
 def test_a_search_becomes_a_table_of_records(spark, service):
     found = json.dumps([{"record_no": 1, "workflow_status": "SV"}, {"record_no": 2, "media": []}])
     service.script[f"GET {API}/records"] = [(200, found), (500, "")]
+    service.headers["x-total-count"] = "2"
     records = search_registry(spark, registry_of(service), Policy(id_member="record_no"))
     assert dict(records.select("registry_id", "workflow_status").collect()) == {1: "SV", 2: None}
     query = "site_ownership_code=LBNLSCH&date_first_submitted_from=06%2F01%2F2024"
-    assert service.calls()[0]["url"] == f"{API}/records?{query}"
+    assert service.calls()[0]["url"] == f"{API}/records?{query}&page=0&rows=100"
     with pytest.raises(InvalidInput, match="did not answer"):
         search_registry(spark, registry_of(service))
 
 
+def test_a_search_reads_every_page_or_publishes_nothing(spark, service, tmp_path):
+    def page(number, rows):
+        return f"GET {API}/records?title=a+b&page={number}&rows={rows}"
+
+    def records(*ids):
+        return [(200, json.dumps([{"registry_id": n} for n in ids]))]
+
+    service.headers["X-Total-Count"] = "5"
+    service.script |= {
+        page(0, 100): records(1, 2),
+        page(1, 2): records(3, 4),
+        page(2, 2): records(5),
+    }
+    searches = {"by title": {"title": "a b"}}
+    found = search_registry(spark, registry_of(service), searches=searches)
+    assert sorted(row.registry_id for row in found.collect()) == [1, 2, 3, 4, 5]
+
+    service.script[page(2, 2)] = records(4)
+    with pytest.raises(InvalidInput, match="incomplete: 4 of 5"):
+        search_registry(spark, registry_of(service), output=tmp_path, searches=searches)
+    assert not (tmp_path / "records").exists()
+
+
+def test_batches_are_sent_in_their_order(spark, tables_of, service):
+    source = tables_of(*map(work, range(1, 10)))
+    registry, options = registry_of(service, connections=1), RunOptions(["new"], batch_size=3)
+    runs.run(spark, source, registry=registry, options=options)
+    sent = [json.loads(call["body"])["site_unique_id"] for call in service.calls()]
+    assert [(pub_id - 1) // 3 for pub_id in sent] == [0, 0, 0, 1, 1, 1, 2, 2, 2]
+
+
 def test_a_rehearsal_cannot_be_continued_against_the_live_registry(
     spark, tables_of, service, tmp_path
 ):

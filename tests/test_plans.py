@@ -7,8 +7,13 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from pubsync.operators import bulky
 from pubsync.operators.joins import skew_join
-from pubsync.plans import compliance, payloads, quality, replies, selection
+from pubsync.plans import compliance, payloads, quality, replies, selection, staging
+from pubsync.sources.tables import open_tables
+from pubsync.statements import statement
+from tests.compare import assert_same_table, open_database, query
+from tests.metrics import Measured
 
 
 def plan_of(rows) -> str:
@@ -17,6 +22,16 @@ def plan_of(rows) -> str:
     return text.getvalue()
 
 
+def shuffles_of(column: str, measured: Measured) -> int:
+    """How many of the exchanges that ran had this column among their input."""
+    ran = (
+        plan[plan.index(f"\n({number}) Exchange") :].splitlines()[2]
+        for plan in measured.plans
+        for number in re.findall(r"- Exchange \((\d+)\)", plan.split("== Initial Plan ==")[0])
+    )
+    return sum(f"{column}#" in columns for columns in ran)
+
+
 @pytest.fixture
 def large_tables(settings):
     """Plan as if nothing were small enough to broadcast."""
@@ -50,6 +65,28 @@ def test_selection_reads_no_abstracts_and_filters_at_the_scan(spark, odd_dir, la
     assert re.search(r"WindowGroupLimit .* Partial", plan)
 
 
+def test_abstracts_are_shuffled_once(spark, odd_dir, large_tables):
+    with Measured(spark) as measured:
+        payloads.submission_payloads(spark, odd_dir).collect()
+    assert shuffles_of("abstract", measured) == 1
+
+
+@pytest.mark.parametrize("stored", [True, False])
+def test_no_pdf_is_shuffled_however_many_are_wanted(
+    spark, odd_dir, large_tables, tmp_path, monkeypatch, stored
+):
+    tables = open_tables(spark, odd_dir)
+    tables.file_download.repartition(2).write.parquet(str(tmp_path / "downloads"))
+    downloads = spark.read.parquet(str(tmp_path / "downloads"))
+    monkeypatch.setattr(bulky, "KEYS_PER_BROADCAST", downloads.count() // 5)
+    if not stored:
+        downloads = spark.createDataFrame(downloads.toArrow())
+    with Measured(spark) as measured:
+        checks = staging.media_fetch(spark, tables.replace(file_download=downloads)).toArrow()
+    assert_same_table(checks, query(open_database(odd_dir), statement("media_fetch")))
+    assert shuffles_of("file_bytes", measured) == 0 < shuffles_of("file_url", measured)
+
+
 def test_a_reply_body_is_parsed_once(spark, odd_dir):
     failures = replies.media_outcomes(spark, odd_dir).where(
         "NOT success AND update_action = 'record'"

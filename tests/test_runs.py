@@ -6,6 +6,7 @@ from datetime import date, timedelta
 
 import pytest
 
+from pubsync.delivery.batches import ledger_after_batch
 from pubsync.delivery.registry import RecordedRegistry, Registry
 from pubsync.delivery.retries import replay_retries, retry_uploads
 from pubsync.delivery.run import RunOptions
@@ -13,10 +14,11 @@ from pubsync.errors import InvalidInput
 from pubsync.operators.ledger import MEDIA_COLUMNS
 from pubsync.plans import runs
 from pubsync.policy import DEFAULT_POLICY, Policy
-from pubsync.sources.storage import Folder
+from pubsync.sources.schemas import SCHEMAS
+from pubsync.sources.storage import Folder, shared_root
 from pubsync.sources.tables import open_tables
 from pubsync.statements import statement
-from tests.builders import SENT_AT, reply, stored_file, submission, work
+from tests.builders import SENT_AT, arrow_table, reply, stored_file, submission, work
 from tests.compare import assert_same_rows, open_database, query
 
 STALE = {"sent_modified_when": SENT_AT - timedelta(days=1), "sent_size": 1}
@@ -134,6 +136,114 @@ def test_a_ledger_with_a_repeated_id_stops_the_run_before_anything_is_sent(spark
         runs.submit_media_updates(spark, doubled, registry=unreachable)
 
 
+def test_a_folder_takes_the_repaired_ledger_but_no_other_list_of_works(spark, tables, tmp_path):
+    def dry_run(ledger, pub_id):
+        works = tables.publications.where(f"pub_id = {pub_id}")
+        options = RunOptions(["media"], only_works=works, dry_run=True)
+        source = tables.replace(submission_ledger=ledger)
+        return runs.run(spark, source, output=tmp_path, options=options)
+
+    sound = tables.submission_ledger
+    with pytest.raises(InvalidInput, match="filled and unique"):
+        dry_run(sound.union(sound), 3)
+    for _ in range(2):
+        assert [row.pub_id for row in dry_run(sound, 3).requests.collect()] == [3]
+    with pytest.raises(InvalidInput, match="another list of works"):
+        dry_run(sound, 4)
+
+
+class StoredLedger:
+    """Stands in for the ledger's database."""
+
+    def __init__(self, rows):
+        self.rows = {row.registry_id: row.asDict() for row in rows}
+
+    def read(self, spark, table):
+        rows = arrow_table([*self.rows.values()], SCHEMAS[table])
+        return spark.createDataFrame(rows, SCHEMAS[table])
+
+    def upsert(self, rows, table, key):
+        for row in rows.collect():
+            self.rows.setdefault(row[key], {}).update(row.asDict())
+
+
+def test_what_others_store_during_or_after_a_run_survives_it(spark, tables, tmp_path):
+    store = StoredLedger(tables.submission_ledger.collect())
+    updated = store.rows[3_000_003]
+
+    class BusyRegistry(RecordedRegistry):
+        def answer(self, *request):
+            updated.update(registry_doi="10.5555/during", doi="10.5555/edited")
+            return super().answer(*request)
+
+    def run():
+        options, registry = RunOptions(["new", "media"]), BusyRegistry(tables)
+        runs.run_with_databases(spark, tables, store, registry, output=tmp_path, options=options)
+
+    run()
+    assert (updated["registry_doi"], updated["doi"]) == ("10.5555/during", "10.5555/edited")
+    assert (updated["media_id"], store.rows[3_000_001]["media_id"]) == (30, 10)
+
+    store.rows[3_000_001]["registry_doi"], updated["media_id"] = "10.5555/after", 31
+    run()
+    assert (store.rows[3_000_001]["registry_doi"], updated["media_id"]) == ("10.5555/after", 31)
+
+
+def test_batches_count_what_is_left_and_keep_the_ledger_of_each(spark, tables_of, tmp_path):
+    source = tables_of(
+        *map(work, range(1, 6)),
+        submission_ledger=[submission(3_000_000 + n, n, **STALE) for n in (4, 5)],
+        registry_reply=[
+            *(reply(n, "metadata_create", n, 201, {"registry_id": 3_000_000 + n}) for n in (2, 3)),
+            reply(4, "metadata_replace", 3_000_005, 200, {}),
+            reply(5, "media_replace", 3_000_005, 200, stored_file(50)),
+        ],
+    )
+    final = runs.capped_reporting_run(spark, source, output=tmp_path, batch_size=1)
+    assert sorted(final.select("pub_id", "submission_type", "batch_no", "left_over").collect()) == [
+        (2, "NEW", 2, 1),
+        (3, "NEW", 3, 0),
+        (4, "UPDATE-METADATA", 1, 1),
+        (5, "UPDATE-METADATA", 2, 0),
+    ]
+    assert sorted(spark.read.parquet(str(tmp_path / "batch_counts")).collect()) == [
+        ("NEW", 1, 2, 1, 0),
+        ("NEW", 2, 1, 1, 1),
+        ("NEW", 3, 0, 1, 1),
+        ("UPDATE-METADATA", 1, 1, 1, 0),
+        ("UPDATE-METADATA", 2, 0, 1, 1),
+    ]
+
+    def after(batch_no):
+        rows = ledger_after_batch(Folder(spark, tmp_path), batch_no).collect()
+        return {row.pub_id: (row.sent_modified_when == SENT_AT, row.media_id) for row in rows}
+
+    assert after(0) == {4: (False, 7), 5: (False, 7)}
+    assert after(1) == {4: (False, 7), 5: (False, 50)}
+    assert after(2) == {2: (True, None), 4: (False, 7), 5: (True, 50)}
+    uncapped = query(open_database(source), statement("reporting_run"))
+    assert_same_rows(ledger_after_batch(Folder(spark, tmp_path), 3), uncapped)
+
+
+def test_repeated_capped_runs_reach_the_uncapped_ledger_and_leave_no_scratch(spark, tables_of):
+    source = tables_of(
+        *map(work, (1, 2, 3)),
+        registry_reply=[reply(n, "metadata_create", n, 201, {"registry_id": n}) for n in (1, 2, 3)],
+    )
+
+    def scratch_tables():
+        return [name for name in (shared_root(spark) / "pubsync").names() if "scratch" in name]
+
+    tables, coverage, before = open_tables(spark, source), [], scratch_tables()
+    for _ in range(2):
+        result = runs.run(spark, tables, options=RunOptions(["new", "metadata"], batch_cap=2))
+        coverage += result.coverage().collect()
+        tables = tables.replace(submission_ledger=result.ledger)
+    assert coverage == [("new", 2, 1), ("new", 1, 0)]
+    assert_same_rows(result.ledger, query(open_database(source), statement("reporting_run")))
+    assert scratch_tables() == before
+
+
 def test_unknown_flows_are_refused():
     with pytest.raises(ValueError, match="flows"):
         RunOptions(flows=["pdf"])

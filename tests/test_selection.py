@@ -5,7 +5,7 @@ from datetime import date, datetime, timedelta
 
 import pytest
 
-from pubsync.operators import candidates, changes
+from pubsync.operators import candidates, joins, matching
 from pubsync.plans import selection
 from pubsync.policy import DEFAULT_POLICY, Policy
 from pubsync.sources.tables import open_tables
@@ -127,20 +127,20 @@ def test_batches_take_the_lowest_ids_and_each_work_once(spark, tables_of):
 def test_the_pair_free_search_chooses_what_pairing_chooses(spark, odd_dir, monkeypatch):
     tables = open_tables(spark, odd_dir)
     by_pairs = candidates.pending_items(tables, DEFAULT_POLICY)
-    monkeypatch.setattr(changes, "MOST_PARTNERS_PER_KEY", 0)
+    monkeypatch.setattr(joins, "MOST_PARTNERS_PER_KEY", 0)
     assert_same_rows(candidates.pending_items(tables, DEFAULT_POLICY), by_pairs)
 
 
 def test_a_doi_shared_by_a_crowd_leads_each_submission_to_the_lowest_work(spark, tables_of):
-    crowd = range(1, changes.MOST_PARTNERS_PER_KEY + 2)
+    crowd = range(1, joins.MOST_PARTNERS_PER_KEY + 2)
     stale = {"doi": "10.5555/book", "sent_modified_when": EARLIER, "sent_size": 1}
     source = tables_of(
         *(work(pub_id, current={"doi": "10.5555/book"}) for pub_id in crowd),
         submission_ledger=[submission(FLOOR + pub_id, pub_id, **stale) for pub_id in crowd],
     )
     tables = open_tables(spark, source)
-    assert changes.has_crowded_key(
-        candidates.updatable_submissions(tables, DEFAULT_POLICY), DEFAULT_POLICY
+    assert matching.has_crowded_key(
+        candidates.updatable_submissions(tables, DEFAULT_POLICY), DEFAULT_POLICY.update_keys
     )
     chosen = candidates.pending_items(tables, DEFAULT_POLICY).groupBy("flow", "pub_id").count()
     assert values(chosen, *chosen.columns) == [
