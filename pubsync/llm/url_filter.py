@@ -35,6 +35,7 @@ ALLOW, BLOCK = "allow", "block"
 # Spark's ``xxhash64`` always uses this seed.
 _SEED = 42
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
+_SEGMENT_SUMMARY = "segment bigint, name string, longest bigint"
 
 
 @dataclass(frozen=True)
@@ -44,6 +45,7 @@ class RuleIndex:
     folder: str
     segments: Sequence[str]
     digest_bits: int
+    longest_key: int
 
 
 def _ascii_lower(text: ColumnOrName) -> Column:
@@ -82,7 +84,8 @@ def _write_segment(folder: str, entries: pa.Table) -> pa.Table:
     with files.open_output_stream(f"{path}/{name}") as sink:
         with pa.ipc.new_file(sink, content.schema) as writer:
             writer.write_table(content)
-    return pa.table({"segment": entries["segment"][:1], "name": [name]})
+    longest = pc.max(pc.binary_length(entries["key"])).as_py()
+    return pa.table({"segment": entries["segment"][:1], "name": [name], "longest": [longest]})
 
 
 def compile_rules(
@@ -107,10 +110,12 @@ def compile_rules(
             _entries(rules, digest_bits)
             .withColumn("segment", F.shiftright("digest", digest_bits - range_bits))
             .groupBy("segment")
-            .applyInArrow(lambda rows: _write_segment(uri, rows), "segment bigint, name string")
+            .applyInArrow(lambda rows: _write_segment(uri, rows), _SEGMENT_SUMMARY)
+            .collect()
         )
-        names = [name for _, name in sorted(written.collect())]
-        manifest.write_note(json.dumps(asdict(RuleIndex(uri, names, digest_bits))))
+        names = [segment.name for segment in sorted(written)]
+        longest = max((segment.longest for segment in written), default=0)
+        manifest.write_note(json.dumps(asdict(RuleIndex(uri, names, digest_bits, longest))))
     return RuleIndex(**json.loads(manifest.read_note()) | {"folder": uri})
 
 
@@ -130,8 +135,10 @@ def _look_up(index: RuleIndex, keys: list[bytes], field: str) -> Iterator[tuple[
         yield from zip(places.to_pylist(), values.to_pylist(), strict=True)
 
 
-def _domains(host: bytes) -> Iterator[bytes]:
-    """The host and each domain above it."""
+def _domains(host: bytes, longest: int) -> Iterator[bytes]:
+    """The host and each domain above it, as far as they are no longer than ``longest``."""
+    if len(host) > longest:
+        host = host[-longest - 1 :].partition(b".")[2]
     while host:
         yield host
         host = host.partition(b".")[2]
@@ -139,7 +146,8 @@ def _domains(host: bytes) -> Iterator[bytes]:
 
 def _longest_rules(index: RuleIndex, default: str, hosts: pa.Array, paths: pa.Array):
     hosts, paths = as_bytes(hosts).to_pylist(), as_bytes(paths).to_pylist()
-    domains = [(row, domain) for row, host in enumerate(hosts) for domain in _domains(host)]
+    listed = (_domains(host, index.longest_key) for host in hosts)
+    domains = [(row, domain) for row, own in enumerate(listed) for domain in own]
     candidates = []
     for place, lengths in _look_up(index, [domain for _, domain in domains], "path_lengths"):
         row, domain = domains[place]

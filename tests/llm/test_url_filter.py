@@ -28,6 +28,7 @@ def test_hosts_paths_and_verdicts_worked_out_by_hand(spark):
         "http://É.TEST/über": ("É.test", "/über", "É.test/ü", "block"),
         "http://é.test/über": ("é.test", "/über", None, "allow"),
         "http://net/" + "x" * 200_000: ("net", "/" + "x" * 200_000, "net/", "block"),
+        f"http://{'a.' * 500_000}net/": ("a." * 500_000 + "net", "/", "net/", "block"),
         "example.net/en/": ("", "", None, "allow"),
         "": ("", "", None, "allow"),
         None: ("", "", None, "allow"),
