@@ -6,7 +6,8 @@ import json
 import os
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
@@ -38,3 +39,21 @@ def unpacked(rows: DataFrame, *added: str) -> DataFrame:
     names = rows.schema["row"].dataType.names
     kept = (F.col("row")[name].alias(name) for name in names if name.lower() not in added)
     return rows.select(*kept, *added)
+
+
+def with_stored_position(rows: DataFrame) -> DataFrame:
+    """Add each row's ``position`` in the Parquet table it is read from, by file name and row.
+
+    Spark reads files in an order of its own, so this is how the order of a sorted table is carried
+    on. The table that is broadcast has one row per file, like Spark's own listing of them. Rows
+    that do not come straight from files get null.
+    """
+    try:
+        origin = rows.metadataColumn("_metadata")
+        located = packed(rows, file=origin["file_path"], index=origin["row_index"])
+    except AnalysisException:
+        return rows.withColumn("position", F.lit(None).cast("bigint"))
+    sizes = located.groupBy("file").agg((F.max("index") + 1).alias("size"))
+    ends = sizes.withColumn("end", F.sum("size").over(Window.orderBy("file")))
+    placed = located.join(F.broadcast(ends), "file")
+    return unpacked(placed.withColumn("position", F.expr("end - size + index")), "position")

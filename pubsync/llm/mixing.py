@@ -107,7 +107,8 @@ def _with_rank(rows: DataFrame) -> DataFrame:
     earlier = Window.partitionBy("lane").orderBy("stratum")
     sizes = rows.groupBy("lane", "stratum").count()
     starts = sizes.withColumn("start", F.sum("count").over(earlier) - F.col("count")).drop("count")
-    within = Window.partitionBy("lane", "stratum").orderBy("draw", "row.doc_id")
+    ties = (f"row.{name}" for name in ("doc_id", "text") if name in rows.select("row.*").columns)
+    within = Window.partitionBy("lane", "stratum").orderBy("draw", *ties)
     return rows.join(starts, ["lane", "stratum"]).withColumn(
         "rank", F.col("start") + F.row_number().over(within) - 1
     )
