@@ -15,7 +15,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from pubsync.llm import mixing, pieces, quality, simhash
-from pubsync.llm.frames import DOCUMENT_COLUMNS, read_table
+from pubsync.llm.frames import DOCUMENT_COLUMNS, read_table, with_stored_position
 from pubsync.llm.jobs import PIECE_MODEL, tokenizer_file
 from pubsync.session import build_session
 from pubsync.sources.storage import Output, job_folder
@@ -54,9 +54,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by a sampled SentencePiece segmentation, checked by decoding it.
 
-    A null text has null pieces and an empty text has none. Repeated rows get the same pieces.
+    ``position`` is the document's place in the stored mix, and so the order to train in. A null
+    text has null pieces and an empty text has none. Repeated rows get the same pieces.
     """
-    docs = docs.select(*DOCUMENT_COLUMNS)
+    docs = with_stored_position(docs.select(*DOCUMENT_COLUMNS))
     return pieces.with_pieces(docs, tokenizer_file(PIECE_MODEL)).drop("text")
 
 
