@@ -3,8 +3,9 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
-from pubsync.llm.frames import DOCUMENT_COLUMNS, read_table
+from pubsync.llm.frames import DOCUMENT_COLUMNS, read_table, with_stored_position
 from pubsync.llm.jobs import PIECE_MODEL, tokenizer_file
+from pubsync.llm.mixing import even_mixture, schedule
 from pubsync.llm.pieces import with_decoded_text
 from pubsync.llm.simhash import find_near_duplicates
 from tests.llm.corpus import documents, odd_rows, sorted_rows, table, with_clashing_columns
@@ -27,11 +28,21 @@ def test_every_stage_takes_effect_on_the_sample(spark, sample_dir, tmp_path):
     before, after = (Counter(row.source for row in docs.collect()) for docs in (distinct, mixed))
     assert before.keys() == after.keys() and max(after.values()) < max(before.values())
 
+    planned = schedule(distinct, even_mixture(distinct)).where("in_mix")
+    places = [sorted_rows(rows.select("doc_id", "position")) for rows in (result, planned)]
+    assert places[0] == places[1]
+
     decoded = with_decoded_text(result, tokenizer_file(PIECE_MODEL)).select(*DOCUMENT_COLUMNS)
     assert sorted_rows(decoded) == sorted_rows(mixed)
     assert corpus_pipeline.run(spark, str(sample_dir), tmp_path).inputFiles() == result.inputFiles()
 
 
+def test_positions_follow_a_sorted_table_across_its_files(spark, tmp_path):
+    spark.range(0, 50, 1, 3).write.option("maxRecordsPerFile", 7).parquet(str(tmp_path / "sorted"))
+    placed = with_stored_position(spark.read.parquet(str(tmp_path / "sorted")))
+    assert sorted(placed.collect()) == [(n, n) for n in range(50)]
+
+
 @pytest.fixture(scope="module")
 def unlabelled(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("corpus")
