@@ -34,6 +34,7 @@ from pubsync.operators.candidates import FLOWS, MEDIA, METADATA, NEW, SUBMISSION
 from pubsync.policy import DEFAULT_POLICY, Policy
 from pubsync.session import side_by_side
 from pubsync.sources import text_files
+from pubsync.sources.schemas import LEDGER_TABLE
 from pubsync.sources.storage import Folder, materialize, scratch_scope
 from pubsync.sources.tables import Tables
 
@@ -109,14 +110,23 @@ def _claim(folder: Folder, policy: Policy, options: RunOptions) -> DataFrame | N
     return stored
 
 
+def _with_fixed_ledger(tables: Tables, snapshot: Folder) -> Tables:
+    """The same tables, except that the ledger is checked and stored when it is first used."""
+
+    def load(name: str) -> DataFrame:
+        if name != LEDGER_TABLE:
+            return tables[name]
+        if snapshot.exists():
+            return snapshot.read()
+        return snapshot.write_checked(tables[name], ledgers.check_key)
+
+    return Tables(load)
+
+
 def prepare_run(tables: Tables, folder: Folder, policy: Policy, options: RunOptions) -> RunResult:
     """Fix the starting ledger, select the items and write the outbox. Nothing is sent yet."""
-    works, snapshot = _claim(folder, policy, options), folder / "ledger_before"
-    if snapshot.exists():
-        ledger = snapshot.read()
-    else:
-        ledger = snapshot.write_checked(tables.submission_ledger, ledgers.check_key)
-    tables = tables.replace(submission_ledger=ledger)
+    works = _claim(folder, policy, options)
+    tables = _with_fixed_ledger(tables, folder / "ledger_before")
 
     def select() -> DataFrame:
         items = candidates.pending_items(tables, policy, options.flows, works)
@@ -131,7 +141,7 @@ def prepare_run(tables: Tables, folder: Folder, policy: Policy, options: RunOpti
     with scratch_scope():
         pending = (folder / "pending").write_once(select)
         requests = (folder / "requests").write_once(build)
-    return RunResult(folder, ledger, pending, requests, ledger)
+    return RunResult(folder, tables.submission_ledger, pending, requests, tables.submission_ledger)
 
 
 def accepted_works(outcomes: DataFrame, policy: Policy) -> DataFrame:
@@ -170,6 +180,14 @@ def apply_updates(
     return ledger
 
 
+def _write_log(items: DataFrame, requests: DataFrame, folder: Folder) -> list[DataFrame]:
+    return side_by_side(
+        folder.spark,
+        lambda: text_files.write_json_once(run_log.with_payloads(items, requests), folder / "log"),
+        lambda: (folder / "summary").write_once(lambda: run_log.summarize(items)),
+    )
+
+
 def run_reporting(
     tables: Tables,
     registry: Registry,
@@ -190,18 +208,22 @@ def run_reporting(
 
     stages = [stage for flow in options.flows for stage in outbox.FLOW_STAGES[flow]]
     outcomes = registry.deliver(requests, stages, folder / "first_calls")
-    ledger = apply_updates(before, outcomes, options.flows, policy)
     uploads = None
     if NEW in options.flows:
         added = ledgers.additions(accepted_works(outcomes, policy), before)
         uploads = upload_first_files(added, registry, folder)
-        ledger = add_new_works(ledger, _by_registry_id(uploads, NEW), policy)
 
-    items = run_log.items(outcomes, uploads)
-    stored = side_by_side(
+    def next_ledger() -> DataFrame:
+        updated = apply_updates(before, outcomes, options.flows, policy)
+        if uploads is None:
+            return updated
+        # The added ids are known to be new, so their rows are made without the ledger.
+        new_rows = add_new_works(before.limit(0), _by_registry_id(uploads, NEW), policy)
+        return updated.unionByName(new_rows)
+
+    ledger, (log, summary) = side_by_side(
         folder.spark,
-        lambda: (folder / "ledger").write_once(lambda: ledger),
-        lambda: text_files.write_json_once(run_log.with_payloads(items, requests), folder / "log"),
-        lambda: (folder / "summary").write_once(lambda: run_log.summarize(items)),
+        lambda: (folder / "ledger").write_once(next_ledger),
+        lambda: _write_log(run_log.items(outcomes, uploads), requests, folder),
     )
-    return RunResult(folder, before, prepared.pending, requests, *stored)
+    return RunResult(folder, before, prepared.pending, requests, ledger, log, summary)

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
-from functools import reduce
+from collections.abc import Callable, Collection
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -57,10 +57,23 @@ def updatable_submissions(tables: Tables, policy: Policy) -> DataFrame:
     return sent.where(matching.is_updatable(policy))
 
 
+def _with_ledger_side(
+    source_side: Callable[[], DataFrame], tables: Tables, policy: Policy
+) -> tuple[DataFrame, DataFrame, bool]:
+    """What ``source_side`` gives, `updatable_submissions`, and whether those have a crowded key."""
+
+    def ledger_side() -> tuple[DataFrame, bool]:
+        sent = updatable_submissions(tables, policy)
+        return sent, matching.has_crowded_key(sent, policy.update_keys)
+
+    rows, ledger = side_by_side(tables.publications.sparkSession, source_side, ledger_side)
+    return rows, *ledger
+
+
 def modified_files(tables: Tables, policy: Policy) -> DataFrame:
     """Submissions that are older than an eligible work's record, with each sendable file."""
-    works = eligible_works(tables, policy).selectExpr(*WORK_COLUMNS)
-    modified = changes.modified_pairs(works, updatable_submissions(tables, policy), policy)
+    works, sent, crowded = _with_ledger_side(lambda: eligible_works(tables, policy), tables, policy)
+    modified = changes.modified_pairs(works.selectExpr(*WORK_COLUMNS), sent, policy, crowded)
     return selection.with_each_file(modified, selection.sendable_files(tables, policy), policy)
 
 
@@ -78,6 +91,12 @@ def deposits(tables: Tables, policy: Policy) -> DataFrame:
     return selection.with_each_file(works.selectExpr(*WORK_COLUMNS), files, policy)
 
 
+def stale_files(tables: Tables, policy: Policy) -> DataFrame:
+    """Submissions with each of the `deposits` that they lack."""
+    files, sent, crowded = _with_ledger_side(lambda: deposits(tables, policy), tables, policy)
+    return changes.stale_file_pairs(files, sent, policy, crowded)
+
+
 def _current_files(tables: Tables, policy: Policy) -> DataFrame:
     """The one pass over the source that serves all flows: every main file of a current record."""
     works = selection.with_current_record(selection.flag_due(tables, policy), tables, policy)
@@ -130,31 +149,27 @@ def pending_items(
     ``request_key`` is the work's id in the flow ``new`` and the registry's id in the others.
     ``only_works`` narrows the two update flows.
     """
-    base = _current_files(tables, policy)
-    if MEDIA not in flows:
-        base = base.where("sendable")
-    sent = updatable_submissions(tables, policy)
-    has_updates = METADATA in flows or MEDIA in flows
-    base, crowded = side_by_side(
-        base.sparkSession,
-        lambda: materialize(base) if len(flows) > 1 else base,
-        lambda: has_updates and matching.has_crowded_key(sent, policy.update_keys),
-    )
+
+    def read_source() -> DataFrame:
+        files = _current_files(tables, policy)
+        files = files if MEDIA in flows else files.where("sendable")
+        return materialize(files) if len(flows) > 1 else files
+
+    base, sent, crowded = _with_ledger_side(read_source, tables, policy)
     listed = base if only_works is None else having_key_in(base, only_works, "pub_id")
 
-    def items(rows: DataFrame, flow: str, key: str, *more: str) -> DataFrame:
+    def items(flow: str) -> DataFrame:
+        if flow == NEW:
+            unsent = matching.unsent(base.where("sendable"), tables.submission_ledger, policy)
+            rows = first_per_key(unsent, ["pub_id"], selection.FILE_ORDER)
+        elif flow == METADATA:
+            rows = changes.first_modified_file(listed.where("sendable"), sent, policy, crowded)
+        else:
+            files = listed.where("released") if policy.embargo_blocks_media_updates else listed
+            rows = changes.first_stale_file(files, sent, policy, crowded)
+        key = "pub_id" if flow == NEW else "registry_id"
+        more = ("title", "media_id") if flow == MEDIA else ()
         return rows.selectExpr(f"'{flow}' AS flow", f"{key} AS request_key", *_ITEM_COLUMNS, *more)
 
-    parts = []
-    if NEW in flows:
-        unsent = matching.unsent(base.where("sendable"), tables.submission_ledger, policy)
-        works = first_per_key(unsent, ["pub_id"], selection.FILE_ORDER)
-        parts.append(items(works, NEW, "pub_id"))
-    if METADATA in flows:
-        modified = changes.first_modified_file(listed.where("sendable"), sent, policy, crowded)
-        parts.append(items(modified, METADATA, "registry_id"))
-    if MEDIA in flows:
-        files = listed.where("released") if policy.embargo_blocks_media_updates else listed
-        stale = changes.first_stale_file(files, sent, policy, crowded)
-        parts.append(items(stale, MEDIA, "registry_id", "title", "media_id"))
+    parts = side_by_side(base.sparkSession, *(partial(items, f) for f in FLOWS if f in flows))
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)

@@ -77,7 +77,8 @@ def audit_submissions(
     listed = read_csv_as_text(spark, audit_list)
     if policy.id_member not in listed.columns:
         raise InvalidInput(f"the audit list has no column {policy.id_member}")
-    folder = job_folder(spark, "ledger_audit", output)
+    # A CSV file with line breaks in its fields is read by one task, so that happens only once.
+    listed, folder = materialize(listed), job_folder(spark, "ledger_audit", output)
     number = F.col(policy.id_member).try_cast("bigint")
     requests = lookup_requests(listed.select(number.alias(ledger.KEY)), replies.PROBE, policy)
     probes = registry.deliver(requests, [replies.PROBE], folder / "probes")

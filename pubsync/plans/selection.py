@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from pubsync.functions import or_zero
 from pubsync.functions.text import translate
-from pubsync.operators import candidates, changes, matching, selection
+from pubsync.operators import candidates, matching, selection
 from pubsync.operators.candidates import BATCH_SIZE, SUBMISSION_TYPES
 from pubsync.operators.pairing import spread_join
 from pubsync.operators.ranking import first_per_key
@@ -90,9 +90,7 @@ def media_updates(
     spark: SparkSession, source: Source, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
     """Submissions whose upload is missing, failed or not of the deposited file; a row per file."""
-    tables = open_tables(spark, source)
-    sent = candidates.updatable_submissions(tables, policy)
-    return changes.stale_file_pairs(candidates.deposits(tables, policy), sent, policy).select(
+    return candidates.stale_files(open_tables(spark, source), policy).select(
         "registry_id",
         "sent_repo_id",
         "media_id",

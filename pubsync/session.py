@@ -26,6 +26,8 @@ RECOMMENDED_SETTINGS = {
     "spark.speculation": "false",
     # Recording the Python call site of every column expression slows down plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Spark describes the whole plan anew after every stage, even though nothing here shows it.
+    "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",
 }
 

@@ -36,7 +36,11 @@ def shuffles_of(column: str, measured: Measured) -> int:
 def large_tables(settings):
     """Plan as if nothing were small enough to broadcast."""
     settings(
-        {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "999"}
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.maxMetadataStringLength": "999",
+            "spark.sql.ui.explainMode": "formatted",
+        }
     )
 
 
