@@ -39,6 +39,7 @@ _SEED = 42
 _HASHES_AT_ONCE = 1 << 16
 _VARIANTS_AT_ONCE = 1 << 19
 _SLICE_BYTES = 1 << 18
+_ROWS_EMITTED_PER_TASK = 2_000_000
 _FEWEST_CELL_BITS = 8
 _USUAL_CELL_ROWS = 4_096
 _CROWDED_CELL_ROWS = 8 * _USUAL_CELL_ROWS
@@ -180,7 +181,10 @@ def link_fingerprints(
     cell_bits = _FEWEST_CELL_BITS
     while count * _ball_size(cell_bits, radius) > _USUAL_CELL_ROWS << cell_bits:
         cell_bits += 1
-    unchanged = fingerprints.selectExpr("fingerprint", "0L AS flips")
+    # Fingerprints are so small that a scan would leave one task with billions of rows to emit.
+    tasks = count * _ball_size(cell_bits, radius) // _ROWS_EMITTED_PER_TASK + 2
+    dealt = fingerprints.select("fingerprint").repartition(tasks, "fingerprint")
+    unchanged = dealt.withColumn("flips", F.expr("0L"))
     variants = _vary(unchanged, range(cell_bits), radius).withColumn("cell", _cell(cell_bits))
     crowded = variants.groupBy("cell").count().where(F.col("count") > crowd).select("cell")
     if crowded.isEmpty():
