@@ -232,10 +232,10 @@ def drop_near_duplicates(
     other kind. A hash of the text decides between rows of one id, and of rows that agree in both,
     any one stays.
     """
-    identity = F.struct(
-        F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_hash")
-    )
-    prints = with_fingerprint(docs, shingle_words).select(identity.alias("identity"), "fingerprint")
-    _, leaders = _least_per_component(materialize(prints), F.col("identity"), max_distance)
-    distinct = first_per_key(packed(docs, least=identity), ["least"], [F.lit(0)])
-    return unpacked(distinct.join(leaders, "least", "left_semi"))
+    identity = F.to_json(F.struct("doc_id", F.xxhash64("text").alias("text_hash")))
+    claim = F.struct(F.col("doc_id").isNull(), "doc_id", identity.alias("identity"))
+    prints = with_fingerprint(docs, shingle_words).select(claim.alias("claim"), "fingerprint")
+    _, leaders = _least_per_component(materialize(prints), F.col("claim"), max_distance)
+    # Both steps work on the same plain key, so the texts are shuffled only once.
+    distinct = first_per_key(packed(docs, identity=identity), ["identity"], [F.lit(0)])
+    return unpacked(distinct.join(leaders.select("least.identity"), "identity", "left_semi"))
