@@ -7,20 +7,23 @@ that came out as one token is counted directly, and only the others are merged.
 
 from __future__ import annotations
 
+import itertools
 import os
-from functools import cached_property, lru_cache
+from collections.abc import Callable
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer, models
 
 from pubsync.llm.arrays import as_bytes, split_words
 from pubsync.llm.workers import with_computed
 
-_REMEMBERED_WORDS = 1 << 18
+_REMEMBERED_WORDS = 500_000
 _LONGEST_REMEMBERED_WORD = 64
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 16 << 20
 
 
 def whole_tokens(tokenizer: Tokenizer) -> frozenset[str]:
@@ -31,6 +34,32 @@ def whole_tokens(tokenizer: Tokenizer) -> frozenset[str]:
     return frozenset(text for text in strings if len(model.tokenize(text)) == 1)
 
 
+class _CommonWords:
+    """Remembers the counts of the words that a worker has met most often."""
+
+    def __init__(self, count: Callable[[bytes], tuple[int, int]]):
+        self._count, self._words = count, pa.array([], pa.binary())
+        self._counts, self._uses = np.empty((0, 2), np.int32), np.empty(0, np.int64)
+
+    def counts_of(self, words: pa.BinaryArray, uses: np.ndarray) -> np.ndarray:
+        """A row of counts for each of these distinct words, which have occurred ``uses`` times."""
+        places = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        counts, met = np.full((len(words), 2), -1, np.int32), np.flatnonzero(places >= 0)
+        counts[places[met]] = self._counts[met]
+        self._uses[met] += uses[places[met]]
+
+        new = np.flatnonzero(counts[:, 0] < 0)
+        counted = map(self._count, words.take(new).to_numpy(zero_copy_only=False))
+        counts[new] = np.fromiter(itertools.chain.from_iterable(counted), np.int32).reshape(-1, 2)
+
+        new = new[pc.binary_length(words).to_numpy()[new] <= _LONGEST_REMEMBERED_WORD]
+        all_uses = np.append(self._uses, uses[new])
+        kept = np.argsort(-all_uses)[:_REMEMBERED_WORDS]
+        self._words = pa.concat_arrays([self._words, words.take(new)]).take(kept)
+        self._counts, self._uses = np.vstack([self._counts, counts[new]])[kept], all_uses[kept]
+        return counts
+
+
 class TokenCounter:
     """A BPE tokenizer from a ``tokenizers`` JSON file, with its proven whole tokens."""
 
@@ -76,8 +105,8 @@ class TokenCounter:
         return whole + merged, whole
 
     @cached_property
-    def _count_word(self):
-        return lru_cache(_REMEMBERED_WORDS)(self._count)
+    def _common_words(self) -> _CommonWords:
+        return _CommonWords(self._count)
 
     def count(self, texts: pa.Array) -> list[np.ndarray]:
         """For each text its number of tokens, and how many of them needed no merging."""
@@ -87,13 +116,9 @@ class TokenCounter:
         else:
             stretches, starts = texts, np.arange(len(texts))
         coded = as_bytes(stretches).dictionary_encode()
-        remembered, fresh = self._count_word, self._count
-        counts = [
-            remembered(stretch) if len(stretch) <= _LONGEST_REMEMBERED_WORD else fresh(stretch)
-            for stretch in coded.dictionary.to_pylist()
-        ]
         codes = coded.indices.to_numpy()
-        return [np.add.reduceat(column[codes], starts) for column in np.array(counts).T]
+        counts = self._common_words.counts_of(coded.dictionary, np.bincount(codes))
+        return [np.add.reduceat(column[codes], starts, dtype=np.int32) for column in counts.T]
 
 
 def with_token_counts(docs: DataFrame, tokenizer_file: str | os.PathLike) -> DataFrame:

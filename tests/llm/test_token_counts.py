@@ -4,9 +4,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer, models
 
+from pubsync.llm import token_counts
 from pubsync.llm.jobs import WORD_TOKENIZER, tokenizer_file
 from pubsync.llm.token_counts import TokenCounter, whole_tokens, with_token_counts
-from tests.llm.corpus import documents, odd_rows, with_clashing_columns
+from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns
 
 
 def library_count(tokenizer, text):
@@ -42,6 +43,13 @@ def test_counting_word_by_word_changes_nothing(counters, parts):
     assert counter.count(pa.array([text]))[0][0] == library_count(tokenizer, text)
 
 
+def test_forgetting_rare_words_changes_nothing(counters, monkeypatch):
+    monkeypatch.setattr(token_counts, "_REMEMBERED_WORDS", 20)
+    counter, tokenizer = counters
+    for text in map(prose, [1, 2, 1, 3, 2]):
+        assert counter.count(pa.array([text]))[0][0] == library_count(tokenizer, text)
+
+
 def test_common_words_take_the_shortcut(counters):
     tokens, whole = counters[0].count(pa.array(["The house, the garden", "qzxqzx"]))
     assert tokens[0] == whole[0] == 5 and tokens[1] > 1 and whole[1] == 0
