@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from pubsync.delivery.run import RunResult
 from pubsync.delivery.run_log import FIRST_STAGES
 from pubsync.functions.text import translate
-from pubsync.operators import merge
 from pubsync.operators.candidates import METADATA, NEW, SUBMISSION_TYPES
 from pubsync.operators.ledger import KEY, MEDIA_COLUMNS
 from pubsync.operators.ranking import first_per_key
@@ -52,15 +51,18 @@ def _batch_of_each_row(result: RunResult) -> DataFrame:
 
 def _changes(before: DataFrame, final: DataFrame) -> DataFrame:
     """Files go with the first batch, so a row changes there and in at most one later batch."""
-    is_later = F.coalesce("batch_no", F.lit(1)) > 1
-    later = final.where(is_later)
-    waiting = before.join(later, KEY, "left_semi")
-    after_first = merge.overwrite(waiting, later.select(KEY, *MEDIA_COLUMNS), KEY).unionByName(
-        final.where(~is_later).select(*before.columns)
+    whole, batch_no = F.struct(*before.columns), F.coalesce("batch_no", F.lit(1))
+    rows = final.select(KEY, whole.alias("new"), "batch_no")
+    rows = rows.join(before.select(KEY, whole.alias("old")), KEY, "left")
+    old, new = F.col("old"), F.col("new")
+    with_file = ((new if c in MEDIA_COLUMNS else old)[c].alias(c) for c in before.columns)
+    after_first = F.when(batch_no == 1, new).when(old.isNotNull(), F.struct(*with_file))
+    steps = (
+        F.struct(was.alias("was"), became.alias("became"), number.alias("batch_no"))
+        for was, became, number in [(old, after_first, F.lit(1)), (after_first, new, batch_no)]
     )
-    first = merge.changed_rows(before, after_first, KEY).withColumn("batch_no", F.expr("1L"))
-    others = merge.changed_rows(after_first, later.select(*before.columns), KEY)
-    return first.unionByName(others.join(later.select(KEY, "batch_no"), KEY))
+    changed = rows.select(F.inline(F.array(*steps))).where("NOT (was <=> became)")
+    return changed.select("became.*", "batch_no")
 
 
 def record_batches(result: RunResult) -> DataFrame:
