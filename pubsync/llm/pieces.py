@@ -28,10 +28,15 @@ from pubsync.llm.workers import with_computed
 
 ALPHA = 0.5
 
+_STRETCH_BYTES = 3 << 19
 _SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 _UNKNOWN = "\N{REPLACEMENT CHARACTER}".encode()
 
 
+def _continues_character(data: np.ndarray) -> np.ndarray:
+    return data & 0xC0 == 0x80
+
+
 class PieceModel:
     """The pieces of a SentencePiece model file with byte fallback, as arrays and a trie."""
 
@@ -53,7 +58,9 @@ class PieceModel:
         spelled |= {**ordinary, model.unk_id(): _UNKNOWN}
         self._surfaces = pa.array([spelled.get(piece, b"") for piece in ids], pa.binary())
         self._unknown_id = model.unk_id()
-        self._stays_in_words = not any(b" " in text.lstrip(b" ") for text in ordinary.values())
+        self._may_join = np.tile(_continues_character(np.arange(256)), (256, 1))
+        for text in ordinary.values():
+            self._may_join[list(text[:-1]), list(text[1:])] = True
 
         scores = np.array([model.get_score(piece) for piece in ordinary])
         if (scores == np.rint(scores)).all():
@@ -76,7 +83,7 @@ class PieceModel:
 
     def _edges(self, data: np.ndarray, bounds: np.ndarray) -> Iterator[Edges]:
         """All matches of pieces inside words, then byte pieces for characters that have none."""
-        begins_character = data & 0xC0 != 0x80
+        begins_character = ~_continues_character(data)
         begins_character[bounds[:-1]] = True
         characters = np.flatnonzero(begins_character)
         lacking = np.zeros(len(data), np.int64)
@@ -98,20 +105,14 @@ class PieceModel:
         yield Edges(1, spelled, self._byte_ids[data[spelled]])
 
     def _word_bounds(self, data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
-        """Positions that no piece can span: the ends of texts, and the starts of runs of spaces."""
-        is_bound, is_space = np.zeros(len(data) + 1, bool), data == ord(" ")
-        is_bound[1:-1] = is_space[1:] & ~is_space[:-1] & self._stays_in_words
+        """Where *words* end: with each text, and between two bytes that no piece has in a row."""
+        is_bound = np.zeros(len(data) + 1, bool)
+        is_bound[1:-1] = ~self._may_join.ravel()[data[:-1].astype(np.uint16) << 8 | data[1:]]
         is_bound[text_bounds] = True
         return np.flatnonzero(is_bound)
 
-    def encode(self, texts: pa.Array, seeds: np.ndarray, alpha: float = ALPHA) -> pa.ListArray:
-        """One segmentation of each text, drawn by its 64-bit seed. Equal words share a lattice."""
-        content = as_bytes(texts)
-        if self._adds_space:
-            spaced = pc.binary_replace_slice(content, 0, 0, b" ")
-            content = pc.if_else(pc.equal(content, b""), content, spaced)
-        data, text_bounds = flat_bytes(content)
-        word_bounds = self._word_bounds(data, text_bounds)
+    def _draw(self, data: np.ndarray, word_bounds: np.ndarray, seeds: np.ndarray, alpha: float):
+        """`Lattice.sample` for consecutive words with a seed each. Equal words share a lattice."""
         words = cut_bytes(data, word_bounds).dictionary_encode()
         distinct, bounds = flat_bytes(words.dictionary)
         edges = list(self._edges(distinct, bounds))
@@ -122,14 +123,33 @@ class PieceModel:
         counts = np.diff(first_segments)[codes]
         ends = lattice.segment_ends[ranges(first_segments[codes], counts)]
         shifts = np.repeat(word_bounds[:-1] - bounds[codes], counts)
-        # Counting positions from the start of each text makes its draws independent of the batch.
-        seeds = seeds.view(np.uint64) - text_bounds[:-1].view(np.uint64) * GOLDEN_GAMMA
-        word_seeds = seeds[owners(np.searchsorted(word_bounds, text_bounds))]
-        drawn = lattice.sample(ends, shifts, np.repeat(word_seeds, counts), len(data))
+        return lattice.sample(ends, shifts, np.repeat(seeds, counts), len(data))
+
+    def encode(self, texts: pa.Array, seeds: np.ndarray, alpha: float = ALPHA) -> pa.ListArray:
+        """One segmentation of each text, drawn by its 64-bit seed.
+
+        A lattice is far larger than its text, so a long text is drawn a stretch of words at a time.
+        """
+        content = as_bytes(texts)
+        if self._adds_space:
+            spaced = pc.binary_replace_slice(content, 0, 0, b" ")
+            content = pc.if_else(pc.equal(content, b""), content, spaced)
+        data, text_bounds = flat_bytes(content)
+        word_bounds = self._word_bounds(data, text_bounds)
+        rows = owners(np.searchsorted(word_bounds, text_bounds))
+
+        drawn = np.empty(len(data), np.int32)
+        cuts = np.flatnonzero(np.diff(word_bounds[:-1] // _STRETCH_BYTES, prepend=-1, append=-1))
+        for first, last in itertools.pairwise(cuts):
+            bounds, own = word_bounds[first : last + 1], rows[first:last]
+            # Counting positions from the start of each text makes its draws its own alone.
+            offsets = (bounds[0] - text_bounds[own]).view(np.uint64) * GOLDEN_GAMMA
+            stretch, streams = slice(bounds[0], bounds[-1]), seeds.view(np.uint64)[own] + offsets
+            drawn[stretch] = self._draw(data[stretch], bounds - bounds[0], streams, alpha)
 
         last_bytes = np.flatnonzero(drawn >= 0)
-        offsets = pa.array(np.searchsorted(last_bytes, text_bounds), pa.int32())
-        return pa.ListArray.from_arrays(offsets, drawn[last_bytes], mask=texts.is_null())
+        starts = pa.array(np.searchsorted(last_bytes, text_bounds), pa.int32())
+        return pa.ListArray.from_arrays(starts, drawn[last_bytes], mask=texts.is_null())
 
     def decode(self, encoded: pa.ListArray) -> pa.BinaryArray:
         """The bytes that each list of ids stands for."""

@@ -7,6 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
+from pubsync.llm import pieces
 from pubsync.llm.jobs import PIECE_MODEL, tokenizer_file
 from pubsync.llm.pieces import PieceModel, with_decoded_text, with_pieces
 from tests.llm.corpus import documents, odd_rows, prose, sorted_rows, table, with_clashing_columns
@@ -56,6 +57,13 @@ def test_any_text_round_trips_alike_alone_and_in_a_batch(model, texts):
     assert model.encode(given_texts[-1:], seeds[-1:]).to_pylist() == encoded[-1:].to_pylist()
 
 
+def test_drawing_in_stretches_changes_nothing(model, monkeypatch):
+    texts, seeds = pa.array([prose(1, words=400), "", prose(2)]), np.arange(3)
+    at_once = model.encode(texts, seeds)
+    monkeypatch.setattr(pieces, "_STRETCH_BYTES", 100)
+    assert model.encode(texts, seeds) == at_once
+
+
 def test_odd_rows_decode_to_themselves_here_and_in_the_library(spark, model_file, library):
     docs = with_clashing_columns(documents(spark, odd_rows()), "piece_ids")
     encoded = with_pieces(docs, model_file)
