@@ -42,7 +42,8 @@ def _shares(rows: np.ndarray, bins: np.ndarray, row_count: int, bin_count: int)
 
 
 def _checksums(texts: pa.Array) -> np.ndarray:
-    return np.fromiter(map(zlib.crc32, as_bytes(texts).to_pylist()), np.int64, len(texts))
+    values = as_bytes(texts).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(zlib.crc32, values), np.int64, len(texts))
 
 
 def _byte_shares(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
