@@ -139,5 +139,8 @@ def write_shards(
     directory = (folder / "directory").write_once(lambda: build_directory(docs, max_bytes, key))
     placed, shards = assign_shards(docs, directory, key), folder / "shards"
     if not shards.exists():
-        shards.write(placed.repartition("shard_id"), partition_by="shard_id")
+        # The ids of one depth are consecutive, so each task gets about one shard.
+        count = directory.count()
+        dealt = placed.repartitionById(count, (F.col("shard_id") % count).cast("int"))
+        shards.write(dealt, partition_by="shard_id")
     return shards.read(placed.schema), directory
