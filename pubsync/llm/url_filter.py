@@ -183,5 +183,5 @@ def judge_urls(pages: DataFrame, index: RuleIndex, default: str = ALLOW) -> Data
         "host": _ascii_lower(F.regexp_extract(url, _HOST_AND_PATH, 1)),
         "path": F.regexp_extract(url, _HOST_AND_PATH, 2),
     }
-    parsed, judge = pages.withColumns(parts), partial(_longest_rules, index, default)
-    return with_computed(parsed, judge, list(parts), "rule string, verdict string")
+    parsed, decide = pages.withColumns(parts), partial(_longest_rules, index, default)
+    return with_computed(parsed, decide, list(parts), "rule string, verdict string")
