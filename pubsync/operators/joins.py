@@ -67,9 +67,7 @@ def crowded_keys(rows: DataFrame, *key: str) -> DataFrame:
 
 
 def _join_crowds_apart(left: DataFrame, right: DataFrame, crowd_join: Join) -> DataFrame:
-    left = materialize(left)
-    right = materialize(having_key_in(right, left, *LISTED_KEY))
-    crowds = crowded_keys(right, *LISTED_KEY).withColumn("_crowded", F.lit(True))
+    crowds = materialize(crowded_keys(right, *LISTED_KEY)).withColumn("_crowded", F.lit(True))
     flagged = (skew_join(side, crowds, LISTED_KEY, "left") for side in (left, right))
     sides = side_by_side(left.sparkSession, *(partial(materialize, side) for side in flagged))
     sparse = (side.where("_crowded IS NULL").drop("_crowded") for side in sides)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pubsync.operators import candidates, changes, matching, selection
-from pubsync.operators.joins import LISTED_KEY, one_row_per_key, skew_join
+from pubsync.operators.joins import LISTED_KEY, having_key_in, one_row_per_key, skew_join
 from pubsync.operators.replies import upload_stage
 from pubsync.policy import DEFAULT_POLICY, Policy
 from pubsync.session import side_by_side
@@ -68,6 +68,14 @@ def track_new_publications(
     return StreamJob(highest, apply, queue.read, folder)
 
 
+def _submissions_of(works: DataFrame, sent: DataFrame, policy: Policy) -> DataFrame:
+    """The submissions that share a key with these few works, stored."""
+    asked = one_row_per_key(works, matching.work_keys(policy.update_keys))
+    listed = one_row_per_key(sent, matching.submission_keys(policy.update_keys), "*")
+    found = having_key_in(listed, asked, *LISTED_KEY)
+    return materialize(found.select(*sent.columns).distinct())
+
+
 def track_media_changes(
     files: DataFrame, tables: Tables, folder: Folder, policy: Policy = DEFAULT_POLICY
 ) -> StreamJob:
@@ -106,7 +114,8 @@ def track_media_changes(
     def apply(batch: DataFrame, batch_id: int) -> None:
         with scratch_table(folder.spark, batch) as arrived, scratch_scope():
             deposits = materialize(skew_join(arrived, works, "record_id"))
-            uploads = changes.stale_file_pairs(deposits, sent, policy, may_be_crowded=crowded)
+            touched = _submissions_of(deposits, sent, policy)
+            uploads = changes.stale_file_pairs(deposits, touched, policy, may_be_crowded=crowded)
             queue.apply(uploads.select(*entry), batch_id)
 
     return StreamJob(first_seen, apply, queue.read, folder)
