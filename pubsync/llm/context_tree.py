@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pubsync.functions import is_true, or_zero
-from pubsync.llm.arrays import byte_windows, flat_bytes, split_words
+from pubsync.llm.arrays import byte_windows, flat_bytes
 from pubsync.llm.counting import BROADCAST_UNITS, Units, count_units, sum_over_documents
 from pubsync.sources.storage import materialize
 
@@ -39,18 +39,23 @@ def _tokens(texts: pa.Array) -> pa.ListArray:
     """The lower-cased words of each text, and then the empty word, which stands for its end."""
     trimmed = pc.ascii_trim_whitespace(pc.ascii_lower(texts.fill_null("")))
     ended = pc.ascii_ltrim_whitespace(pc.binary_join_element_wise(trimmed, " ", ""))
-    return pc.ascii_split_whitespace(ended).cast(pa.list_(pa.binary()))
+    return pc.ascii_split_whitespace(ended)
 
 
-def _grams(depth: int, texts: pa.Array) -> pa.ListArray:
-    """One gram for each byte of the lower-cased words joined by spaces, and one for the end."""
-    words = pc.binary_join(split_words(pc.ascii_lower(texts)), " ")
+def _grams(depth: int, tokens: pa.ListArray) -> pa.ListArray:
+    """One gram for each byte of the words joined by spaces, and one for the end."""
+    words = pc.ascii_rtrim_whitespace(pc.binary_join(tokens, " "))
     data, bounds = flat_bytes(pc.binary_join_element_wise(_BOUNDARY * depth, words, _BOUNDARY, ""))
     straddling = (bounds[1:-1, None] - np.arange(1, depth + 1)).ravel()
     grams = np.delete(byte_windows(data, depth + 1), straddling).view(np.int64)
     return pa.ListArray.from_arrays(bounds - depth * np.arange(len(bounds)), grams)
 
 
+def _grams_and_tokens(depth: int, texts: pa.Array) -> tuple[pa.ListArray, pa.ListArray]:
+    tokens = _tokens(texts)
+    return _grams(depth, tokens), tokens.cast(pa.list_(pa.binary()))
+
+
 def _log_gamma(x: Column) -> Column:
     """Stirling's series, taken six steps further up, where it is good to ten decimal places."""
     z = x + 6
@@ -168,26 +173,21 @@ def score_documents(
         "text",
         is_true(is_training).alias("is_training"),
     )
-    grams, tokens = Units(partial(_grams, depth), "bigint"), Units(_tokens, "binary")
-    by_gram = materialize(gram_probabilities(materialize(count_units(rows, grams)), depth))
-    by_token, train_tokens = _token_probabilities(materialize(count_units(rows, tokens)))
-
-    document = F.struct("doc_id", "text_hash").alias("document")
-    scores = sum_over_documents(rows, grams, by_gram, broadcast_units).select(
-        document, F.col("n_units").alias("n_bytes"), F.col("total").alias("score")
-    )
-    baseline = sum_over_documents(rows, tokens, by_token, broadcast_units).select("*", document)
+    units = Units(partial(_grams_and_tokens, depth), {"gram": "bigint", "token": "binary"})
+    tables = count_units(rows, units)
+    tables["gram"] = materialize(gram_probabilities(tables["gram"], depth))
+    tables["token"], train_tokens = _token_probabilities(tables["token"])
     return (
-        baseline.join(scores, "document")
+        sum_over_documents(rows, units, tables, broadcast_units)
         .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
         .select(
             "doc_id",
-            F.col("n_units").alias("n_tokens"),
-            "n_known",
+            F.col("token.n_units").alias("n_tokens"),
+            "token.n_known",
             F.lit(train_tokens).cast("bigint").alias("train_tokens"),
-            F.col("total").alias("base_score"),
-            "score",
-            "n_bytes",
-            (-F.col("score") * math.log2(10) / F.col("n_bytes")).alias("bits_per_byte"),
+            F.col("token.total").alias("base_score"),
+            F.col("gram.total").alias("score"),
+            F.col("gram.n_units").alias("n_bytes"),
         )
+        .withColumn("bits_per_byte", -F.col("score") * math.log2(10) / F.col("n_bytes"))
     )

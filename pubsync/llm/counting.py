@@ -3,13 +3,15 @@
 The table of units grows with the corpus and stays a distributed table. Only its most frequent
 entries, of bounded number and length, are broadcast. They cover most occurrences, which are summed
 where the text lies; the rare rest goes through a join, so the sums are exact at any size.
+
+Several kinds of units are handled together, so the corpus is read once to count and once to sum.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import cached_property, partial, reduce
 
 import numpy as np
 import pandas as pd
@@ -20,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pubsync.llm.workers import map_partitions
+from pubsync.sources.storage import materialize
 
 BROADCAST_UNITS = 500_000
 DOCUMENT_KEY = ("doc_id", "text_hash")
@@ -31,13 +34,26 @@ _SLICE_BYTES = 2 << 20
 
 @dataclass(frozen=True)
 class Units:
-    """How texts fall into units: ``split`` gives each text a list of at least one unit.
+    """How texts fall into units: for each kind, ``split`` gives each text at least one unit.
 
-    ``sql_type`` is ``bigint`` or ``binary``.
+    ``kinds`` maps the name of each kind to the type of its units, ``bigint`` or ``binary``.
     """
 
-    split: Callable[[pa.Array], pa.ListArray]
-    sql_type: str
+    split: Callable[[pa.Array], Sequence[pa.ListArray]]
+    kinds: Mapping[str, str]
+
+    @property
+    def schema(self) -> str:
+        """A column for each kind. A row about a unit fills that of its own kind alone."""
+        return ", ".join(f"{kind} {sql_type}" for kind, sql_type in self.kinds.items())
+
+    def of(self, texts: pa.Array) -> Iterator[tuple[str, pa.ListArray]]:
+        """Each kind with the units of these texts."""
+        return zip(self.kinds, self.split(texts), strict=True)
+
+    def columns(self, kind: str, values: pa.Array) -> list[pa.Array]:
+        """Units of one kind in the columns of `schema`."""
+        return [values if other == kind else pa.nulls(len(values)) for other in self.kinds]
 
 
 def _tally(units: pa.Array, is_training: bool) -> pa.Table:
@@ -57,27 +73,42 @@ def _merged(tallies: list[pa.Table]) -> pa.Table:
 
 def _count_partition(units: Units, parts: Iterator[list[pa.Array]]) -> Iterator[list[pa.Array]]:
     """Tallies are merged as they pile up, and sent on once merging no longer makes room."""
-    tallies: list[pa.Table] = []
+    piles: dict[str, list[pa.Table]] = {}
+
+    def sent_on(kind: str, tally: pa.Table) -> Iterator[list[pa.Array]]:
+        for values, *counts in (batch.columns for batch in tally.to_batches()):
+            yield [*units.columns(kind, values), *counts]
+
     for texts, training in parts:
         for is_training, chosen in ((True, training), (False, pc.invert(training))):
-            tallies.append(_tally(units.split(texts.filter(chosen)).flatten(), is_training))
-        if sum(map(len, tallies)) > _TALLIES_BEFORE_MERGING:
-            tallies = [_merged(tallies)]
-            if len(tallies[0]) > _TALLIES_BEFORE_MERGING // 2:
-                yield from (batch.columns for batch in tallies.pop().to_batches())
-    if tallies:
-        yield from (batch.columns for batch in _merged(tallies).to_batches())
+            for kind, lists in units.of(texts.filter(chosen)):
+                piles.setdefault(kind, []).append(_tally(lists.flatten(), is_training))
+        for kind in units.kinds:
+            if sum(map(len, piles[kind])) > _TALLIES_BEFORE_MERGING:
+                piles[kind] = [_merged(piles[kind])]
+                if len(piles[kind][0]) > _TALLIES_BEFORE_MERGING // 2:
+                    yield from sent_on(kind, *piles.pop(kind))
+    for kind, tallies in piles.items():
+        yield from sent_on(kind, _merged(tallies))
 
 
-def count_units(docs: DataFrame, units: Units) -> DataFrame:
-    """Each ``unit`` of ``text`` with its number of ``occurrences``.
+def count_units(docs: DataFrame, units: Units) -> dict[str, DataFrame]:
+    """For each kind a stored table of every ``unit`` of ``text`` and its ``occurrences``.
 
     ``trained`` counts those in the rows that the never-null column ``is_training`` marks.
     """
-    schema = f"unit {units.sql_type}, trained bigint, occurrences bigint"
-    count = partial(_count_partition, units)
-    tallies = map_partitions(docs.select("text", "is_training"), count, schema, _SLICE_BYTES)
-    return tallies.groupBy("unit").agg(*(F.sum(n).alias(n) for n in ("trained", "occurrences")))
+    counts = ("trained", "occurrences")
+    tallies = map_partitions(
+        docs.select("text", "is_training"),
+        partial(_count_partition, units),
+        f"{units.schema}, trained bigint, occurrences bigint",
+        _SLICE_BYTES,
+    )
+    stored = materialize(tallies.groupBy(*units.kinds).agg(*(F.sum(n).alias(n) for n in counts)))
+    return {
+        kind: stored.select(F.col(kind).alias("unit"), *counts).where("unit IS NOT NULL")
+        for kind in units.kinds
+    }
 
 
 def _is_frequent(table: DataFrame, most: int) -> Column:
@@ -111,51 +142,82 @@ class _FrequentUnits:
         return places[coded.indices.to_numpy()]
 
 
+def _sums_and_rest(lists: pa.ListArray, table: _FrequentUnits) -> Iterator[tuple]:
+    """Each text's sums over its frequent units, then each of its other units once.
+
+    Both come as the columns: place of the text, unit, occurrences, known ones, total value.
+    """
+    flat, bounds = lists.flatten(), lists.offsets.to_numpy()
+    places = table.find(flat)
+    known = np.add.reduceat(table.known[places], bounds[:-1], dtype=np.int64)
+    values = np.add.reduceat(table.values[places], bounds[:-1])
+    yield np.arange(len(lists)), pa.nulls(len(lists)), np.diff(bounds), known, values
+
+    rare = np.flatnonzero(places < 0)
+    rows, coded = np.searchsorted(bounds, rare, "right") - 1, flat.take(rare).dictionary_encode()
+    uses, times = np.unique(rows << 32 | coded.indices.to_numpy(), return_counts=True)
+    yield uses >> 32, coded.dictionary.take(uses & 0xFFFFFFFF), times, *[pa.nulls(len(uses))] * 2
+
+
 def _sum_partition(units: Units, frequent: Broadcast, parts: Iterator[list[pa.Array]]):
-    """One row with the sums of each document's frequent units, and one row for each other unit."""
-    table = frequent.value
     for ids, hashes, texts in parts:
-        lists = units.split(texts)
-        flat, bounds = lists.flatten(), lists.offsets.to_numpy()
-        places = table.find(flat)
-        known = np.add.reduceat(table.known[places], bounds[:-1], dtype=np.int64)
-        values = np.add.reduceat(table.values[places], bounds[:-1])
-        yield ids, hashes, pa.nulls(len(ids)), np.diff(bounds), known, values
-
-        rare = np.flatnonzero(places < 0)
-        rows = np.searchsorted(bounds, rare, "right") - 1
-        yield ids.take(rows), hashes.take(rows), flat.take(rare), *[pa.nulls(len(rare))] * 3
+        for number, (kind, lists) in enumerate(units.of(texts)):
+            for rows, values, *sums in _sums_and_rest(lists, frequent.value[kind]):
+                owner = ids.take(rows), hashes.take(rows), np.full(len(rows), number)
+                yield *owner, *units.columns(kind, values), *sums
+
+
+def _sums_of_kind(number: int) -> Column:
+    def aggregate(expression: str) -> str:
+        return f"{expression} FILTER (WHERE kind = {number})"
+
+    copies = aggregate("count(total)")
+    known = aggregate("sum(coalesce(n_known, n_units * known))")
+    total = aggregate("sum(coalesce(total, n_units * value))")
+    return F.struct(
+        F.expr(aggregate("max(n_units)")).alias("n_units"),
+        F.expr(f"{known} DIV {copies}").alias("n_known"),
+        F.expr(f"{total} / {copies}").alias("total"),
+    )
 
 
 def sum_over_documents(
-    docs: DataFrame, units: Units, table: DataFrame, broadcast_units: int = BROADCAST_UNITS
+    docs: DataFrame,
+    units: Units,
+    tables: Mapping[str, DataFrame],
+    broadcast_units: int = BROADCAST_UNITS,
 ) -> DataFrame:
-    """For each `DOCUMENT_KEY` its number of ``copies``, ``n_units``, ``n_known`` and ``total``.
+    """For each `DOCUMENT_KEY` its number of ``copies``, and a struct named after each kind.
 
-    ``table`` is the stored result of `count_units` for these documents, with the ``value`` that is
-    summed into ``total``. A unit is known if it occurs in a training row.
+    The struct holds ``n_units``, ``n_known`` and ``total``. ``tables`` are the stored results of
+    `count_units` for these documents, each with the ``value`` that is summed into ``total``. A unit
+    is known if it occurs in a training row. At most ``broadcast_units`` of each kind are broadcast.
     """
-    is_frequent = _is_frequent(table, broadcast_units)
-    entry = ["unit", (F.col("trained") > 0).cast("int").alias("known"), "value"]
-    frequent = _FrequentUnits(table.where(is_frequent).select(entry).toArrow())
+    entry = [(F.col("trained") > 0).cast("int").alias("known"), "value"]
+    frequent, rare = {}, []
+    for kind, table in tables.items():
+        is_frequent = _is_frequent(table, broadcast_units)
+        frequent[kind] = _FrequentUnits(table.where(is_frequent).select("unit", *entry).toArrow())
+        rare.append(table.where(~is_frequent).select(F.col("unit").alias(kind), *entry))
     parts = map_partitions(
         docs.select(*DOCUMENT_KEY, "text"),
         partial(_sum_partition, units, docs.sparkSession.sparkContext.broadcast(frequent)),
-        f"doc_id bigint, text_hash bigint, unit {units.sql_type},"
+        f"doc_id bigint, text_hash bigint, kind tinyint, {units.schema},"
         " n_units bigint, n_known bigint, total double",
         _SLICE_BYTES,
     )
     # The rows of sums match nothing. The salt keeps their null units from meeting in one task.
-    salt = F.when(F.col("unit").isNull(), F.hash(*DOCUMENT_KEY)).otherwise(F.hash("unit"))
-    rare = table.where(~is_frequent).select(*entry, F.hash("unit").alias("salt"))
+    by_unit, by_document = F.hash(*units.kinds), F.hash(*DOCUMENT_KEY)
+    salt = F.when(F.col("total").isNull(), by_unit).otherwise(by_document)
+    parts = parts.withColumn("salt", salt)
+    rest = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), rare)
+    rest = rest.withColumn("salt", by_unit)
+    same_unit = [parts.salt == rest.salt, *(parts[k].eqNullSafe(rest[k]) for k in units.kinds)]
     return (
-        parts.withColumn("salt", salt)
-        .join(rare, ["unit", "salt"], "left")
+        parts.join(rest, same_unit, "left")
         .groupBy(*DOCUMENT_KEY)
         .agg(
-            F.count("n_units").alias("copies"),
-            F.max("n_units").alias("n_units"),
-            F.expr("sum(coalesce(n_known, known)) DIV count(n_units)").alias("n_known"),
-            F.expr("sum(coalesce(total, value)) / count(n_units)").alias("total"),
+            F.expr(f"count(total) DIV {len(units.kinds)}").alias("copies"),
+            *(_sums_of_kind(number).alias(kind) for number, kind in enumerate(units.kinds)),
         )
     )
