@@ -15,6 +15,8 @@ from pubsync.sources.tables import table_path
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
+_MOST_FILES_TO_BROADCAST = 500_000
+
 
 def read_table(spark: SparkSession, folder: str | os.PathLike, name: str) -> DataFrame:
     """The table ``NAME.parquet`` of a corpus folder."""
@@ -45,8 +47,8 @@ def with_stored_position(rows: DataFrame) -> DataFrame:
     """Add each row's ``position`` in the Parquet table it is read from, by file name and row.
 
     Spark reads files in an order of its own, so this is how the order of a sorted table is carried
-    on. The table that is broadcast has one row per file, like Spark's own listing of them. Rows
-    that do not come straight from files get null.
+    on. The files' sizes are broadcast, unless there are so many that the rows must come to them.
+    Rows that do not come straight from files get null.
     """
     try:
         origin = rows.metadataColumn("_metadata")
@@ -55,5 +57,7 @@ def with_stored_position(rows: DataFrame) -> DataFrame:
         return rows.withColumn("position", F.lit(None).cast("bigint"))
     sizes = located.groupBy("file").agg((F.max("index") + 1).alias("size"))
     ends = sizes.withColumn("end", F.sum("size").over(Window.orderBy("file")))
-    placed = located.join(F.broadcast(ends), "file")
+    if len(rows.inputFiles()) <= _MOST_FILES_TO_BROADCAST:
+        ends = F.broadcast(ends)
+    placed = located.join(ends, "file")
     return unpacked(placed.withColumn("position", F.expr("end - size + index")), "position")

@@ -3,12 +3,20 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
+from pubsync.llm import frames
 from pubsync.llm.frames import DOCUMENT_COLUMNS, read_table, with_stored_position
 from pubsync.llm.jobs import PIECE_MODEL, tokenizer_file
 from pubsync.llm.mixing import even_mixture, schedule
 from pubsync.llm.pieces import with_decoded_text
 from pubsync.llm.simhash import find_near_duplicates
-from tests.llm.corpus import documents, odd_rows, sorted_rows, table, with_clashing_columns
+from tests.llm.corpus import (
+    documents,
+    odd_rows,
+    plan_of,
+    sorted_rows,
+    table,
+    with_clashing_columns,
+)
 
 
 def test_every_stage_takes_effect_on_the_sample(spark, sample_dir, tmp_path):
@@ -37,10 +45,16 @@ def test_every_stage_takes_effect_on_the_sample(spark, sample_dir, tmp_path):
     assert corpus_pipeline.run(spark, str(sample_dir), tmp_path).inputFiles() == result.inputFiles()
 
 
-def test_positions_follow_a_sorted_table_across_its_files(spark, tmp_path):
+@pytest.mark.parametrize(("most_files", "broadcasts"), [(9, True), (8, False)])
+def test_positions_follow_a_sorted_table_across_its_files(
+    spark, tmp_path, settings, monkeypatch, most_files, broadcasts
+):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(frames, "_MOST_FILES_TO_BROADCAST", most_files)
     spark.range(0, 50, 1, 3).write.option("maxRecordsPerFile", 7).parquet(str(tmp_path / "sorted"))
     placed = with_stored_position(spark.read.parquet(str(tmp_path / "sorted")))
     assert sorted(placed.collect()) == [(n, n) for n in range(50)]
+    assert ("BroadcastExchange" in plan_of(placed)) == broadcasts
 
 
 @pytest.fixture(scope="module")
