@@ -137,8 +137,11 @@ class _FrequentUnits:
     def find(self, units: pa.Array) -> np.ndarray:
         if pa.types.is_integer(units.type):
             return self._index.get_indexer(units.to_numpy())
+        # The table is looked up among the units, which needs no lasting index of byte strings.
         coded = units.dictionary_encode()
-        places = self._index.get_indexer(coded.dictionary.to_numpy(zero_copy_only=False))
+        codes = pc.index_in(self._units, coded.dictionary).fill_null(-1).to_numpy()
+        places, met = np.full(len(coded.dictionary), -1), np.flatnonzero(codes >= 0)
+        places[codes[met]] = met
         return places[coded.indices.to_numpy()]
 
 
