@@ -4,18 +4,18 @@ After Rinfret, O'Neil and O'Neil, "Bit-Sliced Index Arithmetic" (2001). A block
 attribute as one bitmap per binary digit. Scores are summed with AND, OR and XOR on those bitmaps,
 64 rows to a machine word, and the best rows are picked from the top digit of the sum downwards.
 
-Every group of queries meets every block of the index in a task of bounded size. A task returns
+Every group of queries meets every *band* of index blocks in a *tile* of bounded size. A tile returns
 only its k best rows per query, so neither side is broadcast and no table of pairs is formed.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from pubsync.llm.workers import ship_package
@@ -28,6 +28,8 @@ SCALE = 64
 _LARGEST_SQUARED_LENGTH = 2.0**62
 _INDEX_SCHEMA = "block int, ids array<bigint>, digits int, longest double, slices binary"
 _HIT_COLUMNS = ("query_id", "vec_id", "score")
+_QUERIES_AT_ONCE = 1_024
+_MOST_TASKS = 100_000
 
 
 def quantize(embeddings: DataFrame, scale: float = SCALE) -> DataFrame:
@@ -37,20 +39,25 @@ def quantize(embeddings: DataFrame, scale: float = SCALE) -> DataFrame:
     component, and vectors so long (2^31 once scaled) that a score might not fit in 64 bits. Rows
     that share an id count once, with the least of their vectors.
     """
-    scaled = F.transform("embedding", lambda x: x.cast("double") * scale)
-    squared_length = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x * x)
+
+    def scaled(x: Column) -> Column:
+        return x.cast("double") * scale
+
+    squared_length = F.aggregate("embedding", F.lit(0.0), lambda total, x: total + scaled(x) ** 2)
     usable = embeddings.where(
         F.col("vec_id").isNotNull() & (squared_length < _LARGEST_SQUARED_LENGTH)
     )
-    vector = F.transform(scaled, lambda x: F.floor(x)).alias("vector")
+    vector = F.transform("embedding", lambda x: F.floor(scaled(x))).alias("vector")
     vectors = usable.select(F.col("vec_id").cast("bigint"), vector)
     return first_per_key(vectors, ["vec_id"], ["vector"])
 
 
-def _dealt_into(rows: DataFrame, size: int) -> tuple[Column, int]:
-    """The part of each distinct id, for parts of about ``size`` rows, and the number of parts."""
-    parts = max(math.ceil(rows.count() / size), 1)
-    return F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int"), parts
+def _parts(count: int, size: int) -> int:
+    return max(math.ceil(count / size), 1)
+
+
+def _dealt_into(parts: int) -> Column:
+    return F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int")
 
 
 def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
@@ -101,7 +108,7 @@ def _index_block(rows: pa.Table) -> pa.Table:
 def build_index(vectors: DataFrame, block_rows: int = 4_096) -> DataFrame:
     """The stored index of all rows of `quantize`: one row per block of about ``block_rows``."""
     ship_package(vectors.sparkSession)
-    block, _ = _dealt_into(vectors, block_rows)
+    block = _dealt_into(_parts(vectors.count(), block_rows))
     blocks = vectors.select("vec_id", "vector", block.alias("block")).groupBy("block")
     return materialize(blocks.applyInArrow(_index_block, _INDEX_SCHEMA))
 
@@ -153,16 +160,16 @@ def _top_rows(slices: Iterable[np.ndarray], candidates: np.ndarray, k: int) -> n
     return chosen
 
 
-def _search_block(blocks: pa.Table, queries: pa.Table, k: int) -> pa.Table:
-    if not len(blocks) or not len(queries):
-        return pa.table(dict.fromkeys(_HIT_COLUMNS, np.empty(0, np.int64)))
-    (block,) = blocks.to_pylist()
-    ids, query_ids = np.array(block["ids"], np.int64), queries["vec_id"].to_numpy()
-    shape = (-1, block["digits"], math.ceil(len(ids) / 64))
-    attributes, weights = np.frombuffer(block["slices"], "<u8"), _matrix(queries["vector"])
+def _search_block(
+    block: pa.StructScalar, query_ids: np.ndarray, weights: np.ndarray, k: int
+) -> np.ndarray:
+    """Each query's k best hits in one block, as an array for each of the `_HIT_COLUMNS`."""
+    ids = block["ids"].values.to_numpy()
+    shape = (-1, block["digits"].as_py(), math.ceil(len(ids) / 64))
+    attributes = np.frombuffer(block["slices"].as_buffer(), "<u8").reshape(shape)
     # By Cauchy and Schwarz no score is larger. Partial sums may wrap around without harm.
-    largest = int(block["longest"] * _longest(weights) * 1.001) + 1
-    scores = _sum_scores(attributes.reshape(shape), weights, largest.bit_length() + 1)
+    largest = int(block["longest"].as_py() * _longest(weights) * 1.001) + 1
+    scores = _sum_scores(attributes, weights, largest.bit_length() + 1)
 
     # Rows are in the order of their ids, so their inverted numbers settle ties at the boundary.
     tie_breakers = ~_sliced(np.arange(len(ids)), len(ids).bit_length())
@@ -171,30 +178,75 @@ def _search_block(blocks: pa.Table, queries: pa.Table, k: int) -> pa.Table:
     digits = scores[:, query, row // 64] >> (row % 64).astype(np.uint64) & 1
     raised = (digits << np.arange(len(scores), dtype=np.uint64)[:, None]).sum(axis=0)
     score = (raised - np.uint64(1 << len(scores) - 1)).view(np.int64)
-    return pa.table([query_ids[query], ids[row], score], names=_HIT_COLUMNS)
+    return np.stack([query_ids[query], ids[row], score])
 
 
-def search(index: DataFrame, queries: DataFrame, k: int, group_queries: int = 1_024) -> DataFrame:
+def _best_hits(hits: np.ndarray, k: int) -> np.ndarray:
+    query_ids, ids, scores = hits
+    hits = hits[:, np.lexsort((ids, -scores, query_ids))]
+    places = np.arange(hits.shape[1]) - np.searchsorted(hits[0], hits[0])
+    return hits[:, places < k]
+
+
+def _search_band(blocks: pa.Table, queries: pa.Table, k: int) -> Iterator[np.ndarray]:
+    for rows in np.array_split(np.arange(len(queries)), _parts(len(queries), _QUERIES_AT_ONCE)):
+        asked = queries.take(rows)
+        query_ids, weights = asked["vec_id"].to_numpy(), _matrix(asked["vector"])
+        hits = [_search_block(block, query_ids, weights, k) for block in blocks.to_struct_array()]
+        yield _best_hits(np.hstack(hits), k)
+
+
+def _search_tile(blocks: pa.Table, queries: pa.Table, k: int) -> pa.Table:
+    if not len(blocks) or not len(queries):
+        return pa.table(dict.fromkeys(_HIT_COLUMNS, np.empty(0, np.int64)))
+    return pa.table(list(np.hstack(list(_search_band(blocks, queries, k)))), names=_HIT_COLUMNS)
+
+
+def tiling(
+    blocks: int, queries: int, cores: int, band_blocks: int, group_queries: int
+) -> tuple[int, int]:
+    """The numbers of bands and of groups: as few as the bounds allow, but a tile for each core.
+
+    Each group takes a copy of the compact index, while each band takes a copy of the queries and
+    returns k more hits for each of them. So spare cores are given to groups first.
+    """
+    bands = _parts(blocks, band_blocks)
+    for_cores = min(_parts(cores, bands), _parts(queries, _QUERIES_AT_ONCE))
+    groups = max(_parts(queries, group_queries), for_cores)
+    return max(bands, min(_parts(cores, groups), blocks)), groups
+
+
+def _each_of(count: int) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+
+
+def search(
+    index: DataFrame, queries: DataFrame, k: int, group_queries: int = 8_192, band_blocks: int = 32
+) -> DataFrame:
     """Each query's ``k`` highest inner products: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
     ``queries`` holds rows of `quantize`. The row with the query's own id is no candidate, ties go
     to the smaller id, and a query with fewer than ``k`` candidates gets them all. Vectors of
-    different lengths are compared as if padded with zeros.
+    different lengths are compared as if padded with zeros. A tile holds at most ``band_blocks``
+    blocks and about ``group_queries`` queries; these change the cost but not the result.
     """
-    ship_package(index.sparkSession)
-    group, groups = _dealt_into(queries, group_queries)
-    last_block = index.agg(F.max("block")).first()[0] or 0
-    blocks = index.withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
-    askers = queries.select("vec_id", "vector", group.alias("group")).withColumn(
-        "block", F.explode(F.sequence(F.lit(0), F.lit(last_block)))
-    )
-    hits = (
-        blocks.groupBy("block", "group")
-        .cogroup(askers.groupBy("block", "group"))
-        .applyInArrow(
-            lambda block, asked: _search_block(block, asked, k),
-            ", ".join(f"{name} bigint" for name in _HIT_COLUMNS),
-        )
+    spark = index.sparkSession
+    ship_package(spark)
+    cores = spark.sparkContext.defaultParallelism
+    bands, groups = tiling(index.count(), queries.count(), cores, band_blocks, group_queries)
+    tasks = min(bands * groups, _MOST_TASKS)
+
+    def by_tile(rows: DataFrame, band: Column, group: Column) -> GroupedData:
+        # A tile is far more work than its bytes suggest, so tiles are dealt out, not coalesced.
+        placed = rows.withColumn("band", band).withColumn("group", group)
+        placed = placed.withColumn("task", F.expr(f"int((band * {groups}L + `group`) % {tasks})"))
+        return placed.repartitionById(tasks, "task").groupBy("task", "band", "group")
+
+    blocks = by_tile(index, F.col("block") % bands, _each_of(groups))
+    askers = by_tile(queries.select("vec_id", "vector"), _each_of(bands), _dealt_into(groups))
+    hits = blocks.cogroup(askers).applyInArrow(
+        lambda band, asked: _search_tile(band, asked, k),
+        ", ".join(f"{name} bigint" for name in _HIT_COLUMNS),
     )
     best = top_per_key(hits, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
     return best.select("query_id", "rank", "vec_id", "score")

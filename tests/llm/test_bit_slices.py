@@ -3,8 +3,9 @@ import random
 
 import pytest
 
-from pubsync.llm.bit_slices import build_index, quantize, search
+from pubsync.llm.bit_slices import build_index, quantize, search, tiling
 from tests.llm.corpus import sorted_rows, table, with_clashing_columns
+from tests.metrics import Measured
 
 EMBEDDINGS, VECTORS = "vec_id bigint, embedding array<float>", "vec_id bigint, vector array<bigint>"
 
@@ -32,6 +33,27 @@ def test_agrees_with_a_full_scan_across_blocks_and_ties(spark, largest):
     assert sorted_rows(found) == sorted_rows(scan(vectors, range(-100, 400, 20), 7))
 
 
+def test_queries_and_hits_move_once_per_band_not_per_block(spark):
+    draw, k = random.Random(0), 5
+    vectors = {vec_id: [draw.randint(-2, 2) for _ in range(4)] for vec_id in range(2_000)}
+    rows, asked = table(spark, vectors.items(), VECTORS), range(0, 2_000, 20)
+    index = build_index(rows, block_rows=10)
+    found = search(index, rows.where("vec_id % 20 = 0"), k)
+    with Measured(spark) as measured:
+        assert sorted_rows(found) == sorted_rows(scan(vectors, asked, k))
+    blocks, cores = index.count(), spark.sparkContext.defaultParallelism
+    bands, groups = tiling(blocks, len(asked), cores, 32, 8_192)
+    assert measured.rows_shuffled <= groups * blocks + bands * len(asked) * (1 + k)
+
+
+@pytest.mark.parametrize(
+    ("blocks", "queries", "bands_and_groups"),
+    [(0, 0, (1, 1)), (3, 9, (3, 1)), (20, 9, (8, 1)), (20, 9_000, (1, 8)), (640, 10**5, (20, 13))],
+)
+def test_tiles_are_bounded_and_keep_eight_cores_busy(blocks, queries, bands_and_groups):
+    assert tiling(blocks, queries, 8, band_blocks=32, group_queries=8_192) == bands_and_groups
+
+
 def test_odd_rows_and_fewer_candidates_than_wanted(spark):
     embeddings = [
         (0, [0.5, -0.01]),
@@ -48,7 +70,7 @@ def test_odd_rows_and_fewer_candidates_than_wanted(spark):
     ]
     vectors = quantize(with_clashing_columns(table(spark, embeddings, EMBEDDINGS), "vector"))
     assert sorted_rows(vectors) == [(0, [32, -1]), (1, [64, 64]), (2, [])]
-    rows = with_clashing_columns(vectors, "block", "group")
+    rows = with_clashing_columns(vectors, "block", "group", "band", "task")
     found = search(build_index(rows), rows.where("vec_id = 0"), 20)
     assert sorted_rows(found) == [(0, 1, 1, 1984), (0, 2, 2, 0)]
 
