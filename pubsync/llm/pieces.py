@@ -27,6 +27,7 @@ from pubsync.llm.lattice import Edges, Lattice
 from pubsync.llm.workers import with_computed
 
 ALPHA = 0.5
+LONGEST_WORD = 8_192
 
 _STRETCH_BYTES = 3 << 19
 _SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
@@ -105,10 +106,19 @@ class PieceModel:
         yield Edges(1, spelled, self._byte_ids[data[spelled]])
 
     def _word_bounds(self, data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
-        """Where *words* end: with each text, and between two bytes that no piece has in a row."""
+        """Where *words* end: with each text, and between two bytes that no piece has in a row.
+
+        A word's lattice is held whole and filtered byte by byte, so a word also ends after
+        `LONGEST_WORD` characters.
+        """
         is_bound = np.zeros(len(data) + 1, bool)
         is_bound[1:-1] = ~self._may_join.ravel()[data[:-1].astype(np.uint16) << 8 | data[1:]]
         is_bound[text_bounds] = True
+        bounds = np.flatnonzero(is_bound)
+        for word in np.flatnonzero(np.diff(bounds) > LONGEST_WORD):
+            start, stop = bounds[word : word + 2]
+            characters = np.flatnonzero(~_continues_character(data[start:stop]))
+            is_bound[start + characters[::LONGEST_WORD]] = True
         return np.flatnonzero(is_bound)
 
     def _draw(self, data: np.ndarray, word_bounds: np.ndarray, seeds: np.ndarray, alpha: float):
@@ -180,6 +190,9 @@ def with_pieces(
     retry or under another partitioning; give each epoch its own seed. Repeated rows get the same
     pieces, and a null key is a key like any other. An empty text has an empty list of pieces. A
     null text has a null list, which counts 0 pieces and decodes to null.
+
+    A text of any length is encoded whole. In an unbroken run, such as padding or a gene sequence,
+    a piece is made to end every `LONGEST_WORD` characters; the draw is exact between those ends.
     """
     model = docs.sparkSession.sparkContext.broadcast(PieceModel(model_file))
 

@@ -1,3 +1,4 @@
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -64,6 +65,19 @@ def test_drawing_in_stretches_changes_nothing(model, monkeypatch):
     assert model.encode(texts, seeds) == at_once
 
 
+@pytest.mark.parametrize("repeated", [" ", "-", "ta", "\N{EM DASH}"])
+def test_a_very_long_unbroken_run_is_encoded_whole_in_little_memory(model, library, repeated):
+    text = repeated * 1_000_000
+    tracemalloc.start()
+    encoded = model.encode(pa.array(["first", text]), np.array([0, 1]))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 30 * len(text.encode())
+    assert library.decode(encoded[1].as_py()) == text
+    assert not any(map(library.is_byte, encoded[1].values.unique().to_pylist()))
+    assert model.encode(pa.array([text]), np.array([1])) == encoded[1:]
+
+
 def test_odd_rows_decode_to_themselves_here_and_in_the_library(spark, model_file, library):
     docs = with_clashing_columns(documents(spark, odd_rows()), "piece_ids")
     encoded = with_pieces(docs, model_file)
