@@ -27,7 +27,7 @@ from pubsync.functions import is_true, or_zero
 from pubsync.llm.frames import literal_table, packed, unpacked
 from pubsync.sources.storage import materialize
 
-# Bounds the two tables that are broadcast: the sources, and the slots of one period.
+# Bounds the number of sources, and a period that is longer than the mix itself.
 LONGEST_PERIOD = 100_000
 
 _SCHEDULE_COLUMNS = ("target_share", "block", "release", "deadline", "slot", "position", "in_mix")
@@ -52,7 +52,7 @@ class Mixture:
         exact = {s: Fraction(str(self.weights[s])) for s in sources if self.weights[s] > 0}
         total = sum(exact.values())
         period = math.lcm(*((weight / total).denominator for weight in exact.values()))
-        if period > LONGEST_PERIOD:
+        if period > max(LONGEST_PERIOD, self.slots or 0):
             raise ValueError(f"round the weights to multiples of 1/{LONGEST_PERIOD} of their sum")
         return {source: int(weight / total * period) for source, weight in exact.items()}
 
@@ -61,7 +61,7 @@ def even_mixture(docs: DataFrame, keep: float = 0.8, block_docs: int = 4) -> Mix
     """The most even mixture that uses the share ``keep`` of the blocks and repeats no document.
 
     Small sources are used up and all larger ones get one common weight, as in Chung et al.,
-    "UniMax" (2023). Weights are rounded down to whole blocks per period, but not below one.
+    "UniMax" (2023). A source's weight is exactly the number of its blocks in the mix.
     """
     room = LONGEST_PERIOD // 2
     sizes = docs.groupBy("source").count().limit(room + 1).collect()
@@ -76,9 +76,8 @@ def even_mixture(docs: DataFrame, keep: float = 0.8, block_docs: int = 4) -> Mix
 
     levels = range(min(blocks.values()), max(blocks.values()))
     level = levels.start + bisect.bisect_left(levels, keep * sum(blocks.values()), key=used)
-    periods = math.ceil(used(level) / room)
-    weights = {source: max(min(count, level) // periods, 1) for source, count in blocks.items()}
-    return Mixture(weights, block_docs, periods * sum(weights.values()))
+    quotas = {source: min(count, level) for source, count in blocks.items()}
+    return Mixture(quotas, block_docs, sum(quotas.values()))
 
 
 def earliest_deadline_first(weights: Sequence[int]) -> Iterator[int]:

@@ -6,7 +6,6 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from pubsync.llm import mixing
 from pubsync.llm.mixing import Mixture, earliest_deadline_first, even_mixture, mix, schedule
 from tests.llm.corpus import (
     DOCUMENTS,
@@ -71,14 +70,19 @@ def test_a_source_that_runs_out_leaves_its_slots_empty(spark):
     assert "".join(row.source for row in mixed.collect()) == "abcacacac"
 
 
-def test_an_even_mixture_cuts_only_the_largest_sources(spark, monkeypatch):
+def test_an_even_mixture_cuts_only_the_largest_sources(spark):
     docs = sized(spark, {"hot": 600, "large": 299, "small": 100, None: 1})
     wanted = {"hot": 400, "large": 299, "small": 100, None: 1}
     assert even_mixture(docs, keep=0.8, block_docs=1) == Mixture(wanted, 1, 800)
     assert even_mixture(sized(spark, {"a": 40, "b": 40})) == Mixture({"a": 10, "b": 10}, 4, 20)
-    monkeypatch.setattr(mixing, "LONGEST_PERIOD", 160)
-    rounded = {"hot": 40, "large": 29, "small": 10, None: 1}
-    assert even_mixture(docs, keep=0.8, block_docs=1) == Mixture(rounded, 1, 800)
+
+
+def test_small_sources_stay_whole_in_a_long_mix(spark):
+    source = "if(id < 95000, string(id % 1000), 'hot') AS source"
+    docs = spark.range(150_001).selectExpr("id AS doc_id", "'text' AS text", source)
+    mixture = even_mixture(docs, keep=0.8, block_docs=1)
+    quotas = {"hot": 25_001} | {str(n): 95 for n in range(1000)}
+    assert mixture.blocks_per_period() == quotas and mixture.slots >= 0.8 * 150_001
 
 
 def test_odd_rows_and_other_columns_come_through(spark):
