@@ -6,16 +6,15 @@ ceiling((j + 1) / w). Each slot goes to the released block with the earliest dea
 slots a source has then had w * t blocks, give or take less than one.
 
 With whole-number weights the schedule repeats after their sum. One period follows from the weights
-alone and enters the plan as a constant; a document's slot follows from its rank in its source.
-Everything that touches documents is built from Spark's own functions.
+alone, and a document's slot from its rank in its source. Both are built from Spark's own functions;
+only the weights, one for each source, are held in Python.
 """
 
 from __future__ import annotations
 
 import bisect
-import heapq
 import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -27,8 +26,11 @@ from pubsync.functions import is_true, or_zero
 from pubsync.llm.frames import literal_table, packed, unpacked
 from pubsync.sources.storage import materialize
 
-# Bounds the number of sources, and a period that is longer than the mix itself.
-LONGEST_PERIOD = 100_000
+# One task resolves a span of 2 ** _SPAN_BITS slots. The schedule is the same for any value.
+_SPAN_BITS = 14
+
+# A block's number times the period must fit the 38 digits of Spark's decimals.
+_PERIOD_DIGITS = 26
 
 _SCHEDULE_COLUMNS = ("target_share", "block", "release", "deadline", "slot", "position", "in_mix")
 
@@ -52,8 +54,8 @@ class Mixture:
         exact = {s: Fraction(str(self.weights[s])) for s in sources if self.weights[s] > 0}
         total = sum(exact.values())
         period = math.lcm(*((weight / total).denominator for weight in exact.values()))
-        if period > max(LONGEST_PERIOD, self.slots or 0):
-            raise ValueError(f"round the weights to multiples of 1/{LONGEST_PERIOD} of their sum")
+        if period >= 10**_PERIOD_DIGITS:
+            raise ValueError(f"the weights' proportions need over {_PERIOD_DIGITS} digits")
         return {source: int(weight / total * period) for source, weight in exact.items()}
 
 
@@ -63,10 +65,7 @@ def even_mixture(docs: DataFrame, keep: float = 0.8, block_docs: int = 4) -> Mix
     Small sources are used up and all larger ones get one common weight, as in Chung et al.,
     "UniMax" (2023). A source's weight is exactly the number of its blocks in the mix.
     """
-    room = LONGEST_PERIOD // 2
-    sizes = docs.groupBy("source").count().limit(room + 1).collect()
-    if len(sizes) > room:
-        raise InvalidInput(f"there are over {room} sources; group them before mixing")
+    sizes = docs.groupBy("source").count().collect()
     blocks = {source: max(size // block_docs, 1) for source, size in sizes}
     if not blocks:
         return Mixture({}, block_docs, 0)
@@ -80,19 +79,129 @@ def even_mixture(docs: DataFrame, keep: float = 0.8, block_docs: int = 4) -> Mix
     return Mixture(quotas, block_docs, sum(quotas.values()))
 
 
-def earliest_deadline_first(weights: Sequence[int]) -> Iterator[int]:
-    """For each slot of one period, the index of the weight that gets it; ties go to the first."""
-    period, served = sum(weights), [0] * len(weights)
-    unreleased, released = [(0, lane) for lane in range(len(weights))], []
-    for slot in range(period):
-        while unreleased and unreleased[0][0] <= slot:
-            _, lane = heapq.heappop(unreleased)
-            deadline = math.ceil(Fraction((served[lane] + 1) * period, weights[lane]))
-            heapq.heappush(released, (deadline, lane))
-        _, lane = heapq.heappop(released)
-        served[lane] += 1
-        heapq.heappush(unreleased, (served[lane] * period // weights[lane], lane))
-        yield lane
+def _each_block(lanes: DataFrame) -> DataFrame:
+    """One row for each ``block`` of a lane's ``blocks``; many tasks spell out a long lane."""
+    span = 1 << _SPAN_BITS
+    return (
+        lanes.withColumn("first", F.expr(f"explode(sequence(0L, blocks - 1, {span}L))"))
+        .repartition("lane", "first")
+        .withColumn("block", F.expr(f"explode(sequence(first, least(first + {span}, blocks) - 1))"))
+        .drop("first", "blocks")
+    )
+
+
+def _release(block: str, period: int) -> Column:
+    return F.expr(f"({block}) * {period}BD DIV weight")
+
+
+def _deadline(block: str, period: int) -> Column:
+    return F.expr(f"(({block} + 1) * {period}BD + weight - 1) DIV weight")
+
+
+def _with_total(rows: DataFrame, *order: str) -> DataFrame:
+    """Add the running ``total`` of ``amount`` in each ``node``, in an ``order`` led by a slot.
+
+    Each span of slots is summed on its own, and only the spans' sums meet in one task.
+    """
+    rows = materialize(rows).withColumn("span", F.shiftright(order[0], _SPAN_BITS))
+    sums = rows.groupBy("node", "span").agg(F.sum("amount").alias("sum"))
+    before = F.sum("sum").over(Window.partitionBy("node").orderBy("span")) - F.col("sum")
+    within = F.sum("amount").over(Window.partitionBy("node", "span").orderBy(*order))
+    return (
+        rows.join(sums.select("node", "span", before.alias("before")), ["node", "span"])
+        .withColumn("total", F.col("before") + within)
+        .drop("span", "before")
+    )
+
+
+def _contest(blocks: DataFrame, at: str, level: int, contends: Column) -> DataFrame:
+    """Mark who ``wins`` half of each stretch of 2 ** (level + 1) slots: its most urgent contenders.
+
+    A block belongs to the stretch that holds the slot in its column ``at``.
+    """
+    blocks = blocks.withColumns(
+        {"node": F.shiftright(at, level + 1), "amount": contends.cast("int")}
+    )
+    if level < _SPAN_BITS:
+        urgency = Window.partitionBy("span", "node").orderBy("deadline", "lane")
+        blocks = blocks.withColumn("total", F.sum("amount").over(urgency))
+    else:
+        blocks = _with_total(blocks, "deadline", "lane")
+    wins = (F.col("amount") == 1) & (F.col("total") <= 1 << level)
+    return blocks.withColumn("wins", wins).drop("node", "amount", "total")
+
+
+def _by_span(blocks: DataFrame, at: str) -> DataFrame:
+    return blocks.withColumn("span", F.shiftright(at, _SPAN_BITS)).repartition("span")
+
+
+def earliest_deadline_first(blocks: DataFrame, slots: int) -> DataFrame:
+    """Add the ``slot`` of each block, given its ``release``, ``deadline`` and ``lane``.
+
+    Each slot goes to the released block with the earliest deadline; ties go to the lowest lane. All
+    blocks must be served within ``slots`` slots.
+
+    This is the method of Dekel and Sahni, "Binary Trees and Parallel Scheduling Algorithms" (1983).
+    Going up through stretches of 1, 2, 4, ... slots, bit k of ``fits`` says whether a block would
+    be served in the stretch of 2 ** k slots that releases it, were nothing left over from earlier
+    ones. Going down, the blocks served in a stretch are divided between its halves: the first takes
+    the most urgent of those that fit it or were released before it.
+    """
+    columns, levels = blocks.columns, (slots - 1).bit_length()
+    release, fits, slot, wins = map(F.col, ("release", "fits", "slot", "wins"))
+
+    urgency = Window.partitionBy("span", "release").orderBy("deadline", "lane")
+    first = F.row_number().over(urgency) == 1
+    blocks = _by_span(blocks, "release").withColumn("fits", first.cast("bigint"))
+    for level in range(levels):
+        early, fitted = F.getbit(release, F.lit(level)) == 0, F.getbit(fits, F.lit(level)) == 1
+        # What the first half leaves over contends with what fits the second.
+        blocks = _contest(blocks, "release", level, early != fitted)
+        bit = F.when(wins | (early & fitted), 2 << level).otherwise(0)
+        blocks = blocks.withColumn("fits", fits + bit)
+
+    blocks = blocks.withColumn("slot", F.lit(0).cast("bigint"))
+    for level in reversed(range(levels)):
+        if level == min(levels, _SPAN_BITS) - 1:
+            blocks = _by_span(blocks, "slot")
+        middle, fitted = slot + (1 << level), F.getbit(fits, F.lit(level)) == 1
+        blocks = _contest(blocks, "slot", level, (release < slot) | ((release < middle) & fitted))
+        blocks = blocks.withColumn("slot", F.when(wins, slot).otherwise(middle))
+    return blocks.select(*columns, "slot")
+
+
+def _turns(lanes: DataFrame, weights: Collection[int], horizon: int) -> DataFrame:
+    """The ``offset`` in the period of each ``turn`` that a lane has before the slot ``horizon``."""
+    period = sum(weights)
+    released = F.expr(f"({horizon}BD * weight + {period}BD - 1) DIV {period}BD")
+    blocks = _each_block(lanes.select("lane", "weight", released.alias("blocks"))).select(
+        "lane",
+        F.col("block").alias("turn"),
+        _release("block", period).alias("release"),
+        _deadline("block", period).alias("deadline"),
+    )
+    slots = sum(math.ceil(Fraction(horizon * weight, period)) for weight in weights)
+    served = earliest_deadline_first(blocks, slots).where(F.col("slot") < horizon)
+    return materialize(served.selectExpr("lane", "turn", "slot AS offset"))
+
+
+def _block_slots(
+    rows: DataFrame, lanes: DataFrame, weights: Collection[int], size: int
+) -> DataFrame:
+    """The ``slot`` of each ``block`` of each ``lane`` that has rows and a weight."""
+    period = sum(weights)
+    sizes = rows.where("weight IS NOT NULL").groupBy("lane", "weight").count()
+    sizes = materialize(sizes.withColumn("blocks", F.expr(f"(count + {size:d} - 1) DIV {size:d}")))
+    [end] = sizes.select(F.max(_deadline("blocks - 1", period))).first()
+    if end is None:
+        return literal_table(rows.sparkSession, [], "lane int, block bigint, slot bigint")
+    return (
+        _each_block(sizes)
+        .withColumn("turn", F.expr("bigint(block % weight)"))
+        .join(_turns(lanes, weights, min(end, period)), ["lane", "turn"])
+        .withColumn("slot", F.expr(f"bigint((block DIV weight) * {period}BD) + offset"))
+        .select("lane", "block", "slot")
+    )
 
 
 def _with_rank(rows: DataFrame) -> DataFrame:
@@ -125,27 +234,19 @@ def _scheduled(rows: DataFrame, mixture: Mixture) -> DataFrame:
     lanes = literal_table(
         spark,
         ((lane, *entry) for lane, entry in enumerate(weights.items(), start=1)),
-        "lane int, name string, weight bigint",
-    )
-    order = " ".join(str(lane + 1) for lane in earliest_deadline_first(list(weights.values())))
-    turns = (
-        spark.range(0, 1, 1, 1)
-        .select(F.posexplode(F.split(F.lit(order or None).cast("string"), " ")))
-        .selectExpr("pos AS offset", "int(col) AS lane")
-        .withColumn("turn", F.row_number().over(Window.partitionBy("lane").orderBy("offset")) - 1)
+        f"lane int, name string, weight decimal({len(str(period))}, 0)",
     )
+    lanes = materialize(lanes)
 
     rows = rows.join(F.broadcast(lanes), F.col("row.source").eqNullSafe(lanes.name), "left")
     ranked = _with_rank(rows.withColumn("lane", or_zero("lane")))
     in_time = F.col("slot").isNotNull() if mixture.slots is None else F.col("slot") < mixture.slots
     return (
         ranked.withColumn("block", F.expr(f"rank DIV {size:d}"))
-        .withColumn("turn", F.col("block") % F.col("weight"))
-        .join(F.broadcast(turns), ["lane", "turn"], "left")
-        .withColumn("target_share", F.try_divide("weight", F.lit(period)))
-        .withColumn("release", F.expr(f"block * {period} DIV weight"))
-        .withColumn("deadline", F.expr(f"((block + 1) * {period} + weight - 1) DIV weight"))
-        .withColumn("slot", F.expr(f"(block DIV weight) * {period} + offset"))
+        .join(_block_slots(rows, lanes, weights.values(), size), ["lane", "block"], "left")
+        .withColumn("target_share", F.try_divide("weight", F.lit(float(period))))
+        .withColumn("release", _release("block", period))
+        .withColumn("deadline", _deadline("block", period))
         .withColumn("position", F.col("slot") * size + F.col("rank") % size)
         .withColumn("in_mix", is_true(in_time))
     )

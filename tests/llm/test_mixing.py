@@ -1,11 +1,15 @@
+import math
 import re
 from collections import Counter
 from fractions import Fraction
+from itertools import islice
+from random import Random
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from pubsync.llm import mixing
 from pubsync.llm.mixing import Mixture, earliest_deadline_first, even_mixture, mix, schedule
 from tests.llm.corpus import (
     DOCUMENTS,
@@ -31,13 +35,71 @@ def largest_lag(order, weights):
     return lag
 
 
+def slot_by_slot(weights):
+    period, served = sum(weights), [0] * len(weights)
+    for slot in range(period):
+        _, lane = min(
+            (math.ceil(Fraction((served[lane] + 1) * period, weight)), lane)
+            for lane, weight in enumerate(weights)
+            if served[lane] * period // weight <= slot
+        )
+        served[lane] += 1
+        yield lane
+
+
+def one_period(spark, weights):
+    sizes = {f"{lane:03d}": weight for lane, weight in enumerate(weights)}
+    rows = schedule(sized(spark, sizes), Mixture(sizes, 1)).collect()
+    assert sorted(row.slot for row in rows) == list(range(sum(weights)))
+    return [int(row.source) for row in sorted(rows, key=lambda row: row.slot)]
+
+
 @given(st.lists(st.integers(1, 30), min_size=1, max_size=8))
 def test_no_source_is_ever_a_whole_block_off(weights):
-    assert largest_lag(earliest_deadline_first(weights), dict(enumerate(weights))) < 1
+    assert largest_lag(slot_by_slot(weights), dict(enumerate(weights))) < 1
+
+
+def test_many_periods_in_a_row_are_served_as_if_slot_by_slot(spark):
+    random, blocks, cases = Random(0), [], []
+    for _ in range(300):
+        weights = [random.randint(1, 30) for _ in range(random.randint(1, 8))]
+        start, period = len(blocks), sum(weights)
+        cases.append((start, weights))
+        blocks += [
+            (lane, start + j * period // w, start + math.ceil(Fraction((j + 1) * period, w)))
+            for lane, w in enumerate(weights)
+            for j in range(w)
+        ]
+    windows = table(spark, blocks, "lane int, release bigint, deadline bigint")
+    lanes = dict(earliest_deadline_first(windows, len(blocks)).select("slot", "lane").collect())
+    for start, weights in cases:
+        order = [lanes[start + slot] for slot in range(sum(weights))]
+        assert order == list(slot_by_slot(weights))
+        assert largest_lag(order, dict(enumerate(weights))) < 1
+
+
+def test_release_times_hold_back_a_heavy_source(spark):
+    assert one_period(spark, [4, 1, 1, 1, 1]) == [0, 1, 0, 2, 0, 3, 0, 4]
+
+
+def test_blocks_wait_across_spans(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "_SPAN_BITS", 4)
+    weights = [1, 47, 2, 3, 1, 19, 1, 5, 2, 1, 29, 1, 1]
+    assert one_period(spark, weights) == list(slot_by_slot(weights))
+
+
+def test_fine_weights_are_followed_without_rounding(spark):
+    weights = {"a": 0.1234567, "b": 0.5, "c": 1 / 3}
+    mixture = Mixture(weights, 1, 50)
+    mixed = mix(sized(spark, dict.fromkeys(weights, 30)), mixture)
+    wanted = islice(slot_by_slot(list(mixture.blocks_per_period().values())), 50)
+    assert [row.source for row in mixed.collect()] == ["abc"[lane] for lane in wanted]
 
 
-def test_release_times_hold_back_a_heavy_source():
-    assert list(earliest_deadline_first([4, 1, 1, 1, 1])) == [0, 1, 0, 2, 0, 3, 0, 4]
+def test_very_many_sources(spark):
+    docs = spark.range(50_001).selectExpr("id AS doc_id", "'text' AS text", "string(id) AS source")
+    slots = schedule(docs, even_mixture(docs)).where("in_mix").select("slot").collect()
+    assert sorted(slot for (slot,) in slots) == list(range(50_001))
 
 
 def test_blocks_fill_every_slot_inside_their_windows(spark):
@@ -83,6 +145,8 @@ def test_small_sources_stay_whole_in_a_long_mix(spark):
     mixture = even_mixture(docs, keep=0.8, block_docs=1)
     quotas = {"hot": 25_001} | {str(n): 95 for n in range(1000)}
     assert mixture.blocks_per_period() == quotas and mixture.slots >= 0.8 * 150_001
+    kept = schedule(docs, mixture).where("in_mix AND release <= slot AND slot < deadline")
+    assert dict(kept.groupBy("source").count().collect()) == quotas
 
 
 def test_odd_rows_and_other_columns_come_through(spark):
@@ -98,7 +162,7 @@ def test_an_empty_table(spark):
     assert schedule(docs, even_mixture(docs)).isEmpty() and mix(docs, even_mixture(docs)).isEmpty()
 
 
-@pytest.mark.parametrize("weights", [{"a": -1}, {"a": 0.1234567, "b": 0.5}])
+@pytest.mark.parametrize("weights", [{"a": -1}, {"a": 1e-30, "b": 0.5}])
 def test_unusable_weights_are_refused(weights):
     with pytest.raises(ValueError):
         Mixture(weights).blocks_per_period()
