@@ -60,21 +60,22 @@ class Mixture:
 
 
 def even_mixture(docs: DataFrame, keep: float = 0.8, block_docs: int = 4) -> Mixture:
-    """The most even mixture that uses the share ``keep`` of the blocks and repeats no document.
+    """The most even mixture that uses at least the share ``keep`` of the documents, each once.
 
     Small sources are used up and all larger ones get one common weight, as in Chung et al.,
-    "UniMax" (2023). A source's weight is exactly the number of its blocks in the mix.
+    "UniMax" (2023). A source's weight is exactly the number of its blocks in the mix, of which the
+    last may be short.
     """
-    sizes = docs.groupBy("source").count().collect()
-    blocks = {source: max(size // block_docs, 1) for source, size in sizes}
+    sizes = dict(docs.groupBy("source").count().collect())
+    blocks = {source: math.ceil(Fraction(size, block_docs)) for source, size in sizes.items()}
     if not blocks:
         return Mixture({}, block_docs, 0)
 
     def used(level: int) -> int:
-        return sum(min(count, level) for count in blocks.values())
+        return sum(min(size, level * block_docs) for size in sizes.values())
 
     levels = range(min(blocks.values()), max(blocks.values()))
-    level = levels.start + bisect.bisect_left(levels, keep * sum(blocks.values()), key=used)
+    level = levels.start + bisect.bisect_left(levels, keep * sum(sizes.values()), key=used)
     quotas = {source: min(count, level) for source, count in blocks.items()}
     return Mixture(quotas, block_docs, sum(quotas.values()))
 
@@ -188,20 +189,24 @@ def _turns(lanes: DataFrame, weights: Collection[int], horizon: int) -> DataFram
 def _block_slots(
     rows: DataFrame, lanes: DataFrame, weights: Collection[int], size: int
 ) -> DataFrame:
-    """The ``slot`` of each ``block`` of each ``lane`` that has rows and a weight."""
+    """The ``slot`` and first ``position`` of each ``block`` of each ``lane`` with a weight."""
     period = sum(weights)
     sizes = rows.where("weight IS NOT NULL").groupBy("lane", "weight").count()
     sizes = materialize(sizes.withColumn("blocks", F.expr(f"(count + {size:d} - 1) DIV {size:d}")))
     [end] = sizes.select(F.max(_deadline("blocks - 1", period))).first()
     if end is None:
-        return literal_table(rows.sparkSession, [], "lane int, block bigint, slot bigint")
-    return (
+        schema = "lane int, block bigint, slot bigint, position bigint"
+        return literal_table(rows.sparkSession, [], schema)
+    held = F.least(F.lit(size), F.col("count") - F.col("block") * size)
+    blocks = (
         _each_block(sizes)
         .withColumn("turn", F.expr("bigint(block % weight)"))
         .join(_turns(lanes, weights, min(end, period)), ["lane", "turn"])
         .withColumn("slot", F.expr(f"bigint((block DIV weight) * {period}BD) + offset"))
-        .select("lane", "block", "slot")
+        .select("lane", "block", "slot", held.alias("amount"), F.lit(0).alias("node"))
     )
+    placed = _with_total(blocks, "slot")
+    return materialize(placed.selectExpr("lane", "block", "slot", "total - amount AS position"))
 
 
 def _with_rank(rows: DataFrame) -> DataFrame:
@@ -247,7 +252,7 @@ def _scheduled(rows: DataFrame, mixture: Mixture) -> DataFrame:
         .withColumn("target_share", F.try_divide("weight", F.lit(float(period))))
         .withColumn("release", _release("block", period))
         .withColumn("deadline", _deadline("block", period))
-        .withColumn("position", F.col("slot") * size + F.col("rank") % size)
+        .withColumn("position", F.col("position") + F.col("rank") % size)
         .withColumn("in_mix", is_true(in_time))
     )
 
@@ -258,6 +263,7 @@ def schedule(docs: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:
     The columns are ``doc_id``, ``source``, the source's ``target_share``, the document's ``block``
     in it, the block's ``release``, ``deadline`` and ``slot``, a unique ``position``, and
     ``in_mix``, true if the slot comes before the mixture's end. ``seed`` shuffles each source.
+    Positions count documents from 0, with no gap after a short block or an empty slot.
 
     A source that runs out leaves its slots empty, so the others keep their proportions. A source
     without a positive weight gets null slots and is not in the mix. The null source is a source

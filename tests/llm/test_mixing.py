@@ -149,6 +149,18 @@ def test_small_sources_stay_whole_in_a_long_mix(spark):
     assert dict(kept.groupBy("source").count().collect()) == quotas
 
 
+def test_a_used_up_source_keeps_its_short_last_block(spark):
+    docs = sized(spark, {"a": 7, "b": 50, "c": 50, None: 1})
+    rows = schedule(docs, even_mixture(docs, keep=1)).where("in_mix").orderBy("position").collect()
+    assert [row.position for row in rows] == list(range(108))
+    assert [row.slot for row in rows] == sorted(row.slot for row in rows)
+
+
+def test_short_blocks_do_not_lower_the_kept_share(spark):
+    docs = sized(spark, {"hot": 400} | {str(n): 1 for n in range(100)})
+    assert even_mixture(docs, keep=0.8).weights["hot"] * 4 + 100 == 400
+
+
 def test_odd_rows_and_other_columns_come_through(spark):
     docs = with_clashing_columns(documents(spark, odd_rows()), "slot", "lane", "draw")
     mixture = even_mixture(docs, keep=1, block_docs=1)

@@ -67,7 +67,7 @@ def unlabelled(spark, tmp_path_factory):
 # The odd rows hold five blank texts and one row three times, in sources of 5, 8 and 9 rows.
 @pytest.mark.parametrize(
     ("name", "dropped"),
-    [("filter_quality", 5), ("drop_near_duplicates", 6), ("mix_sources", 2), ("encode_pieces", 0)],
+    [("filter_quality", 5), ("drop_near_duplicates", 6), ("mix_sources", 1), ("encode_pieces", 0)],
 )
 def test_a_stage_takes_odd_rows_and_an_empty_table(spark, unlabelled, name, dropped):
     stage = dict(corpus_pipeline.STAGES)[name]
