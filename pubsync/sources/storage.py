@@ -25,6 +25,21 @@ Output = str | os.PathLike | None
 
 _made_in_scope: ContextVar[list[Folder]] = ContextVar("made_in_scope")
 
+# Hadoop's name for each file system that PyArrow can open too, with PyArrow's name for it.
+_ARROW_SCHEMES = {
+    **{name: name for name in ("file", "hdfs", "gs", "abfs", "abfss")},
+    **dict.fromkeys(("s3", "s3a", "s3n"), "s3"),
+}
+
+
+def arrow_uri(uri: str) -> str:
+    """One of Hadoop's addresses as PyArrow spells it; raises `InvalidInput` if it has none."""
+    scheme, _, rest = uri.partition(":")
+    if scheme not in _ARROW_SCHEMES:
+        known = ", ".join(_ARROW_SCHEMES)
+        raise InvalidInput(f"tasks cannot open {uri}; choose a folder on one of: {known}")
+    return f"{_ARROW_SCHEMES[scheme]}:{rest}"
+
 
 class Folder:
     """A path on any file system that Spark can write to."""
@@ -55,6 +70,11 @@ class Folder:
         """The path with its file system spelled out, for programs other than Spark."""
         return self._file_system.makeQualified(self._location).toUri().toString()
 
+    def uri_for_tasks(self) -> str:
+        """Make sure of this folder, and tell where PyArrow finds it, behind any mount point."""
+        self._file_system.mkdirs(self._location)
+        return arrow_uri(self._file_system.resolvePath(self._location).toUri().toString())
+
     def exists(self) -> bool:
         return self._file_system.exists(self._location)
 

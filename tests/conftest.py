@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 from pathlib import Path
 
 import pytest
@@ -62,3 +63,24 @@ def settings(spark):
     yield change
     for name, value in before.items():
         spark.conf.set(name, value)
+
+
+@pytest.fixture
+def large_tables(settings):
+    """Plan as if nothing were small enough to broadcast."""
+    settings(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.maxMetadataStringLength": "999",
+            "spark.sql.ui.explainMode": "formatted",
+        }
+    )
+
+
+@pytest.fixture
+def mounted_folder(spark, tmp_path) -> str:
+    """A new folder behind a mount point of Hadoop's, which other programs cannot open."""
+    table = uuid.uuid4().hex
+    link = f"fs.viewfs.mounttable.{table}.link./mounted"
+    spark._jsc.hadoopConfiguration().set(link, tmp_path.as_uri())
+    return f"viewfs://{table}/mounted/folder"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from contextlib import suppress
 
 from py4j.protocol import Py4JJavaError
@@ -38,3 +39,12 @@ class Measured:
         self.rows_shuffled = sum(stage.shuffleWriteRecords() for stage in stages)
         queries = (self._queries.execution(n) for n in range(self._first_query, next_query))
         self.plans = [each.get().physicalPlanDescription() for each in queries if each.isDefined()]
+
+    def shuffles_of(self, column: str) -> int:
+        """How many of the exchanges that ran had this column; plans must be ``formatted``."""
+        ran = (
+            plan[plan.index(f"\n({number}) Exchange") :].splitlines()[2]
+            for plan in self.plans
+            for number in re.findall(r"- Exchange \((\d+)\)", plan.split("== Initial Plan ==")[0])
+        )
+        return sum(f"{column}#" in columns for columns in ran)

@@ -22,28 +22,6 @@ def plan_of(rows) -> str:
     return text.getvalue()
 
 
-def shuffles_of(column: str, measured: Measured) -> int:
-    """How many of the exchanges that ran had this column among their input."""
-    ran = (
-        plan[plan.index(f"\n({number}) Exchange") :].splitlines()[2]
-        for plan in measured.plans
-        for number in re.findall(r"- Exchange \((\d+)\)", plan.split("== Initial Plan ==")[0])
-    )
-    return sum(f"{column}#" in columns for columns in ran)
-
-
-@pytest.fixture
-def large_tables(settings):
-    """Plan as if nothing were small enough to broadcast."""
-    settings(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.maxMetadataStringLength": "999",
-            "spark.sql.ui.explainMode": "formatted",
-        }
-    )
-
-
 @pytest.mark.parametrize(
     "job",
     [
@@ -72,7 +50,7 @@ def test_selection_reads_no_abstracts_and_filters_at_the_scan(spark, odd_dir, la
 def test_abstracts_are_shuffled_once(spark, odd_dir, large_tables):
     with Measured(spark) as measured:
         payloads.submission_payloads(spark, odd_dir).collect()
-    assert shuffles_of("abstract", measured) == 1
+    assert measured.shuffles_of("abstract") == 1
 
 
 @pytest.mark.parametrize("stored", [True, False])
@@ -88,7 +66,7 @@ def test_no_pdf_is_shuffled_however_many_are_wanted(
     with Measured(spark) as measured:
         checks = staging.media_fetch(spark, tables.replace(file_download=downloads)).toArrow()
     assert_same_table(checks, query(open_database(odd_dir), statement("media_fetch")))
-    assert shuffles_of("file_bytes", measured) == 0 < shuffles_of("file_url", measured)
+    assert measured.shuffles_of("file_bytes") == 0 < measured.shuffles_of("file_url")
 
 
 def test_a_reply_body_is_parsed_once(spark, odd_dir):
