@@ -2,47 +2,22 @@
 
 from __future__ import annotations
 
-import io
 import itertools
-import uuid
-import weakref
-import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from pubsync.functions import ColumnOrName, column
-from pubsync.sources.storage import scratch_folder
+from pubsync.shipping import ship_package
 
 SLICE_BYTES = 1 << 20
 
-_PACKAGE = Path(__file__).parents[1]
-_supplied_contexts: weakref.WeakSet = weakref.WeakSet()
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Make this library importable on the executors, once for each application.
-
-    A library that was itself loaded from an archive came with ``--py-files`` and is there already.
-    """
-    if spark.sparkContext in _supplied_contexts or not _PACKAGE.is_dir():
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
-        for module in sorted(_PACKAGE.rglob("*.py")):
-            archive.writestr(module.relative_to(_PACKAGE.parent).as_posix(), module.read_bytes())
-    stored = scratch_folder(spark) / f"{_PACKAGE.name}-{uuid.uuid4().hex}.zip"
-    stored.write_bytes(content.getvalue())
-    spark.sparkContext.addPyFile(stored.uri)
-    _supplied_contexts.add(spark.sparkContext)
-
 
 def _sizes(values: pa.Array) -> np.ndarray:
     if pa.types.is_string(values.type):
