@@ -24,6 +24,12 @@ JOBS = (
     jobs.document_token_counts,
     jobs.sampled_pieces,
     jobs.corpus_shards,
+    jobs.personal_data_spans,
+    jobs.masked_documents,
+    jobs.infilled_documents,
+    jobs.infilling_digests,
+    jobs.corpus_manifest,
+    jobs.corpus_audit,
 )
 
 

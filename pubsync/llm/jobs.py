@@ -15,8 +15,12 @@ from pyspark.sql import functions as F
 
 from pubsync.errors import InvalidInput
 from pubsync.functions import is_true, or_zero
-from pubsync.llm import bit_slices, context_tree, mixing, pieces, quality, sharding, simhash
+from pubsync.llm import bit_slices, context_tree, mixing, pieces, pii, quality, sharding, simhash
 from pubsync.llm.frames import DOCUMENT_COLUMNS, literal_table, read_table
+from pubsync.llm.infilling import Infilling, with_infilling, with_restored_text
+from pubsync.llm.manifest import Manifest, audit_report, build_manifest
+from pubsync.llm.pii_examples import starter_examples
+from pubsync.llm.pii_rules import RULE_KINDS
 from pubsync.llm.syncmers import with_anchors
 from pubsync.llm.token_counts import with_token_counts
 from pubsync.llm.url_filter import ALLOW, BLOCK, compile_rules, judge_urls
@@ -131,3 +135,59 @@ def sampled_pieces(
     """Encode each document as a sampled segmentation, and confirm that it decodes to its text."""
     encoded = pieces.with_pieces(_documents(spark, corpus), tokenizer_file(model), seed=seed)
     return encoded.select("doc_id", "piece_ids", "n_pieces", "round_trips")
+
+
+def infilled_documents(spark: SparkSession, corpus: Corpus, seed: int = 1) -> DataFrame:
+    """Move a random middle of nine texts in ten to their end, to train a model to fill gaps."""
+    rearranged = with_infilling(_documents(spark, corpus), Infilling(seed=seed))
+    return rearranged.select("doc_id", "form", "output", "lang", "source")
+
+
+def infilling_digests(spark: SparkSession, corpus: Corpus, seed: int = 1) -> DataFrame:
+    """Tell how each text is cut for infilling, with digests of it rearranged and restored."""
+    infilling = Infilling(seed=seed)
+    rows = with_restored_text(with_infilling(_documents(spark, corpus), infilling), infilling)
+    digests = (F.sha2(name, 256).alias(f"{name}_sha256") for name in ("output", "restored"))
+    return rows.select(
+        "doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars", *digests
+    )
+
+
+def corpus_manifest(spark: SparkSession, corpus: Corpus, output: Output = None) -> DataFrame:
+    """Write the corpus's Merkle manifest, and give each document its proof of membership."""
+    return build_manifest(_documents(spark, corpus), output).proofs()
+
+
+def corpus_audit(spark: SparkSession, corpus: Corpus, manifest: str = "manifest") -> DataFrame:
+    """Find the documents that were altered, lost or added since a manifest was written."""
+    return audit_report(Manifest.open(spark, manifest), _documents(spark, corpus))
+
+
+def _with_personal_data(spark: SparkSession, corpus: Corpus, examples: str) -> DataFrame:
+    labelled = spark.read.parquet(examples) if examples else starter_examples(spark)
+    return pii.with_personal_data(_documents(spark, corpus), pii.train_tagger(labelled))
+
+
+def personal_data_spans(spark: SparkSession, corpus: Corpus, examples: str = "") -> DataFrame:
+    """List the personal data in each document, and count and digest what the rules prove.
+
+    The tagger learns from the Parquet table ``examples``, or else from the starter table.
+    """
+    proven = F.filter("spans", lambda span: span["by_rule"])
+    counts = (
+        F.expr(f"bigint(size(filter(spans, s -> s.by_rule AND s.kind = '{kind}'))) AS n_{kind}")
+        for kind in RULE_KINDS
+    )
+    return _with_personal_data(spark, corpus, examples).select(
+        "doc_id",
+        *counts,
+        F.sha2(pii.span_list(proven), 256).alias("base_sha256"),
+        pii.span_list("spans").alias("spans"),
+    )
+
+
+def masked_documents(spark: SparkSession, corpus: Corpus, examples: str = "") -> DataFrame:
+    """Replace the personal data in each document by the name of its kind."""
+    masked = pii.with_masked_text(_with_personal_data(spark, corpus, examples))
+    changed = {"text": F.col("masked"), "n_chars": F.length("masked").cast("bigint")}
+    return masked.withColumns(changed).select(*DOCUMENT_COLUMNS)

@@ -14,7 +14,12 @@ from tests.compare import assert_same_table, query
 
 
 @pytest.mark.parametrize(
-    ("job", "name"), [(jobs.url_verdicts, "pages"), (jobs.nearest_embeddings, "embeddings")]
+    ("job", "name"),
+    [
+        (jobs.url_verdicts, "pages"),
+        (jobs.nearest_embeddings, "embeddings"),
+        (jobs.infilling_digests, "documents"),
+    ],
 )
 def test_job_agrees_with_its_statement(spark, sample_dir, job, name):
     database = duckdb.connect()
