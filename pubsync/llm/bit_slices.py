@@ -18,16 +18,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from pubsync.llm.workers import ship_package
 from pubsync.operators.ranking import first_per_key, top_per_key
+from pubsync.shipping import ship_package
 from pubsync.sources.storage import materialize
 
 SCALE = 64
 
-# Below this squared length, the inner product of any two vectors fits in 64 bits.
-_LARGEST_SQUARED_LENGTH = 2.0**62
+# Components from this size on are held as Python's integers, which have no bound.
+_LARGE_COMPONENT = 2**40
 _INDEX_SCHEMA = "block int, ids array<bigint>, digits int, longest double, slices binary"
-_HIT_COLUMNS = ("query_id", "vec_id", "score")
+# A score beyond 64 bits is held at their limit, with the direction of its ``overflow``.
+_HIT_COLUMNS = ("query_id", "vec_id", "score", "overflow")
 _QUERIES_AT_ONCE = 1_024
 _MOST_TASKS = 100_000
 
@@ -35,19 +36,18 @@ _MOST_TASKS = 100_000
 def quantize(embeddings: DataFrame, scale: float = SCALE) -> DataFrame:
     """``vec_id`` and the whole-number ``vector`` floor(scale * x) of each usable ``embedding``.
 
-    These take no part: rows without an id, null vectors, vectors with a null or non-finite
-    component, and vectors so long (2^31 once scaled) that a score might not fit in 64 bits. Rows
-    that share an id count once, with the least of their vectors.
+    The components stay doubles, which hold them exactly at any size. Rows without an id, null
+    vectors and vectors with a null or non-finite component take no part. Rows that share an id
+    count once, with the least of their vectors.
     """
 
-    def scaled(x: Column) -> Column:
-        return x.cast("double") * scale
+    def floored(x: Column) -> Column:
+        scaled = x.cast("double") * scale
+        return F.rint(scaled) - (F.rint(scaled) > scaled).cast("int")
 
-    squared_length = F.aggregate("embedding", F.lit(0.0), lambda total, x: total + scaled(x) ** 2)
-    usable = embeddings.where(
-        F.col("vec_id").isNotNull() & (squared_length < _LARGEST_SQUARED_LENGTH)
-    )
-    vector = F.transform("embedding", lambda x: F.floor(scaled(x))).alias("vector")
+    is_finite = F.forall("embedding", lambda x: F.abs(x) < math.inf)
+    usable = embeddings.where(F.col("vec_id").isNotNull() & is_finite)
+    vector = F.transform("embedding", floored).alias("vector")
     vectors = usable.select(F.col("vec_id").cast("bigint"), vector)
     return first_per_key(vectors, ["vec_id"], ["vector"])
 
@@ -63,14 +63,16 @@ def _dealt_into(parts: int) -> Column:
 def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
     """One row per vector, the shorter ones padded with zeros."""
     vectors = vectors.combine_chunks()
-    lengths = vectors.value_lengths().to_numpy()
-    matrix = np.zeros((len(vectors), max(lengths.max(), 1)), np.int64)
-    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = vectors.flatten().to_numpy()
-    return matrix
+    lengths, values = vectors.value_lengths().to_numpy(), vectors.flatten().to_numpy()
+    matrix = np.zeros((len(vectors), max(lengths.max(), 1)), values.dtype)
+    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = values
+    if -_LARGE_COMPONENT < matrix.min() and matrix.max() < _LARGE_COMPONENT:
+        return matrix.astype(np.int64)
+    return np.frompyfunc(int, 1, 1)(matrix)
 
 
 def _longest(matrix: np.ndarray) -> float:
-    return float(np.linalg.norm(matrix.astype(float), axis=1).max())
+    return float(np.hypot.reduce(np.abs(matrix).astype(float), axis=1).max())
 
 
 def _bitmaps(flags: np.ndarray) -> np.ndarray:
@@ -82,7 +84,7 @@ def _bitmaps(flags: np.ndarray) -> np.ndarray:
 
 def _sliced(values: np.ndarray, digits: int) -> np.ndarray:
     """One bitmap over the last axis for each binary digit, in two's complement, lowest first."""
-    return np.stack([_bitmaps(values >> digit & 1) for digit in range(digits)], axis=-2)
+    return np.stack([_bitmaps(values >> digit & 1 == 1) for digit in range(digits)], axis=-2)
 
 
 def _filled(flags: np.ndarray) -> np.ndarray:
@@ -138,8 +140,9 @@ def _multiples(attribute: np.ndarray, factors: np.ndarray) -> np.ndarray:
 
 def _sum_scores(attributes: np.ndarray, queries: np.ndarray, digits: int) -> np.ndarray:
     """The slices of every query's scores, raised by half their range so that none is negative."""
-    start = np.maximum(-queries, 0).sum(axis=1).astype(np.uint64) + np.uint64(1 << digits - 1)
-    constant = _filled(start >> np.arange(digits, dtype=np.uint64)[:, None] & 1)
+    queries = queries[:, : len(attributes)]
+    start = np.maximum(-queries, 0).sum(axis=1).astype(object) + (1 << digits - 1)
+    constant = _filled(start >> np.arange(digits, dtype=object)[:, None] & 1)
     scores = np.repeat(constant, attributes.shape[-1], axis=-1)
     sign_extended = np.minimum(np.arange(digits), attributes.shape[1] - 1)
     for attribute, weights in zip(attributes, queries.T, strict=False):
@@ -168,7 +171,7 @@ def _search_block(
     shape = (-1, block["digits"].as_py(), math.ceil(len(ids) / 64))
     attributes = np.frombuffer(block["slices"].as_buffer(), "<u8").reshape(shape)
     # By Cauchy and Schwarz no score is larger. Partial sums may wrap around without harm.
-    largest = int(block["longest"].as_py() * _longest(weights) * 1.001) + 1
+    largest = math.ceil(block["longest"].as_py() * 1.001) * math.ceil(_longest(weights)) + 1
     scores = _sum_scores(attributes, weights, largest.bit_length() + 1)
 
     # Rows are in the order of their ids, so their inverted numbers settle ties at the boundary.
@@ -176,14 +179,16 @@ def _search_block(
     best = _top_rows([*scores[::-1], *tie_breakers[::-1]], _bitmaps(ids != query_ids[:, None]), k)
     query, row = np.nonzero(np.unpackbits(best.view(np.uint8), 1, bitorder="little").view(bool))
     digits = scores[:, query, row // 64] >> (row % 64).astype(np.uint64) & 1
-    raised = (digits << np.arange(len(scores), dtype=np.uint64)[:, None]).sum(axis=0)
-    score = (raised - np.uint64(1 << len(scores) - 1)).view(np.int64)
-    return np.stack([query_ids[query], ids[row], score])
+    exact = np.int64 if len(scores) < 64 else object
+    raised = (digits.astype(exact) << np.arange(len(scores), dtype=exact)[:, None]).sum(axis=0)
+    score = raised - (1 << len(scores) - 1)
+    held = np.clip(score, -(2**63), 2**63 - 1)
+    return np.stack([query_ids[query], ids[row], held, np.sign(score - held)]).astype(np.int64)
 
 
 def _best_hits(hits: np.ndarray, k: int) -> np.ndarray:
-    query_ids, ids, scores = hits
-    hits = hits[:, np.lexsort((ids, -scores, query_ids))]
+    query_ids, ids, scores, overflows = hits
+    hits = hits[:, np.lexsort((ids, -overflows, ~scores, query_ids))]
     places = np.arange(hits.shape[1]) - np.searchsorted(hits[0], hits[0])
     return hits[:, places < k]
 
@@ -229,6 +234,9 @@ def search(
     to the smaller id, and a query with fewer than ``k`` candidates gets them all. Vectors of
     different lengths are compared as if padded with zeros. A tile holds at most ``band_blocks``
     blocks and about ``group_queries`` queries; these change the cost but not the result.
+
+    Sums take as many slices as the data need. The search fails only if a score that it would
+    return does not fit in 64 bits. Without queries or candidates the result is empty.
     """
     spark = index.sparkSession
     ship_package(spark)
@@ -248,5 +256,8 @@ def search(
         lambda band, asked: _search_tile(band, asked, k),
         ", ".join(f"{name} bigint" for name in _HIT_COLUMNS),
     )
-    best = top_per_key(hits, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
-    return best.select("query_id", "rank", "vec_id", "score")
+    order = [F.desc("score"), F.desc("overflow"), "vec_id"]
+    problem = F.format_string("the score of %d and %d needs over 64 bits", "query_id", "vec_id")
+    score = F.when(F.col("overflow") == 0, F.col("score")).otherwise(F.raise_error(problem))
+    best = top_per_key(hits, ["query_id"], order, k, "rank")
+    return best.select("query_id", "rank", "vec_id", score.alias("score"))

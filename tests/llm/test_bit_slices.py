@@ -2,6 +2,7 @@ import math
 import random
 
 import pytest
+from pyspark.errors import PySparkException
 
 from pubsync.llm.bit_slices import build_index, quantize, search, tiling
 from tests.llm.corpus import sorted_rows, table, with_clashing_columns
@@ -65,14 +66,27 @@ def test_odd_rows_and_fewer_candidates_than_wanted(spark):
         (4, [None, 1.0]),
         (5, [math.nan, 1.0]),
         (6, [-math.inf, 1.0]),
-        (7, [1e30, 1.0]),
+        (7, [4e7, 1.0]),
         (None, [1.0, 1.0]),
     ]
     vectors = quantize(with_clashing_columns(table(spark, embeddings, EMBEDDINGS), "vector"))
-    assert sorted_rows(vectors) == [(0, [32, -1]), (1, [64, 64]), (2, [])]
+    assert sorted_rows(vectors) == [(0, [32, -1]), (1, [64, 64]), (2, []), (7, [256e7, 64])]
     rows = with_clashing_columns(vectors, "block", "group", "band", "task")
     found = search(build_index(rows), rows.where("vec_id = 0"), 20)
-    assert sorted_rows(found) == [(0, 1, 1, 1984), (0, 2, 2, 0)]
+    assert sorted_rows(found) == [(0, 1, 7, 81_919_999_936), (0, 2, 1, 1984), (0, 3, 2, 0)]
+
+
+def test_vectors_of_any_size_take_part_until_a_returned_score_overflows(spark):
+    huge = 2.0**100
+    embeddings = {0: [1.0, 0], 1: [0.5, 0.5], 2: [4e7, 0], 3: [2.0, huge], 4: [-huge, 0]}
+    embeddings |= {5: [0, 0, huge, -huge, 1.0], 6: [0, 0, huge, huge, 3.0]}
+    exact = {vec_id: [int(64 * x) for x in vector] for vec_id, vector in embeddings.items()}
+    vectors = quantize(table(spark, embeddings.items(), EMBEDDINGS))
+    index, queries = build_index(vectors, block_rows=3), vectors.where("vec_id IN (0, 5)")
+    found = sorted_rows(search(index, queries, 5))
+    assert found == sorted_rows(scan(exact, [0, 5], 5)) and found[0] == (0, 1, 2, 163_840_000_000)
+    with pytest.raises(PySparkException, match="the score of 0 and 4 needs over 64 bits"):
+        search(index, queries, 6).collect()
 
 
 def test_nothing_to_ask_or_nothing_to_find(spark):
