@@ -12,9 +12,10 @@ import json
 import math
 import string
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
-from functools import partial
+from functools import cache, partial
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +27,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pubsync.functions import ColumnOrName
-from pubsync.llm.arrays import as_bytes, ranges
-from pubsync.llm.workers import ship_package, with_computed
+from pubsync.llm.arrays import cut_bytes, flat_bytes, ranges
+from pubsync.llm.workers import with_computed
+from pubsync.shipping import ship_package
 from pubsync.sources.storage import Folder, Output, scratch_folder
 
 ALLOW, BLOCK = "allow", "block"
@@ -78,7 +80,6 @@ def _entries(rules: DataFrame, digest_bits: int) -> DataFrame:
 def _write_segment(folder: str, entries: pa.Table) -> pa.Table:
     """Each attempt writes under a name of its own, so a repeated task cannot spoil a segment."""
     files, path = pyarrow.fs.FileSystem.from_uri(folder)
-    files.create_dir(path)
     name = f"url-rules-{uuid.uuid4().hex}.arrow"
     content = entries.drop_columns("segment").sort_by("digest").combine_chunks()
     with files.open_output_stream(f"{path}/{name}") as sink:
@@ -105,12 +106,13 @@ def compile_rules(
     manifest, uri = folder / "index.json", folder.uri
     if not manifest.exists():
         ship_package(spark)
+        target = folder.uri_for_tasks()
         range_bits = min(math.ceil(math.log2(max(rules.count() / segment_rules, 2))), digest_bits)
         written = (
             _entries(rules, digest_bits)
             .withColumn("segment", F.shiftright("digest", digest_bits - range_bits))
             .groupBy("segment")
-            .applyInArrow(lambda rows: _write_segment(uri, rows), _SEGMENT_SUMMARY)
+            .applyInArrow(lambda rows: _write_segment(target, rows), _SEGMENT_SUMMARY)
             .collect()
         )
         names = [segment.name for segment in sorted(written)]
@@ -119,51 +121,64 @@ def compile_rules(
     return RuleIndex(**json.loads(manifest.read_note()) | {"folder": uri})
 
 
-def _look_up(index: RuleIndex, keys: list[bytes], field: str) -> Iterator[tuple[int, object]]:
-    """The place in ``keys`` and the stored ``field`` of each key that the index holds."""
-    hashes = np.array([xxhash.xxh64_intdigest(key, _SEED) for key in keys], np.uint64)
-    digests, wanted = hashes.view(np.int64) >> (64 - index.digest_bits), pa.array(keys, pa.binary())
-    for name in index.segments:
-        segment = pa.ipc.open_file(pa.memory_map(SparkFiles.get(name))).get_batch(0)
+@cache
+def _mapped(name: str) -> pa.RecordBatch:
+    return pa.ipc.open_file(pa.memory_map(SparkFiles.get(name))).get_batch(0)
+
+
+def _look_up(index: RuleIndex, keys: pa.BinaryArray) -> pa.RecordBatch:
+    """The entries that the index has for these keys, each with its key's ``place`` among them."""
+    spelled = keys.to_numpy(zero_copy_only=False)
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, spelled, repeat(_SEED)), np.uint64, len(keys))
+    digests = hashes.view(np.int64) >> (64 - index.digest_bits)
+    order, found = np.argsort(digests), []
+    digests = digests[order]
+    for segment in map(_mapped, index.segments):
         stored = segment["digest"].to_numpy()
-        asked = np.flatnonzero((digests >= stored[0]) & (digests <= stored[-1]))
-        first = np.searchsorted(stored, digests[asked], "left")
-        equals = np.searchsorted(stored, digests[asked], "right") - first
-        asked, entries = np.repeat(asked, equals), segment.take(ranges(first, equals))
-        confirmed = pc.equal(entries["key"].cast(pa.binary()), wanted.take(asked))
-        places, values = pa.array(asked).filter(confirmed), entries[field].filter(confirmed)
-        yield from zip(places.to_pylist(), values.to_pylist(), strict=True)
+        own = slice(digests.searchsorted(stored[0]), digests.searchsorted(stored[-1], "right"))
+        first = stored.searchsorted(digests[own])
+        equals = stored.searchsorted(digests[own], "right") - first
+        places, entries = np.repeat(order[own], equals), segment.take(ranges(first, equals))
+        confirmed = pc.equal(entries["key"].cast(pa.binary()), keys.take(places))
+        found.append(entries.append_column("place", pa.array(places)).filter(confirmed))
+    return pa.concat_batches(found)
+
+
+def _excerpts(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.BinaryArray:
+    return cut_bytes(data[ranges(starts, lengths)], np.append(0, np.cumsum(lengths)))
 
 
-def _domains(host: bytes, longest: int) -> Iterator[bytes]:
-    """The host and each domain above it, as far as they are no longer than ``longest``."""
-    if len(host) > longest:
-        host = host[-longest - 1 :].partition(b".")[2]
-    while host:
-        yield host
-        host = host.partition(b".")[2]
+def _domains(hosts: pa.Array, longest: int) -> tuple[np.ndarray, pa.BinaryArray]:
+    """Each host and each domain above it that is no longer than ``longest``, with their rows."""
+    data, bounds = flat_bytes(hosts)
+    dots = np.flatnonzero(data == ord("."))
+    rows = np.append(np.arange(len(hosts)), np.searchsorted(bounds, dots, "right") - 1)
+    starts = np.append(bounds[:-1], dots + 1)
+    lengths = bounds[rows + 1] - starts
+    usable = (0 < lengths) & (lengths <= longest)
+    return rows[usable], _excerpts(data, starts[usable], lengths[usable])
 
 
 def _longest_rules(index: RuleIndex, default: str, hosts: pa.Array, paths: pa.Array):
-    hosts, paths = as_bytes(hosts).to_pylist(), as_bytes(paths).to_pylist()
-    listed = (_domains(host, index.longest_key) for host in hosts)
-    domains = [(row, domain) for row, own in enumerate(listed) for domain in own]
-    candidates = []
-    for place, lengths in _look_up(index, [domain for _, domain in domains], "path_lengths"):
-        row, domain = domains[place]
-        candidates += [(row, domain, paths[row][:n]) for n in lengths if n <= len(paths[row])]
-
-    fitting = []
-    for place, blocks in _look_up(index, [host + path for _, host, path in candidates], "blocks"):
-        if blocks is not None:
-            row, domain, path = candidates[place]
-            rule = (domain + path).decode(errors="replace")
-            fitting.append((len(rule), len(domain), row, rule, BLOCK if blocks else ALLOW))
-
-    rules, verdicts = [None] * len(hosts), [default] * len(hosts)
-    for *_, row, rule, verdict in sorted(fitting):
-        rules[row], verdicts[row] = rule, verdict
-    return rules, verdicts
+    """Find the listed domains, then try each with the path cut to the lengths of its rules."""
+    if not index.segments:
+        return pa.nulls(len(hosts)), pa.repeat(default, len(hosts))
+    rows, domains = _domains(hosts, index.longest_key)
+    listed = _look_up(index, domains)
+    chosen = listed["place"].take(pc.list_parent_indices(listed["path_lengths"])).to_numpy()
+    rows, domains = rows[chosen], domains.take(chosen)
+    data, bounds = flat_bytes(paths)
+    lengths = np.minimum(listed["path_lengths"].flatten().to_numpy(), np.diff(bounds)[rows])
+    keys = pc.binary_join_element_wise(domains, _excerpts(data, bounds[rows], lengths), b"")
+
+    fitting = _look_up(index, keys)
+    fitting = fitting.filter(fitting["blocks"].is_valid())
+    places = fitting["place"].to_numpy()
+    strength = [pc.binary_length(domains).take(places), pc.utf8_length(fitting["key"])]
+    ranked, winners = np.lexsort(strength), np.full(len(hosts), -1)
+    np.maximum.at(winners, rows[places[ranked]], np.arange(len(ranked)))
+    won = fitting.take(ranked).take(pa.array(winners, mask=winners < 0))
+    return won["key"], pc.if_else(won["blocks"], BLOCK, ALLOW).fill_null(default)
 
 
 def judge_urls(pages: DataFrame, index: RuleIndex, default: str = ALLOW) -> DataFrame:
@@ -174,7 +189,8 @@ def judge_urls(pages: DataFrame, index: RuleIndex, default: str = ALLOW) -> Data
     starts with the rule's. The longest rule wins, and of two equally long ones the longer host.
 
     Where no rule fits, ``rule`` is null and the verdict is ``default``. That includes a null URL
-    and one without ``://``, whose host and path are empty. Every row is judged on its own.
+    and one without ``://``, whose host and path are empty. Every row is judged on its own and
+    by its whole URL, however long. An empty table stays empty.
     """
     for name in index.segments:
         pages.sparkSession.sparkContext.addFile(f"{index.folder}/{name}")

@@ -88,3 +88,8 @@ def test_a_stored_index_judges_repeated_rows_with_other_columns_in_one_pass(spar
     assert sorted_rows(result.select("verdict")) == [("allow",), ("allow",), ("block",)]
     assert result.first()["row"] == {1: "row"}
     assert re.findall("ArrowEvalPython|Exchange", plan_of(result)) == ["ArrowEvalPython"]
+
+
+def test_an_index_on_a_file_system_that_only_spark_knows(spark, mounted_folder):
+    found = judged(spark, [("a", "/", "block")], ["x://b.a/"], output=mounted_folder)
+    assert found == [("b.a", "/", "a/", "block")]
