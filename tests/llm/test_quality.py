@@ -4,11 +4,16 @@ from pyspark.sql import functions as F
 
 from pubsync.llm.frames import read_table
 from pubsync.llm.quality import CoTraining, co_train, drop_junk, with_quality
+from pubsync.llm.quality_views import INPUT_COLUMNS, VIEWS, extract_features, view_of
 from tests.llm.corpus import documents, odd_rows, prose, sorted_rows, table, with_clashing_columns
 
 LABELS = "doc_id bigint, quality int"
 
 
+def sigmoid(log_odds):
+    return np.exp(-np.logaddexp(0, -log_odds))
+
+
 def made_up(doc_id):
     """Prose, of which every fourth text is spoiled on purpose in one of three ways."""
     words = prose(doc_id, words=30 + doc_id % 90).split()
@@ -41,6 +46,50 @@ def test_both_views_teach_and_unlabelled_documents_are_judged_right(docs, model)
         assert row.keep == (row.doc_id % 4 > 0) == (row.content_score > 0.5)
 
 
+def fitted(inputs, targets, penalty):
+    """Ridge logistic regression; returns the function that gives its log-odds."""
+    design = np.column_stack([inputs, np.ones(len(inputs))])
+    ridge = np.diag([penalty] * (design.shape[1] - 1) + [1e-3])
+    weights = np.zeros(design.shape[1])
+    for _ in range(30):
+        chances = sigmoid(design @ weights)
+        curvature = design.T * (chances * (1 - chances)) @ design + ridge
+        weights -= np.linalg.solve(curvature, design.T @ (chances - targets) + ridge @ weights)
+    return lambda rows: np.column_stack([rows, np.ones(len(rows))]) @ weights
+
+
+def test_a_plain_co_training_loop_gives_the_same_labels_and_scores(spark, docs, labels):
+    rows = docs.orderBy("doc_id").toArrow()
+    ids = rows["doc_id"].to_numpy()
+    features = extract_features(*(rows[name].combine_chunks() for name in INPUT_COLUMNS))
+    described = table(spark, zip(ids[:400], map(bytes, features)), "id bigint, features binary")
+    in_order = described.orderBy(F.expr("xxhash64(0, id, features)"))
+    drawn = [row.id - 200 for row in in_order.collect()]
+    good = ids % 4 > 0
+    held_out = [n for verdict in (0, 1) for n in [n for n in drawn if good[n] == verdict][::4]]
+    targets = np.where(good[held_out], 76 / 77, 1 / 27)
+
+    def log_odds(view):
+        (seen, verdicts), inputs = map(list, zip(*lessons[view])), view_of(features, view)
+        raw = fitted(inputs[seen], np.array(verdicts), 1.0)(inputs)
+        return fitted(raw[held_out], targets, 0.01)(raw)
+
+    lessons = {view: [(n, good[n]) for n in drawn if n not in held_out] for view in VIEWS}
+    for _ in range(2):
+        odds = {view: log_odds(view) for view in VIEWS}
+        for teacher, pupil in (VIEWS, VIEWS[::-1]):
+            for n in range(400, 800):
+                if sigmoid(abs(odds[teacher][n])) >= 0.95 and odds[teacher][n] * odds[pupil][n] > 0:
+                    lessons[pupil].append((n, odds[teacher][n] > 0))
+
+    trained = co_train(docs, labels, CoTraining(exchanges=2))
+    assert trained.pseudo_labels == {view: len(lessons[view]) - 300 for view in VIEWS}
+    assert len(set(trained.pseudo_labels.values())) == 2
+    scored = with_quality(docs, trained).orderBy("doc_id").toArrow()
+    for view in VIEWS:
+        np.testing.assert_allclose(scored[f"{view}_score"], sigmoid(log_odds(view)), atol=5e-3)
+
+
 def test_training_does_not_depend_on_partitioning(docs, labels, model):
     again = co_train(docs.repartition(7), labels, CoTraining(exchanges=2, max_pseudo_labelled=50))
     np.testing.assert_allclose(again.blend, model.blend)
