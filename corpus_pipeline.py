@@ -2,7 +2,7 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the corpus folder. All
 but the last return the columns of ``documents``; other input columns are dropped. An empty table
-stays empty through every stage.
+stays empty through every stage, and a text of any length is read whole by each.
 
     spark-submit corpus_pipeline.py CORPUS OUTPUT
 """
@@ -54,8 +54,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by a sampled SentencePiece segmentation, checked by decoding it.
 
-    ``position`` is the document's place in the stored mix, and so the order to train in. A null
-    text has null pieces and an empty text has none. Repeated rows get the same pieces.
+    ``position`` is the document's place in the mix, and so the order to train in; a mix that has
+    not been stored is stored first. A null text has null pieces and an empty text has none.
+    Repeated rows get the same pieces, and each its own position.
     """
     docs = with_stored_position(docs.select(*DOCUMENT_COLUMNS))
     return pieces.with_pieces(docs, tokenizer_file(PIECE_MODEL)).drop("text")

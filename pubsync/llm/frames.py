@@ -6,14 +6,15 @@ import json
 import os
 from collections.abc import Iterable, Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from pubsync.sources.storage import materialize
 from pubsync.sources.tables import table_path
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+ORIGIN = ("file", "index")
 
 _MOST_FILES_TO_BROADCAST = 500_000
 
@@ -43,21 +44,35 @@ def unpacked(rows: DataFrame, *added: str) -> DataFrame:
     return rows.select(*kept, *added)
 
 
+def _is_plain_scan(rows: DataFrame) -> bool:
+    """Whether the rows come from Parquet files with no step that could repeat or reorder them."""
+    whole = plan = rows._jdf.queryExecution().analyzed()
+    while plan.nodeName() in ("Project", "Filter"):
+        plan = plan.child()
+    is_parquet = plan.nodeName() == "LogicalRelation" and plan.relation().toString() == "parquet"
+    return is_parquet and whole.deterministic()
+
+
+def packed_with_origin(rows: DataFrame) -> DataFrame:
+    """The rows `packed`, each under a key of its own: its Parquet ``file`` and ``index`` there.
+
+    Rows that do not come straight from files are first stored, in their order.
+    """
+    stored = packed(rows) if _is_plain_scan(rows) else materialize(packed(rows))
+    origin = stored.metadataColumn("_metadata")
+    return stored.select("row", origin["file_path"], origin["row_index"]).toDF("row", *ORIGIN)
+
+
 def with_stored_position(rows: DataFrame) -> DataFrame:
-    """Add each row's ``position`` in the Parquet table it is read from, by file name and row.
+    """Add each row's ``position`` in its table, by the file name and index of its origin.
 
     Spark reads files in an order of its own, so this is how the order of a sorted table is carried
     on. The files' sizes are broadcast, unless there are so many that the rows must come to them.
-    Rows that do not come straight from files get null.
     """
-    try:
-        origin = rows.metadataColumn("_metadata")
-        located = packed(rows, file=origin["file_path"], index=origin["row_index"])
-    except AnalysisException:
-        return rows.withColumn("position", F.lit(None).cast("bigint"))
+    located = packed_with_origin(rows)
     sizes = located.groupBy("file").agg((F.max("index") + 1).alias("size"))
     ends = sizes.withColumn("end", F.sum("size").over(Window.orderBy("file")))
-    if len(rows.inputFiles()) <= _MOST_FILES_TO_BROADCAST:
+    if len(located.inputFiles()) <= _MOST_FILES_TO_BROADCAST:
         ends = F.broadcast(ends)
     placed = located.join(ends, "file")
     return unpacked(placed.withColumn("position", F.expr("end - size + index")), "position")

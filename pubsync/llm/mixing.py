@@ -6,28 +6,28 @@ ceiling((j + 1) / w). Each slot goes to the released block with the earliest dea
 slots a source has then had w * t blocks, give or take less than one.
 
 With whole-number weights the schedule repeats after their sum. One period follows from the weights
-alone, and a document's slot from its rank in its source. Both are built from Spark's own functions;
-only the weights, one for each source, are held in Python.
+alone, and a document's slot from its rank in its source. Both are built from Spark's own functions,
+on rows without their texts, and the weights may themselves be a table of any length.
 """
 
 from __future__ import annotations
 
-import bisect
 import math
-from collections.abc import Collection, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pubsync.errors import InvalidInput
 from pubsync.functions import is_true, or_zero
-from pubsync.llm.frames import literal_table, packed, unpacked
-from pubsync.sources.storage import materialize
+from pubsync.llm.frames import ORIGIN, literal_table, packed_with_origin, unpacked
+from pubsync.operators.joins import skew_join
+from pubsync.sources.storage import WorkingTable, materialize
 
-# One task resolves a span of 2 ** _SPAN_BITS slots. The schedule is the same for any value.
-_SPAN_BITS = 14
+# One task resolves a *span* of slots. Between these powers of two, its length is chosen to give
+# each core a span. The schedule is the same for any length.
+_SPAN_BITS = range(10, 19)
 
 # A block's number times the period must fit the 38 digits of Spark's decimals.
 _PERIOD_DIGITS = 26
@@ -39,15 +39,16 @@ _SCHEDULE_COLUMNS = ("target_share", "block", "release", "deadline", "slot", "po
 class Mixture:
     """What to mix: a weight for each ``source``, None being the null source.
 
-    A block holds ``block_docs`` documents. The mix ends after ``slots`` blocks, if that is given.
+    The weights are a mapping, or a table of ``source`` and a whole-number ``weight``. A block holds
+    ``block_docs`` documents. The mix ends after ``slots`` blocks, if that is given.
     """
 
-    weights: Mapping[str | None, int | float | Fraction]
+    weights: Mapping[str | None, int | float | Fraction] | DataFrame
     block_docs: int = 4
     slots: int | None = None
 
     def blocks_per_period(self) -> dict[str | None, int]:
-        """The positive weights as the smallest whole numbers of the same proportions."""
+        """A mapping's positive weights as the smallest whole numbers of the same proportions."""
         if self.block_docs < 1 or any(weight < 0 for weight in self.weights.values()):
             raise ValueError("blocks must hold documents, and weights cannot be negative")
         sources = sorted(self.weights, key=lambda source: (source is not None, source))
@@ -58,34 +59,49 @@ class Mixture:
             raise ValueError(f"the weights' proportions need over {_PERIOD_DIGITS} digits")
         return {source: int(weight / total * period) for source, weight in exact.items()}
 
+    def lanes(self, spark: SparkSession) -> DataFrame:
+        """Each ``source`` with a positive ``weight``, and a ``lane`` that rises with its name."""
+        if isinstance(weights := self.weights, Mapping):
+            schema = f"source string, weight decimal({_PERIOD_DIGITS}, 0)"
+            weights = literal_table(spark, self.blocks_per_period().items(), schema)
+        elif dict(weights.dtypes)["weight"] not in ("tinyint", "smallint", "int", "bigint"):
+            raise ValueError("a table of weights must hold whole numbers")
+        summed = weights.groupBy("source").agg(F.sum("weight").alias("weight")).where("weight > 0")
+        lane = F.monotonically_increasing_id() + 1
+        return materialize(summed.orderBy("source").withColumn("lane", lane))
+
 
 def even_mixture(docs: DataFrame, keep: float = 0.8, block_docs: int = 4) -> Mixture:
     """The most even mixture that uses at least the share ``keep`` of the documents, each once.
 
     Small sources are used up and all larger ones get one common weight, as in Chung et al.,
     "UniMax" (2023). A source's weight is exactly the number of its blocks in the mix, of which the
-    last may be short.
+    last may be short. The weights are a table.
     """
-    sizes = dict(docs.groupBy("source").count().collect())
-    blocks = {source: math.ceil(Fraction(size, block_docs)) for source, size in sizes.items()}
-    if not blocks:
-        return Mixture({}, block_docs, 0)
+    sizes = materialize(docs.groupBy("source").agg(F.count("*").alias("size")))
+    blocks = F.expr(f"(size + {block_docs:d} - 1) DIV {block_docs:d}")
+    # Sources of n documents in all have fewer than sqrt(2n) distinct sizes, so one task has room.
+    histogram = sizes.groupBy("size").agg(F.count("*").alias("sources"), F.sum("size").alias("held"))
+    from_largest, total = Window.orderBy(F.desc("size")), F.sum("held").over(Window.partitionBy())
+    # Were the sources from each size upwards all at the level, they would have to give this many.
+    owed = F.ceil(total * keep) - total + F.sum("held").over(from_largest)
+    per_level = F.sum("sources").over(from_largest) * block_docs
+    needs = histogram.select("size", F.ceil(owed / per_level).alias("level"))
+    [level] = needs.agg(F.greatest(F.max("level"), F.min(blocks))).first()
+    quotas = sizes.select("source", F.least(blocks, F.lit(level)).alias("weight"))
+    return Mixture(quotas, block_docs, _sum_of(quotas, "weight"))
 
-    def used(level: int) -> int:
-        return sum(min(size, level * block_docs) for size in sizes.values())
 
-    levels = range(min(blocks.values()), max(blocks.values()))
-    level = levels.start + bisect.bisect_left(levels, keep * sum(sizes.values()), key=used)
-    quotas = {source: min(count, level) for source, count in blocks.items()}
-    return Mixture(quotas, block_docs, sum(quotas.values()))
+def _sum_of(rows: DataFrame, name: str) -> int:
+    return int(rows.agg(F.sum(name)).first()[0] or 0)
 
 
 def _each_block(lanes: DataFrame) -> DataFrame:
     """One row for each ``block`` of a lane's ``blocks``; many tasks spell out a long lane."""
-    span = 1 << _SPAN_BITS
+    span = 1 << _SPAN_BITS[0]
     return (
         lanes.withColumn("first", F.expr(f"explode(sequence(0L, blocks - 1, {span}L))"))
-        .repartition("lane", "first")
+        .repartition(lanes.sparkSession.sparkContext.defaultParallelism, "lane", "first")
         .withColumn("block", F.expr(f"explode(sequence(first, least(first + {span}, blocks) - 1))"))
         .drop("first", "blocks")
     )
@@ -99,41 +115,85 @@ def _deadline(block: str, period: int) -> Column:
     return F.expr(f"(({block} + 1) * {period}BD + weight - 1) DIV weight")
 
 
-def _with_total(rows: DataFrame, *order: str) -> DataFrame:
-    """Add the running ``total`` of ``amount`` in each ``node``, in an ``order`` led by a slot.
-
-    Each span of slots is summed on its own, and only the spans' sums meet in one task.
-    """
-    rows = materialize(rows).withColumn("span", F.shiftright(order[0], _SPAN_BITS))
-    sums = rows.groupBy("node", "span").agg(F.sum("amount").alias("sum"))
-    before = F.sum("sum").over(Window.partitionBy("node").orderBy("span")) - F.col("sum")
-    within = F.sum("amount").over(Window.partitionBy("node", "span").orderBy(*order))
-    return (
-        rows.join(sums.select("node", "span", before.alias("before")), ["node", "span"])
-        .withColumn("total", F.col("before") + within)
-        .drop("span", "before")
-    )
+def _span_bits(spark: SparkSession, slots: int) -> int:
+    for_cores = (slots // spark.sparkContext.defaultParallelism).bit_length() - 1
+    return min(max(for_cores, _SPAN_BITS[0]), _SPAN_BITS[-1])
 
 
-def _contest(blocks: DataFrame, at: str, level: int, contends: Column) -> DataFrame:
-    """Mark who ``wins`` half of each stretch of 2 ** (level + 1) slots: its most urgent contenders.
+def _with_total(rows: DataFrame, *order: str) -> DataFrame:
+    """Add to stored rows the running ``total`` of ``amount`` in each ``node``, in an ``order``.
 
-    A block belongs to the stretch that holds the slot in its column ``at``.
+    Rows that agree in all but the last column of the order are a *part*, which is summed on its
+    own. The parts' sums are then totalled in the same way, so no task sees a whole node.
+    """
+    *coarser, finest = order
+    part = ["node", *coarser]
+    within = F.sum("amount").over(Window.partitionBy(*part).orderBy(finest))
+    if not coarser:
+        return rows.withColumn("total", within)
+    sums = _with_total(rows.groupBy(*part).agg(F.sum("amount").alias("amount")), *coarser)
+    earlier = sums.selectExpr(*part, "total - amount AS before").hint("merge")
+    return rows.join(earlier, part).withColumn("total", F.col("before") + within).drop("before")
+
+
+class _Contests:
+    """Ranks blocks by urgency within stretches of slots, a bounded number of them in each task.
+
+    Stretches up to a span are settled where the span lies. Longer ones are ranked a ``band`` at a
+    time, which is a span's worth of blocks in the order of urgency. Any number of blocks may share
+    a release, but only a span's worth can be served in its span, so the rest wait in later tiers.
     """
-    blocks = blocks.withColumns(
-        {"node": F.shiftright(at, level + 1), "amount": contends.cast("int")}
-    )
-    if level < _SPAN_BITS:
-        urgency = Window.partitionBy("span", "node").orderBy("deadline", "lane")
-        blocks = blocks.withColumn("total", F.sum("amount").over(urgency))
-    else:
-        blocks = _with_total(blocks, "deadline", "lane")
-    wins = (F.col("amount") == 1) & (F.col("total") <= 1 << level)
-    return blocks.withColumn("wins", wins).drop("node", "amount", "total")
-
 
-def _by_span(blocks: DataFrame, at: str) -> DataFrame:
-    return blocks.withColumn("span", F.shiftright(at, _SPAN_BITS)).repartition("span")
+    def __init__(self, blocks: DataFrame, slots: int):
+        self.bits = _span_bits(blocks.sparkSession, slots)
+        self._stored = WorkingTable(blocks.withColumns({"band": F.lit(0), "tier": F.lit(0)}))
+        if slots > 1 << self.bits:
+            parts = {
+                "due": F.shiftright("deadline", self.bits),
+                "peers": F.struct("deadline", F.shiftright("lane", self.bits).alias("lanes")),
+            }
+            self._count_off("band", {"node": F.lit(0), **parts}, *parts)
+            self._count_off("tier", {"node": F.col("release")}, "band")
+        self.blocks = self._stored.rows
+
+    def _ranked(self, blocks: DataFrame, *parts: str) -> DataFrame:
+        ordered = blocks.withColumn("urgency", F.struct("deadline", "lane"))
+        return _with_total(ordered, *parts, "urgency").drop("urgency")
+
+    def _count_off(self, name: str, working: dict[str, Column], *parts: str) -> None:
+        blocks = self._stored.rows
+        ranked = self._ranked(blocks.withColumns({**working, "amount": F.lit(1)}), *parts)
+        counted = ranked.withColumn(name, F.shiftright(F.col("total") - 1, self.bits))
+        self._stored.replace(counted.select(*blocks.columns))
+
+    def by_span(self, blocks: DataFrame, at: str, tier: Column) -> DataFrame:
+        """Bring together the blocks of each tier whose slot ``at`` lies in one span."""
+        placed = blocks.withColumns({"span": F.shiftright(at, self.bits), "tier": tier})
+        tasks = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return placed.repartition(tasks, "span", "tier")
+
+    def hold(self, blocks: DataFrame, at: str, level: int, contends: Column) -> DataFrame:
+        """Mark who ``wins`` half of each stretch of 2 ** (level + 1) slots: the most urgent.
+
+        A block belongs to the stretch that holds the slot in its column ``at``.
+        """
+        blocks = blocks.withColumns(
+            {"node": F.shiftright(at, level + 1), "amount": contends.cast("int")}
+        )
+        wins = (F.col("amount") == 1) & (F.col("total") <= 1 << level)
+        if level < self.bits:
+            urgency = Window.partitionBy("span", "tier", "node").orderBy("deadline", "lane")
+            blocks = blocks.withColumn("total", F.sum("amount").over(urgency))
+            wins &= F.col("tier") == 0
+        else:
+            self._stored.replace(blocks)
+            blocks = self._ranked(self._stored.rows, "band")
+        return blocks.withColumn("wins", wins).drop("node", "amount", "total")
+
+    def close(self, result: DataFrame) -> DataFrame:
+        """Store the result in place of the working table."""
+        self._stored.replace(result)
+        return self._stored.rows
 
 
 def earliest_deadline_first(blocks: DataFrame, slots: int) -> DataFrame:
@@ -148,68 +208,67 @@ def earliest_deadline_first(blocks: DataFrame, slots: int) -> DataFrame:
     ones. Going down, the blocks served in a stretch are divided between its halves: the first takes
     the most urgent of those that fit it or were released before it.
     """
-    columns, levels = blocks.columns, (slots - 1).bit_length()
-    release, fits, slot, wins = map(F.col, ("release", "fits", "slot", "wins"))
-
-    urgency = Window.partitionBy("span", "release").orderBy("deadline", "lane")
-    first = F.row_number().over(urgency) == 1
-    blocks = _by_span(blocks, "release").withColumn("fits", first.cast("bigint"))
-    for level in range(levels):
+    columns, levels, contests = blocks.columns, (slots - 1).bit_length(), _Contests(blocks, slots)
+    release, tier, fits, slot, wins = map(F.col, ("release", "tier", "fits", "slot", "wins"))
+
+    urgency = Window.partitionBy("span", "tier", "release").orderBy("deadline", "lane")
+    first = (F.row_number().over(urgency) == 1) & (tier == 0)
+    blocks = contests.by_span(contests.blocks, "release", tier)
+    blocks = blocks.withColumn("fits", first.cast("bigint"))
+    for level in range(levels - 1):
         early, fitted = F.getbit(release, F.lit(level)) == 0, F.getbit(fits, F.lit(level)) == 1
         # What the first half leaves over contends with what fits the second.
-        blocks = _contest(blocks, "release", level, early != fitted)
+        blocks = contests.hold(blocks, "release", level, early != fitted)
         bit = F.when(wins | (early & fitted), 2 << level).otherwise(0)
         blocks = blocks.withColumn("fits", fits + bit)
 
     blocks = blocks.withColumn("slot", F.lit(0).cast("bigint"))
     for level in reversed(range(levels)):
-        if level == min(levels, _SPAN_BITS) - 1:
-            blocks = _by_span(blocks, "slot")
+        if level == min(levels, contests.bits) - 1:
+            blocks = contests.by_span(blocks, "slot", F.lit(0))
         middle, fitted = slot + (1 << level), F.getbit(fits, F.lit(level)) == 1
-        blocks = _contest(blocks, "slot", level, (release < slot) | ((release < middle) & fitted))
+        contends = (release < slot) | ((release < middle) & fitted)
+        blocks = contests.hold(blocks, "slot", level, contends)
         blocks = blocks.withColumn("slot", F.when(wins, slot).otherwise(middle))
-    return blocks.select(*columns, "slot")
+    return contests.close(blocks.select(*columns, "slot"))
 
 
-def _turns(lanes: DataFrame, weights: Collection[int], horizon: int) -> DataFrame:
+def _turns(lanes: DataFrame, period: int, horizon: int) -> DataFrame:
     """The ``offset`` in the period of each ``turn`` that a lane has before the slot ``horizon``."""
-    period = sum(weights)
     released = F.expr(f"({horizon}BD * weight + {period}BD - 1) DIV {period}BD")
-    blocks = _each_block(lanes.select("lane", "weight", released.alias("blocks"))).select(
+    lanes = lanes.select("lane", "weight", released.alias("blocks"))
+    blocks = _each_block(lanes).select(
         "lane",
         F.col("block").alias("turn"),
         _release("block", period).alias("release"),
         _deadline("block", period).alias("deadline"),
     )
-    slots = sum(math.ceil(Fraction(horizon * weight, period)) for weight in weights)
-    served = earliest_deadline_first(blocks, slots).where(F.col("slot") < horizon)
-    return materialize(served.selectExpr("lane", "turn", "slot AS offset"))
+    served = earliest_deadline_first(blocks, _sum_of(lanes, "blocks"))
+    return served.where(F.col("slot") < horizon).selectExpr("lane", "turn", "slot AS offset")
 
 
-def _block_slots(
-    rows: DataFrame, lanes: DataFrame, weights: Collection[int], size: int
-) -> DataFrame:
+def _block_slots(rows: DataFrame, lanes: DataFrame, period: int, size: int) -> DataFrame:
     """The ``slot`` and first ``position`` of each ``block`` of each ``lane`` with a weight."""
-    period = sum(weights)
     sizes = rows.where("weight IS NOT NULL").groupBy("lane", "weight").count()
     sizes = materialize(sizes.withColumn("blocks", F.expr(f"(count + {size:d} - 1) DIV {size:d}")))
     [end] = sizes.select(F.max(_deadline("blocks - 1", period))).first()
     if end is None:
-        schema = "lane int, block bigint, slot bigint, position bigint"
+        schema = "lane bigint, block bigint, slot bigint, position bigint"
         return literal_table(rows.sparkSession, [], schema)
     held = F.least(F.lit(size), F.col("count") - F.col("block") * size)
     blocks = (
         _each_block(sizes)
         .withColumn("turn", F.expr("bigint(block % weight)"))
-        .join(_turns(lanes, weights, min(end, period)), ["lane", "turn"])
+        .join(_turns(lanes, period, min(end, period)).hint("merge"), ["lane", "turn"])
         .withColumn("slot", F.expr(f"bigint((block DIV weight) * {period}BD) + offset"))
-        .select("lane", "block", "slot", held.alias("amount"), F.lit(0).alias("node"))
+        .withColumn("span", F.shiftright("slot", _span_bits(rows.sparkSession, end)))
+        .select("lane", "block", "slot", "span", held.alias("amount"), F.lit(0).alias("node"))
     )
-    placed = _with_total(blocks, "slot")
-    return materialize(placed.selectExpr("lane", "block", "slot", "total - amount AS position"))
+    placed = _with_total(materialize(blocks), "span", "slot")
+    return placed.selectExpr("lane", "block", "slot", "total - amount AS position")
 
 
-def _with_rank(rows: DataFrame) -> DataFrame:
+def _with_rank(rows: DataFrame, *ties: str) -> DataFrame:
     """Number the rows of each ``lane`` from 0, in the order of their ``draw``.
 
     The top bits of the draw cut every lane into strata, so that a hot source is ranked by many
@@ -220,8 +279,7 @@ def _with_rank(rows: DataFrame) -> DataFrame:
     earlier = Window.partitionBy("lane").orderBy("stratum")
     sizes = rows.groupBy("lane", "stratum").count()
     starts = sizes.withColumn("start", F.sum("count").over(earlier) - F.col("count")).drop("count")
-    ties = (f"row.{name}" for name in ("doc_id", "text") if name in rows.select("row.*").columns)
-    within = Window.partitionBy("lane", "stratum").orderBy("draw", *ties)
+    within = Window.partitionBy("lane", "stratum").orderBy("draw", "doc_id", *ties)
     return rows.join(starts, ["lane", "stratum"]).withColumn(
         "rank", F.col("start") + F.row_number().over(within) - 1
     )
@@ -232,23 +290,20 @@ def _draw(seed: int) -> Column:
     return F.xxhash64(F.lit(seed), "doc_id", F.when(F.col("doc_id").isNull(), F.col("text")))
 
 
-def _scheduled(rows: DataFrame, mixture: Mixture) -> DataFrame:
-    """Add the schedule's columns to packed rows that have their ``draw``."""
-    spark, weights, size = rows.sparkSession, mixture.blocks_per_period(), mixture.block_docs
-    period = sum(weights.values())
-    lanes = literal_table(
-        spark,
-        ((lane, *entry) for lane, entry in enumerate(weights.items(), start=1)),
-        f"lane int, name string, weight decimal({len(str(period))}, 0)",
-    )
-    lanes = materialize(lanes)
+def _scheduled(rows: DataFrame, mixture: Mixture, *ties: str) -> DataFrame:
+    """Add the schedule's columns to narrow rows with a ``doc_id``, a ``source`` and a ``draw``."""
+    lanes, size = mixture.lanes(rows.sparkSession), mixture.block_docs
+    period = _sum_of(lanes, "weight")
+    # In a struct, the null source is equal to itself.
+    name = F.struct("source").alias("name")
+    lanes = lanes.select(name, "lane", F.col("weight").cast(f"decimal({len(str(period))}, 0)"))
 
-    rows = rows.join(F.broadcast(lanes), F.col("row.source").eqNullSafe(lanes.name), "left")
-    ranked = _with_rank(rows.withColumn("lane", or_zero("lane")))
+    rows = skew_join(materialize(rows).select("*", name), lanes, "name", "left").drop("name")
+    ranked = _with_rank(rows.withColumn("lane", or_zero("lane")), *ties)
     in_time = F.col("slot").isNotNull() if mixture.slots is None else F.col("slot") < mixture.slots
     return (
         ranked.withColumn("block", F.expr(f"rank DIV {size:d}"))
-        .join(_block_slots(rows, lanes, weights.values(), size), ["lane", "block"], "left")
+        .join(_block_slots(rows, lanes, period, size).hint("merge"), ["lane", "block"], "left")
         .withColumn("target_share", F.try_divide("weight", F.lit(float(period))))
         .withColumn("release", _release("block", period))
         .withColumn("deadline", _deadline("block", period))
@@ -268,13 +323,25 @@ def schedule(docs: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:
     A source that runs out leaves its slots empty, so the others keep their proportions. A source
     without a positive weight gets null slots and is not in the mix. The null source is a source
     like any other. Each of several repeated rows gets a position, as do rows without a ``doc_id``
-    or a ``text``, whose length plays no part.
+    or a ``text``, whose length plays no part. An empty table stays empty.
     """
-    rows = docs.select(F.struct("doc_id", "source").alias("row"), _draw(seed).alias("draw"))
-    return unpacked(_scheduled(materialize(rows), mixture), *_SCHEDULE_COLUMNS)
+    rows = docs.select("doc_id", "source", _draw(seed).alias("draw"))
+    return _scheduled(rows, mixture).select("doc_id", "source", *_SCHEDULE_COLUMNS)
 
 
 def mix(docs: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:
-    """The documents that `schedule` puts in the mix, unchanged and sorted into its order."""
-    scheduled = _scheduled(packed(docs, draw=_draw(seed)), mixture)
-    return unpacked(scheduled.where("in_mix").orderBy("position"))
+    """The documents that `schedule` puts in the mix, unchanged and sorted into its order.
+
+    A text is shuffled twice at any size: to meet its position, and to go there. Positions have no
+    gaps, so they are cut into equal ranges without a sampling pass.
+    """
+    stored = packed_with_origin(docs)
+    narrow = stored.select(*ORIGIN, "row.doc_id", "row.source", "row.text").withColumns(
+        {"draw": _draw(seed), "text": F.xxhash64("text")}
+    )
+    kept = _scheduled(narrow, mixture, "text", *ORIGIN).where("in_mix")
+    places = materialize(kept.select(*ORIGIN, "position"))
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    task = F.expr(f"int(position DIV {places.count() // tasks + 1})")
+    placed = stored.join(places.hint("shuffle_hash"), list(ORIGIN)).drop(*ORIGIN)
+    return unpacked(placed.repartitionById(tasks, task).sortWithinPartitions("position"))

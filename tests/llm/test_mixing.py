@@ -1,6 +1,7 @@
 import math
 import re
 from collections import Counter
+from dataclasses import replace
 from fractions import Fraction
 from itertools import islice
 from random import Random
@@ -20,6 +21,7 @@ from tests.llm.corpus import (
     table,
     with_clashing_columns,
 )
+from tests.metrics import Measured
 
 
 def sized(spark, sizes):
@@ -27,6 +29,10 @@ def sized(spark, sizes):
     return table(spark, [(n, "text", "en", source, 4) for n, source in sources], DOCUMENTS)
 
 
+def spelled_out(mixture):
+    return replace(mixture, weights=dict(mixture.weights.collect()))
+
+
 def largest_lag(order, weights):
     served, total, lag = Counter(), sum(weights.values()), 0
     for slots, source in enumerate(order, start=1):
@@ -83,11 +89,17 @@ def test_release_times_hold_back_a_heavy_source(spark):
 
 
 def test_blocks_wait_across_spans(spark, monkeypatch):
-    monkeypatch.setattr(mixing, "_SPAN_BITS", 4)
+    monkeypatch.setattr(mixing, "_SPAN_BITS", [4])
     weights = [1, 47, 2, 3, 1, 19, 1, 5, 2, 1, 29, 1, 1]
     assert one_period(spark, weights) == list(slot_by_slot(weights))
 
 
+def test_more_sources_than_a_span_holds_share_releases_and_deadlines(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "_SPAN_BITS", [5])
+    weights = [1, 2, 2, 1, 3] * 22 + [41, 7]
+    assert one_period(spark, weights) == list(slot_by_slot(weights))
+
+
 def test_fine_weights_are_followed_without_rounding(spark):
     weights = {"a": 0.1234567, "b": 0.5, "c": 1 / 3}
     mixture = Mixture(weights, 1, 50)
@@ -127,6 +139,15 @@ def test_the_mix_is_the_schedule_in_order_under_any_partitioning(spark, settings
     assert not re.search("Python|Pandas|InArrow|SinglePartition|NestedLoop", plan_of(mixed))
 
 
+@pytest.mark.parametrize("broadcast_bytes", ["-1", "10m"])
+def test_texts_are_shuffled_twice_at_any_size(spark, settings, broadcast_bytes):
+    settings({"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes})
+    settings({"spark.sql.ui.explainMode": "formatted"})
+    with Measured(spark) as measured:
+        mix(sized(spark, {"a": 4, "b": 4}), Mixture({"a": 1, "b": 1})).collect()
+    assert measured.shuffles_of("row") == 2
+
+
 def test_a_source_that_runs_out_leaves_its_slots_empty(spark):
     mixed = mix(sized(spark, {"a": 4, "b": 1, "c": 4}), Mixture({"a": 1, "b": 1, "c": 1}, 1))
     assert "".join(row.source for row in mixed.collect()) == "abcacacac"
@@ -135,8 +156,9 @@ def test_a_source_that_runs_out_leaves_its_slots_empty(spark):
 def test_an_even_mixture_cuts_only_the_largest_sources(spark):
     docs = sized(spark, {"hot": 600, "large": 299, "small": 100, None: 1})
     wanted = {"hot": 400, "large": 299, "small": 100, None: 1}
-    assert even_mixture(docs, keep=0.8, block_docs=1) == Mixture(wanted, 1, 800)
-    assert even_mixture(sized(spark, {"a": 40, "b": 40})) == Mixture({"a": 10, "b": 10}, 4, 20)
+    assert spelled_out(even_mixture(docs, keep=0.8, block_docs=1)) == Mixture(wanted, 1, 800)
+    already_even = even_mixture(sized(spark, {"a": 40, "b": 40}))
+    assert spelled_out(already_even) == Mixture({"a": 10, "b": 10}, 4, 20)
 
 
 def test_small_sources_stay_whole_in_a_long_mix(spark):
@@ -144,7 +166,7 @@ def test_small_sources_stay_whole_in_a_long_mix(spark):
     docs = spark.range(150_001).selectExpr("id AS doc_id", "'text' AS text", source)
     mixture = even_mixture(docs, keep=0.8, block_docs=1)
     quotas = {"hot": 25_001} | {str(n): 95 for n in range(1000)}
-    assert mixture.blocks_per_period() == quotas and mixture.slots >= 0.8 * 150_001
+    assert spelled_out(mixture).weights == quotas and mixture.slots >= 0.8 * 150_001
     kept = schedule(docs, mixture).where("in_mix AND release <= slot AND slot < deadline")
     assert dict(kept.groupBy("source").count().collect()) == quotas
 
@@ -158,7 +180,7 @@ def test_a_used_up_source_keeps_its_short_last_block(spark):
 
 def test_short_blocks_do_not_lower_the_kept_share(spark):
     docs = sized(spark, {"hot": 400} | {str(n): 1 for n in range(100)})
-    assert even_mixture(docs, keep=0.8).weights["hot"] * 4 + 100 == 400
+    assert spelled_out(even_mixture(docs, keep=0.8)).weights["hot"] * 4 + 100 == 400
 
 
 def test_odd_rows_and_other_columns_come_through(spark):

@@ -45,6 +45,13 @@ def test_every_stage_takes_effect_on_the_sample(spark, sample_dir, tmp_path):
     assert corpus_pipeline.run(spark, str(sample_dir), tmp_path).inputFiles() == result.inputFiles()
 
 
+def test_stages_that_are_chained_directly_keep_the_order_of_the_mix(spark, tmp_path):
+    documents(spark, [(n, "text") for n in range(40)]).write.parquet(str(tmp_path / "docs"))
+    mixed = corpus_pipeline.mix_sources(spark, spark.read.parquet(str(tmp_path / "docs")), "")
+    encoded = corpus_pipeline.encode_pieces(spark, mixed, "").select("position", "doc_id")
+    assert sorted(encoded.collect()) == list(enumerate(row.doc_id for row in mixed.collect()))
+
+
 @pytest.mark.parametrize(("most_files", "broadcasts"), [(9, True), (8, False)])
 def test_positions_follow_a_sorted_table_across_its_files(
     spark, tmp_path, settings, monkeypatch, most_files, broadcasts
