@@ -8,6 +8,7 @@ first pair of each ledger row is found without forming any.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -18,7 +19,7 @@ from pubsync.functions.dates import to_millis
 from pubsync.functions.text import folded
 from pubsync.operators.joins import LISTED_KEY, having_key_in, one_row_per_key, skew_join
 from pubsync.operators.matching import match_submissions, submission_keys, work_keys
-from pubsync.operators.pairing import classwise_join, greater_join
+from pubsync.operators.pairing import differing_join, greater_join, spread_join
 from pubsync.operators.ranking import first_per_key, top_per_key
 from pubsync.operators.selection import FILE_ORDER
 from pubsync.operators.sequences import least, look_back
@@ -26,8 +27,6 @@ from pubsync.policy import Policy
 from pubsync.sources.storage import materialize
 
 SENDING_ORDER = ("pub_id", *FILE_ORDER)
-# The columns of a ledger row that `upload_reason` reads.
-_UPLOAD_STATE = ("media_response_code", "sent_filename", "sent_size", "media_id_deleted")
 
 
 def upload_reason(
@@ -65,14 +64,27 @@ def modified_pairs(
     return pairs.where(times["higher"] > times["lower"])
 
 
+def _stale_crowd_pairs(files: DataFrame, sent: DataFrame, on: Sequence[str]) -> DataFrame:
+    """One join for each way of being stale, none of which tests many more pairs than it finds.
+
+    The sizes also meet the pairs that were renamed as well, but those are all returned anyway.
+    """
+    kept = sent.where(~is_true("media_id_deleted"))
+    needs_any_file = upload_reason(F.lit(None).cast("string"), F.lit(None)).isNotNull()
+    uploaded = kept.where(~needs_any_file)
+    renamed = differing_join(files, uploaded, on, folded("filename"), folded("sent_filename"))
+    resized = differing_join(files, uploaded, on, F.col("file_size"), F.col("sent_size"))
+    changed = renamed.unionByName(resized.where(upload_reason() == "resized"))
+    return spread_join(files, kept.where(needs_any_file), on).unionByName(changed)
+
+
 def stale_file_pairs(
     files: DataFrame, sent: DataFrame, policy: Policy, may_be_crowded: bool = True
 ) -> DataFrame:
     """Every pair of a work's file and a submission that lacks that file, with the ``reason``."""
-    reason = upload_reason()
-    stale = partial(classwise_join, traits=_UPLOAD_STATE, wanted=reason.isNotNull())
-    pairs = match_submissions(files, sent, policy.update_keys, stale if may_be_crowded else None)
-    return pairs.withColumn("reason", reason).where("reason IS NOT NULL")
+    crowd_join = _stale_crowd_pairs if may_be_crowded else None
+    pairs = match_submissions(files, sent, policy.update_keys, crowd_join)
+    return pairs.withColumn("reason", upload_reason()).where("reason IS NOT NULL")
 
 
 def first_modified_file(

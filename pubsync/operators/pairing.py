@@ -93,3 +93,15 @@ def classwise_join(
         return left.limit(0).join(right, list(on))
     members = right.withColumn("_class", F.struct(*traits))
     return spread_join(passed, members, [*on, "_class"]).drop("_class")
+
+
+def differing_join(
+    left: DataFrame, right: DataFrame, on: Sequence[str], one: Column, other: Column
+) -> DataFrame:
+    """The pairs of a key in which the left value ``one`` differs from the right value ``other``.
+
+    A null differs from nothing, so such rows go first. Of the distinct values that a left row is
+    then tested against, at most one can fail, and each of the others gives at least one pair.
+    """
+    known = left.where(one.isNotNull()), right.where(other.isNotNull()).withColumn("_value", other)
+    return classwise_join(*known, on, ["_value"], one != F.col("_value")).drop("_value")

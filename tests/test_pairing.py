@@ -102,6 +102,27 @@ def test_one_change_on_each_side_of_a_crowd_costs_only_its_own_pairs(spark, chap
     assert measured.rows_shuffled < 200 * CROWD
 
 
+def test_unknown_sizes_in_a_crowd_are_not_tested_against_every_sent_size(
+    spark, chapters, monkeypatch
+):
+    spread_join, tested = pairing.spread_join, []
+
+    def counted_join(*sides):
+        pairs = spread_join(*sides)
+        tested.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(pairing, "spread_join", counted_join)
+    one_known_size = F.expr("IF(record_id = 1, 1L, NULL)")
+    tables = chapters.replace(
+        record_file=chapters.record_file.withColumn("file_size", one_known_size),
+        submission_ledger=chapters.submission_ledger.withColumn("sent_size", F.col("pub_id")),
+    )
+    assert selection.media_updates(spark, tables).count() == CROWD - 1
+    # Each file meets the one name, and the one size meets each sent size and then its row.
+    assert sum(tested) < 3 * CROWD
+
+
 def test_the_pairs_of_one_key_are_made_by_all_tasks(spark, chapters):
     tables = chapters.replace(publications=chapters.publications.where("pub_id <= 200"))
     matches = selection.ledger_matches(spark, tables)
