@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
 
+from pubsync.sources.split_csv import split_records
 from pubsync.sources.storage import Folder
 
 ISO_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
@@ -53,8 +54,18 @@ def read_csv(folder: Folder, schema: StructType) -> DataFrame:
 
 
 def read_csv_as_text(spark: SparkSession, path: str | os.PathLike) -> DataFrame:
-    """Read anyone's header CSV with whatever columns it has, all as text; empty fields are null."""
-    return spark.read.options(**_CSV_DIALECT, multiLine=True).csv(os.fspath(path))
+    """Read anyone's header CSV with whatever columns it has, all as text; empty fields are null.
+
+    A large file is read by many tasks, even if its fields hold line breaks, unless its quoting is
+    irregular; see `pubsync.sources.split_csv`.
+    """
+    by_file = spark.read.options(**_CSV_DIALECT, multiLine=True).csv(os.fspath(path))
+    if (records := split_records(spark, os.fspath(path))) is None:
+        return by_file
+    schema = ", ".join(f"field_{place} string" for place in range(len(by_file.columns)))
+    quoting = {name: _CSV_DIALECT[name] for name in ("escape", "charToEscapeQuoteEscaping")}
+    parsed = records.select(F.inline(F.array(F.from_csv("record", schema, quoting))))
+    return parsed.toDF(*by_file.columns)
 
 
 def write_json_once(rows: DataFrame, folder: Folder) -> DataFrame:
