@@ -70,6 +70,11 @@ class Folder:
         """The path with its file system spelled out, for programs other than Spark."""
         return self._file_system.makeQualified(self._location).toUri().toString()
 
+    @property
+    def qualified_path(self) -> str:
+        """The path as Spark finds it from any working directory and default file system."""
+        return self._file_system.makeQualified(self._location).toString()
+
     def uri_for_tasks(self) -> str:
         """Make sure of this folder, and tell where PyArrow finds it, behind any mount point."""
         self._file_system.mkdirs(self._location)
