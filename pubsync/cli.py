@@ -1,4 +1,4 @@
-"""The command line: ``pubsync run``, ``audit``, ``issues``, ``search``, ``ingest`` and ``job``."""
+"""The command line; ``pubsync --help`` lists its commands."""
 
 from __future__ import annotations
 
@@ -16,18 +16,21 @@ from pyspark.sql import functions as F
 from pubsync import models, plans, streaming
 from pubsync.config import SiteConfig, load_config
 from pubsync.delivery.http import HttpRegistry
+from pubsync.delivery.lanes import ledger_so_far
 from pubsync.delivery.registry import RecordedRegistry, Registry
 from pubsync.delivery.run import RunOptions
 from pubsync.delivery.run_log import FIRST_STAGES
-from pubsync.delivery.searches import fetch_pages
+from pubsync.delivery.searches import RangeSearch, whole_ranges
+from pubsync.delivery.write_back import write_back
 from pubsync.errors import InvalidInput
 from pubsync.functions.text import translate
 from pubsync.operators.candidates import FLOWS, MEDIA, METADATA, NEW
 from pubsync.operators.issues import issue_searches, problem_counts
 from pubsync.plans.reconciliation import audit_submissions
-from pubsync.plans.registry import report_searched_issues, search_registry
+from pubsync.plans.registry import registry_search_plan, report_searched_issues, search_registry
 from pubsync.plans.runs import run, run_with_databases
 from pubsync.session import build_session
+from pubsync.sources.partitioned_ledger import PartitionedLedger
 from pubsync.sources.registry_export import ingest_search_results
 from pubsync.sources.schemas import LEDGER_TABLE, SCHEMAS, SOURCE_TABLES
 from pubsync.sources.storage import Folder
@@ -65,21 +68,25 @@ def _tables(spark: SparkSession, args: argparse.Namespace, config: SiteConfig) -
             raise InvalidInput(f"say with --source or --table where {name} is")
         return open_tables(spark, args.source)[name]
 
+    ledger = Folder(spark, paths[LEDGER_TABLE]) if LEDGER_TABLE in paths else None
+    if ledger and PartitionedLedger.is_at(ledger):
+        return Tables(load, PartitionedLedger.open(ledger))
     return Tables(load)
 
 
 def _registry(tables: Tables, config: SiteConfig) -> Registry:
-    return HttpRegistry(config.registry) if config.registry else RecordedRegistry(tables)
+    return _live_registry(config) if config.registry else RecordedRegistry(tables)
 
 
 def _run(spark: SparkSession, args: argparse.Namespace, config: SiteConfig) -> DataFrame:
     flows = args.flows or ([METADATA, MEDIA] if args.only_works else [NEW])
-    options = RunOptions(flows, args.only_works, args.batch_cap or None, args.dry_run)
+    cap = args.batch_cap or None
+    options = RunOptions(flows, args.only_works, cap, args.dry_run, journalled=args.journal)
     tables = _tables(spark, args, config)
     registry = _registry(tables, config)
-    if config.ledger_database:
+    if store := config.ledger_database:
         result = run_with_databases(
-            spark, tables, config.ledger_database, registry, config.policy, args.output, options
+            spark, tables, store, registry, config.policy, args.output, options, args.buckets
         )
     else:
         result = run(spark, tables, config.policy, args.output, registry, options)
@@ -90,6 +97,16 @@ def _run(spark: SparkSession, args: argparse.Namespace, config: SiteConfig) -> D
     return result.summary.join(left_over, "run_stage", "left").fillna({"left_over": 0})
 
 
+def _progress(spark: SparkSession, args: argparse.Namespace, config: SiteConfig) -> DataFrame:
+    return Folder(spark, args.output).write(ledger_so_far(Folder(spark, args.run), config.policy))
+
+
+def _write_back(spark: SparkSession, args: argparse.Namespace, config: SiteConfig) -> DataFrame:
+    tables, writes = _tables(spark, args, config), (Folder(spark, args.run) / "writes").read()
+    live = tables.partitioned_ledger or tables.submission_ledger
+    return write_back(writes, live, Folder(spark, args.output)).effects.groupBy("effect").count()
+
+
 def _audit(spark: SparkSession, args: argparse.Namespace, config: SiteConfig) -> DataFrame:
     registry = _registry(_tables(spark, args, config), config)
     return audit_submissions(spark, args.list, registry, config.policy, args.output)
@@ -98,17 +115,21 @@ def _audit(spark: SparkSession, args: argparse.Namespace, config: SiteConfig) ->
 def _live_registry(config: SiteConfig) -> HttpRegistry:
     if config.registry is None:
         raise InvalidInput("a search needs the section [registry] in the settings")
-    return HttpRegistry(config.registry)
+    return HttpRegistry(config.registry, policy=config.policy)
 
 
 def _search(spark: SparkSession, args: argparse.Namespace, config: SiteConfig) -> DataFrame:
-    records = search_registry(spark, _live_registry(config), config.policy, args.output)
+    registry, policy, plan = _live_registry(config), config.policy, None
+    if args.source or args.table:
+        plan = registry_search_plan(spark, _tables(spark, args, config), policy)
+    records = search_registry(spark, registry, policy, args.output, plan=plan)
     return records.groupBy("workflow_status").count()
 
 
 def _issues(spark: SparkSession, args: argparse.Namespace, config: SiteConfig) -> DataFrame:
     registry, folder = _live_registry(config), Folder(spark, args.output)
-    answers = fetch_pages(issue_searches(config.policy), registry, folder / "searches")
+    ranges = whole_ranges(spark, issue_searches(config.policy))
+    answers = RangeSearch(registry, config.policy).fetch(ranges, folder / "searches")
     return problem_counts(report_searched_issues(answers, registry, config.policy, folder))
 
 
@@ -172,6 +193,14 @@ def _parser() -> argparse.ArgumentParser:
         "--batch-cap", type=int, metavar="N", help="send only N new works and N metadata updates"
     )
     reporting.add_argument("--dry-run", action="store_true", help="write payloads, send nothing")
+    reporting.add_argument(
+        "--journal", action="store_true", help="go item by item, and store each step at once"
+    )
+    reporting.add_argument(
+        "--buckets", type=int, default=0, metavar="N", help="buckets of a database's snapshot"
+    )
+    command("progress", _progress, "copy the ledger of a journalled run so far").add_argument("run")
+    command("write-back", _write_back, "apply a run's writes to another ledger").add_argument("run")
     command("audit", _audit, "check a CSV list of submissions").add_argument("list")
     command("issues", _issues, "report the live registry's unreleased and hidden records")
     command("search", _search, "fetch the site's records from the live registry")

@@ -20,6 +20,7 @@ from pubsync.operators.candidates import METADATA, NEW, SUBMISSION_TYPES
 from pubsync.operators.ledger import KEY, MEDIA_COLUMNS
 from pubsync.operators.ranking import first_per_key
 from pubsync.session import side_by_side
+from pubsync.sources.partitioned_ledger import read_ledger
 from pubsync.sources.storage import Folder
 
 BATCH_COLUMNS = ("submission_type", "batch_no", "left_over")
@@ -79,6 +80,6 @@ def record_batches(result: RunResult) -> DataFrame:
 
 def ledger_after_batch(folder: Folder, batch_no: int) -> DataFrame:
     """The ledger of the run in ``folder`` as it stood after a batch; 0 gives the starting one."""
-    before = (folder / "ledger_before").read().withColumn("batch_no", F.lit(0))
+    before = read_ledger(folder / "ledger_before").withColumn("batch_no", F.lit(0))
     changes = (folder / "batch_changes").read().where(F.col("batch_no") <= batch_no)
     return first_per_key(before.unionByName(changes), [KEY], [F.desc("batch_no")]).drop("batch_no")

@@ -1,34 +1,50 @@
 """Delivery to the live registry from the executors, within a rate limit.
 
 Spark may run a task twice, and a repeated create would duplicate a record. Each task therefore
-leaves a receipt on shared storage for every write that it makes, and looks for one before it
-sends. Only a call that was in flight when its executor died can be made again.
+leaves a *receipt* on shared storage after every write that it makes, and looks for one before it
+sends. A create also leaves an *intent* before it is sent. If its outcome is then unknown, because
+the executor died or the reply was lost, the registry is asked for the work's record, and the create
+is sent again only once the registry has said that there is none.
 """
 
 from __future__ import annotations
 
 import json
-import sys
 import time
-import uuid
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
+from functools import partial
 from typing import Any
+from urllib.parse import urlencode
 
 import pyarrow as pa
-import pyarrow.fs
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from pubsync.delivery.registry import DOWNLOAD_FAILED, Registry, has_uploads, with_downloads
-from pubsync.operators.replies import MEDIA_STAGES, PROBE, SEARCH
+from pubsync.delivery.reading import Reading
+from pubsync.delivery.registry import (
+    DOWNLOAD_FAILED,
+    Channel,
+    Connect,
+    Registry,
+    Row,
+    Send,
+    has_uploads,
+    with_downloads,
+)
+from pubsync.functions.links import upload_name
+from pubsync.operators.joins import skew_join
+from pubsync.operators.replies import MEDIA_STAGES, METADATA_CREATE, PROBE, SEARCH
+from pubsync.policy import DEFAULT_POLICY, Policy
+from pubsync.shipping import ship_package
+from pubsync.sources.staged_files import StagedFileReader, StagedFiles
 from pubsync.sources.storage import Folder
+from pubsync.sources.task_folder import TaskFolder
 
-Row = dict[str, Any]
-
-# Statuses with which the registry turns a call away unprocessed, so that it is safe to repeat.
-TRY_LATER = (429, 503)
+# Statuses that ask for a call to be made later. Only the first proves that it had no effect.
+TOO_MANY_CALLS, UNAVAILABLE = TRY_LATER = (429, 503)
+HELD_BACK = "held back: an earlier attempt may have made a record, and the lookup for it failed"
 
 _OUTCOME_TYPES = {
     "attempted": ("boolean", pa.bool_()),
@@ -66,56 +82,28 @@ class Endpoint:
     timeout_seconds: float = 120.0
     attempts: int = 3
     backoff_seconds: float = 5.0
+    # A shared folder that keeps the intents of all runs. Without one a run knows only its own.
+    intent_folder: str = ""
     open_session: Callable[[], Any] = open_http_session
 
 
-class _Receipts:
-    """One small file for each write that has been answered."""
-
-    def __init__(self, uri: str):
-        self._files, self._folder = pyarrow.fs.FileSystem.from_uri(uri)
-        self._files.create_dir(self._folder)
-
-    def _path(self, request: Row) -> str:
-        return f"{self._folder}/{request['stage']}-{request['request_key']}.json"
-
-    def find(self, request: Row) -> Row | None:
-        try:
-            with self._files.open_input_stream(self._path(request)) as receipt:
-                return json.loads(receipt.read())
-        except FileNotFoundError:
-            return None
-
-    def keep(self, request: Row, outcome: Row) -> None:
-        draft = f"{self._path(request)}.draft-{uuid.uuid4().hex}"
-        with self._files.open_output_stream(draft) as receipt:
-            receipt.write(json.dumps(outcome).encode())
-        self._files.move(draft, self._path(request))
-
-
 class _Connection:
-    """One task's HTTP session, held to its share of the rate limit."""
-
-    def __init__(self, endpoint: Endpoint, session: Any, receipts: _Receipts):
-        self._endpoint, self._session, self._receipts = endpoint, session, receipts
-        self._next_call = time.monotonic()
-
-    def outcome(self, request: Row) -> Row:
-        if request["http_method"] == "GET":
-            return self._send(request)
-        outcome = self._receipts.find(request)
-        if outcome is None:
-            outcome = self._send(request)
-            self._receipts.keep(request, outcome)
-        return outcome
+    """One task's HTTP session, which makes a call at most every ``interval`` seconds."""
 
-    def _send(self, request: Row) -> Row:
+    def __init__(
+        self, endpoint: Endpoint, session: Any, interval: float, staged: StagedFileReader | None
+    ):
+        self._endpoint, self._session, self._staged = endpoint, session, staged
+        self._interval, self._next_call = interval, time.monotonic()
+
+    def send(self, request: Row) -> Row:
         try:
             arguments = self._arguments(request)
         except OSError as error:
             return {"attempted": False, "error_text": f"{DOWNLOAD_FAILED}: {error}"}
+        repeated = [TOO_MANY_CALLS] if request["stage"] == METADATA_CREATE else TRY_LATER
         try:
-            response = self._call(request["http_method"], arguments)
+            response = self._call(request["http_method"], arguments, repeated)
             reply = {"http_status": response.status_code, "body": response.text}
             if (total := response.headers.get(self._endpoint.total_header, "")).isdecimal():
                 reply["total"] = int(total)
@@ -139,10 +127,11 @@ class _Connection:
         return arguments
 
     def _file(self, request: Row) -> bytes:
-        if "file_bytes" in request:
-            if request["file_bytes"] is None:
+        if self._staged is not None:
+            place = request["file_place"]
+            if place is None or (content := self._staged.read(**place)) is None:
                 raise OSError("it is not among the staged files")
-            return request["file_bytes"]
+            return content
         response = self._session.request(
             "GET",
             url=request["file_url"],
@@ -153,75 +142,152 @@ class _Connection:
             raise OSError(f"status {response.status_code}")
         return response.content
 
-    def _call(self, method: str, arguments: Row):
+    def _call(self, method: str, arguments: Row, repeated: Sequence[int]):
         endpoint = self._endpoint
-        interval = endpoint.connections / endpoint.calls_per_second
         for attempt in range(endpoint.attempts):
             self.wait_for_turn()
-            self._next_call = time.monotonic() + interval
+            self.pause(self._interval)
             response = self._session.request(method, timeout=endpoint.timeout_seconds, **arguments)
-            if response.status_code not in TRY_LATER:
+            if response.status_code in TRY_LATER:
+                asked = response.headers.get("Retry-After", "")
+                backoff = endpoint.backoff_seconds * 2**attempt
+                self.pause(float(asked) if asked.isdecimal() else backoff)
+            if response.status_code not in repeated:
                 break
-            asked = response.headers.get("Retry-After", "")
-            pause = float(asked) if asked.isdecimal() else endpoint.backoff_seconds * 2**attempt
-            self._next_call = max(self._next_call, time.monotonic() + pause)
         return response
 
+    def pause(self, seconds: float) -> None:
+        self._next_call = max(self._next_call, time.monotonic() + seconds)
+
+    def let_registry_catch_up(self) -> None:
+        self.pause(self._endpoint.backoff_seconds)
+
     def wait_for_turn(self) -> None:
         if (wait := self._next_call - time.monotonic()) > 0:
             time.sleep(wait)
 
 
+@dataclass(frozen=True)
+class _GuardedSender:
+    """Sends requests so that no work gets a second record."""
+
+    connection: _Connection
+    intents: TaskFolder
+    policy: Policy
+
+    def __call__(self, request: Row) -> Row:
+        if request["stage"] != METADATA_CREATE:
+            return self.connection.send(request)
+        pub_id = request["request_key"]
+        if self.intents.read(f"{pub_id}.txt") is None:
+            self.intents.write(f"{pub_id}.txt", request["url_path"])
+        elif earlier := self._look_up(pub_id):
+            return earlier
+        outcome = self.connection.send(request)
+        if Reading(outcome).is_in_doubt(self.policy.id_member):
+            if (found := self._look_up(pub_id)) and found["attempted"]:
+                return found
+        return outcome
+
+    def _look_up(self, pub_id: int) -> Row | None:
+        """An acceptance under the work's newest record; None only if it is sure to have none."""
+        policy = self.policy
+        terms = urlencode({"site_ownership_code": policy.site_code, "site_unique_id": pub_id})
+        self.connection.let_registry_catch_up()
+        outcome = self.connection.send(
+            {"stage": SEARCH, "http_method": "GET", "url_path": f"/records?{terms}"}
+        )
+        reading = Reading(outcome)
+        if reading.success and reading.document == []:
+            return None
+        records = reading.document if isinstance(reading.document, list) else []
+        ids = {
+            reading.number(place, policy.id_member)
+            for place, record in enumerate(records)
+            if isinstance(record, dict) and str(record.get("site_unique_id")) == str(pub_id)
+        } - {None}
+        if not ids:
+            return {"attempted": False, "error_text": HELD_BACK}
+        return {**outcome, "body": json.dumps({policy.id_member: max(ids), "looked_up": True})}
+
+
+@contextmanager
+def _connect(
+    endpoint: Endpoint, policy: Policy, intents_uri: str, staged_uri: str | None, connections: int
+) -> Iterator[Send]:
+    staged = StagedFileReader(staged_uri) if staged_uri else None
+    with endpoint.open_session() as session:
+        connection = _Connection(endpoint, session, connections / endpoint.calls_per_second, staged)
+        yield _GuardedSender(connection, TaskFolder(intents_uri), policy)
+        # The next task in this slot starts at once, so this one serves out its last interval.
+        connection.wait_for_turn()
+
+
+def _send_once(request: Row, send: Send, receipts: TaskFolder) -> Row:
+    if request["http_method"] == "GET":
+        return send(request)
+    name = f"{request['stage']}-{request['request_key']}.json"
+    if (receipt := receipts.read(name)) is None:
+        receipts.write(name, receipt := json.dumps(send(request)))
+    return json.loads(receipt)
+
+
 def _deliver_partition(
-    batches: Iterator[pa.RecordBatch], endpoint: Endpoint, receipts_uri: str, kept: list[str]
+    batches: Iterator[pa.RecordBatch], connect: Connect, connections: int, uri: str, kept: list[str]
 ) -> Iterator[pa.RecordBatch]:
-    with endpoint.open_session() as session:
-        connection = _Connection(endpoint, session, _Receipts(receipts_uri))
+    receipts = TaskFolder(uri)
+    with connect(connections) as send:
         for batch in batches:
-            outcomes = [connection.outcome(request) for request in batch.to_pylist()]
+            outcomes = [_send_once(request, send, receipts) for request in batch.to_pylist()]
             result = batch.select(kept)
             for name, (_, arrow_type) in _OUTCOME_TYPES.items():
                 values = pa.array([outcome.get(name) for outcome in outcomes], arrow_type)
                 result = result.append_column(name, values)
             yield result
-        # The next task in this slot starts at once, so this one serves out its last interval.
-        connection.wait_for_turn()
 
 
 @dataclass(frozen=True)
 class HttpRegistry(Registry):
     """The live registry.
 
-    Each upload fetches its PDF inside the task that sends it, so no file is ever shuffled. Give
-    ``staged_files`` (``file_url``, ``file_bytes``) to upload files that were fetched beforehand.
-    Each connection sends requests that have a ``batch_no`` in that order. The outcome of a search
-    has the further column ``total``.
+    Each upload fetches its PDF inside the task that sends it, from the file server or else from
+    ``staged_files``, so no file is ever shuffled. ``policy`` names the site whose records are
+    looked up. Each connection sends requests that have a ``batch_no`` in that order. The outcome
+    of a search has the further column ``total``.
     """
 
     endpoint: Endpoint
-    staged_files: DataFrame | None = None
+    staged_files: StagedFiles | None = None
+    policy: Policy = DEFAULT_POLICY
 
     @property
     def address(self) -> str:
         return self.endpoint.base_url
 
+    def _connector(self, folder: Folder) -> Connect:
+        ship_package(folder.spark)
+        shared = self.endpoint.intent_folder
+        intents = Folder(folder.spark, shared) if shared else folder / "intents"
+        staged_uri = self.staged_files and self.staged_files.folder.uri_for_tasks()
+        return partial(_connect, self.endpoint, self.policy, intents.uri_for_tasks(), staged_uri)
+
     def answer(self, requests: DataFrame, stages: Sequence[str], receipts: Folder) -> DataFrame:
-        endpoint, uri, kept = self.endpoint, receipts.uri, requests.drop("payload").schema
+        connections, kept = self.endpoint.connections, requests.drop("payload").schema
         added = ", ".join(f"{name} {types[0]}" for name, types in _OUTCOME_TYPES.items())
         schema = StructType([*kept, *StructType.fromDDL(added)])
         if self.staged_files is not None and has_uploads(stages):
-            files = self.staged_files.select("file_url", "file_bytes")
-            # Merging the join's partitions spares the bytes another shuffle.
-            dealt = with_downloads(requests, stages, files).coalesce(endpoint.connections)
-        else:
-            dealt = requests.repartition(endpoint.connections, "request_key")
-        if "batch_no" in requests.columns:
-            dealt = dealt.sortWithinPartitions("batch_no")
-        outcomes = dealt.mapInArrow(
-            lambda batches: _deliver_partition(batches, endpoint, uri, kept.names), schema
-        )
+            requests = with_downloads(requests, stages, self.staged_files.places())
+        dealt = requests.repartition(connections, "request_key")
+        if order := [name for name in ("batch_no", "file_place") if name in dealt.columns]:
+            dealt = dealt.sortWithinPartitions(*order)
+        settings = (self._connector(receipts), connections, receipts.uri_for_tasks(), kept.names)
+        outcomes = dealt.mapInArrow(lambda batches: _deliver_partition(batches, *settings), schema)
         return outcomes if SEARCH in stages else outcomes.drop("total")
 
-
-# Tasks carry this module with them, so the package need not be installed on the executors.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    def channel(
+        self, requests: DataFrame, stages: Sequence[str], folder: Folder, policy: Policy
+    ) -> Channel:
+        requests = requests.withColumn("upload_name", upload_name("file_url"))
+        if self.staged_files is not None:
+            requests = skew_join(requests, self.staged_files.places(), "file_url", "left")
+        return Channel(requests, self._connector(folder), self.endpoint.connections)

@@ -43,6 +43,11 @@ _FILE_VALUES = ("pub_id", "title", "filename", "file_size", "file_url")
 _METADATA_VALUES = ("repo_id", "doi", "report_number", "modified_when")
 
 
+def first_stages(flows: Collection[str]) -> list[str]:
+    """The stages of the outbox of these flows."""
+    return [stage for flow in flows for stage in FLOW_STAGES[flow]]
+
+
 def _routed(requests: DataFrame, *ids: str) -> DataFrame:
     stage = F.col("stage")
     method = translate(stage, {name: route[0] for name, route in ROUTES.items()})

@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pubsync.delivery import outbox
+from pubsync.functions.dates import to_micros
 from pubsync.operators import replies
 from pubsync.operators.joins import skew_join
 from pubsync.operators.replies import REQUEST_ID
@@ -19,6 +23,26 @@ from pubsync.sources.tables import Tables
 REPLY_COLUMNS = ("reply_id", "received_at", "http_status", "body", "error_text")
 DOWNLOAD_FAILED = "the file could not be downloaded"
 
+Row = dict[str, Any]
+# Inside a task, makes one call and returns its outcome.
+Send = Callable[[Row], Row]
+# Inside a task, opens one of so many connections that share the registry.
+Connect = Callable[[int], AbstractContextManager[Send]]
+
+
+@dataclass(frozen=True)
+class Channel:
+    """What tasks need to make calls one by one, and the number of ``lanes`` that may do so."""
+
+    requests: DataFrame
+    connect: Connect
+    lanes: int
+
+
+def _attached_outcome(request: Row) -> Row:
+    first = request["first_outcome"]
+    return first if first["stage"] == request["stage"] else request["upload_outcome"]
+
 
 class Registry(ABC):
     """Turns requests into outcomes.
@@ -32,6 +56,11 @@ class Registry(ABC):
         """Tells registries apart, so that the outcomes of a rehearsal never pass for real ones."""
         return "recorded replies"
 
+    @property
+    def known_records(self) -> DataFrame | None:
+        """All records of the registry, if they are at hand and need not be searched for."""
+        return None
+
     @abstractmethod
     def answer(self, requests: DataFrame, stages: Sequence[str], receipts: Folder) -> DataFrame:
         """The outcomes of requests at the given stages, as a plan that sends when it is run."""
@@ -47,6 +76,28 @@ class Registry(ABC):
             lambda: self.answer(requests, stages, folder / "receipts").drop("payload")
         )
 
+    def channel(
+        self, requests: DataFrame, stages: Sequence[str], folder: Folder, policy: Policy
+    ) -> Channel:
+        """A way to send each of these requests, and the upload after a create, on its own.
+
+        Here both outcomes are joined to each request beforehand. That suits only registries that
+        answer from tables; one whose calls have effects must override this.
+        """
+        received = to_micros("received_at").alias("received_at")
+        reply = (received if name == "received_at" else name for name in REPLY_COLUMNS)
+        outcome = F.struct("stage", "attempted", *reply)
+        answered = self.answer(requests, stages, folder).withColumn("first_outcome", outcome)
+        attached = answered.select(*requests.columns, "first_outcome")
+        if replies.METADATA_CREATE in stages:
+            uploads = outbox.first_uploads(replies.accepted_works(answered, policy))
+            following = self.answer(uploads, [replies.MEDIA_CREATE], folder)
+            following = following.select("flow", "pub_id", outcome.alias("upload_outcome"))
+            keyed = following.withColumnRenamed("pub_id", "request_key")
+            attached = attached.join(keyed, ["flow", "request_key"], "left")
+        lanes = folder.spark.sparkContext.defaultParallelism
+        return Channel(attached, lambda _: nullcontext(_attached_outcome), lanes)
+
 
 def has_uploads(stages: Sequence[str]) -> bool:
     """Whether any request at these stages carries a file."""
@@ -71,6 +122,10 @@ class RecordedRegistry(Registry):
 
     tables: Tables
 
+    @property
+    def known_records(self) -> DataFrame:
+        return self.tables.registry_record
+
     def answer(self, requests: DataFrame, stages: Sequence[str], receipts: Folder) -> DataFrame:
         recorded = replies.replies_to(requests, self.tables.registry_reply, stages)
         # Joining on the flag as well leaves an upload without a reply if it was never attempted.

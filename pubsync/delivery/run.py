@@ -9,17 +9,22 @@ Every step publishes a table in the run's folder and later steps read only those
     requests/        the outbox, with payloads
     first_calls/     its outcomes
     first_uploads/   the requests and outcomes for the PDFs of newly accepted works
+    writes/          what the run changes in the ledger
     ledger/          the next ledger
     log/  summary/   each item with its payload and reply as JSON, and the counts per stage
 
 Starting a stopped run again with the same folder skips the steps that are there, so it resends
 nothing whose outcome is stored and ends with the same ledger. The input ledger is never written.
+
+A run that starts from a `PartitionedLedger` copies none of it, and its next ledger is a version
+that holds only the ranges of ids in which something changed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,12 +33,13 @@ from pubsync.delivery import outbox, run_log
 from pubsync.delivery.registry import Registry
 from pubsync.errors import InvalidInput
 from pubsync.functions.text import translate
-from pubsync.operators import candidates, replies
+from pubsync.operators import candidates, ledger_writes, replies
 from pubsync.operators import ledger as ledgers
 from pubsync.operators.candidates import FLOWS, MEDIA, METADATA, NEW, SUBMISSION_TYPES
 from pubsync.policy import DEFAULT_POLICY, Policy
 from pubsync.session import side_by_side
 from pubsync.sources import text_files
+from pubsync.sources.partitioned_ledger import PartitionedLedger, read_ledger
 from pubsync.sources.schemas import LEDGER_TABLE
 from pubsync.sources.storage import Folder, materialize, scratch_scope
 from pubsync.sources.tables import Tables
@@ -47,6 +53,7 @@ class RunOptions:
     with the column ``pub_id``; it never forces an update, and an empty one narrows nothing.
     ``batch_cap`` limits the new works, and the metadata updates, to the first so many by id.
     ``batch_size`` instead sends them all, so many to a batch; see `pubsync.delivery.batches`.
+    A ``journalled`` run goes item by item instead of step by step; see `pubsync.delivery.lanes`.
     A ``dry_run`` writes the payloads as JSON, sends nothing and publishes no ledger.
     """
 
@@ -55,6 +62,7 @@ class RunOptions:
     batch_cap: int | None = None
     dry_run: bool = False
     batch_size: int | None = None
+    journalled: bool = False
 
     def __post_init__(self):
         if not self.flows or not set(self.flows) <= set(FLOWS):
@@ -77,6 +85,7 @@ class RunResult:
     ledger: DataFrame
     log: DataFrame | None = None
     summary: DataFrame | None = None
+    writes: DataFrame | None = None
 
     def coverage(self) -> DataFrame:
         """For each flow with items, how many are ``requests`` and how many a cap ``left_over``."""
@@ -87,7 +96,8 @@ class RunResult:
 
 def _settings(policy: Policy, options: RunOptions, is_narrowed: bool) -> str:
     sizes = f"cap={options.batch_cap} batch_size={options.batch_size}"
-    return f"{policy}\nflows={sorted(options.flows)} {sizes} narrowed={is_narrowed}\n"
+    manner = f"narrowed={is_narrowed} journalled={options.journalled}"
+    return f"{policy}\nflows={sorted(options.flows)} {sizes} {manner}\n"
 
 
 def _work_list(spark: SparkSession, works: DataFrame | Sequence[int]) -> DataFrame | None:
@@ -117,7 +127,9 @@ def _with_fixed_ledger(tables: Tables, snapshot: Folder) -> Tables:
         if name != LEDGER_TABLE:
             return tables[name]
         if snapshot.exists():
-            return snapshot.read()
+            return read_ledger(snapshot)
+        if tables.partitioned_ledger:
+            return tables.partitioned_ledger.pin(snapshot).rows
         return snapshot.write_checked(tables[name], ledgers.check_key)
 
     return Tables(load)
@@ -144,12 +156,6 @@ def prepare_run(tables: Tables, folder: Folder, policy: Policy, options: RunOpti
     return RunResult(folder, tables.submission_ledger, pending, requests, tables.submission_ledger)
 
 
-def accepted_works(outcomes: DataFrame, policy: Policy) -> DataFrame:
-    """The new works that the registry accepted, with the ``registry_id`` that it gave them."""
-    decoded = replies.decode_metadata(outcomes.where(F.col("flow") == NEW), policy)
-    return decoded.where("accepted_id IS NOT NULL").withColumnRenamed("accepted_id", "registry_id")
-
-
 def upload_first_files(accepted: DataFrame, registry: Registry, folder: Folder) -> DataFrame:
     """Store and deliver the upload that follows each acceptance; returns the outcomes."""
     step = folder / "first_uploads"
@@ -167,17 +173,23 @@ def add_new_works(ledger: DataFrame, uploads: DataFrame, policy: Policy) -> Data
     return ledgers.record_uploads(ledgers.insert_submissions(ledger, uploads, policy), answered)
 
 
-def apply_updates(
-    ledger: DataFrame, outcomes: DataFrame, flows: Collection[str], policy: Policy
+def _writes(
+    outcomes: DataFrame, uploads: DataFrame | None, flows: Collection[str], policy: Policy
 ) -> DataFrame:
-    """Merge the outcomes of the update flows. They write different columns and cannot clash."""
+    """What the outcomes do to the ledger. A new row is inserted with its final values."""
+    parts = []
+    if uploads is not None:
+        added = replies.decode_media(_by_registry_id(uploads, NEW))
+        parts.append(ledger_writes.inserts(added, policy, F.isnotnull("http_status")))
     if METADATA in flows:
         accepted = replies.with_success(_by_registry_id(outcomes, METADATA)).where("success")
-        ledger = ledgers.update_metadata(ledger, accepted, policy)
+        parts.append(ledger_writes.metadata_updates(accepted, policy))
     if MEDIA in flows:
-        uploads = replies.decode_media(_by_registry_id(outcomes, MEDIA))
-        ledger = ledgers.apply_media_updates(ledger, uploads)
-    return ledger
+        files = replies.decode_media(_by_registry_id(outcomes, MEDIA))
+        action = F.col("update_action")
+        parts.append(ledger_writes.media_updates(files.where(action == replies.RECORD)))
+        parts.append(ledger_writes.tombstones(files.where(action == replies.TOMBSTONE)))
+    return ledger_writes.united(parts)
 
 
 def _write_log(items: DataFrame, requests: DataFrame, folder: Folder) -> list[DataFrame]:
@@ -188,6 +200,30 @@ def _write_log(items: DataFrame, requests: DataFrame, folder: Folder) -> list[Da
     )
 
 
+def finish_run(
+    prepared: RunResult,
+    outcomes: DataFrame,
+    uploads: DataFrame | None,
+    find_writes: Callable[[], DataFrame],
+) -> RunResult:
+    """Once all calls are made, publish the writes, the next ledger, the log and the summary."""
+    folder = prepared.folder
+
+    def advance_ledger() -> tuple[DataFrame, DataFrame]:
+        writes = (folder / "writes").write_once(find_writes)
+        if PartitionedLedger.is_at(start := folder / "ledger_before"):
+            return writes, PartitionedLedger.open(start).apply(writes, folder / "ledger").rows
+        merge = partial(ledger_writes.apply_writes, prepared.ledger_before, writes)
+        return writes, (folder / "ledger").write_once(merge)
+
+    (writes, ledger), (log, summary) = side_by_side(
+        folder.spark,
+        advance_ledger,
+        lambda: _write_log(run_log.items(outcomes, uploads), prepared.requests, folder),
+    )
+    return replace(prepared, ledger=ledger, log=log, summary=summary, writes=writes)
+
+
 def run_reporting(
     tables: Tables,
     registry: Registry,
@@ -206,24 +242,11 @@ def run_reporting(
             text_files.write_payload_documents(typed.where("payload IS NOT NULL"), documents)
         return prepared
 
-    stages = [stage for flow in options.flows for stage in outbox.FLOW_STAGES[flow]]
+    stages = outbox.first_stages(options.flows)
     outcomes = registry.deliver(requests, stages, folder / "first_calls")
     uploads = None
     if NEW in options.flows:
-        added = ledgers.additions(accepted_works(outcomes, policy), before)
+        added = ledgers.additions(replies.accepted_works(outcomes, policy), before)
         uploads = upload_first_files(added, registry, folder)
-
-    def next_ledger() -> DataFrame:
-        updated = apply_updates(before, outcomes, options.flows, policy)
-        if uploads is None:
-            return updated
-        # The added ids are known to be new, so their rows are made without the ledger.
-        new_rows = add_new_works(before.limit(0), _by_registry_id(uploads, NEW), policy)
-        return updated.unionByName(new_rows)
-
-    ledger, (log, summary) = side_by_side(
-        folder.spark,
-        lambda: (folder / "ledger").write_once(next_ledger),
-        lambda: _write_log(run_log.items(outcomes, uploads), requests, folder),
-    )
-    return RunResult(folder, before, prepared.pending, requests, ledger, log, summary)
+    writes = partial(_writes, outcomes, uploads, options.flows, policy)
+    return finish_run(prepared, outcomes, uploads, writes)

@@ -1,15 +1,33 @@
-"""Searching the registry page by page."""
+"""Searching the registry completely, even while its records change.
+
+Numbered pages shift when a record enters or leaves a search, so that others are passed over. The
+day on which a record was first submitted never changes. A search is therefore cut into ranges of
+that day, round by round, until each range fits one page and is answered in a single call.
+
+Only a range that cannot be cut, such as one busy day, is read by numbered pages, and it counts only
+once two sweeps in a row have found the same records. Each round has a folder of its own and asks
+only for the ranges that are still open, so a failure costs its range and never the search.
+"""
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Mapping
+from dataclasses import dataclass
+from datetime import date, datetime
+from functools import partial, reduce
 from urllib.parse import urlencode
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pubsync.delivery.registry import Registry
-from pubsync.operators.replies import SEARCH
+from pubsync.errors import InvalidInput
+from pubsync.functions import first_that_applies, is_true
+from pubsync.functions.dates import day_literal, registry_date
+from pubsync.functions.documents import elements, member
+from pubsync.operators.replies import SEARCH, with_document
+from pubsync.policy import DEFAULT_POLICY, Policy
 from pubsync.sources.registry_export import SearchAnswers
 from pubsync.sources.storage import Folder
 
@@ -18,41 +36,187 @@ PAGE_ROWS = 100
 # The parameters of each search, by the search's name.
 Searches = Mapping[str, Mapping[str, str]]
 
+# The registry's parameter for each end of a range; both ends belong to it, and null leaves it open.
+_BOUNDS = {"first_day": "date_first_submitted_from", "last_day": "date_first_submitted_to"}
+_RANGE = ("search", "terms", *_BOUNDS)
+# Halving a span of days so many times reaches one day, even from the year 1 to the year 9999.
+_HALVINGS = 22
+
+
+def whole_ranges(spark: SparkSession, searches: Searches) -> DataFrame:
+    """Each ``search`` as one range: its ``first_day``, ``last_day`` and other ``terms``."""
+
+    def whole(name: str) -> Column:
+        terms = dict(searches[name])
+        given = (terms.pop(parameter, None) for parameter in _BOUNDS.values())
+        days = [text and datetime.strptime(text, "%m/%d/%Y").date().isoformat() for text in given]
+        values = (F.lit(name), F.lit(urlencode(terms)), *(F.lit(day).cast("date") for day in days))
+        return F.struct(*(value.alias(field) for value, field in zip(values, _RANGE, strict=True)))
+
+    return spark.range(1, numPartitions=1).select(F.inline(F.array(*map(whole, searches))))
+
+
+def planned_ranges(records: DataFrame, since: date, page_rows: int = PAGE_ROWS) -> DataFrame:
+    """Ranges without gaps from ``since`` on, in each of which these records fit one page.
+
+    Time is halved until a part fits or is one day. Each range has its number of ``records``, and
+    the last is open. Only counts by day are shuffled, and the windows see no more than those.
+    """
+    offset = F.date_diff("date_first_submitted", day_literal(since))
+    days = records.select(offset.alias("day"), F.lit(1).alias("records")).where("day >= 0")
+    opening = records.sparkSession.range(1, numPartitions=1).selectExpr("0 AS day", "0 AS records")
+    daily = days.union(opening).groupBy("day").agg(F.sum("records").alias("records"))
+    parts = (
+        daily.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(_HALVINGS))))
+        .withColumn("start", F.expr("shiftleft(shiftright(day, level), level)"))
+        .withColumn("held", F.sum("records").over(Window.partitionBy("level", "start")))
+        .where(f"level = 0 OR held <= {page_rows:d}")
+    )
+    widest = parts.groupBy("day", "records").agg(F.min("start").alias("start"))
+    ranges = widest.groupBy("start").agg(F.sum("records").alias("records"))
+    end = F.lead("start").over(Window.orderBy("start")) - 1
+    return ranges.select(
+        F.date_add(day_literal(since), "start").alias("first_day"),
+        F.date_add(day_literal(since), end).alias("last_day"),
+        "records",
+    )
+
 
 def _page_requests(pages: DataFrame) -> DataFrame:
-    path = F.format_string("/records?%s&page=%d&rows=%d", "terms", "page", "page_rows")
+    bounds = (F.concat(F.lit(f"{p}="), F.url_encode(registry_date(c))) for c, p in _BOUNDS.items())
+    place = F.format_string("page=%d&rows=%d", "page", "page_rows")
+    query = F.concat_ws("&", F.nullif("terms", F.lit("")), *bounds, place)
     return pages.withColumns(
         {
             "stage": F.lit(SEARCH),
-            "request_key": F.xxhash64("search", path),
+            "request_key": F.xxhash64("search", query),
             "http_method": F.lit("GET"),
-            "url_path": path,
+            "url_path": F.concat(F.lit("/records?"), query),
         }
     )
 
 
-def fetch_pages(
-    searches: Searches, registry: Registry, folder: Folder, page_rows: int = PAGE_ROWS
-) -> SearchAnswers:
-    """Every page of these searches.
+@dataclass(frozen=True)
+class RangeSearch:
+    """Searches that give up on a range after so many ``attempts``; a restart grants as many more.
 
-    The first page tells a search's total and how many rows the registry is willing to give at a
-    time. All further pages are then fetched in parallel.
+    Open ranges are cut as if they ended on the policy's as-of day, and their last part stays open.
     """
-    terms = (F.lit(text) for name in searches for text in (name, urlencode(searches[name])))
-    openers = folder.spark.range(1, numPartitions=1).select(
-        F.explode(F.create_map(*terms)).alias("search", "terms"),
-        F.expr("0L AS page"),
-        F.lit(page_rows).alias("page_rows"),
-    )
-    first = registry.deliver(_page_requests(openers), [SEARCH], folder / "first_pages")
-    unread = (
-        first.withColumn("page_rows", F.json_array_length("body"))
-        .where("page_rows BETWEEN 1 AND total - 1")
-        .withColumn("page", F.expr("explode(sequence(1, (total - 1) DIV page_rows))"))
-        .select(*openers.columns)
-    )
-    further = registry.deliver(_page_requests(unread), [SEARCH], folder / "further_pages")
-    body = F.when(F.col("http_status") == 200, F.col("body")).alias("body")
-    pages = first.unionByName(further).select("search", body)
-    return SearchAnswers(pages, first.select("search", "total"))
+
+    registry: Registry
+    policy: Policy = DEFAULT_POLICY
+    page_rows: int = PAGE_ROWS
+    attempts: int = 3
+
+    def fetch(self, ranges: DataFrame, folder: Folder) -> SearchAnswers:
+        """Every page of these ranges, which are as `whole_ranges` makes them and do not overlap.
+
+        Raises `InvalidInput` if one keeps failing. Call it again with the same folder to go on.
+        """
+        fresh = ("0 AS failures", "CAST(NULL AS bigint) AS last_digest")
+        open_ranges, complete = ranges.selectExpr(*_RANGE, *fresh), []
+        for number in itertools.count():
+            step = folder / f"round-{number}"
+            is_new = not (step / "verdicts").exists()
+            pages = self._sweep(open_ranges, step)
+            verdicts = (step / "verdicts").write_once(partial(self._judge, pages))
+            settled = verdicts.where("verdict = 'complete'")
+            complete.append(pages.join(settled, "range", "left_semi"))
+            if is_new:
+                self._stop_if_exhausted(verdicts)
+            if verdicts.where("verdict != 'complete'").isEmpty():
+                break
+            parts = self._parts(verdicts).selectExpr("*", *fresh)
+            open_ranges = self._repeated(verdicts).union(parts)
+        pages = reduce(DataFrame.union, complete)
+        totals = pages.where("page = 0").groupBy("search").agg(F.sum("total").alias("total"))
+        return SearchAnswers(pages.select("search", "body"), totals)
+
+    def _days(self) -> Column:
+        return F.date_diff(F.coalesce("last_day", day_literal(self.policy.as_of)), "first_day") + 1
+
+    def _ask(self, pages: DataFrame, folder: Folder) -> DataFrame:
+        """The outcome of each page, with its ``ids`` and whether it is ``readable``."""
+        outcomes = self.registry.deliver(_page_requests(pages), [SEARCH], folder)
+        path = f"$.{self.policy.id_member}"
+        ids = F.transform(elements("document"), lambda record: member(record, path, "bigint"))
+        readable = "http_status = 200 AND total IS NOT NULL AND forall(ids, id -> id IS NOT NULL)"
+        listed = with_document(outcomes).withColumn("ids", ids).drop("document")
+        return listed.withColumn("readable", is_true(F.expr(readable)))
+
+    def _sweep(self, ranges: DataFrame, step: Folder) -> DataFrame:
+        """The first page of each range, and the others of those that are too full and too short.
+
+        The registry may give fewer rows than asked, so the first page sets the size of the rest.
+        """
+        openers = ranges.withColumns(
+            {"range": F.struct(*_RANGE), "page": F.expr("0L"), "page_rows": F.lit(self.page_rows)}
+        )
+        first = self._ask(openers, step / "first_pages")
+        unread = (
+            first.withColumn("page_rows", F.array_size("ids"))
+            .where("readable AND page_rows BETWEEN 1 AND total - 1")
+            .where(~is_true(self._days() > 1))
+            .withColumn("page", F.expr("explode(sequence(1, (total - 1) DIV page_rows))"))
+            .select(*openers.columns)
+        )
+        if unread.isEmpty():
+            return first
+        return first.unionByName(self._ask(unread, step / "further_pages"))
+
+    def _judge(self, pages: DataFrame) -> DataFrame:
+        """A ``verdict`` for each range, with its count of ``failures`` brought up to date."""
+        listed = pages.select("range", "readable", "total", F.explode_outer("ids").alias("id"))
+        tallies = listed.distinct().groupBy("range").agg(
+            F.bool_and("readable").alias("answered"),
+            (F.min("total") == F.max("total")).alias("steady"),
+            F.count("id").alias("found"),
+            F.bit_xor(F.xxhash64("id")).alias("digest"),
+        )
+        overflows = F.expr("array_size(ids) BETWEEN 1 AND total - 1")
+        verdict = first_that_applies(
+            {
+                "unanswered": F.expr("NOT answered"),
+                "too_full": overflows & (self._days() > 1),
+                "incomplete": F.expr("NOT steady OR found < total"),
+                "complete": ~overflows | F.expr("digest = last_digest"),
+                "unconfirmed": F.isnull("last_digest"),
+            },
+            otherwise="changed",
+        )
+        has_failed = verdict.isin("unanswered", "incomplete", "changed")
+        figures = ("failures", "digest", "found", "total")
+        return (
+            pages.where("page = 0")
+            .join(tallies, "range")
+            .withColumns({"verdict": verdict, "has_failed": has_failed})
+            .withColumn("failures", F.expr("failures + int(has_failed)"))
+            .select("range", *_RANGE, "verdict", "has_failed", *figures)
+        )
+
+    def _stop_if_exhausted(self, verdicts: DataFrame) -> None:
+        for row in verdicts.where(f"has_failed AND failures % {self.attempts:d} = 0").take(1):
+            days = f" from {row.first_day} to {row.last_day or 'now'}" if row.first_day else ""
+            name = f"search {row.search}{days}"
+            problems = {
+                "unanswered": f"the registry did not answer {name} readably",
+                "incomplete": f"{name} is incomplete: {row.found} of {row.total}",
+                "changed": f"{name} keeps changing",
+            }
+            raise InvalidInput(f"{problems[row.verdict]}; start again with the same folder")
+
+    def _repeated(self, verdicts: DataFrame) -> DataFrame:
+        again = verdicts.where("verdict NOT IN ('complete', 'too_full')")
+        whole_sweep = "IF(verdict IN ('unconfirmed', 'changed'), digest, NULL) AS last_digest"
+        return again.selectExpr(*_RANGE, "failures", whole_sweep)
+
+    def _parts(self, verdicts: DataFrame) -> DataFrame:
+        """Cut ranges into even parts of half a page, which saves the rounds of plain halving."""
+        full = verdicts.where("verdict = 'too_full'").withColumn("days", self._days())
+        numbered = full.withColumn("parts", F.expr("least(days, ceil(2 * total / found))"))
+        return numbered.selectExpr("*", "explode(sequence(1, parts)) AS part").selectExpr(
+            "search",
+            "terms",
+            "first_day + int(days * (part - 1) DIV parts) AS first_day",
+            "IF(part = parts, last_day, first_day + int(days * part DIV parts - 1)) AS last_day",
+        )

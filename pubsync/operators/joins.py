@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from pubsync.functions import first_that_applies, is_true, or_zero
 from pubsync.session import side_by_side
+from pubsync.sources.buckets import stays_in_place
 from pubsync.sources.storage import materialize
 
 Keys = Mapping[str, Column]
@@ -32,8 +33,12 @@ def skew_join(
     breaks that and pins the hot key to one task. Joining on a hash of the key as well gives the
     join shuffles of its own, and sorts faster than texts with a common prefix such as DOIs. The key
     must have the same type on both sides.
+
+    A side that is stored in buckets of the key is not shuffled at all; see `sources.buckets`.
     """
     keys = [on] if isinstance(on, str) else list(on)
+    if stays_in_place(rows, keys) or stays_in_place(other, keys):
+        return rows.join(other, keys, how)
     route = F.xxhash64(*keys)
     joined = rows.withColumn("_route", route).join(
         other.withColumn("_route", route), ["_route", *keys], how

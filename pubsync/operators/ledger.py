@@ -1,7 +1,7 @@
-"""Changes to the ledger, each a function from a ledger and outcomes to the next ledger.
+"""The ledger's columns, and the values that the outcomes of a run give them.
 
-Outcomes hold one row per ``registry_id``. Updates for unknown ids do nothing, further ledger
-columns pass through, and applying the same outcomes twice changes nothing more.
+Outcomes hold one row per ``registry_id``. `pubsync.operators.ledger_writes` turns them into a
+table of changes; the functions here that take a ledger apply them at once.
 """
 
 from __future__ import annotations
@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 from pubsync.functions.dates import MICROS_PER_MILLISECOND, cut_down, day_literal
 from pubsync.functions.links import ark, repo_id_of_ark
 from pubsync.functions.text import without_placeholder
-from pubsync.operators.merge import changed_rows, insert_missing, overwrite, require_unique
+from pubsync.operators.merge import insert_missing, overwrite, require_unique
 from pubsync.operators.ranking import first_per_key
-from pubsync.operators.replies import RECORD, TOMBSTONE
 from pubsync.policy import Policy
 
 KEY = "registry_id"
@@ -44,7 +43,8 @@ def staged(ledger: DataFrame, policy: Policy) -> DataFrame:
     )
 
 
-def _sent_metadata(policy: Policy) -> list[Column | str]:
+def sent_metadata(policy: Policy) -> list[Column | str]:
+    """The key and the `METADATA_COLUMNS` of a request that was accepted."""
     return [
         KEY,
         "pub_id",
@@ -54,6 +54,12 @@ def _sent_metadata(policy: Policy) -> list[Column | str]:
     ]
 
 
+def sent_upload() -> dict[str, Column]:
+    """The `UPLOAD_COLUMNS` of a decoded upload."""
+    sent_file = {"sent_filename": without_placeholder("filename"), "sent_size": F.col("file_size")}
+    return sent_file | {name: F.col(name) for name in MEDIA_OUTCOME_COLUMNS}
+
+
 def additions(accepted: DataFrame, ledger: DataFrame) -> DataFrame:
     """The accepted works that earn a ledger row: the lowest ``pub_id`` under each new id."""
     return first_per_key(accepted, [KEY], ["pub_id"]).join(ledger, KEY, "left_anti")
@@ -61,49 +67,13 @@ def additions(accepted: DataFrame, ledger: DataFrame) -> DataFrame:
 
 def insert_submissions(ledger: DataFrame, accepted: DataFrame, policy: Policy) -> DataFrame:
     """Add a row, stamped with the as-of day, for each accepted work whose id is new."""
-    rows = accepted.select(*_sent_metadata(policy), day_literal(policy.as_of).alias("date_stamp"))
+    rows = accepted.select(*sent_metadata(policy), day_literal(policy.as_of).alias("date_stamp"))
     return insert_missing(ledger, rows, KEY)
 
 
-def update_metadata(ledger: DataFrame, accepted: DataFrame, policy: Policy) -> DataFrame:
-    """Note the identifiers and modification time that were resent; nulls overwrite too."""
-    return overwrite(ledger, accepted.select(*_sent_metadata(policy)), KEY)
-
-
 def record_uploads(ledger: DataFrame, uploads: DataFrame) -> DataFrame:
     """Note each file and its outcome. A failure erases the media ids, so the retry is a create."""
-    sent_file = (
-        without_placeholder("filename").alias("sent_filename"),
-        F.col("file_size").alias("sent_size"),
-    )
-    return overwrite(ledger, uploads.select(KEY, *sent_file, *MEDIA_OUTCOME_COLUMNS), KEY)
-
-
-def mark_media_deleted(ledger: DataFrame, uploads: DataFrame) -> DataFrame:
-    """Note that the registry dropped these files, which ends all further uploads for them."""
-    return overwrite(ledger, uploads.select(KEY, F.lit(True).alias("media_id_deleted")), KEY)
-
-
-def apply_media_updates(ledger: DataFrame, uploads: DataFrame) -> DataFrame:
-    """Follow the ``update_action`` of each decoded upload."""
-    action = F.col("update_action")
-    recorded = record_uploads(ledger, uploads.where(action == RECORD))
-    return mark_media_deleted(recorded, uploads.where(action == TOMBSTONE))
-
-
-def set_registry_dois(ledger: DataFrame, dois: DataFrame) -> DataFrame:
-    """Note DOIs that the registry assigned. They are kept apart and never used for matching."""
-    return overwrite(ledger, dois.select(KEY, "registry_doi"), KEY)
-
-
-def changes_by_kind(before: DataFrame, after: DataFrame) -> dict[str, DataFrame]:
-    """What a run did to the ledger: for each kind of change its rows, with only its own columns."""
-    owned = {"metadata": METADATA_COLUMNS, "uploads": UPLOAD_COLUMNS, "drops": ["media_id_deleted"]}
-    added, known = (after.join(before, KEY, how) for how in ("left_anti", "left_semi"))
-    return {
-        "additions": added.select(KEY, "date_stamp", *METADATA_COLUMNS, *UPLOAD_COLUMNS),
-        **{kind: changed_rows(before, known.select(KEY, *owned[kind]), KEY) for kind in owned},
-    }
+    return overwrite(ledger, uploads.withColumns(sent_upload()).select(KEY, *UPLOAD_COLUMNS), KEY)
 
 
 def lacks_doi(policy: Policy) -> Column:

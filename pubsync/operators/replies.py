@@ -94,6 +94,17 @@ def decode_metadata(replies: DataFrame, policy: Policy) -> DataFrame:
     return with_success(replies).withColumn("accepted_id", accepted_id).drop("document")
 
 
+def accepted_works(outcomes: DataFrame, policy: Policy) -> DataFrame:
+    """The new works that the registry accepted, with the ``registry_id`` that it gave them."""
+    decoded = decode_metadata(at_stages(outcomes, [METADATA_CREATE]), policy)
+    return decoded.where("accepted_id IS NOT NULL").withColumnRenamed("accepted_id", "registry_id")
+
+
+def is_in_doubt() -> Column:
+    """Whether a decoded create may have made a record although its reply names none."""
+    return F.expr("accepted_id IS NULL AND (http_status BETWEEN 300 AND 499) IS NOT TRUE")
+
+
 def decode_media(replies: DataFrame) -> DataFrame:
     """Add ``success``, the ledger's three media columns, and the ``update_action`` to take.
 

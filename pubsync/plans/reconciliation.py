@@ -7,23 +7,25 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pubsync.delivery import settlement
 from pubsync.delivery.outbox import lookup_requests
 from pubsync.delivery.registry import RecordedRegistry, Registry
+from pubsync.delivery.write_back import write_to_database
 from pubsync.errors import InvalidInput
 from pubsync.functions import first_that_applies, is_true, or_zero
 from pubsync.functions.links import repo_id_of_ark
 from pubsync.functions.products import product_type
 from pubsync.functions.registry import media_files
 from pubsync.functions.text import match_key, title_key, without_placeholder
-from pubsync.operators import ledger, matching, replies, selection
+from pubsync.operators import ledger, ledger_writes, matching, replies, selection
 from pubsync.operators.issues import is_own_record
 from pubsync.operators.joins import flag_key_in, having_key_in, one_row_per_key, skew_join
 from pubsync.operators.merge import insert_missing
 from pubsync.policy import DEFAULT_POLICY, Policy
+from pubsync.session import side_by_side
 from pubsync.sources.database import Database
-from pubsync.sources.schemas import LEDGER_TABLE
 from pubsync.sources.storage import Output, job_folder, materialize
-from pubsync.sources.tables import Source, Tables, open_tables
+from pubsync.sources.tables import Source, Tables, open_tables, publish_next_ledger
 from pubsync.sources.text_files import read_csv_as_text, write_csv
 
 
@@ -49,10 +51,10 @@ def doi_backfill(
         folder / "lookups",
     )
     lookups = lookups.withColumnRenamed("request_key", ledger.KEY)
-    dois = replies.assigned_dois(lookups).select(ledger.KEY, "registry_doi")
-    after = (folder / "ledger").write_once(lambda: ledger.set_registry_dois(before, dois))
+    writes = ledger_writes.doi_updates(replies.assigned_dois(lookups))
+    after = publish_next_ledger(tables, writes, folder / "ledger")
     if ledger_store is not None:
-        ledger_store.upsert(dois, LEDGER_TABLE, ledger.KEY)
+        write_to_database(writes, ledger_store, folder / "written_back")
     return after.join(lookups.select(ledger.KEY, "stage"), ledger.KEY, "left").selectExpr(
         ledger.KEY,
         "doi",
@@ -77,7 +79,6 @@ def audit_submissions(
     listed = read_csv_as_text(spark, audit_list)
     if policy.id_member not in listed.columns:
         raise InvalidInput(f"the audit list has no column {policy.id_member}")
-    # A CSV file with line breaks in its fields is read by one task, so that happens only once.
     listed, folder = materialize(listed), job_folder(spark, "ledger_audit", output)
     number = F.col(policy.id_member).try_cast("bigint")
     requests = lookup_requests(listed.select(number.alias(ledger.KEY)), replies.PROBE, policy)
@@ -98,6 +99,19 @@ def audit_submissions(
     return stored
 
 
+def _recovered_rows(records: DataFrame, policy: Policy) -> DataFrame:
+    """What the registry's records tell of the ledger rows that they should have."""
+    arks = F.filter("identifiers.value", lambda value: value.startswith(policy.ark_prefix))
+    return records.withColumn("ark", F.get(arks, 0)).select(
+        ledger.KEY,
+        F.col("site_unique_id").alias("pub_id"),
+        F.col("date_first_submitted").alias("date_stamp"),
+        "ark",
+        without_placeholder(repo_id_of_ark("ark", policy)).alias("repo_id"),
+        without_placeholder("doi").alias("doi"),
+    )
+
+
 def ledger_recovery(
     spark: SparkSession, source: Source, policy: Policy = DEFAULT_POLICY, output: Output = None
 ) -> DataFrame:
@@ -107,26 +121,54 @@ def ledger_recovery(
     """
     tables = open_tables(spark, source)
     before = tables.submission_ledger
-    arks = F.filter("identifiers.value", lambda value: value.startswith(policy.ark_prefix))
-    recovered = (
-        tables.registry_record.where(is_own_record(policy))
-        .withColumn("ark", F.get(arks, 0))
-        .withColumnsRenamed({"site_unique_id": "pub_id", "date_first_submitted": "date_stamp"})
-        .select(
-            ledger.KEY,
-            "pub_id",
-            "date_stamp",
-            "ark",
-            without_placeholder(repo_id_of_ark("ark", policy)).alias("repo_id"),
-            without_placeholder("doi").alias("doi"),
-        )
-    )
+    recovered = _recovered_rows(tables.registry_record.where(is_own_record(policy)), policy)
     repaired = insert_missing(before, recovered, ledger.KEY)
     folder = job_folder(spark, "ledger_recovery", output) / "ledger"
     added = folder.write_checked(repaired, ledger.check_key).join(before, ledger.KEY, "left_anti")
     return added.select(*recovered.columns)
 
 
+def lost_reply_settlement(
+    spark: SparkSession,
+    source: Source,
+    policy: Policy = DEFAULT_POLICY,
+    output: Output = None,
+    registry: Registry | None = None,
+    ledger_store: Database | None = None,
+) -> DataFrame:
+    """Look up the works whose submission got no usable reply, before any of them is sent again.
+
+    A work is ``answered`` if another attempt named its id, ``found`` if the registry has a record
+    of it that the ledger lacks, ``recorded`` if the ledger has all its records, and else due for a
+    ``resend``. Writes the ``resend_queue``, and the next ``ledger`` with a row for each found work.
+    """
+    tables = open_tables(spark, source)
+    folder, registry = job_folder(spark, "settlement", output), registry or RecordedRegistry(tables)
+    folder.claim("registry.txt", registry.address)
+    works = (folder / "in_doubt").write_once(
+        lambda: settlement.works_in_doubt(tables.registry_reply, policy)
+    )
+    records = (folder / "records").write_once(
+        lambda: settlement.look_up(works, registry, folder / "lookups", policy)
+    )
+    settled = (folder / "settlements").write_once(
+        lambda: settlement.settle(works, records, tables.submission_ledger)
+    )
+    found, queue = (
+        settled.where(F.col("settlement") == case) for case in (settlement.FOUND, settlement.RESEND)
+    )
+    added = _recovered_rows(records.join(found, ledger.KEY, "left_semi"), policy)
+    writes = added.withColumn("action", F.lit(ledger_writes.INSERT))
+    side_by_side(
+        spark,
+        lambda: publish_next_ledger(tables, writes, folder / "ledger"),
+        lambda: (folder / "resend_queue").write_once(lambda: queue.select("pub_id", "doubtful")),
+    )
+    if ledger_store is not None:
+        write_to_database(writes, ledger_store, folder / "written_back")
+    return settled
+
+
 def ledger_registry_reconciliation(
     spark: SparkSession, source: Source, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:

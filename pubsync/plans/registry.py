@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from fractions import Fraction
+from urllib.parse import urlencode
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pubsync.delivery.outbox import lookup_requests
 from pubsync.delivery.registry import RecordedRegistry, Registry
-from pubsync.delivery.searches import Searches, fetch_pages
+from pubsync.delivery.searches import PAGE_ROWS, RangeSearch, Searches, planned_ranges, whole_ranges
+from pubsync.errors import InvalidInput
 from pubsync.functions import first_that_applies, or_empty
 from pubsync.functions import registry as fields
 from pubsync.functions.dates import MICROS_PER_MILLISECOND, day_literal, floor_div, from_micros
@@ -107,19 +109,43 @@ def search_registry(
     policy: Policy = DEFAULT_POLICY,
     output: Output = None,
     searches: Searches | None = None,
+    plan: DataFrame | None = None,
 ) -> DataFrame:
     """Fetch records from the registry into ``records``, a table for the reports in this module.
 
-    The default search is for all the site's records since ``policy.search_since``. Every page is
-    fetched, and nothing is published unless each search is complete.
+    The default search is for all the site's records since ``policy.search_since``. It takes fewer
+    calls if it starts from a ``plan`` that `registry_search_plan` made of an earlier copy. Nothing
+    is published unless each search is complete; a restart fetches only what is still missing.
     """
+    if searches and plan is not None:
+        raise InvalidInput("a plan fits only the default search")
     searches = searches or {"site": issues.site_search(policy.search_since, policy)}
+    if plan is None:
+        ranges = whole_ranges(spark, searches)
+    else:
+        terms = urlencode({"site_ownership_code": policy.site_code})
+        ranges = plan.withColumns({"search": F.lit("site"), "terms": F.lit(terms)})
     folder = job_folder(spark, "registry_search", output)
-    found = fetch_pages(searches, registry, folder / "searches").records(searches, policy)
+    folder.claim("searches.txt", repr(searches))
+    answers = RangeSearch(registry, policy).fetch(ranges, folder / "searches")
+    found = answers.records(searches, policy)
     records = first_per_key(found, ["registry_id"], ["search"]).drop("search", "found")
     return (folder / "records").write_once(lambda: records)
 
 
+def registry_search_plan(
+    spark: SparkSession, source: Source, policy: Policy = DEFAULT_POLICY, page_rows: int = PAGE_ROWS
+) -> DataFrame:
+    """Plan the next search for the site's records as ranges of days that each fit one page.
+
+    Each range has the ``records`` that the local copy holds for it, and the ``pages`` that they
+    fill, which are several only for one busy day.
+    """
+    own = open_tables(spark, source).registry_record.where(issues.is_own_record(policy))
+    pages = F.expr(f"greatest((records - 1) DIV {page_rows:d} + 1, 1)")
+    return planned_ranges(own, policy.search_since, page_rows).withColumn("pages", pages)
+
+
 def registry_search_count(
     spark: SparkSession, source: Source, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:

@@ -11,18 +11,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pubsync.delivery.batches import record_batches
+from pubsync.delivery.lanes import run_in_lanes
 from pubsync.delivery.registry import RecordedRegistry, Registry, ResumingRegistry
 from pubsync.delivery.retries import replay_retries
 from pubsync.delivery.run import (
     FULL_RUN,
     RunOptions,
     RunResult,
-    accepted_works,
     add_new_works,
     prepare_run,
     run_reporting,
     upload_first_files,
 )
+from pubsync.delivery.write_back import WriteBack, write_back, write_to_database
 from pubsync.functions import first_that_applies
 from pubsync.functions.dates import time_literal
 from pubsync.operators import ledger, merge, replies
@@ -30,6 +31,7 @@ from pubsync.operators.candidates import BATCH_SIZE, MEDIA, METADATA, NEW, pendi
 from pubsync.operators.issues import flagged_records
 from pubsync.policy import DEFAULT_POLICY, Policy
 from pubsync.sources.database import Database
+from pubsync.sources.partitioned_ledger import ROWS_PER_RANGE, PartitionedLedger
 from pubsync.sources.schemas import LEDGER_TABLE, SOURCE_TABLES
 from pubsync.sources.snapshot import take_snapshot
 from pubsync.sources.storage import Output, job_folder
@@ -47,7 +49,8 @@ def run(
     """Carry out a run and return all of its tables; see `pubsync.delivery.run`."""
     tables = open_tables(spark, source)
     folder = job_folder(spark, "run", output)
-    return run_reporting(tables, registry or RecordedRegistry(tables), folder, policy, options)
+    report = run_in_lanes if options.journalled and not options.dry_run else run_reporting
+    return report(tables, registry or RecordedRegistry(tables), folder, policy, options)
 
 
 def reporting_run(
@@ -62,6 +65,59 @@ def reporting_run(
     return run(spark, source, policy, output, registry, options).ledger
 
 
+def journalled_run(
+    spark: SparkSession,
+    source: Source,
+    policy: Policy = DEFAULT_POLICY,
+    output: Output = None,
+    registry: Registry | None = None,
+) -> DataFrame:
+    """Carry out a full run item by item, and list each call and ledger write in the order made.
+
+    ``step_no`` counts the steps of an item, and ``seq`` those of the ``lane`` that worked on it.
+    """
+    result = run(spark, source, policy, output, registry, RunOptions(journalled=True))
+    columns = ("flow", "request_key", "step_no", "action", ledger.KEY, "reply_id", "lane", "seq")
+    return (result.folder / "steps").read().select(*columns)
+
+
+def partitioned_reporting_run(
+    spark: SparkSession,
+    source: Source,
+    policy: Policy = DEFAULT_POLICY,
+    output: Output = None,
+    registry: Registry | None = None,
+    rows_per_range: int = ROWS_PER_RANGE,
+) -> DataFrame:
+    """Carry out a full run that rewrites only the ledger's touched ranges; returns changed rows.
+
+    A plain ledger is partitioned first. Later jobs that are given the new one keep its layout.
+    """
+    tables, folder = open_tables(spark, source), job_folder(spark, "run", output)
+    start = tables.partitioned_ledger or PartitionedLedger.create(
+        tables.submission_ledger, folder / "ledger_before", rows_per_range
+    )
+    writes = run(spark, tables.with_ledger(start), policy, folder, registry).writes
+    versions = (PartitionedLedger.open(folder / name) for name in ("ledger_before", "ledger"))
+    return merge.changed_rows(*(version.rows_near(writes) for version in versions), ledger.KEY)
+
+
+def run_and_write_back(
+    spark: SparkSession,
+    source: Source,
+    live_ledger: DataFrame | PartitionedLedger,
+    policy: Policy = DEFAULT_POLICY,
+    output: Output = None,
+    registry: Registry | None = None,
+) -> WriteBack:
+    """Carry out a full run against the source's ledger, and write its changes into another.
+
+    ``live_ledger`` is read only once all calls are made; see `pubsync.delivery.write_back`.
+    """
+    result = run(spark, source, policy, output, registry)
+    return write_back(result.writes, live_ledger, result.folder / "write_back")
+
+
 def capped_reporting_run(
     spark: SparkSession,
     source: Source,
@@ -152,7 +208,7 @@ def resume_stopped_run(
     prepared = prepare_run(tables, folder, policy, RunOptions(flows=[NEW]))
     before, requests = prepared.ledger_before, prepared.requests
     metadata = resuming.deliver(requests, [replies.METADATA_CREATE], folder / "first_calls")
-    uploads = upload_first_files(accepted_works(metadata, policy), resuming, folder)
+    uploads = upload_first_files(replies.accepted_works(metadata, policy), resuming, folder)
     uploads = uploads.withColumnRenamed("request_key", ledger.KEY)
     added = ledger.additions(uploads, before)
     (folder / "ledger").write_once(lambda: add_new_works(before, added, policy))
@@ -172,23 +228,19 @@ def run_with_databases(
     policy: Policy = DEFAULT_POLICY,
     output: Output = None,
     options: RunOptions = FULL_RUN,
+    buckets: int = 0,
 ) -> RunResult:
     """Carry out a run on ``live`` tables, such as `Database.tables`, and a ledger in a database.
 
-    Each table is read once, in parallel, into a snapshot. Each kind of change is then written back
-    in one transaction, with only its own rows and columns, so that what other jobs have stored
-    meanwhile stays. The run's folder notes what has been written, and a restart skips that.
+    Each table is read once, in parallel, into a snapshot, which has so many ``buckets``. The run's
+    writes then go to the database, where what others have edited or deleted meanwhile stays so.
     """
     folder = job_folder(spark, "run", output)
     live = live.replace(submission_ledger=ledger_store.read(spark, LEDGER_TABLE))
-    tables = take_snapshot(live, folder / "snapshot", [*SOURCE_TABLES, LEDGER_TABLE])
-    result = run_reporting(tables, registry, folder, policy, options)
+    tables = take_snapshot(live, folder / "snapshot", [*SOURCE_TABLES, LEDGER_TABLE], buckets)
+    result = run(spark, tables, policy, folder, registry, options)
     if not options.dry_run:
-        for kind, rows in ledger.changes_by_kind(result.ledger_before, result.ledger).items():
-            if not (note := folder / "written_back" / kind).exists():
-                if not rows.isEmpty():
-                    ledger_store.upsert(rows, LEDGER_TABLE, ledger.KEY)
-                note.write_note(", ".join(rows.columns))
+        write_to_database(result.writes, ledger_store, folder / "written_back")
     return result
 
 

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from pubsync.delivery.outbox import build_outbox
@@ -16,7 +16,9 @@ from pubsync.operators.bulky import bulky_rows_with_key
 from pubsync.operators.changes import SENDING_ORDER
 from pubsync.operators.replies import MEDIA_STAGES
 from pubsync.policy import DEFAULT_POLICY, Policy
-from pubsync.sources.schemas import SOURCE_TABLES
+from pubsync.session import side_by_side
+from pubsync.sources.read_plan import plan_parts, split_columns
+from pubsync.sources.schemas import LEDGER_TABLE, SOURCE_TABLES
 from pubsync.sources.snapshot import tables_as_stored, take_snapshot
 from pubsync.sources.storage import Folder, Output, job_folder, materialize, scratch_scope
 from pubsync.sources.tables import Source, Tables, open_tables
@@ -47,10 +49,54 @@ def column_profiles(tables: Tables) -> DataFrame:
     return reduce(DataFrame.unionByName, (_column_profile(tables[n], n) for n in SOURCE_TABLES))
 
 
-def source_snapshot_load(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
+def source_snapshot_load(
+    spark: SparkSession, source: Source, output: Output = None, buckets: int = 0
+) -> DataFrame:
     """Copy the eight source tables into one checked snapshot, and profile it as read back."""
     tables = source if isinstance(source, Tables) else tables_as_stored(spark, source)
-    return column_profiles(take_snapshot(tables, job_folder(spark, "source_snapshot", output)))
+    folder = job_folder(spark, "source_snapshot", output)
+    return column_profiles(take_snapshot(tables, folder, buckets=buckets))
+
+
+def snapshot_backlog(
+    spark: SparkSession,
+    source: Source,
+    policy: Policy = DEFAULT_POLICY,
+    output: Output = None,
+    buckets: int = 0,
+) -> DataFrame:
+    """Take a bucketed snapshot for the day's jobs, and list what a run on it would send.
+
+    It has as many ``buckets`` as a shuffle has partitions, unless a number is given.
+    """
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    folder, names = job_folder(spark, "source_snapshot", output), [*SOURCE_TABLES, LEDGER_TABLE]
+    snapshot = take_snapshot(open_tables(spark, source), folder, names, buckets)
+    items = candidates.pending_items(snapshot, policy)
+    return items.select("flow", "request_key", "pub_id", "filename", "file_size")
+
+
+def _shares(rows: DataFrame, table: str, connections: int) -> DataFrame:
+    def ask(sql: str) -> list[Row]:
+        return rows.sparkSession.sql(sql, rows=rows).collect()
+
+    parts = plan_parts(ask, "{rows}", split_columns(rows.schema), connections)
+    met = (
+        F.when(F.expr(test), F.struct(F.lit(n).alias("part"), F.lit(test).alias("predicate")))
+        for n, (test, _) in enumerate(parts)
+    )
+    listed = rows.select(F.lit(table).alias("table_name"), F.inline(F.array_compact(F.array(*met))))
+    return listed.groupBy(*listed.columns).agg(F.count("*").alias("row_count"))
+
+
+def source_read_plan(spark: SparkSession, source: Source, connections: int = 8) -> DataFrame:
+    """Show how each table would be shared out among so many connections to its database.
+
+    Each ``part`` that has rows is listed with its SQL ``predicate`` and its ``row_count``.
+    """
+    tables = open_tables(spark, source)
+    plans = (partial(_shares, tables[n], n, connections) for n in (*SOURCE_TABLES, LEDGER_TABLE))
+    return reduce(DataFrame.union, side_by_side(spark, *plans))
 
 
 def ledger_snapshot(

@@ -46,6 +46,14 @@ class SearchAnswers:
         totals = folder.spark.read.json((folder / "totals").path, "search string, total bigint")
         return cls(pages.selectExpr(f"string({search}) AS search", "value AS body"), totals)
 
+    def listed(self, policy: Policy) -> DataFrame:
+        """Every record on every page, with its ``search``, unchecked."""
+        parsed = F.from_json("body", ArrayType(_wire_schema(policy)))
+        # Whatever is not a list turns into one null record, and so fails like a record without id.
+        listed = F.coalesce(F.when(elements("document").isNotNull(), parsed), F.array(F.lit(None)))
+        rows = with_document(self.pages).select("search", F.inline(listed))
+        return rows.withColumnRenamed(policy.id_member, "registry_id")
+
     def records(self, searches: Iterable[str], policy: Policy) -> DataFrame:
         """Each record once per ``search`` that has it, with the number ``found`` by that search.
 
@@ -53,12 +61,7 @@ class SearchAnswers:
         or if one of the ``searches`` has no total or fewer records than its total.
         """
         searches = list(searches)
-        pages = with_document(self.pages.where(F.col("search").isin(searches)))
-        parsed = F.from_json("body", ArrayType(_wire_schema(policy)))
-        # Whatever is not a list turns into one null record, and so fails like a record without id.
-        listed = F.coalesce(F.when(elements("document").isNotNull(), parsed), F.array(F.lit(None)))
-        rows = pages.select("search", F.inline(listed))
-        rows = rows.withColumnRenamed(policy.id_member, "registry_id")
+        rows = self.listed(policy).where(F.col("search").isin(searches))
         version = F.xxhash64(*rows.columns)
         found = materialize(first_per_key(rows, ["search", "registry_id"], [version]))
 

@@ -7,13 +7,18 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pubsync.sources.schemas import SCHEMAS
+from pubsync.operators.ledger_writes import apply_writes
+from pubsync.sources.buckets import BUCKET_KEYS, noted_buckets, read_bucketed
+from pubsync.sources.partitioned_ledger import PartitionedLedger
+from pubsync.sources.schemas import LEDGER_TABLE, SCHEMAS
+from pubsync.sources.storage import Folder
 
 
 class Tables:
     """The source tables, the ledger and the registry's data, wherever they are stored.
 
     ``load`` is called once for each table that a job touches, so the others need not exist.
+    A ``partitioned_ledger`` takes the place of the ledger that it would load.
     """
 
     publications: DataFrame
@@ -29,11 +34,15 @@ class Tables:
     registry_reply: DataFrame
     file_download: DataFrame
 
-    def __init__(self, load: Callable[[str], DataFrame]):
-        self._load = load
+    def __init__(
+        self, load: Callable[[str], DataFrame], partitioned_ledger: PartitionedLedger | None = None
+    ):
+        self._load, self.partitioned_ledger = load, partitioned_ledger
         self._opened: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
+        if name == LEDGER_TABLE and self.partitioned_ledger:
+            return self.partitioned_ledger.rows
         if name not in self._opened:
             self._opened[name] = self._load(name)
         return self._opened[name]
@@ -47,7 +56,12 @@ class Tables:
         """The same tables with some exchanged, such as the ledger that a run has just written."""
         if unknown := frames.keys() - SCHEMAS.keys():
             raise ValueError(f"there is no table named {', '.join(sorted(unknown))}")
-        return Tables(lambda name: frames[name] if name in frames else self[name])
+        ledger = None if LEDGER_TABLE in frames else self.partitioned_ledger
+        return Tables(lambda name: frames[name] if name in frames else self[name], ledger)
+
+    def with_ledger(self, ledger: PartitionedLedger) -> Tables:
+        """The same tables with a ledger of which jobs rewrite only the ranges that they change."""
+        return Tables(self.__getitem__, ledger)
 
 
 Source = str | os.PathLike | Tables
@@ -62,4 +76,17 @@ def open_tables(spark: SparkSession, source: Source) -> Tables:
     """The tables ``NAME.parquet`` of a folder with their declared schemas, or ``source`` itself."""
     if isinstance(source, Tables):
         return source
-    return Tables(lambda name: spark.read.schema(SCHEMAS[name]).parquet(table_path(source, name)))
+
+    def load(name: str) -> DataFrame:
+        if name in BUCKET_KEYS and (buckets := noted_buckets(Folder(spark, source))):
+            return read_bucketed(spark, name, table_path(source, name), buckets)
+        return spark.read.schema(SCHEMAS[name]).parquet(table_path(source, name))
+
+    return Tables(load)
+
+
+def publish_next_ledger(tables: Tables, writes: DataFrame, folder: Folder) -> DataFrame:
+    """Store the tables' ledger with these writes, in the layout it has, unless that is done."""
+    if tables.partitioned_ledger:
+        return tables.partitioned_ledger.apply(writes, folder).rows
+    return folder.write_once(lambda: apply_writes(tables.submission_ledger, writes))

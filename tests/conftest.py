@@ -8,6 +8,7 @@ import pytest
 
 from pubsync.session import build_session
 from tests.builders import write_tables
+from tests.fake_service import FakeService
 from tests.odd_tables import odd_rows
 
 
@@ -50,6 +51,11 @@ def tables_of(spark, tmp_path_factory):
     return lambda *parts, **rows: write_tables(tmp_path_factory.mktemp("tables"), *parts, rows)
 
 
+@pytest.fixture
+def service(tmp_path_factory) -> FakeService:
+    return FakeService(tmp_path_factory.mktemp("calls"), {})
+
+
 @pytest.fixture
 def settings(spark):
     """Changes session settings for one test."""

@@ -1,37 +1,31 @@
 import json
+import random
 from datetime import timedelta
+from pathlib import Path
+from urllib.parse import urlsplit
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PythonException
 
 from pubsync.delivery import outbox
-from pubsync.delivery.http import Endpoint, HttpRegistry
 from pubsync.delivery.run import RunOptions
 from pubsync.errors import InvalidInput
 from pubsync.plans import reconciliation, runs
 from pubsync.plans.registry import search_registry
 from pubsync.policy import DEFAULT_POLICY, Policy
-from pubsync.sources.storage import Folder
+from pubsync.sources.staged_files import StagedFiles
+from pubsync.sources.storage import Folder, job_folder
 from tests.builders import PDF, SENT_AT, file_url, frame, stored_file, submission, work
 from tests.compare import assert_same_rows
-from tests.fake_service import CRASH, FakeService
+from tests.fake_service import API, CRASH, PROBE
+from tests.metrics import Measured
 
-API = "https://registry.example.org/api"
-PROBE = "https://registry.example.org/xml"
 
-
-@pytest.fixture
-def service(tmp_path_factory):
-    return FakeService(tmp_path_factory.mktemp("calls"), {})
-
-
-def registry_of(service, staged_files=None, **changes):
-    # The token and the login are made up for the test.
-    settings = {"calls_per_second": 1000, "backoff_seconds": 0.01, "connections": 2} | changes
-    endpoint = Endpoint(
-        API, "made-up", PROBE, ("user", "made-up"), open_session=service.open_session, **settings
-    )
-    return HttpRegistry(endpoint, staged_files)
+def staged(spark, contents):
+    rows = [(file_url(f"qt{key}"), content) for key, content in contents.items()]
+    files = frame(spark, "file_url string, file_bytes binary", *rows).coalesce(2)
+    return StagedFiles.write(files, job_folder(spark, "staged files"))
 
 
 def uploads(spark, *keys):
@@ -57,7 +51,7 @@ def test_a_run_speaks_the_registrys_protocol(spark, tables_of, service):
         f"GET {file_url('qt1')}": [(200, PDF.decode())],
         f"GET {file_url('qt2')}": [(200, PDF.decode())],
     }
-    result = runs.run(spark, source, registry=registry_of(service))
+    result = runs.run(spark, source, registry=service.registry())
 
     ledger = result.ledger.collect()
     assert {row.pub_id: (row.media_id, row.sent_modified_when) for row in ledger} == {
@@ -84,8 +78,7 @@ def test_a_run_speaks_the_registrys_protocol(spark, tables_of, service):
 
 def test_a_repeated_task_finds_its_receipts_and_sends_nothing_again(spark, service, tmp_path):
     service.script[f"POST {API}/media/1"] = [(201, "first"), (201, "second")]
-    staged = frame(spark, "file_url string, file_bytes binary", (file_url("qt1"), PDF))
-    registry = registry_of(service, staged)
+    registry = service.registry(staged(spark, {1: PDF}))
     outcomes = registry.answer(
         uploads(spark, 1, 2), ["media_create"], Folder(spark, tmp_path / "a b")
     )
@@ -100,10 +93,7 @@ def test_a_task_that_dies_midway_repeats_only_the_call_in_flight(spark, service,
     keys = range(1, 7)
     service.script |= {f"POST {API}/media/{key}": [(201, "{}")] for key in keys}
     service.script[f"POST {API}/media/4"] = [(CRASH, "the executor is gone"), (201, "{}")]
-    files = frame(
-        spark, "file_url string, file_bytes binary", *((file_url(f"qt{k}"), PDF) for k in keys)
-    )
-    registry = registry_of(service, files, connections=1)
+    registry = service.registry(staged(spark, dict.fromkeys(keys, PDF)), connections=1)
     delivery = (uploads(spark, *keys), ["media_create"], Folder(spark, tmp_path))
 
     with pytest.raises(PythonException, match="the executor is gone"):
@@ -113,10 +103,27 @@ def test_a_task_that_dies_midway_repeats_only_the_call_in_flight(spark, service,
     assert sorted(int(call["route"][-1]) for call in service.calls()) == [1, 2, 3, 4, 4, 5, 6]
 
 
+def test_staged_files_are_read_in_the_sending_task_and_never_shuffled(
+    spark, service, large_tables, mounted_folder
+):
+    contents = {key: random.Random(key).randbytes(200_000).hex().encode() for key in range(1, 13)}
+    files = staged(spark, contents | {13: b"", 14: None})
+    parts = Path(urlsplit(files.folder.qualified_path).path).glob("*.parquet")
+    assert min(pq.ParquetFile(part).num_row_groups for part in parts) > 1
+
+    delivery = (uploads(spark, *range(1, 16)), ["media_create"], Folder(spark, mounted_folder))
+    with Measured(spark) as measured:
+        outcomes = service.registry(files).deliver(*delivery)
+    assert measured.shuffles_of("file_place") > 0 == measured.shuffles_of("file_bytes")
+    assert {row.request_key for row in outcomes.where("NOT attempted").collect()} == {14, 15}
+    sent = {call["route"]: call["body"].encode() for call in service.calls()}
+    assert all(content in sent[f"POST {API}/media/{key}"] for key, content in contents.items())
+
+
 def test_all_connections_together_keep_to_the_rate(spark, service, tmp_path):
     ids = spark.range(22).withColumnRenamed("id", "registry_id")
     requests = outbox.lookup_requests(ids, "record_lookup", DEFAULT_POLICY)
-    registry_of(service, calls_per_second=20).deliver(
+    service.registry(calls_per_second=20).deliver(
         requests, ["record_lookup"], Folder(spark, tmp_path)
     )
     times = [call["at"] for call in service.calls()]
@@ -131,7 +138,7 @@ def test_an_audit_probes_the_older_interface_and_keeps_all_columns(spark, servic
         b'id,registry_id,stage,"a. note"\r\n1,77,x,"two\nlines, ""quoted"""\r\n2,junk,y,\r\n'
     )
     problems = reconciliation.audit_submissions(
-        spark, listed, registry_of(service), output=tmp_path / "out"
+        spark, listed, service.registry(), output=tmp_path / "out"
     )
     assert sorted(map(tuple, problems.collect())) == [
         ("1", "77", "x", 'two\nlines, "quoted"', "empty_record"),
@@ -147,12 +154,12 @@ def test_a_search_becomes_a_table_of_records(spark, service):
     found = json.dumps([{"record_no": 1, "workflow_status": "SV"}, {"record_no": 2, "media": []}])
     service.script[f"GET {API}/records"] = [(200, found), (500, "")]
     service.headers["x-total-count"] = "2"
-    records = search_registry(spark, registry_of(service), Policy(id_member="record_no"))
+    records = search_registry(spark, service.registry(), Policy(id_member="record_no"))
     assert dict(records.select("registry_id", "workflow_status").collect()) == {1: "SV", 2: None}
     query = "site_ownership_code=LBNLSCH&date_first_submitted_from=06%2F01%2F2024"
     assert service.calls()[0]["url"] == f"{API}/records?{query}&page=0&rows=100"
     with pytest.raises(InvalidInput, match="did not answer"):
-        search_registry(spark, registry_of(service))
+        search_registry(spark, service.registry())
 
 
 def test_a_search_reads_every_page_or_publishes_nothing(spark, service, tmp_path):
@@ -169,18 +176,18 @@ def test_a_search_reads_every_page_or_publishes_nothing(spark, service, tmp_path
         page(2, 2): records(5),
     }
     searches = {"by title": {"title": "a b"}}
-    found = search_registry(spark, registry_of(service), searches=searches)
+    found = search_registry(spark, service.registry(), searches=searches)
     assert sorted(row.registry_id for row in found.collect()) == [1, 2, 3, 4, 5]
 
     service.script[page(2, 2)] = records(4)
     with pytest.raises(InvalidInput, match="incomplete: 4 of 5"):
-        search_registry(spark, registry_of(service), output=tmp_path, searches=searches)
+        search_registry(spark, service.registry(), output=tmp_path, searches=searches)
     assert not (tmp_path / "records").exists()
 
 
 def test_batches_are_sent_in_their_order(spark, tables_of, service):
     source = tables_of(*map(work, range(1, 10)))
-    registry, options = registry_of(service, connections=1), RunOptions(["new"], batch_size=3)
+    registry, options = service.registry(connections=1), RunOptions(["new"], batch_size=3)
     runs.run(spark, source, registry=registry, options=options)
     sent = [json.loads(call["body"])["site_unique_id"] for call in service.calls()]
     assert [(pub_id - 1) // 3 for pub_id in sent] == [0, 0, 0, 1, 1, 1, 2, 2, 2]
@@ -192,8 +199,8 @@ def test_a_rehearsal_cannot_be_continued_against_the_live_registry(
     source = tables_of(submission_ledger=[submission(3_000_001, 1, doi=None)])
     reconciliation.doi_backfill(spark, source, output=tmp_path)
     with pytest.raises(InvalidInput, match="other settings"):
-        reconciliation.doi_backfill(spark, source, output=tmp_path, registry=registry_of(service))
+        reconciliation.doi_backfill(spark, source, output=tmp_path, registry=service.registry())
 
 
 def test_secrets_are_not_shown(service):
-    assert "made-up" not in repr(registry_of(service))
+    assert "made-up" not in repr(service.registry())

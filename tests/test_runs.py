@@ -162,9 +162,13 @@ class StoredLedger:
         rows = arrow_table([*self.rows.values()], SCHEMAS[table])
         return spark.createDataFrame(rows, SCHEMAS[table])
 
-    def upsert(self, rows, table, key):
+    def insert(self, rows, table, key):
         for row in rows.collect():
-            self.rows.setdefault(row[key], {}).update(row.asDict())
+            self.rows.setdefault(row[key], row.asDict())
+
+    def update(self, rows, table, key):
+        for row in rows.collect():
+            self.rows.get(row[key], {}).update(row.asDict())
 
 
 def test_what_others_store_during_or_after_a_run_survives_it(spark, tables, tmp_path):
@@ -174,6 +178,7 @@ def test_what_others_store_during_or_after_a_run_survives_it(spark, tables, tmp_
     class BusyRegistry(RecordedRegistry):
         def answer(self, *request):
             updated.update(registry_doi="10.5555/during", doi="10.5555/edited")
+            store.rows.pop(3_000_004, None)
             return super().answer(*request)
 
     def run():
@@ -183,6 +188,7 @@ def test_what_others_store_during_or_after_a_run_survives_it(spark, tables, tmp_
     run()
     assert (updated["registry_doi"], updated["doi"]) == ("10.5555/during", "10.5555/edited")
     assert (updated["media_id"], store.rows[3_000_001]["media_id"]) == (30, 10)
+    assert 3_000_004 not in store.rows
 
     store.rows[3_000_001]["registry_doi"], updated["media_id"] = "10.5555/after", 31
     run()
