@@ -5,7 +5,8 @@ weight of all paths into each node. Walking back from the end and choosing each
 that sum then draws a whole path in proportion to its weight.
 
 Where no piece spans a position, the lattice falls into independent *segments*. They are short, and
-all segments of many texts take each step together, as one array operation.
+all segments of many texts take each step together, as one array operation. A run that is too long
+for that, such as padding or a gene sequence, goes through a `RollingLattice`, with the same result.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 from pubsync.llm.arrays import GOLDEN_GAMMA, scrambled
 
@@ -27,6 +29,11 @@ class Edges(NamedTuple):
     pieces: np.ndarray
 
 
+def _luck(seeds: np.ndarray, positions: np.ndarray) -> np.ndarray:
+    """The number from 0 to 1 by which an edge into each position of a text is chosen."""
+    return (scrambled(seeds + positions.view(np.uint64) * GOLDEN_GAMMA) >> 11) * 2.0**-53
+
+
 class Lattice:
     """The filtered lattice over ``size`` bytes. Node 0 stands for the start of any segment."""
 
@@ -76,7 +83,7 @@ class Lattice:
         drawn, nodes = np.full(size, -1, np.int32), ends
         while len(nodes):
             positions = nodes + shifts
-            luck = (scrambled(seeds + positions.view(np.uint64) * GOLDEN_GAMMA) >> 11) * 2.0**-53
+            luck = _luck(seeds, positions)
             edges = self._first_edge[nodes]
             luck -= self._chance[edges]
             passing = np.flatnonzero(luck >= 0)
@@ -88,3 +95,47 @@ class Lattice:
             going = np.flatnonzero(nodes)
             nodes, shifts, seeds = nodes[going], shifts[going], seeds[going]
         return drawn
+
+
+class RollingLattice:
+    """Filters one run of any length a stretch at a time, with pieces of at most ``reach`` bytes.
+
+    Only the sums into the last ``reach`` nodes pass from one stretch to the next. The edge by which
+    the walk back would leave a node does not depend on how it got there, so it is drawn for every
+    node while the stretch is at hand, and nothing else of the stretch is kept.
+    """
+
+    def __init__(self, reach: int, log_weights: np.ndarray, seed: np.uint64):
+        self._log_weights, self._seed = np.append(log_weights, -np.inf), seed
+        self._last_sums, self._passed = np.append(np.full(reach - 1, -np.inf), 0.0), 0
+
+    def choose(self, ending: np.ndarray) -> np.ndarray:
+        """The piece drawn for each next node, or -1 if none ends there.
+
+        ``ending`` has a row for each node with its piece of each length down to 1, or else -1.
+        """
+        (size, longest), reach = ending.shape, len(self._last_sums)
+        nodes = np.flatnonzero((ending >= 0).any(axis=1))
+        pieces, sums = ending[nodes], np.append(self._last_sums, np.full(size, -np.inf))
+        origins = sliding_window_view(sums[reach - longest :], longest)
+        into_edge, add_up = self._log_weights[pieces], np.logaddexp.reduce
+        for node, edges in zip(nodes.tolist(), into_edge, strict=True):
+            edges += origins[node]
+            sums[reach + node] = add_up(edges)
+
+        chances = np.exp(into_edge - sums[reach + nodes, None]).cumsum(axis=1)
+        passed_over = (chances <= _luck(self._seed, self._passed + nodes + 1)[:, None]).sum(axis=1)
+        last_edges = longest - 1 - (pieces[:, ::-1] >= 0).argmax(axis=1)
+        chosen = np.full(size, -1, np.int32)
+        chosen[nodes] = ending[nodes, np.minimum(passed_over, last_edges)]
+        self._last_sums, self._passed = sums[-reach:] - sums[-reach:].max(), self._passed + size
+        return chosen
+
+
+def walk_back(chosen: np.ndarray, piece_lengths: np.ndarray) -> np.ndarray:
+    """Of the pieces chosen for all nodes, those on the path from the end; -1 elsewhere."""
+    steps, on_path, node = memoryview(piece_lengths[chosen]), bytearray(len(chosen)), len(chosen)
+    while node:
+        on_path[node - 1] = True
+        node -= steps[node - 1]
+    return np.where(np.frombuffer(on_path, bool), chosen, -1)

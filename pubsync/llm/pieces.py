@@ -23,12 +23,13 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from pubsync.llm.arrays import GOLDEN_GAMMA, as_bytes, cut_bytes, flat_bytes, owners, ranges
-from pubsync.llm.lattice import Edges, Lattice
+from pubsync.llm.lattice import Edges, Lattice, RollingLattice, walk_back
 from pubsync.llm.workers import with_computed
 
 ALPHA = 0.5
-LONGEST_WORD = 8_192
 
+# A longer word is filtered so many bytes at a time. Neither size changes any draw.
+_WORD_BYTES = 8_192
 _STRETCH_BYTES = 3 << 19
 _SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 _UNKNOWN = "\N{REPLACEMENT CHARACTER}".encode()
@@ -106,23 +107,36 @@ class PieceModel:
         yield Edges(1, spelled, self._byte_ids[data[spelled]])
 
     def _word_bounds(self, data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
-        """Where *words* end: with each text, and between two bytes that no piece has in a row.
-
-        A word's lattice is held whole and filtered byte by byte, so a word also ends after
-        `LONGEST_WORD` characters.
-        """
+        """Where *words* end: with each text, and between two bytes that no piece has in a row."""
         is_bound = np.zeros(len(data) + 1, bool)
         is_bound[1:-1] = ~self._may_join.ravel()[data[:-1].astype(np.uint16) << 8 | data[1:]]
         is_bound[text_bounds] = True
-        bounds = np.flatnonzero(is_bound)
-        for word in np.flatnonzero(np.diff(bounds) > LONGEST_WORD):
-            start, stop = bounds[word : word + 2]
-            characters = np.flatnonzero(~_continues_character(data[start:stop]))
-            is_bound[start + characters[::LONGEST_WORD]] = True
         return np.flatnonzero(is_bound)
 
+    def _ending(self, word: np.ndarray, start: int, stop: int, reach: int) -> np.ndarray:
+        """For each byte of a stretch, the pieces that end with it, by falling length."""
+        # The margins keep the characters whole that such a piece begins or ends in.
+        first = max(start - reach - 3, 0)
+        around = word[first : stop + 3]
+        edges = list(self._edges(around, np.array([0, len(around)])))
+        ending = np.full((len(around), max(group.length for group in edges)), -1, np.int32)
+        for length, starts, pieces in edges:
+            ending[starts + length - 1, -length] = pieces
+        return ending[start - first : stop - first]
+
+    def _draw_long_word(self, word: np.ndarray, seed: np.uint64, alpha: float) -> np.ndarray:
+        lengths = pc.binary_length(self._surfaces).to_numpy()
+        reach, chosen = int(lengths.max()), np.empty(len(word), np.int32)
+        lattice = RollingLattice(reach, alpha * self.log_probabilities, seed)
+        for start in range(0, len(word), _WORD_BYTES):
+            stop = start + _WORD_BYTES
+            chosen[start:stop] = lattice.choose(self._ending(word, start, stop, reach))
+        return walk_back(chosen, lengths)
+
     def _draw(self, data: np.ndarray, word_bounds: np.ndarray, seeds: np.ndarray, alpha: float):
         """`Lattice.sample` for consecutive words with a seed each. Equal words share a lattice."""
+        if word_bounds[1] > _WORD_BYTES:
+            return self._draw_long_word(data, seeds[0], alpha)
         words = cut_bytes(data, word_bounds).dictionary_encode()
         distinct, bounds = flat_bytes(words.dictionary)
         edges = list(self._edges(distinct, bounds))
@@ -150,7 +164,8 @@ class PieceModel:
 
         drawn = np.empty(len(data), np.int32)
         cuts = np.flatnonzero(np.diff(word_bounds[:-1] // _STRETCH_BYTES, prepend=-1, append=-1))
-        for first, last in itertools.pairwise(cuts):
+        alone = np.flatnonzero(np.diff(word_bounds) > _WORD_BYTES)
+        for first, last in itertools.pairwise(np.union1d(cuts, [alone, alone + 1])):
             bounds, own = word_bounds[first : last + 1], rows[first:last]
             # Counting positions from the start of each text makes its draws its own alone.
             offsets = (bounds[0] - text_bounds[own]).view(np.uint64) * GOLDEN_GAMMA
@@ -191,8 +206,8 @@ def with_pieces(
     pieces, and a null key is a key like any other. An empty text has an empty list of pieces. A
     null text has a null list, which counts 0 pieces and decodes to null.
 
-    A text of any length is encoded whole. In an unbroken run, such as padding or a gene sequence,
-    a piece is made to end every `LONGEST_WORD` characters; the draw is exact between those ends.
+    A text of any length is encoded whole and drawn exactly. A very long unbroken run, such as a
+    gene sequence, takes a few seconds per megabyte. An empty table stays empty.
     """
     model = docs.sparkSession.sparkContext.broadcast(PieceModel(model_file))
 

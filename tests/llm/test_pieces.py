@@ -65,6 +65,17 @@ def test_drawing_in_stretches_changes_nothing(model, monkeypatch):
     assert model.encode(texts, seeds) == at_once
 
 
+@pytest.mark.parametrize("alpha", [0.0, 0.5, 200.0])
+@pytest.mark.parametrize("word_bytes", [1, 7, 100])
+def test_filtering_a_run_in_stretches_changes_no_draw(model, monkeypatch, alpha, word_bytes):
+    genes = "".join(np.random.default_rng(1).choice(list("acgt"), 300))
+    runs = [" " * 300, "-" * 300, "\N{EM DASH}" * 100, genes, "né\U0001f9ec\u2581\u9f98" * 9, ""]
+    texts, seeds = pa.array([*runs, f"a {genes} b {genes}"]), np.arange(len(runs) + 1)
+    whole = model.encode(texts, seeds, alpha)
+    monkeypatch.setattr(pieces, "_WORD_BYTES", word_bytes)
+    assert model.encode(texts, seeds, alpha) == whole
+
+
 @pytest.mark.parametrize("repeated", [" ", "-", "ta", "\N{EM DASH}"])
 def test_a_very_long_unbroken_run_is_encoded_whole_in_little_memory(model, library, repeated):
     text = repeated * 1_000_000
