@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pubsync.llm.arrays import GOLDEN_GAMMA, as_bytes, byte_windows, scrambled
 from pubsync.llm.workers import with_computed
 
+_STRETCH_BYTES = 1 << 18
 _MATCH_TYPE = (
     "struct<fingerprint: string, likeness: double, shared_anchors: bigint,"
     " start: bigint, stop: bigint, shift: bigint>"
@@ -58,19 +59,25 @@ class Syncmers:
         if not 1 <= self.s <= min(8, self.k - 1):
             raise ValueError("s must be from 1 to 8, and below k")
 
-    def anchors(self, text: bytes) -> Anchors:
-        """The closed syncmers of a text. A text too short to have one is its own only anchor."""
-        data = np.frombuffer(text, np.uint8)
-        substrings = byte_windows(data, self.s)
+    def _in_stretch(self, data: np.ndarray, start: int) -> tuple[np.ndarray, np.ndarray]:
+        """The hashes and positions of the anchors that begin in one stretch of a text."""
+        substrings = byte_windows(data[start : start + _STRETCH_BYTES + self.k - 1], self.s)
         ranks, inner = scrambled(substrings), self.k - self.s + 1
         least = _sliding_minimum(ranks, inner)
         positions = np.flatnonzero((least == ranks[: len(least)]) | (least == ranks[inner - 1 :]))
-        if not len(positions):
-            whole = np.array([xxhash.xxh64_intdigest(text)], np.uint64)
-            return Anchors(whole, np.zeros(1, np.int64), len(text))
         hashes = ranks[positions + inner - 1]
         for offset in range(0, inner - 1, self.s):
             hashes = hashes * GOLDEN_GAMMA + ranks[positions + offset]
+        return hashes, positions + start
+
+    def anchors(self, text: bytes) -> Anchors:
+        """The closed syncmers of a text. A text too short to have one is its own only anchor."""
+        data = np.frombuffer(text, np.uint8)
+        found = (self._in_stretch(data, start) for start in range(0, len(data) + 1, _STRETCH_BYTES))
+        hashes, positions = map(np.concatenate, zip(*found, strict=True))
+        if not len(positions):
+            whole = np.array([xxhash.xxh64_intdigest(text)], np.uint64)
+            return Anchors(whole, np.zeros(1, np.int64), len(text))
         return Anchors(hashes, positions, self.k)
 
 
@@ -109,7 +116,8 @@ def match(own: Anchors, other: Anchors) -> dict:
 def with_anchors(docs: DataFrame, syncmers: Syncmers = Syncmers()) -> DataFrame:
     """Add the ``anchors`` (``hash``, ``position``) of ``text``, and their digest ``fingerprint``.
 
-    Equal texts have equal fingerprints. A null text is empty. Every row is handled on its own.
+    Equal texts have equal fingerprints. A null text is empty. Every row is handled on its own, and
+    a text of any length whole, a stretch at a time. An empty table stays empty.
     """
 
     def fingerprints(texts: pa.Array) -> list:
@@ -136,7 +144,7 @@ def with_matches(
     all three are null if no anchor is shared.
 
     A null text is empty. Equal texts, empty ones too, have likeness 1. Every row is matched on its
-    own, and the anchors never leave the task that finds them.
+    own and by its whole texts, and the anchors never leave the task that finds them.
     """
 
     def matches(*columns: pa.Array) -> list:

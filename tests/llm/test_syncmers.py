@@ -1,3 +1,5 @@
+import tracemalloc
+
 import numpy as np
 import pytest
 from hypothesis import given
@@ -25,6 +27,18 @@ def test_anchors_are_chosen_and_hashed_by_their_own_bytes_alone(text, sizes):
     assert np.diff(positions, prepend=-1, append=len(runs)).max() <= k - s
 
 
+def test_a_very_long_text_has_the_same_anchors_in_little_memory(monkeypatch):
+    passage = prose(1, words=20_000).encode()
+    text = passage * (20_000_000 // len(passage) + 1)
+    tracemalloc.start()
+    in_stretches = Syncmers().anchors(text)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 4 * len(text)
+    monkeypatch.setattr("pubsync.llm.syncmers._STRETCH_BYTES", len(text))
+    assert Syncmers().anchors(text).digest() == in_stretches.digest()
+
+
 def test_a_moved_passage_is_located():
     passage, syncmers = prose(1, words=100).encode(), Syncmers()
     before, other_before = prose(2).encode() + b"|", prose(3, words=10).encode() + b"#"
