@@ -4,8 +4,8 @@ After Rinfret, O'Neil and O'Neil, "Bit-Sliced Index Arithmetic" (2001). A block
 attribute as one bitmap per binary digit. Scores are summed with AND, OR and XOR on those bitmaps,
 64 rows to a machine word, and the best rows are picked from the top digit of the sum downwards.
 
-Every group of queries meets every *band* of index blocks in a *tile* of bounded size. A tile returns
-only its k best rows per query, so neither side is broadcast and no table of pairs is formed.
+Every group of queries meets every *band* of index blocks in a *tile* of bounded size. A tile
+returns only its k best rows per query, so no side is broadcast and no table of pairs is formed.
 """
 
 from __future__ import annotations

@@ -164,6 +164,9 @@ def score_documents(
     A null or blank text is just an end. A null ``is_training`` counts as false, and without any
     training row a byte costs eight bits. Repeated rows are each learnt from and each returned, as
     are rows without an id. ``broadcast_units`` changes the cost but not the result.
+
+    A text of any length is scored whole, which takes about twenty times its size in memory. An
+    empty table gives no rows.
     """
     if not 0 <= depth <= 6:
         raise ValueError("a context holds from 0 to 6 bytes")

@@ -133,7 +133,7 @@ def fit(
     rate: float = 0.3,
     batch_size: int = 128,
 ) -> Field:
-    """A field of so many features and labels, after some ``epochs`` of AdaGrad on the likelihood."""
+    """A field of so many features and labels, after ``epochs`` of AdaGrad on the likelihood."""
     weights, transitions = np.zeros(shape), np.zeros((shape[1], shape[1]))
     weight_squares, transition_squares = weights + _DAMPING, transitions + _DAMPING
     lengths, draw = np.diff(bounds), np.random.default_rng(0)

@@ -150,7 +150,7 @@ class TreeShape:
 
 
 def _numbered_leaves(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``lang``, ``digest``, and ``copy``, which numbers the rows of one id by digest."""
+    """``doc_id``, ``lang``, ``digest``, and ``copy``, which numbers one id's rows by digest."""
     leaves = docs.select(F.col("doc_id").cast("bigint"), "lang", leaf_digest().alias("digest"))
     stored = materialize(leaves).withColumn("place", _fraction(F.col("digest")))
     return look_back(stored, ["doc_id"], "place", "digest", copy=row_count()).drop("place")

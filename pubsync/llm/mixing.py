@@ -81,7 +81,9 @@ def even_mixture(docs: DataFrame, keep: float = 0.8, block_docs: int = 4) -> Mix
     sizes = materialize(docs.groupBy("source").agg(F.count("*").alias("size")))
     blocks = F.expr(f"(size + {block_docs:d} - 1) DIV {block_docs:d}")
     # Sources of n documents in all have fewer than sqrt(2n) distinct sizes, so one task has room.
-    histogram = sizes.groupBy("size").agg(F.count("*").alias("sources"), F.sum("size").alias("held"))
+    histogram = sizes.groupBy("size").agg(
+        F.count("*").alias("sources"), F.sum("size").alias("held")
+    )
     from_largest, total = Window.orderBy(F.desc("size")), F.sum("held").over(Window.partitionBy())
     # Were the sources from each size upwards all at the level, they would have to give this many.
     owed = F.ceil(total * keep) - total + F.sum("held").over(from_largest)

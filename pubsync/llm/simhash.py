@@ -215,7 +215,8 @@ def find_near_duplicates(
     ``component_id`` is the smallest ``doc_id`` that can be reached in steps of at most
     ``max_distance`` differing bits. It is null only if no row of the group has an id. Null and
     blank texts share fingerprint zero and are linked like any others. Equal fingerprints are
-    merged before the search, so a group of exact copies costs as much as one document.
+    merged before the search, so a group of exact copies costs as much as one document. A text of
+    any length counts with all its shingles, and an empty table gives no rows.
     """
     prints = materialize(with_fingerprint(docs, shingle_words).select("doc_id", "fingerprint"))
     rooted, leaders = _least_per_component(prints, F.col("doc_id"), max_distance)

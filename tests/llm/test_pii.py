@@ -121,7 +121,8 @@ def test_odd_rows_and_other_columns(spark, tagger):
 
 def test_a_site_teaches_its_own_kind_from_a_table_with_odd_rows(spark):
     badges = [(f"{prose(n, 1)[:2]} B-{n:04d} {prose(n, 5)}", [("badge", 3, 9)]) for n in range(60)]
-    odd = [(None, [("x", 0, 1)]), ("", []), ("a b", None), ("a b", [None, ("x", 2, 1), (None, 0, 1)])]
+    unusable = [None, ("x", 2, 1), (None, 0, 1)]
+    odd = [(None, [("x", 0, 1)]), ("", []), ("a b", None), ("a b", unusable)]
     labelled = with_clashing_columns(table(spark, badges + odd * 2, LABELLED_SCHEMA), "draw")
     assert train_tagger(labelled).spans(["to B-7777 the", "to the"]) == [[("badge", 3, 9)], []]
     with pytest.raises(InvalidInput, match="draw fewer"):
@@ -130,7 +131,8 @@ def test_a_site_teaches_its_own_kind_from_a_table_with_odd_rows(spark):
 
 def test_without_examples_only_the_rules_apply(spark):
     untaught = train_tagger(table(spark, [], LABELLED_SCHEMA))
-    [row] = with_personal_data(documents(spark, [(1, "Mr. Quill: a@b.example")]), untaught).collect()
+    docs = documents(spark, [(1, "Mr. Quill: a@b.example")])
+    [row] = with_personal_data(docs, untaught).collect()
     assert row.spans == [("email", 11, 22, True)]
 
 
