@@ -97,8 +97,7 @@ def corpus_shards(
 
 def quality_scores(spark: SparkSession, corpus: Corpus) -> DataFrame:
     """Learn from ``labels`` what junk looks like, and say of each document whether to keep it."""
-    docs = _documents(spark, corpus)
-    scored = quality.with_quality(docs, quality.co_train(docs, read_table(spark, corpus, "labels")))
+    scored = quality.train_and_score(_documents(spark, corpus), read_table(spark, corpus, "labels"))
     return scored.select("doc_id", "keep", "quality_score", "content_score", "metadata_score")
 
 

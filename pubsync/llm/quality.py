@@ -31,10 +31,11 @@ from pubsync.llm.quality_views import (
 )
 from pubsync.llm.workers import with_computed
 from pubsync.operators.joins import skew_join
-from pubsync.sources.storage import scratch_table
+from pubsync.sources.storage import materialize, scratch_table
 
 THRESHOLD = 0.5
 
+_SCORES = "content_score double, metadata_score double, quality_score double, keep boolean"
 _CALIBRATE_ON_EVERY = 4
 _NEWTON_STEPS = 50
 
@@ -78,7 +79,7 @@ def _fit_logistic(inputs: np.ndarray, targets: np.ndarray, penalty: float) -> np
         gradient = inputs.T @ (chances - targets) + ridge * weights
         scaled = inputs * np.sqrt(chances * (1 - chances))[:, None]
         step = np.linalg.solve(scaled.T @ scaled + np.diag(ridge), gradient)
-        if step @ gradient < 1e-4:
+        if step @ gradient < 1e-9:
             break
         before = loss(weights)
         while loss(weights - step) > before:
@@ -142,19 +143,25 @@ def _feature_matrix(stored: pa.Array) -> np.ndarray:
     return flat_bytes(stored)[0].reshape(-1, FEATURE_BYTES)
 
 
+def _is_filled(texts: pa.Array) -> np.ndarray:
+    return pc.binary_length(pc.ascii_trim_whitespace(texts.fill_null(""))).to_numpy() > 0
+
+
 def _described(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``doc_id``, ``features`` and, where the labels agree on it, whether the row is ``good``."""
+    """``doc_id``, ``features``, ``filled`` and, where the labels agree, whether it is ``good``."""
 
-    def stored_features(*columns: pa.Array) -> list[pa.Array]:
-        features = extract_features(*columns)
-        return [cut_bytes(features.ravel(), FEATURE_BYTES * np.arange(len(features) + 1))]
+    def stored_features(texts: pa.Array, *metadata: pa.Array) -> list:
+        features = extract_features(texts, *metadata)
+        bounds = FEATURE_BYTES * np.arange(len(features) + 1)
+        return [cut_bytes(features.ravel(), bounds), _is_filled(texts)]
 
     is_good = F.col("quality").cast("boolean")
     verdicts = labels.groupBy(F.col("doc_id").cast("bigint").alias("doc_id")).agg(
         F.when(F.bool_and(is_good) == F.bool_or(is_good), F.bool_and(is_good)).alias("good")
     )
-    described = with_computed(docs, stored_features, INPUT_COLUMNS, "features binary")
-    described = described.select(F.col("doc_id").cast("bigint"), "features")
+    added = "features binary, filled boolean"
+    described = with_computed(docs, stored_features, INPUT_COLUMNS, added)
+    described = described.select(F.col("doc_id").cast("bigint"), "features", "filled")
     return skew_join(described, verdicts, "doc_id", "left")
 
 
@@ -190,6 +197,28 @@ def _confident_sample(
     return {view: _Examples(features, good[:, i])[confident[:, i]] for i, view in enumerate(VIEWS)}
 
 
+def _trained(described: DataFrame, settings: CoTraining) -> QualityModel:
+    drawn = _draw(described.where("good IS NOT NULL"), settings.max_labelled, settings.seed)
+    good = drawn["good"].to_numpy().astype(bool)
+    if min(good.sum(), (~good).sum()) < 2:
+        return QualityModel.undecided()
+    labelled = _Examples(_feature_matrix(drawn["features"].combine_chunks()), good)
+    place_in_class = np.where(good, np.cumsum(good), np.cumsum(~good))
+    is_held_out = place_in_class % _CALIBRATE_ON_EVERY == 1
+    held_out, seeds = labelled[is_held_out], labelled[~is_held_out]
+
+    training = dict.fromkeys(VIEWS, seeds)
+    views = {view: _fit_view(view, seeds, held_out) for view in VIEWS}
+    for exchange in range(settings.exchanges):
+        taught = _confident_sample(described.where("good IS NULL"), views, settings, exchange)
+        for teacher, pupil in zip(VIEWS, reversed(VIEWS), strict=True):
+            training[pupil] += taught[teacher]
+        views = {view: _fit_view(view, training[view], held_out) for view in VIEWS}
+
+    handed = {view: len(training[view].good) - len(seeds.good) for view in VIEWS}
+    return QualityModel(views, _blend(views, held_out), handed)
+
+
 def co_train(
     docs: DataFrame, labels: DataFrame, settings: CoTraining = CoTraining()
 ) -> QualityModel:
@@ -200,25 +229,13 @@ def co_train(
     document each time. Without two labelled documents of each class the model is undecided.
     """
     with scratch_table(docs.sparkSession, _described(docs, labels)) as described:
-        drawn = _draw(described.where("good IS NOT NULL"), settings.max_labelled, settings.seed)
-        good = drawn["good"].to_numpy().astype(bool)
-        if min(good.sum(), (~good).sum()) < 2:
-            return QualityModel.undecided()
-        labelled = _Examples(_feature_matrix(drawn["features"].combine_chunks()), good)
-        place_in_class = np.where(good, np.cumsum(good), np.cumsum(~good))
-        is_held_out = place_in_class % _CALIBRATE_ON_EVERY == 1
-        held_out, seeds = labelled[is_held_out], labelled[~is_held_out]
-
-        training = dict.fromkeys(VIEWS, seeds)
-        views = {view: _fit_view(view, seeds, held_out) for view in VIEWS}
-        for exchange in range(settings.exchanges):
-            taught = _confident_sample(described.where("good IS NULL"), views, settings, exchange)
-            for teacher, pupil in zip(VIEWS, reversed(VIEWS), strict=True):
-                training[pupil] += taught[teacher]
-            views = {view: _fit_view(view, training[view], held_out) for view in VIEWS}
+        return _trained(described, settings)
 
-    handed = {view: len(training[view].good) - len(seeds.good) for view in VIEWS}
-    return QualityModel(views, _blend(views, held_out), handed)
+
+def _scores(model: QualityModel, features: np.ndarray, filled: np.ndarray, threshold: float):
+    logits = _view_logits(model.views, features)
+    blended = filled * _sigmoid(logits @ model.blend)
+    return [*_sigmoid(logits).T, blended, blended >= threshold]
 
 
 def with_quality(docs: DataFrame, model: QualityModel, threshold: float = THRESHOLD) -> DataFrame:
@@ -226,17 +243,33 @@ def with_quality(docs: DataFrame, model: QualityModel, threshold: float = THRESH
 
     The scores are probabilities of being good; a row is kept from ``threshold`` upwards. A null or
     blank text has a ``quality_score`` of 0. A null source or language counts as the empty one.
-    Every row is scored on its own and from its whole text.
+    Every row is scored on its own and from its whole text, however long. An empty table stays so.
     """
 
     def scores(texts: pa.Array, *metadata: pa.Array) -> list[np.ndarray]:
-        logits = _view_logits(model.views, extract_features(texts, *metadata))
-        filled = pc.binary_length(pc.ascii_trim_whitespace(texts.fill_null(""))).to_numpy() > 0
-        blended = filled * _sigmoid(logits @ model.blend)
-        return [*_sigmoid(logits).T, blended, blended >= threshold]
+        return _scores(model, extract_features(texts, *metadata), _is_filled(texts), threshold)
+
+    return with_computed(docs, scores, INPUT_COLUMNS, _SCORES)
+
+
+def train_and_score(
+    docs: DataFrame,
+    labels: DataFrame,
+    settings: CoTraining = CoTraining(),
+    threshold: float = THRESHOLD,
+) -> DataFrame:
+    """Each row's ``doc_id`` with the scores that `co_train` and `with_quality` would give it.
+
+    The texts are read once, because the features that were stored for training are scored.
+    """
+    described = materialize(_described(docs, labels))
+    model = _trained(described, settings)
+
+    def scores(stored: pa.Array, filled: pa.Array) -> list[np.ndarray]:
+        return _scores(model, _feature_matrix(stored), np.asarray(filled), threshold)
 
-    added = "content_score double, metadata_score double, quality_score double, keep boolean"
-    return with_computed(docs, scores, INPUT_COLUMNS, added)
+    scored = with_computed(described, scores, ["features", "filled"], _SCORES)
+    return scored.drop("features", "filled", "good")
 
 
 def drop_junk(docs: DataFrame, model: QualityModel, threshold: float = THRESHOLD) -> DataFrame:

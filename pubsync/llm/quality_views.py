@@ -20,6 +20,7 @@ from pubsync.llm.arrays import as_bytes, flat_bytes, owners, scrambled, split_wo
 CONTENT, METADATA = VIEWS = ("content", "metadata")
 INPUT_COLUMNS = ("text", "source", "lang")
 
+_STRETCH_BYTES = 1 << 18
 _PAIR_BINS, _WORD_BINS = 256, 64
 _BIN_OF_PAIR = (scrambled(np.arange(1 << 16, dtype=np.uint64)) % _PAIR_BINS).astype(np.uint8)
 # A byte is of the first of these kinds that holds it. Bytes of none, mostly letters, come last.
@@ -35,9 +36,12 @@ _NAME_LEVELS, _MEASURE_LEVELS = (64, 32), (24, 16, 24, 32, 24)
 FEATURE_BYTES = len(_CONTENT_SCALE) + len(_NAME_LEVELS) + len(_MEASURE_LEVELS)
 
 
-def _shares(rows: np.ndarray, bins: np.ndarray, row_count: int, bin_count: int) -> np.ndarray:
+def _counts(rows: np.ndarray, bins: np.ndarray, row_count: int, bin_count: int) -> np.ndarray:
     counts = np.bincount(rows * bin_count + bins, minlength=row_count * bin_count)
-    counts = counts.reshape(row_count, bin_count)
+    return counts.reshape(row_count, bin_count)
+
+
+def _shares(counts: np.ndarray) -> np.ndarray:
     return counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
 
 
@@ -47,15 +51,18 @@ def _checksums(texts: pa.Array) -> np.ndarray:
 
 
 def _byte_shares(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The shares of hashed byte pairs, and of the kinds of bytes."""
+    """The shares of hashed byte pairs, and of the kinds of bytes, counted a stretch at a time."""
     data, bounds = flat_bytes(texts)
-    rows = owners(bounds)
-    inside = rows[1:] == rows[:-1]
-    pairs = _BIN_OF_PAIR[data[:-1].astype(np.uint16) << 8 | data[1:]]
-    return (
-        _shares(rows[1:][inside], pairs[inside], len(texts), _PAIR_BINS),
-        _shares(rows, _KIND_OF_BYTE[data], len(texts), _KIND_COUNT),
-    )
+    pairs, kinds = (np.zeros((len(texts), bins), np.int64) for bins in (_PAIR_BINS, _KIND_COUNT))
+    for start in range(0, len(data), _STRETCH_BYTES):
+        # One byte more completes the stretch's last pair.
+        stretch, own = data[start : start + _STRETCH_BYTES + 1], slice(_STRETCH_BYTES)
+        rows = owners(np.clip(bounds - start, 0, len(stretch)))
+        inside = rows[1:] == rows[:-1]
+        bins = _BIN_OF_PAIR[stretch[:-1].astype(np.uint16) << 8 | stretch[1:]]
+        pairs += _counts(rows[1:][inside], bins[inside], *pairs.shape)
+        kinds += _counts(rows[own], _KIND_OF_BYTE[stretch[own]], *kinds.shape)
+    return _shares(pairs), _shares(kinds)
 
 
 def _word_shares(words: pa.ListArray) -> list[np.ndarray]:
@@ -68,9 +75,10 @@ def _word_shares(words: pa.ListArray) -> list[np.ndarray]:
     # A word equal to the one before it is a stutter, and once sorted, a repeat at any distance.
     uses = rows << 32 | codes
     repeats = (rows[1:][order[1:] == order[:-1]] for order in (uses, np.sort(uses)))
+    bins = _checksums(coded.dictionary) % _WORD_BINS
     return [
-        _shares(rows, (_checksums(coded.dictionary) % _WORD_BINS)[codes], len(words), _WORD_BINS),
-        *(_shares(rows, kind[codes], len(words), _KIND_COUNT) for kind in edges),
+        _shares(_counts(rows, bins[codes], len(words), _WORD_BINS)),
+        *(_shares(_counts(rows, kind[codes], len(words), _KIND_COUNT)) for kind in edges),
         *(np.bincount(repeated, minlength=len(words)) / sizes for repeated in repeats),
     ]
 

@@ -1,9 +1,12 @@
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from pubsync.llm.frames import read_table
-from pubsync.llm.quality import CoTraining, co_train, drop_junk, with_quality
+from pubsync.llm.quality import CoTraining, co_train, drop_junk, train_and_score, with_quality
 from pubsync.llm.quality_views import INPUT_COLUMNS, VIEWS, extract_features, view_of
 from tests.llm.corpus import documents, odd_rows, prose, sorted_rows, table, with_clashing_columns
 
@@ -131,3 +134,33 @@ def test_a_corpus_that_is_labelled_throughout(docs, labels):
 def test_empty_tables(spark):
     docs = documents(spark, [])
     assert drop_junk(docs, co_train(docs, table(spark, [], LABELS))).isEmpty()
+
+
+def test_stored_features_score_as_the_texts_do(spark, docs):
+    rows = with_clashing_columns(docs.unionByName(documents(spark, odd_rows())), "filled", "good")
+    labels = table(spark, [(n, int(n % 4 > 0)) for n in range(200, 260)], LABELS)
+    settings = CoTraining(exchanges=1)
+    at_once = train_and_score(rows, labels, settings)
+    in_turn = with_quality(rows, co_train(rows, labels, settings)).select(*at_once.columns)
+    got, wanted = (each.orderBy(each.columns).collect() for each in (at_once, in_turn))
+    np.testing.assert_allclose(np.array(got, float), np.array(wanted, float))
+    assert train_and_score(rows.limit(0), labels).collect() == []
+
+
+def test_a_very_long_text_has_the_same_features_in_little_memory(monkeypatch):
+    passage = prose(1, words=20_000)
+    texts, names = pa.array(["a", passage * (20_000_000 // len(passage)), "", "BC"]), pa.nulls(4)
+    tracemalloc.start()
+    in_stretches = extract_features(texts, names, names)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 10 * texts.nbytes
+    monkeypatch.setattr("pubsync.llm.quality_views._STRETCH_BYTES", texts.nbytes)
+    assert (extract_features(texts, names, names) == in_stretches).all()
+
+
+def test_no_byte_pair_is_lost_between_stretches(monkeypatch):
+    texts, names = pa.array(["abc", "", "dé F!", prose(1, words=5)]), pa.nulls(4)
+    whole = extract_features(texts, names, names)
+    monkeypatch.setattr("pubsync.llm.quality_views._STRETCH_BYTES", 3)
+    assert (extract_features(texts, names, names) == whole).all()
