@@ -14,6 +14,8 @@ from the one below by an aggregation in which no node has more than 256 children
 from __future__ import annotations
 
 import math
+import re
+from collections.abc import Iterator
 from functools import partial, reduce
 from operator import mul
 
@@ -30,6 +32,7 @@ from pubsync.sources.storage import materialize
 
 CONTEXT_BYTES = 4
 BASELINE_SMOOTHING = 0.1
+STRETCH_BYTES = 1 << 19
 
 # Ends a text and pads its first contexts. Words hold no white space, so it occurs nowhere else.
 _BOUNDARY = "\n"
@@ -56,6 +59,38 @@ def _grams_and_tokens(depth: int, texts: pa.Array) -> tuple[pa.ListArray, pa.Lis
     return _grams(depth, tokens), tokens.cast(pa.list_(pa.binary()))
 
 
+def _in_stretches(depth: int, size: int, text: np.ndarray) -> Iterator[tuple[str, pa.Array]]:
+    """The grams and tokens of one text, for about ``size`` bytes at a time.
+
+    A stretch ends with a whole word and hands its last bytes to the next one as context.
+    """
+
+    def grams(data: bytes) -> Iterator[tuple[str, pa.Array]]:
+        for start in range(0, len(data) - depth, size):
+            part = np.frombuffer(data, np.uint8)[start : start + size + depth]
+            yield "gram", pa.array(byte_windows(part, depth + 1).view(np.int64))
+
+    context, gap = _BOUNDARY.encode() * depth, b""
+    for stretch in re.finditer(rb"\S.{0,%d}\S*+" % size, text.data, re.DOTALL):
+        words = bytes(stretch[0]).lower().split()
+        yield "token", pa.array(words, pa.binary())
+        joined = context + gap + b" ".join(words)
+        yield from grams(joined)
+        context, gap = joined[len(joined) - depth :], b" "
+    yield "token", pa.array([b""])
+    yield from grams(context + _BOUNDARY.encode())
+
+
+def text_units(depth: int, stretch_bytes: int = STRETCH_BYTES) -> Units:
+    """How texts fall into the model's grams and the baseline's tokens."""
+    return Units(
+        partial(_grams_and_tokens, depth),
+        {"gram": "bigint", "token": "binary"},
+        partial(_in_stretches, depth, stretch_bytes),
+        stretch_bytes,
+    )
+
+
 def _log_gamma(x: Column) -> Column:
     """Stirling's series, taken six steps further up, where it is good to ten decimal places."""
     z = x + 6
@@ -149,6 +184,7 @@ def score_documents(
     is_training: Column,
     depth: int = CONTEXT_BYTES,
     broadcast_units: int = BROADCAST_UNITS,
+    stretch_bytes: int = STRETCH_BYTES,
 ) -> DataFrame:
     """Learn from the rows where ``is_training`` holds, and score the ``text`` of every row.
 
@@ -165,8 +201,9 @@ def score_documents(
     training row a byte costs eight bits. Repeated rows are each learnt from and each returned, as
     are rows without an id. ``broadcast_units`` changes the cost but not the result.
 
-    A text of any length is scored whole, which takes about twenty times its size in memory. An
-    empty table gives no rows.
+    A text of any length is scored whole. One of over ``stretch_bytes`` is read that much at a time,
+    with the same result, so the working memory follows only its longest word. An empty table gives
+    no rows.
     """
     if not 0 <= depth <= 6:
         raise ValueError("a context holds from 0 to 6 bytes")
@@ -176,7 +213,7 @@ def score_documents(
         "text",
         is_true(is_training).alias("is_training"),
     )
-    units = Units(partial(_grams_and_tokens, depth), {"gram": "bigint", "token": "binary"})
+    units = text_units(depth, stretch_bytes)
     tables = count_units(rows, units)
     tables["gram"] = materialize(gram_probabilities(tables["gram"], depth))
     tables["token"], train_tokens = _token_probabilities(tables["token"])

@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial, reduce
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -21,6 +22,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pubsync.llm.arrays import flat_bytes
 from pubsync.llm.workers import map_partitions
 from pubsync.sources.storage import materialize
 
@@ -37,10 +39,14 @@ class Units:
     """How texts fall into units: for each kind, ``split`` gives each text at least one unit.
 
     ``kinds`` maps the name of each kind to the type of its units, ``bigint`` or ``binary``.
+    ``stream`` gives the same units for the bytes of one text, some of one kind at a time. If there
+    is one, it takes the texts of over ``long_bytes``, whose units are so never all in memory.
     """
 
     split: Callable[[pa.Array], Sequence[pa.ListArray]]
     kinds: Mapping[str, str]
+    stream: Callable[[np.ndarray], Iterator[tuple[str, pa.Array]]] | None = None
+    long_bytes: int = _SLICE_BYTES
 
     @property
     def schema(self) -> str:
@@ -55,6 +61,14 @@ class Units:
         """Units of one kind in the columns of `schema`."""
         return [values if other == kind else pa.nulls(len(values)) for other in self.kinds]
 
+    def by_length(self, parts: Iterator[list[pa.Array]]) -> Iterator[tuple[bool, list[pa.Array]]]:
+        """Slices whose first column is the text, cut so that each long one is alone and marked."""
+        for part in parts:
+            is_long = (np.diff(flat_bytes(part[0])[1]) > self.long_bytes) & bool(self.stream)
+            places = np.flatnonzero(is_long)
+            for start, stop in pairwise(np.unique([0, *places, *(places + 1), len(is_long)])):
+                yield is_long[start], [values[start:stop] for values in part]
+
 
 def _tally(units: pa.Array, is_training: bool) -> pa.Table:
     if pa.types.is_integer(units.type):
@@ -71,6 +85,17 @@ def _merged(tallies: list[pa.Table]) -> pa.Table:
     return sums.rename_columns(tallies[0].column_names)
 
 
+def _tallies(units: Units, parts: Iterator[list[pa.Array]]) -> Iterator[tuple[str, pa.Table]]:
+    for is_long, (texts, training) in units.by_length(parts):
+        if is_long:
+            for kind, values in units.stream(flat_bytes(texts)[0]):
+                yield kind, _tally(values, training[0].as_py())
+        else:
+            for is_training, chosen in ((True, training), (False, pc.invert(training))):
+                for kind, lists in units.of(texts.filter(chosen)):
+                    yield kind, _tally(lists.flatten(), is_training)
+
+
 def _count_partition(units: Units, parts: Iterator[list[pa.Array]]) -> Iterator[list[pa.Array]]:
     """Tallies are merged as they pile up, and sent on once merging no longer makes room."""
     piles: dict[str, list[pa.Table]] = {}
@@ -79,15 +104,12 @@ def _count_partition(units: Units, parts: Iterator[list[pa.Array]]) -> Iterator[
         for values, *counts in (batch.columns for batch in tally.to_batches()):
             yield [*units.columns(kind, values), *counts]
 
-    for texts, training in parts:
-        for is_training, chosen in ((True, training), (False, pc.invert(training))):
-            for kind, lists in units.of(texts.filter(chosen)):
-                piles.setdefault(kind, []).append(_tally(lists.flatten(), is_training))
-        for kind in units.kinds:
-            if sum(map(len, piles[kind])) > _TALLIES_BEFORE_MERGING:
-                piles[kind] = [_merged(piles[kind])]
-                if len(piles[kind][0]) > _TALLIES_BEFORE_MERGING // 2:
-                    yield from sent_on(kind, *piles.pop(kind))
+    for kind, tally in _tallies(units, parts):
+        piles.setdefault(kind, []).append(tally)
+        if sum(map(len, piles[kind])) > _TALLIES_BEFORE_MERGING:
+            piles[kind] = [_merged(piles[kind])]
+            if len(piles[kind][0]) > _TALLIES_BEFORE_MERGING // 2:
+                yield from sent_on(kind, *piles.pop(kind))
     for kind, tallies in piles.items():
         yield from sent_on(kind, _merged(tallies))
 
@@ -162,12 +184,31 @@ def _sums_and_rest(lists: pa.ListArray, table: _FrequentUnits) -> Iterator[tuple
     yield uses >> 32, coded.dictionary.take(uses & 0xFFFFFFFF), times, *[pa.nulls(len(uses))] * 2
 
 
+def _sum_short(units: Units, tables: Mapping[str, _FrequentUnits], texts: pa.Array):
+    for kind, lists in units.of(texts):
+        for columns in _sums_and_rest(lists, tables[kind]):
+            yield kind, columns
+
+
+def _sum_long(units: Units, tables: Mapping[str, _FrequentUnits], text: pa.Array):
+    """The rest leaves stretch by stretch, and the sums once, when the text has ended."""
+    totals = dict.fromkeys(units.kinds, (0, 0, 0.0))
+    for kind, values in units.stream(flat_bytes(text)[0]):
+        stretch = pa.ListArray.from_arrays([0, len(values)], values)
+        (_, _, *sums), rest = _sums_and_rest(stretch, tables[kind])
+        totals[kind] = tuple(map(np.add, totals[kind], sums))
+        yield kind, rest
+    for kind, sums in totals.items():
+        yield kind, (np.arange(1), pa.nulls(1), *sums)
+
+
 def _sum_partition(units: Units, frequent: Broadcast, parts: Iterator[list[pa.Array]]):
-    for ids, hashes, texts in parts:
-        for number, (kind, lists) in enumerate(units.of(texts)):
-            for rows, values, *sums in _sums_and_rest(lists, frequent.value[kind]):
-                owner = ids.take(rows), hashes.take(rows), np.full(len(rows), number)
-                yield *owner, *units.columns(kind, values), *sums
+    numbers = {kind: number for number, kind in enumerate(units.kinds)}
+    for is_long, (texts, ids, hashes) in units.by_length(parts):
+        summed = _sum_long if is_long else _sum_short
+        for kind, (rows, values, *sums) in summed(units, frequent.value, texts):
+            owner = ids.take(rows), hashes.take(rows), np.full(len(rows), numbers[kind])
+            yield *owner, *units.columns(kind, values), *sums
 
 
 def _sums_of_kind(number: int) -> Column:
@@ -203,7 +244,7 @@ def sum_over_documents(
         frequent[kind] = _FrequentUnits(table.where(is_frequent).select("unit", *entry).toArrow())
         rare.append(table.where(~is_frequent).select(F.col("unit").alias(kind), *entry))
     parts = map_partitions(
-        docs.select(*DOCUMENT_KEY, "text"),
+        docs.select("text", *DOCUMENT_KEY),
         partial(_sum_partition, units, docs.sparkSession.sparkContext.broadcast(frequent)),
         f"doc_id bigint, text_hash bigint, kind tinyint, {units.schema},"
         " n_units bigint, n_known bigint, total double",

@@ -1,11 +1,15 @@
 import math
+import tracemalloc
 from collections import Counter, defaultdict
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from pubsync.llm.context_tree import gram_probabilities, score_documents
+from pubsync.llm import counting
+from pubsync.llm.context_tree import gram_probabilities, score_documents, text_units
 from tests.llm.corpus import documents, odd_rows, prose, table, with_clashing_columns
 
 
@@ -54,8 +58,8 @@ def words(text):
     return (text or "").encode().lower().split()
 
 
-@pytest.mark.parametrize(("depth", "broadcast_units"), [(4, 30), (1, 100_000)])
-def test_scores_agree_with_the_definitions(spark, depth, broadcast_units):
+@pytest.mark.parametrize(("depth", "sizes"), [(4, [30]), (1, [100_000]), (2, [30, 300])])
+def test_scores_agree_with_the_definitions(spark, depth, sizes):
     rows = [*odd_rows(), *((n, prose(n)) for n in range(200, 215))]
     training = [text for doc_id, text in rows if doc_id is not None and doc_id % 3]
     trees = PlainTrees(training, depth)
@@ -73,7 +77,7 @@ def test_scores_agree_with_the_definitions(spark, depth, broadcast_units):
         return sorted(found, key=lambda row: (row[0] is None, row[0], row[5]))
 
     docs = with_clashing_columns(documents(spark, rows), "unit", "score", "is_training")
-    result = score_documents(docs, F.col("doc_id") % 3 != 0, depth, broadcast_units).collect()
+    result = score_documents(docs, F.col("doc_id") % 3 != 0, depth, *sizes).collect()
     by_definition = in_order(expected(*row) for row in rows)
     for found, wanted in zip(in_order(result), by_definition, strict=True):
         assert found[:4] == wanted[:4] and found[4:] == pytest.approx(wanted[4:], rel=1e-7)
@@ -93,5 +97,45 @@ def test_without_training_rows_a_byte_costs_eight_bits(spark):
     assert row[:5] == (1, 3, 0, 0, 0.0) and row.bits_per_byte == pytest.approx(8)
 
 
+def tallied(units, texts):
+    found = Counter()
+    part = [pa.array(texts, pa.string()), pa.array([n % 2 == 0 for n in range(len(texts))])]
+    for columns in counting._count_partition(units, iter([part])):
+        for *unit, trained, seen in zip(*(c.to_pylist() for c in columns), strict=True):
+            found.update({(*unit, "trained"): trained, (*unit, "seen"): seen})
+    return found
+
+
+@pytest.mark.parametrize("depth", [0, 1, 4, 6])
+@pytest.mark.parametrize("stretch_bytes", [1, 3, 50])
+def test_stretches_give_the_units_of_the_whole_text(depth, stretch_bytes):
+    texts = [prose(1), None, " " * 200, "X" * 300, "", f"\t A{' ' * 99}b\x0bÉ\x00é\r\n", "a b c d"]
+    assert tallied(text_units(depth, stretch_bytes), texts) == tallied(text_units(depth), texts)
+
+
+def test_a_very_long_text_is_counted_and_summed_in_less_than_twice_its_size():
+    passage = " ".join(map(prose, range(50))) + "\n"
+    text = passage * (20_000_000 // len(passage))
+    texts, units, key = pa.array([text]), text_units(4), pa.array([1])
+    tables = {}
+    for kind, lists in units.of(pa.array([passage])):
+        known = lists.flatten().unique()
+        entries = {"unit": known, "known": np.ones(len(known)), "value": -np.ones(len(known))}
+        tables[kind] = counting._FrequentUnits(pa.table(entries))
+
+    tracemalloc.start()
+    tallies = list(counting._count_partition(units, iter([[texts, pa.array([True])]])))
+    *_, grams, tokens = counting._sum_partition(
+        units, SimpleNamespace(value=tables), iter([[texts, key, key]])
+    )
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+
+    assert peak < 2 * len(text)
+    n_grams, n_tokens = len(b" ".join(words(text))) + 1, len(words(text)) + 1
+    assert sum(columns[-1].to_numpy().sum() for columns in tallies) == n_grams + n_tokens
+    assert (grams[-3].item(), tokens[-3].item()) == (n_grams, n_tokens)
+
+
 def test_an_empty_table(spark):
     assert score_documents(documents(spark, []), F.lit(True), depth=1).isEmpty()
