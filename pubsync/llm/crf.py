@@ -5,11 +5,13 @@ of its tokens' *emissions* and of the *transitions* between neighbouring labels.
 background, and is taken to stand before and after every sequence.
 
 Sequences lie one after another in flat arrays. They are visited longest first, so that all which
-have an n-th token take their n-th step in one array operation, without any padding.
+have an n-th token take their n-th step in one array operation, without any padding. One long
+sequence is cut into blocks, which take their steps together in the same way.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,6 +19,8 @@ import numpy as np
 from pubsync.llm.arrays import ranges
 
 _SEQUENCES_AT_ONCE = 4_096
+_BLOCK_TOKENS = 64
+_SAME_SCORE = 1e-9
 _ROUNDING = 0.01
 _DAMPING = 0.1
 
@@ -28,19 +32,30 @@ def _waves(starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, list[in
     return starts[order], going.tolist()
 
 
+def _advance(
+    best: np.ndarray,
+    waves: tuple[np.ndarray, list[int]],
+    emissions: np.ndarray,
+    transitions: np.ndarray,
+    origins: np.ndarray,
+) -> None:
+    """Carry some sequences' ``best`` scores to their ends, noting the ``origins`` of all labels."""
+    (starts, going), into = waves, np.ascontiguousarray(transitions.T)
+    for step, count in enumerate(going):
+        tokens, paths = starts[:count] + step, best[:count, None, :] + into
+        origins[tokens] = chosen = paths.argmax(axis=2)
+        best[:count] = np.take_along_axis(paths, chosen[..., None], 2)[..., 0] + emissions[tokens]
+
+
 def viterbi(emissions: np.ndarray, bounds: np.ndarray, transitions: np.ndarray) -> np.ndarray:
     """The best label of each token of the sequences between ``bounds``; ties go to lower labels."""
     labels, origins = np.zeros(len(emissions), np.uint8), np.zeros(emissions.shape, np.uint8)
-    into = np.ascontiguousarray(transitions.T)
     for first in range(0, len(bounds) - 1, _SEQUENCES_AT_ONCE):
         batch = bounds[first : first + _SEQUENCES_AT_ONCE + 1]
         starts, going = _waves(batch[:-1], np.diff(batch))
         best = np.full((len(starts), len(transitions)), -np.inf)
         best[:, 0] = 0
-        for step, count in enumerate(going):
-            tokens, paths = starts[:count] + step, best[:count, None, :] + into
-            origins[tokens] = paths.argmax(axis=2)
-            best[:count] = paths.max(axis=2) + emissions[tokens]
+        _advance(best, (starts, going), emissions, transitions, origins)
         chosen = (best + transitions[:, 0]).argmax(axis=1)
         for step in reversed(range(len(going))):
             tokens = starts[: going[step]] + step
@@ -49,6 +64,44 @@ def viterbi(emissions: np.ndarray, bounds: np.ndarray, transitions: np.ndarray)
     return labels
 
 
+def _in_blocks(
+    before: np.ndarray, emissions: np.ndarray, transitions: np.ndarray
+) -> tuple[np.ndarray, bytes]:
+    """The best scores after a part of a sequence, given those ``before`` it, and its origins."""
+    starts = np.arange(0, len(emissions), _BLOCK_TOKENS)
+    lengths, origins = np.diff(starts, append=len(emissions)), np.zeros(emissions.shape, np.uint8)
+    edges, stale = np.tile(before, (len(starts) + 1, 1)), np.arange(len(starts))
+    while len(stale):
+        best = edges[stale]
+        _advance(best, _waves(starts[stale], lengths[stale]), emissions, transitions, origins)
+        best -= best.max(axis=1, keepdims=True)
+        has_moved = (np.abs(best - edges[stale + 1]) > _SAME_SCORE).any(axis=1)
+        edges[stale + 1] = best
+        stale = stale[has_moved & (stale + 1 < len(starts))] + 1
+    return edges[-1], origins.tobytes()
+
+
+def long_viterbi(parts: Iterable[np.ndarray], transitions: np.ndarray) -> np.ndarray:
+    """The labels that `viterbi` gives one sequence, from its emissions in consecutive parts.
+
+    After Maleki, Musuvathi and Mytkowicz, "Parallelizing Dynamic Programming Through Rank
+    Convergence" (2014). All blocks of a part start together from guessed scores, and a block runs
+    again whenever the scores at its start have moved. Best paths soon forget how they began, so two
+    passes are usually enough; the passes go on until every block has started from the true scores.
+    """
+    size, stored = len(transitions), []
+    best = np.append(0, np.full(size - 1, -np.inf))
+    for emissions in parts:
+        best, origins = _in_blocks(best, emissions, transitions)
+        stored.append(origins)
+    label, backwards = int((best + transitions[:, 0]).argmax()), bytearray()
+    for origins in reversed(stored):
+        for row in reversed(range(0, len(origins), size)):
+            backwards.append(label)
+            label = origins[row + label]
+    return np.frombuffer(backwards, np.uint8)[::-1]
+
+
 def best_gains(emissions: np.ndarray, transitions: np.ndarray) -> np.ndarray:
     """The most that each token, with the transition into it, can gain by leaving the background."""
     entering = transitions[:, 1:].max(axis=0) - transitions[0, 0]

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pubsync.errors import InvalidInput
 from pubsync.functions import ColumnOrName
 from pubsync.llm import crf
-from pubsync.llm.arrays import as_bytes
+from pubsync.llm.arrays import as_bytes, ranges
 from pubsync.llm.pii_rules import RULE_KINDS, rule_spans
 from pubsync.llm.word_shapes import Tokens, Vocabulary
 from pubsync.llm.workers import with_computed
@@ -31,6 +31,8 @@ Span = tuple[str, int, int]
 LABELLED_SCHEMA = "text string, spans array<struct<kind: string, start: bigint, end: bigint>>"
 _FOUND = "spans array<struct<kind: string, start: bigint, end: bigint, by_rule: boolean>>"
 _TOKENS_AT_ONCE = 1 << 14
+_TOKENS_IN_A_BATCH = 1 << 16
+_LONG_STRETCH = 1 << 10
 _MOST_KINDS = 32
 
 
@@ -46,37 +48,52 @@ class Tagger:
         for part in np.array_split(wanted, len(wanted) // _TOKENS_AT_ONCE + 1):
             yield self.field.emissions(self.vocabulary.features(tokens, part))
 
+    def _doubtful_stretches(self, tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
+        """Start and length of each run of one text's tokens that may be other than background."""
+        scored = self._emissions(tokens, np.arange(len(tokens)))
+        gains = np.concatenate([crf.best_gains(part, self.field.transitions) for part in scored])
+        is_doubtful = crf.may_be_labelled(gains, self.field.transitions)
+        cuts = np.union1d(np.flatnonzero(np.diff(is_doubtful)) + 1, tokens.bounds)
+        kept = is_doubtful[cuts[:-1]]
+        return cuts[:-1][kept], np.diff(cuts)[kept]
+
     def labels(self, tokens: Tokens) -> np.ndarray:
         """The best labelling of each text.
 
         Every token is scored, which proves most of them to be background. Each stretch of the
-        others is decoded as a sequence of its own, so that a long text costs little memory.
+        others is decoded as a sequence of its own: short ones in batches, and a long one, such as
+        a list of contacts, in blocks. Emissions are held for a bounded number of tokens.
         """
         labels, transitions = np.zeros(len(tokens), np.uint8), self.field.transitions
         if not self.kinds:
             return labels
-        scored = self._emissions(tokens, np.arange(len(tokens)))
-        gains = np.concatenate([crf.best_gains(part, transitions) for part in scored])
-        doubtful = np.flatnonzero(crf.may_be_labelled(gains, transitions))
-        begins = np.diff(doubtful + tokens.owners(doubtful), prepend=-2) > 1
-        bounds = np.append(np.flatnonzero(begins), len(doubtful))
-        emissions = np.concatenate(list(self._emissions(tokens, doubtful)))
-        labels[doubtful] = crf.viterbi(emissions, bounds, transitions)
+        starts, lengths = self._doubtful_stretches(tokens)
+        is_long = lengths > _LONG_STRETCH
+        for start, stop in zip(starts[is_long], (starts + lengths)[is_long], strict=True):
+            parts = self._emissions(tokens, np.arange(start, stop))
+            labels[start:stop] = crf.long_viterbi(parts, transitions)
+        short = np.flatnonzero(~is_long)
+        batches = np.cumsum(lengths[short]) // _TOKENS_IN_A_BATCH
+        for batch in np.split(short, np.flatnonzero(np.diff(batches)) + 1):
+            wanted = ranges(starts[batch], lengths[batch])
+            emissions = np.concatenate(list(self._emissions(tokens, wanted)))
+            bounds = np.append(0, np.cumsum(lengths[batch]))
+            labels[wanted] = crf.viterbi(emissions, bounds, transitions)
         return labels
 
     def spans(self, texts: list[str]) -> list[list[Span]]:
         """Kind, start and end of what is tagged in each text, in code points and in text order."""
         tokens = Tokens(texts)
         labels = self.labels(tokens)
-        tagged = np.flatnonzero(labels)
-        owners, (kinds, is_inner) = tokens.owners(tagged), np.divmod(labels[tagged] - 1, 2)
-        follows = (np.diff(tagged + owners, prepend=-2) == 1) & (np.diff(kinds, prepend=0) == 0)
-        cuts = np.append(np.flatnonzero(~follows | (is_inner == 0)), len(tagged))
+        continued_as = labels + labels % 2
+        cuts = np.union1d(np.flatnonzero(labels[1:] != continued_as[:-1]) + 1, tokens.bounds)
+        is_span = labels[cuts[:-1]] > 0
+        firsts, lasts = cuts[:-1][is_span], cuts[1:][is_span] - 1
         found = [[] for _ in texts]
-        for first, last in zip(cuts[:-1], cuts[1:] - 1, strict=True):
-            origin = tokens.text_bounds[owners[first]]
-            start, end = tokens.starts[tagged[first]] - origin, tokens.ends[tagged[last]] - origin
-            found[owners[first]].append((self.kinds[kinds[first]], int(start), int(end)))
+        for first, last, owner in zip(firsts, lasts, tokens.owners(firsts), strict=True):
+            origin = tokens.text_bounds[owner]
+            start, end = tokens.starts[first] - origin, tokens.ends[last] - origin
+            found[owner].append((self.kinds[(labels[first] - 1) // 2], int(start), int(end)))
         return found
 
 

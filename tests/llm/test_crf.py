@@ -30,6 +30,20 @@ def test_viterbi_finds_the_best_of_all_labellings(seed, monkeypatch):
     assert not np.array(best)[~doubtful].any()
 
 
+@pytest.mark.parametrize("block_tokens", [1, 7, 64])
+@pytest.mark.parametrize("stickiness", [0, 5, 1_000])
+def test_blocks_decode_a_long_sequence_like_one_pass(block_tokens, stickiness, monkeypatch):
+    """Whole scores make ties, and labels that never change make paths that never merge."""
+    monkeypatch.setattr(crf, "_BLOCK_TOKENS", block_tokens)
+    draw = np.random.default_rng(block_tokens)
+    emissions = draw.integers(-3, 4, (500, LABELS)).astype(float)
+    transitions = draw.integers(-2, 3, (LABELS, LABELS)) + stickiness * np.eye(LABELS)
+    emissions[[0, -1], 1:] += 2 * stickiness
+    parts = np.split(emissions, [0, 1, 130, 130, 470])
+    wanted = crf.viterbi(emissions, np.array([0, 500]), transitions)
+    assert wanted.any() and crf.long_viterbi(parts, transitions).tolist() == wanted.tolist()
+
+
 def test_the_gradient_is_that_of_the_likelihood_over_all_labellings():
     draw = np.random.default_rng(0)
     field = crf.Field(draw.normal(size=(4, LABELS)), draw.normal(size=(LABELS, LABELS)))

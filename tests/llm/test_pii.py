@@ -99,6 +99,10 @@ def test_skipping_the_background_equals_decoding_each_text_whole(tagger, monkeyp
         whole += crf.viterbi(emissions, tokens.bounds, tagger.field.transitions).tolist()
     monkeypatch.setattr(pii, "_TOKENS_AT_ONCE", 13)
     assert tagger.labels(Tokens(texts)).tolist() == whole
+    monkeypatch.setattr(pii, "_TOKENS_IN_A_BATCH", 20)
+    monkeypatch.setattr(pii, "_LONG_STRETCH", 8)
+    monkeypatch.setattr(crf, "_BLOCK_TOKENS", 3)
+    assert tagger.labels(Tokens(texts)).tolist() == whole
 
 
 def test_a_very_long_line_is_searched_to_its_end_in_little_memory(tagger):
@@ -110,6 +114,23 @@ def test_a_very_long_line_is_searched_to_its_end_in_little_memory(tagger):
     assert spans == [("name", len(text) - 5, len(text))] and peak < 16 * len(text)
 
 
+def test_a_long_list_of_contacts_is_tagged_whole_in_little_memory(tagger):
+    text = "".join(f"ada@example.org, (202) 555-{n % 10_000:04d}\n" for n in range(30_000))
+    tracemalloc.start()
+    [spans] = tagger.spans([text])
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    line, starts = [("email", 0, 15), ("phone", 17, 31)], range(0, len(text), 32)
+    assert spans == [(kind, at + start, at + end) for at in starts for kind, start, end in line]
+    assert peak < 40 * len(text)
+
+
+def test_spans_end_with_their_text(tagger):
+    found = tagger.spans(["ada@example.org", "", "ada@example.org", " "])
+    assert found == [[("email", 0, 15)], [], [("email", 0, 15)], []]
+    assert tagger.spans(["", " "]) == [[], []] and tagger.spans([]) == []
+
+
 def test_odd_rows_and_other_columns(spark, tagger):
     docs = with_clashing_columns(documents(spark, odd_rows()), "spans", "masked")
     result = with_masked_text(with_personal_data(docs, tagger))
