@@ -1,17 +1,22 @@
-"""A ledger stored in ranges of its ids, so that a change rewrites only the ranges it touches.
+"""A ledger stored in ranges of its ids, so that the bytes written follow the changes.
 
-Each version is a folder that never changes. It holds the ranges that it rewrote, as Parquet, and a
-list of all ranges, in which the others still point into earlier versions. Keep those versions, or
-let `PartitionedLedger.create` copy the rows into a folder that stands alone.
+New submissions crowd into the last ranges, while updates are scattered over all of them. A range
+is therefore rewritten only once a good share of it has changed. Until then its changed rows wait in
+the *patch*, one table of bounded size whose rows take the place of the stored ones with their ids.
+
+Each version is a folder that never changes. It holds the ranges that it rewrote and its patch, as
+Parquet, and a list of all ranges, in which the others still point into earlier versions. Keep those
+versions, or let `PartitionedLedger.create` copy the rows into a folder that stands alone.
 """
 
 from __future__ import annotations
 
 import json
 import math
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import dataclass, replace
 from functools import cached_property
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.ml.feature import Bucketizer
@@ -21,15 +26,19 @@ from pyspark.sql.types import StructType
 
 from pubsync.errors import InvalidInput
 from pubsync.operators.ledger import KEY, check_key
-from pubsync.operators.ledger_writes import INSERT, apply_writes
-from pubsync.sources.storage import Folder
+from pubsync.operators.ledger_writes import apply_writes
+from pubsync.sources.storage import Folder, materialize, scratch_scope
 
 ROWS_PER_RANGE = 250_000
+# A range is rewritten once more than this share of its rows would be in the patch.
+PATCHED_SHARE = 1 / 16
+# The patch never holds more rows than this, so its ids can always be broadcast.
+MOST_PATCHED_ROWS = 1_000_000
 _LISTING = "_ranges.json"
 
 
 class IdRange(NamedTuple):
-    """The ids from ``start`` up to the start of the next range, and where their rows are."""
+    """The ids from ``start`` up to the start of the next range, and where their rows are stored."""
 
     start: float
     rows: int
@@ -45,20 +54,26 @@ def _with_range(rows: DataFrame, starts: Sequence[float]) -> DataFrame:
     return found.withColumn("id_range", F.col("id_range").cast("int"))
 
 
-def _even_starts(rows: DataFrame, count: int, rows_per_range: int) -> set[float]:
+def _even_starts(rows: DataFrame, rows_per_range: int) -> set[float]:
     """The lowest id of these rows, and the ids that cut them into ranges of about equal size."""
-    ranges = max(math.ceil(count / rows_per_range), 1)
+    ranges = max(math.ceil(rows.count() / rows_per_range), 1)
     return set(rows.approxQuantile(KEY, [n / ranges for n in range(ranges)], 0.05 / ranges))
 
 
+def _patched(stored: DataFrame, patch: DataFrame) -> DataFrame:
+    current = stored.join(F.broadcast(patch.select(KEY)), KEY, "left_anti")
+    return patch.unionByName(current)
+
+
 @dataclass(frozen=True)
 class PartitionedLedger:
-    """One version of the ledger. A range is split once it would exceed twice ``rows_per_range``."""
+    """One version of the ledger. A range is split once it may exceed twice ``rows_per_range``."""
 
     folder: Folder
     schema: StructType
     rows_per_range: int
     ranges: Sequence[IdRange]
+    patch_path: str | None = None
 
     @staticmethod
     def is_at(folder: Folder) -> bool:
@@ -71,7 +86,7 @@ class PartitionedLedger:
         listing = json.loads((folder / _LISTING).read_note())
         ranges = [IdRange(*entry) for entry in listing["ranges"]]
         schema = StructType.fromJson(listing["schema"])
-        return cls(folder, schema, listing["rows_per_range"], ranges)
+        return cls(folder, schema, listing["rows_per_range"], ranges, listing.get("patch"))
 
     @classmethod
     def create(
@@ -81,85 +96,122 @@ class PartitionedLedger:
         if rows_per_range < 1:
             raise InvalidInput("a range must hold at least one row")
         if not folder.exists():
-            starts = _even_starts(rows, rows.count(), rows_per_range)
-            cls(folder, rows.schema, rows_per_range, [])._publish(folder, rows, starts, [])
+            starts = _even_starts(rows, rows_per_range)
+            cls(folder, rows.schema, rows_per_range, [])._publish(rows, starts)
         return cls.open(folder)
 
-    def _read(self, ranges: Iterable[IdRange]) -> DataFrame:
-        spark, paths = self.folder.spark, [each.path for each in ranges]
-        if not paths:
-            return spark.createDataFrame([], self.schema).limit(0)
-        return spark.read.schema(self.schema).parquet(*paths)
-
     @cached_property
     def rows(self) -> DataFrame:
-        """The whole ledger."""
-        return self._read(self.ranges)
-
-    def _touched(self, writes: DataFrame) -> dict[IdRange, int]:
-        """The ranges that these writes fall into, each with its number of inserts."""
-        placed = _with_range(writes, [each.start for each in self.ranges])
-        counts = placed.groupBy("id_range").agg(F.count_if(F.col("action") == INSERT))
-        inserts = dict(counts.collect())
-        return {each: inserts[n] for n, each in enumerate(self.ranges) if n in inserts}
+        """The whole ledger. Reading it shuffles nothing."""
+        stored = self._stored(range(len(self.ranges)))
+        return _patched(stored, self._patch) if self.patch_path else stored
 
     def rows_near(self, writes: DataFrame) -> DataFrame:
         """The rows of just those ranges that these writes fall into."""
-        return self._read(self._touched(writes))
+        return self._current(self._counts(writes))
 
     def apply(self, writes: DataFrame, folder: Folder) -> PartitionedLedger:
         """Publish the next version in ``folder``, unless it is there already.
 
-        Untouched ranges are neither read nor written. ``writes`` should be a stored table.
+        Ranges without a change are neither read nor written. ``writes`` should be a stored table.
         """
+        if not self.ranges:
+            return self.create(apply_writes(self.rows, writes), folder, self.rows_per_range)
         if not folder.exists():
-            touched = self._touched(writes)
-            merged = apply_writes(self._read(touched), writes)
-            kept = [each for each in self.ranges if each not in touched]
-            self._publish(folder, merged, self._next_starts(merged, touched), kept)
+            changes = self._counts(writes.select(KEY).union(self._patch.select(KEY)).distinct())
+            waiting = self._left_to_patch(changes)
+            rewritten = {n: count for n, count in changes.items() if n not in waiting}
+            merged = apply_writes(self._current(rewritten), self._within(writes, rewritten))
+            kept = [each for n, each in enumerate(self.ranges) if n not in rewritten]
+            with scratch_scope():
+                patch = self._next_patch(writes, waiting) if waiting else None
+                following = replace(self, folder=folder, ranges=kept)
+                following._publish(merged, self._next_starts(merged, rewritten), patch)
         return self.open(folder)
 
     def pin(self, folder: Folder) -> PartitionedLedger:
         """This version under another name, without a copy; or the one that has that name."""
         if not folder.exists():
-            folder.publish(lambda draft: self._list(self.ranges, draft))
+            folder.publish(self._list)
         return self.open(folder)
 
-    def _next_starts(self, merged: DataFrame, touched: dict[IdRange, int]) -> set[float]:
-        starts = [each.start for each in self.ranges]
-        if not starts:
-            return _even_starts(merged, merged.count(), self.rows_per_range)
-        sizes = {n: r.rows + touched[r] for n, r in enumerate(self.ranges) if r in touched}
-        overfull = {n: size for n, size in sizes.items() if size > 2 * self.rows_per_range}
+    @property
+    def _starts(self) -> list[float]:
+        return [each.start for each in self.ranges]
+
+    def _read(self, paths: Sequence[str]) -> DataFrame:
+        if not paths:
+            return self.folder.spark.createDataFrame([], self.schema).limit(0)
+        return self.folder.spark.read.schema(self.schema).parquet(*paths)
+
+    @cached_property
+    def _patch(self) -> DataFrame:
+        return self._read([self.patch_path] if self.patch_path else [])
+
+    def _stored(self, numbers: Collection[int]) -> DataFrame:
+        return self._read([each.path for n, each in enumerate(self.ranges) if n in numbers])
+
+    def _current(self, numbers: Collection[int]) -> DataFrame:
+        stored = self._stored(numbers)
+        return _patched(stored, self._within(self._patch, numbers)) if self.patch_path else stored
+
+    def _within(self, rows: DataFrame, numbers: Collection[int]) -> DataFrame:
+        placed = _with_range(rows, self._starts)
+        return placed.where(F.col("id_range").isin(list(numbers))).drop("id_range")
+
+    def _counts(self, rows: DataFrame) -> dict[int, int]:
+        """How many of these rows fall into each range that gets any, by its number."""
+        return dict(_with_range(rows, self._starts).groupBy("id_range").count().collect())
+
+    def _left_to_patch(self, changes: Mapping[int, int]) -> set[int]:
+        """The ranges with too few changes to be rewritten; the least changed, if not all fit."""
+        slight = (n for n, count in changes.items() if count <= PATCHED_SHARE * self.ranges[n].rows)
+        ordered = sorted(slight, key=lambda n: (changes[n], n))
+        totals = accumulate(changes[n] for n in ordered)
+        return {n for n, total in zip(ordered, totals, strict=True) if total <= MOST_PATCHED_ROWS}
+
+    def _next_patch(self, writes: DataFrame, waiting: Collection[int]) -> DataFrame:
+        """The rows of these ranges that are in the patch already, or that the writes reach."""
+        writes = materialize(self._within(writes, waiting))
+        ids = F.broadcast(writes.select(KEY).distinct())
+        reached = self._stored(self._counts(writes)).join(ids, KEY, "left_semi")
+        held = materialize(_patched(reached, self._within(self._patch, waiting)))
+        return apply_writes(held, writes).select(*self.schema.names)
+
+    def _next_starts(self, merged: DataFrame, changes: Mapping[int, int]) -> set[float]:
+        limit = 2 * self.rows_per_range
+        overfull = [n for n, count in changes.items() if self.ranges[n].rows + count > limit]
         if not overfull:
-            return set(starts)
-        crowd = _with_range(merged, starts).where(F.col("id_range").isin(list(overfull)))
-        return set(starts) | _even_starts(crowd, sum(overfull.values()), self.rows_per_range)
+            return set(self._starts)
+        return {*self._starts, *_even_starts(self._within(merged, overfull), self.rows_per_range)}
 
-    def _list(self, ranges: Iterable[IdRange], path: str) -> None:
+    def _list(self, path: str) -> None:
         listing = {
             "schema": self.schema.jsonValue(),
             "rows_per_range": self.rows_per_range,
-            "ranges": sorted(ranges),
+            "ranges": sorted(self.ranges),
+            "patch": self.patch_path,
         }
         (Folder(self.folder.spark, path) / _LISTING).write_note(json.dumps(listing))
 
-    def _publish(
-        self, folder: Folder, rows: DataFrame, cuts: set[float], kept: Sequence[IdRange]
-    ) -> None:
-        starts, home = sorted(cuts), folder.qualified_path
+    def _publish(self, rows: DataFrame, cuts: set[float], patch: DataFrame | None = None) -> None:
+        """Fill the folder with a version of its ranges, new ones of ``rows``, and this patch."""
+        starts, home = sorted(cuts), self.folder.qualified_path
         placed = _with_range(rows, starts)
 
-        def write(draft: str) -> None:
+        def write(path: str) -> None:
+            draft = Folder(self.folder.spark, path)
             ordered = placed.repartition("id_range").sortWithinPartitions("id_range", KEY)
-            ordered.write.parquet(draft, partitionBy="id_range")
-            stored = Folder(folder.spark, draft).read(placed.schema)
-            check_key(stored)
+            ordered.write.parquet((draft / "ranges").path, partitionBy="id_range")
+            check_key(stored := (draft / "ranges").read(placed.schema))
             sizes = stored.groupBy("id_range").count().collect()
-            written = (IdRange(starts[n], size, f"{home}/id_range={n}") for n, size in sizes)
-            self._list([*kept, *written], draft)
+            written = [IdRange(starts[n], size, f"{home}/ranges/id_range={n}") for n, size in sizes]
+            if patch is not None:
+                (draft / "patch").write_checked(patch.hint("rebalance"), check_key)
+            patch_path = None if patch is None else f"{home}/patch"
+            replace(self, ranges=[*self.ranges, *written], patch_path=patch_path)._list(path)
 
-        folder.publish(write)
+        self.folder.publish(write)
 
 
 def read_ledger(folder: Folder, schema: str | None = None) -> DataFrame:

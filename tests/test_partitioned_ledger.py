@@ -9,6 +9,7 @@ from pubsync.cli import main
 from pubsync.delivery.write_back import write_back
 from pubsync.errors import InvalidInput
 from pubsync.plans import runs
+from pubsync.sources import partitioned_ledger
 from pubsync.sources.partitioned_ledger import PartitionedLedger, read_ledger
 from pubsync.sources.storage import Folder
 from pubsync.statements import statement
@@ -23,6 +24,22 @@ def writes_of(spark, *rows):
     return frame(spark, f"action string, {LEDGER}", *rows)
 
 
+def random_writes(draw, ids, new_doi, expected):
+    """Writes of every kind to most of these ids, which are also applied to ``expected``."""
+    writes = [
+        (action, key, draw.choice([None, new_doi]), action == "tombstone")
+        for action in ("insert", "set_doi", "tombstone")
+        for key in ids
+        if draw.random() < 0.7
+    ]
+    for action, key, doi, is_dropped in writes:
+        if action == "insert":
+            expected.setdefault(key, [doi, is_dropped])
+        elif key in expected:
+            expected[key][is_dropped] = is_dropped or doi
+    return writes
+
+
 def contents(path):
     return {file: file.read_bytes() for file in path.rglob("*") if file.is_file()}
 
@@ -47,22 +64,44 @@ def test_a_change_costs_only_its_own_range(spark, tmp_path):
     assert second.rows.count() == 40_001 and contents(tmp_path / "a b") == untouched
 
 
+def test_changes_in_every_range_cost_only_their_own_rows(spark, large_tables, tmp_path):
+    digest = F.sha2(F.col("id").cast("string"), 256).alias("registry_doi")
+    rows = spark.range(40_000).select(F.col("id").alias("registry_id"), digest)
+    first = PartitionedLedger.create(rows, Folder(spark, tmp_path / "first"), rows_per_range=2_000)
+    changed = [(key, "new") for key in range(0, 40_000, 200)]
+    writes = writes_of(spark, *(("set_doi", *row, None) for row in changed))
+
+    second = first.apply(writes.drop("media_id_deleted"), Folder(spark, tmp_path / "next"))
+    assert second.ranges == first.ranges
+    assert stored_bytes(tmp_path / "next") < 0.005 * stored_bytes(tmp_path / "first")
+    assert sorted(second.rows.subtract(rows).collect()) == changed
+    with Measured(spark) as measured:
+        assert second.pin(Folder(spark, tmp_path / "pinned")).rows.toArrow().num_rows == 40_000
+    assert measured.rows_shuffled == 0
+
+
+def test_the_patch_stays_bounded_and_loses_no_change(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(partitioned_ledger, "MOST_PATCHED_ROWS", 30)
+    draw, expected = random.Random(5), {key: ["old", False] for key in range(0, 2_000, 2)}
+    rows = frame(spark, LEDGER, *((key, *values) for key, values in expected.items()))
+    ledger = PartitionedLedger.create(rows, Folder(spark, tmp_path / "0"), rows_per_range=200)
+    scattered = [-7, *range(0, 2_000, 135), 5_000]
+    stretches = [scattered, scattered, range(400, 440), range(3, 2_000, 71), []]
+    for version, ids in enumerate(stretches, 1):
+        writes = writes_of(spark, *random_writes(draw, ids, str(version), expected))
+        ledger = ledger.apply(writes, Folder(spark, tmp_path / str(version)))
+        assert sorted(ledger.rows.collect()) == [(key, *expected[key]) for key in sorted(expected)]
+        assert 0 < spark.read.parquet(ledger.patch_path).count() <= 30
+        near = {key: values for key, *values in ledger.rows_near(writes).collect()}
+        assert all(near.get(key) == expected.get(key) for key in ids)
+
+
 def test_versions_follow_a_dictionary_and_split_their_ranges(spark, tmp_path):
     draw, expected = random.Random(3), {}
     ledger = PartitionedLedger.create(frame(spark, LEDGER), Folder(spark, tmp_path / "0"), 10)
     stretches = [range(0), range(100, 160), range(150, 250), range(-80, 110, 2), range(120, 125)]
     for version, ids in enumerate([*stretches, range(0)], 1):
-        writes = [
-            (action, key, draw.choice([None, str(version)]), action == "tombstone")
-            for action in ("insert", "set_doi", "tombstone")
-            for key in ids
-            if draw.random() < 0.7
-        ]
-        for action, key, doi, is_dropped in writes:
-            if action == "insert":
-                expected.setdefault(key, [doi, is_dropped])
-            elif key in expected:
-                expected[key][is_dropped] = is_dropped or doi
+        writes = random_writes(draw, ids, str(version), expected)
         ledger = ledger.apply(writes_of(spark, *writes), Folder(spark, tmp_path / str(version)))
         assert sorted(ledger.rows.collect()) == [(key, *expected[key]) for key in sorted(expected)]
         assert all(each.rows <= 20 for each in ledger.ranges)
