@@ -4,7 +4,8 @@ Spark may run a task twice, and a repeated create would duplicate a record. Each
 leaves a *receipt* on shared storage after every write that it makes, and looks for one before it
 sends. A create also leaves an *intent* before it is sent. If its outcome is then unknown, because
 the executor died or the reply was lost, the registry is asked for the work's record, and the create
-is sent again only once the registry has said that there is none.
+is sent again only once the registry has said that there is none. A work may be submitted anew after
+its deposit was replaced, so only a record that is newer than those in the ledger counts.
 """
 
 from __future__ import annotations
@@ -13,13 +14,14 @@ import json
 import time
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import partial
 from typing import Any
 from urllib.parse import urlencode
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pubsync.delivery.reading import Reading
@@ -34,12 +36,13 @@ from pubsync.delivery.registry import (
     with_downloads,
 )
 from pubsync.functions.links import upload_name
-from pubsync.operators.joins import skew_join
+from pubsync.operators.joins import having_key_in, skew_join
+from pubsync.operators.ledger import KEY
 from pubsync.operators.replies import MEDIA_STAGES, METADATA_CREATE, PROBE, SEARCH
 from pubsync.policy import DEFAULT_POLICY, Policy
 from pubsync.shipping import ship_package
 from pubsync.sources.staged_files import StagedFileReader, StagedFiles
-from pubsync.sources.storage import Folder
+from pubsync.sources.storage import Folder, materialize
 from pubsync.sources.task_folder import TaskFolder
 
 # Statuses that ask for a call to be made later. Only the first proves that it had no effect.
@@ -178,19 +181,23 @@ class _GuardedSender:
     def __call__(self, request: Row) -> Row:
         if request["stage"] != METADATA_CREATE:
             return self.connection.send(request)
-        pub_id = request["request_key"]
+        pub_id, recorded_id = request["request_key"], request.get("recorded_id")
         if self.intents.read(f"{pub_id}.txt") is None:
             self.intents.write(f"{pub_id}.txt", request["url_path"])
-        elif earlier := self._look_up(pub_id):
+        elif earlier := self._look_up(pub_id, recorded_id):
             return earlier
         outcome = self.connection.send(request)
         if Reading(outcome).is_in_doubt(self.policy.id_member):
-            if (found := self._look_up(pub_id)) and found["attempted"]:
+            if (found := self._look_up(pub_id, recorded_id)) and found["attempted"]:
                 return found
         return outcome
 
-    def _look_up(self, pub_id: int) -> Row | None:
-        """An acceptance under the work's newest record; None only if it is sure to have none."""
+    def _look_up(self, pub_id: int, recorded_id: int | None) -> Row | None:
+        """An acceptance under the work's newest record, if its id is above ``recorded_id``.
+
+        None only if the work is sure to have no such record: the answer must list all its
+        records, and no others.
+        """
         policy = self.policy
         terms = urlencode({"site_ownership_code": policy.site_code, "site_unique_id": pub_id})
         self.connection.let_registry_catch_up()
@@ -198,17 +205,18 @@ class _GuardedSender:
             {"stage": SEARCH, "http_method": "GET", "url_path": f"/records?{terms}"}
         )
         reading = Reading(outcome)
-        if reading.success and reading.document == []:
-            return None
-        records = reading.document if isinstance(reading.document, list) else []
+        held_back = {"attempted": False, "error_text": HELD_BACK}
+        if not reading.success or not isinstance(records := reading.document, list):
+            return held_back
         ids = {
             reading.number(place, policy.id_member)
             for place, record in enumerate(records)
             if isinstance(record, dict) and str(record.get("site_unique_id")) == str(pub_id)
         } - {None}
-        if not ids:
-            return {"attempted": False, "error_text": HELD_BACK}
-        return {**outcome, "body": json.dumps({policy.id_member: max(ids), "looked_up": True})}
+        if ids and (recorded_id is None or max(ids) > recorded_id):
+            return {**outcome, "body": json.dumps({policy.id_member: max(ids), "looked_up": True})}
+        is_complete = len(ids) == len(records) >= outcome.get("total", 0)
+        return None if is_complete else held_back
 
 
 @contextmanager
@@ -252,18 +260,33 @@ class HttpRegistry(Registry):
 
     Each upload fetches its PDF inside the task that sends it, from the file server or else from
     ``staged_files``, so no file is ever shuffled. ``policy`` names the site whose records are
-    looked up. Each connection sends requests that have a ``batch_no`` in that order. The outcome
-    of a search has the further column ``total``.
+    looked up, and ``ledger`` tells which of them are old. Each connection sends requests that have
+    a ``batch_no`` in that order. The outcome of a search has the further column ``total``.
     """
 
     endpoint: Endpoint
     staged_files: StagedFiles | None = None
     policy: Policy = DEFAULT_POLICY
+    ledger: DataFrame | None = None
 
     @property
     def address(self) -> str:
         return self.endpoint.base_url
 
+    def for_ledger(self, ledger: DataFrame) -> HttpRegistry:
+        return replace(self, ledger=ledger)
+
+    def _with_recorded_ids(self, requests: DataFrame, stages: Sequence[str]) -> DataFrame:
+        """Give each create the highest id that the ledger has for its work, as ``recorded_id``."""
+        if self.ledger is None or METADATA_CREATE not in stages:
+            return requests
+        creates = requests.where(F.col("stage") == METADATA_CREATE)
+        by_work = self.ledger.select(F.col("pub_id").alias("request_key"), KEY)
+        earlier = having_key_in(by_work, creates, "request_key").groupBy("request_key")
+        # Few new works have any. Once stored, their number is known and payloads can stay put.
+        recorded = materialize(earlier.agg(F.max(KEY).alias("recorded_id")))
+        return requests.join(recorded, "request_key", "left")
+
     def _connector(self, folder: Folder) -> Connect:
         ship_package(folder.spark)
         shared = self.endpoint.intent_folder
@@ -275,6 +298,7 @@ class HttpRegistry(Registry):
         connections, kept = self.endpoint.connections, requests.drop("payload").schema
         added = ", ".join(f"{name} {types[0]}" for name, types in _OUTCOME_TYPES.items())
         schema = StructType([*kept, *StructType.fromDDL(added)])
+        requests = self._with_recorded_ids(requests, stages)
         if self.staged_files is not None and has_uploads(stages):
             requests = with_downloads(requests, stages, self.staged_files.places())
         dealt = requests.repartition(connections, "request_key")
@@ -287,6 +311,7 @@ class HttpRegistry(Registry):
     def channel(
         self, requests: DataFrame, stages: Sequence[str], folder: Folder, policy: Policy
     ) -> Channel:
+        requests = self._with_recorded_ids(requests, stages)
         requests = requests.withColumn("upload_name", upload_name("file_url"))
         if self.staged_files is not None:
             requests = skew_join(requests, self.staged_files.places(), "file_url", "left")

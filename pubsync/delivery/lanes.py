@@ -175,6 +175,7 @@ def run_in_lanes(
     """
     prepared = prepare_run(tables, folder, policy, options)
     requests, flows = prepared.requests, options.flows
+    registry = registry.for_ledger(prepared.ledger_before)
     take_steps = partial(_take_steps, requests, flows, registry, folder, policy)
     steps = (folder / "steps").write_once(take_steps)
     writes = partial(_writes, steps, requests, prepared.ledger_before, flows, policy)

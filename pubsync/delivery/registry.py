@@ -61,6 +61,10 @@ class Registry(ABC):
         """All records of the registry, if they are at hand and need not be searched for."""
         return None
 
+    def for_ledger(self, ledger: DataFrame) -> Registry:
+        """This registry for a run from that ledger, whose records no create of the run has made."""
+        return self
+
     @abstractmethod
     def answer(self, requests: DataFrame, stages: Sequence[str], receipts: Folder) -> DataFrame:
         """The outcomes of requests at the given stages, as a plan that sends when it is run."""

@@ -17,7 +17,7 @@ Starting a stopped run again with the same folder skips the steps that are there
 nothing whose outcome is stored and ends with the same ledger. The input ledger is never written.
 
 A run that starts from a `PartitionedLedger` copies none of it, and its next ledger is a version
-that holds only the ranges of ids in which something changed.
+that holds only the changed rows, and whole ranges of ids where many have changed.
 """
 
 from __future__ import annotations
@@ -243,7 +243,7 @@ def run_reporting(
         return prepared
 
     stages = outbox.first_stages(options.flows)
-    outcomes = registry.deliver(requests, stages, folder / "first_calls")
+    outcomes = registry.for_ledger(before).deliver(requests, stages, folder / "first_calls")
     uploads = None
     if NEW in options.flows:
         added = ledgers.additions(replies.accepted_works(outcomes, policy), before)

@@ -89,7 +89,7 @@ def partitioned_reporting_run(
     registry: Registry | None = None,
     rows_per_range: int = ROWS_PER_RANGE,
 ) -> DataFrame:
-    """Carry out a full run that rewrites only the ledger's touched ranges; returns changed rows.
+    """Carry out a full run that stores only what it changes in the ledger; returns those rows.
 
     A plain ledger is partitioned first. Later jobs that are given the new one keep its layout.
     """
@@ -203,10 +203,10 @@ def resume_stopped_run(
     folder = job_folder(spark, "resumed_run", output)
     log, was_stored = tables.registry_reply, F.col("received_at") < time_literal(stopped_at)
     registry = registry or RecordedRegistry(tables.replace(registry_reply=log.where(~was_stored)))
-    resuming = ResumingRegistry(log.where(was_stored), registry, policy)
 
     prepared = prepare_run(tables, folder, policy, RunOptions(flows=[NEW]))
     before, requests = prepared.ledger_before, prepared.requests
+    resuming = ResumingRegistry(log.where(was_stored), registry.for_ledger(before), policy)
     metadata = resuming.deliver(requests, [replies.METADATA_CREATE], folder / "first_calls")
     uploads = upload_first_files(replies.accepted_works(metadata, policy), resuming, folder)
     uploads = uploads.withColumnRenamed("request_key", ledger.KEY)
