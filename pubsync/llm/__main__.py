@@ -29,6 +29,7 @@ JOBS = (
     jobs.infilled_documents,
     jobs.infilling_digests,
     jobs.corpus_manifest,
+    jobs.selection_proofs,
     jobs.corpus_audit,
 )
 

@@ -157,6 +157,11 @@ def corpus_manifest(spark: SparkSession, corpus: Corpus, output: Output = None)
     return build_manifest(_documents(spark, corpus), output).proofs()
 
 
+def selection_proofs(spark: SparkSession, corpus: Corpus, manifest: str = "manifest") -> DataFrame:
+    """Fetch the proofs for documents that were selected from the larger corpus of a manifest."""
+    return Manifest.open(spark, manifest).proofs(_documents(spark, corpus))
+
+
 def corpus_audit(spark: SparkSession, corpus: Corpus, manifest: str = "manifest") -> DataFrame:
     """Find the documents that were altered, lost or added since a manifest was written."""
     return audit_report(Manifest.open(spark, manifest), _documents(spark, corpus))

@@ -8,6 +8,7 @@ Only every ``stride``-th level is stored. The nodes between two stored levels fo
 of bounded size. Proofs are extracted from the top down: each subtree is gathered into one row,
 its inner nodes are hashed anew, its members take their siblings, and the inner nodes are dropped.
 So a proof crosses a shuffle once per subtree, never once per document, and no text does at all.
+The proofs of a few documents need only the subtrees above them, and no other is hashed anew.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pubsync.functions import ColumnOrName, first_that_applies, is_true
-from pubsync.operators.joins import skew_join
+from pubsync.operators.joins import having_key_in, skew_join
 from pubsync.operators.sequences import look_back, row_count
 from pubsync.sources.storage import Folder, Output, job_folder, materialize, scratch_scope
 
@@ -124,6 +125,17 @@ class TreeShape:
             levels.append(target.write_once(partial(self._next_stored_level, levels[-1])))
         return levels
 
+    def above(self, leaves: DataFrame, levels: Sequence[DataFrame]) -> list[DataFrame]:
+        """Of each of the ``levels``, just the subtrees on the way up from these ``leaves``."""
+
+        def passed(number: int, level: DataFrame) -> DataFrame:
+            top = _div(F.col("index"), self.subtree_size ** (number + 1))
+            grouped = level.withColumn("top", _div(F.col("index"), self.subtree_size))
+            on_the_way = having_key_in(grouped, leaves.withColumn("top", top), "tree", "top")
+            return on_the_way.select(*level.columns)
+
+        return [passed(number, level) for number, level in enumerate(levels)]
+
     def _steps(self, member: Column) -> Column:
         """A member's way to the top of its subtree."""
 
@@ -198,18 +210,30 @@ class Manifest:
         )
         return cls(summary["root"], shape, *levels)
 
-    def _with_proofs(self, leaves: DataFrame) -> DataFrame:
+    def _with_proofs(self, *document_levels: DataFrame) -> DataFrame:
         *lower, top = self.language_levels
         subroots = self.shape.descend(lower, top.withColumn("proof", F.expr(_NO_STEPS)))
         subroots = subroots.selectExpr("below AS tree", "digest AS subroot", "proof")
-        *lower, top = [leaves, *self.document_levels[1:]]
+        *lower, top = document_levels
         proven = self.shape.descend(lower, top.join(subroots, "tree"), "subroot")
         root = F.lit(self.root).cast("string")
         return proven.withColumnRenamed("digest", "leaf").withColumn("root", root)
 
-    def proofs(self) -> DataFrame:
-        """Each document's ``doc_id``, ``leaf``, ``subroot``, ``root`` and ``proof``."""
-        proven = self._with_proofs(self.document_levels[0].select(*_NODE_COLUMNS, "doc_id"))
+    def proofs(self, wanted: DataFrame | None = None) -> DataFrame:
+        """Each document's ``doc_id``, ``leaf``, ``subroot``, ``root`` and ``proof``.
+
+        A table ``wanted`` narrows this to the leaves with one of its ``doc_id``, each given once.
+        Ids that are null, or that the manifest does not list, get no row.
+        """
+        leaves, *upper = self.document_levels
+        leaves = leaves.select(*_NODE_COLUMNS, "doc_id")
+        if wanted is None:
+            proven = self._with_proofs(leaves, *upper)
+        else:
+            ids = wanted.select(F.col("doc_id").cast("bigint"))
+            chosen = materialize(having_key_in(leaves, ids, "doc_id").select("tree", "index"))
+            nearby = self._with_proofs(*self.shape.above(chosen, [leaves, *upper]))
+            proven = nearby.join(chosen, ["tree", "index"], "left_semi")
         return proven.select("doc_id", "leaf", "subroot", "root", "proof")
 
     def audit(self, docs: DataFrame) -> DataFrame:
@@ -228,9 +252,8 @@ class Manifest:
         paired = listed.join(shown, "identity", "full")
         paired = materialize(paired.select(*_NODE_COLUMNS, "identity.doc_id", "shown"))
 
-        folded = self._with_proofs(paired.where("tree IS NOT NULL")).withColumn(
-            "folded_root", folded_root("shown", "proof")
-        )
+        proven = self._with_proofs(paired.where("tree IS NOT NULL"), *self.document_levels[1:])
+        folded = proven.withColumn("folded_root", folded_root("shown", "proof"))
         unlisted = paired.where("tree IS NULL").select("doc_id", "shown")
         verified = is_true(F.col("folded_root") == F.col("root"))
         findings = {"intact": verified, "missing": F.isnull("shown"), "unlisted": F.isnull("leaf")}

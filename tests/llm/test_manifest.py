@@ -3,6 +3,7 @@ import hashlib
 import pytest
 from pyspark.sql import functions as F
 
+from pubsync.llm.__main__ import main
 from pubsync.llm.manifest import Manifest, TreeShape, audit_report, build_manifest, folded_root
 from tests.llm.corpus import (
     DOCUMENTS,
@@ -12,6 +13,7 @@ from tests.llm.corpus import (
     table,
     with_clashing_columns,
 )
+from tests.metrics import Measured
 
 
 def sha(*texts):
@@ -101,6 +103,28 @@ def test_a_stored_manifest_keeps_few_levels_and_tells_what_changed(spark, tmp_pa
     ]
 
 
+def test_the_proofs_of_a_selection_regrow_only_their_own_subtrees(spark, tmp_path):
+    rows = in_languages({"en": 6_000, "de": 70, None: 1})
+    manifest = build_manifest(table(spark, rows, DOCUMENTS), tmp_path / "all", TreeShape(4, 2))
+    selection = [rows[0], rows[0], rows[4_000], rows[6_069], rows[-1]]
+    strangers = [(None, "", None, None, 0), (10**9, "", None, None, 0)]
+    wanted = table(spark, selection + strangers, DOCUMENTS)
+    ids = {row[0] for row in selection}
+
+    with Measured(spark) as measured:
+        found = manifest.proofs(with_clashing_columns(wanted, "tree", "index", "top")).collect()
+    digested = ((*row[:4], sha(*(left + right for left, right in row.proof))) for row in found)
+    assert sorted_rows(digested) == [row for row in by_brute_force(rows, 4) if row[0] in ids]
+    nodes_above_a_leaf = len(manifest.document_levels) * manifest.shape.subtree_size
+    assert measured.rows_shuffled <= len(ids) * nodes_above_a_leaf < len(rows) / 10
+    assert manifest.proofs(documents(spark, [])).collect() == []
+
+    wanted.write.parquet(str(tmp_path / "documents.parquet"))
+    folders = ["--corpus", str(tmp_path), "--output", str(tmp_path / "proofs")]
+    main(["selection_proofs", *folders, "--manifest", str(tmp_path / "all")], spark)
+    assert sorted(spark.read.parquet(str(tmp_path / "proofs/result")).collect()) == sorted(found)
+
+
 def test_an_empty_table(spark):
     manifest = build_manifest(documents(spark, []))
     assert manifest.root is None and manifest.audit(documents(spark, [])).collect() == []
