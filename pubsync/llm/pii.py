@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pubsync.errors import InvalidInput
-from pubsync.functions import ColumnOrName
+from pubsync.functions import ColumnOrName, or_empty
 from pubsync.llm import crf
 from pubsync.llm.arrays import as_bytes, ranges
 from pubsync.llm.pii_rules import RULE_KINDS, rule_spans
@@ -108,6 +108,13 @@ def _true_labels(tokens: Tokens, spans: Sequence[Sequence[Span]], kinds: list[st
     return labels
 
 
+def _usable_examples(labelled: DataFrame) -> DataFrame:
+    def is_usable(span: Column) -> Column:
+        return span["kind"].isNotNull() & span["start"].between(0, span["end"] - 1)
+
+    return labelled.where("text != ''").select("text", F.filter("spans", is_usable).alias("spans"))
+
+
 def train_tagger(
     labelled: DataFrame,
     max_examples: int = 20_000,
@@ -124,11 +131,7 @@ def train_tagger(
     the text is clean. Of overlapping spans the later one wins, and a repeated row counts each time.
     A table without spans gives a tagger that finds nothing.
     """
-
-    def is_usable(span: Column) -> Column:
-        return span["kind"].isNotNull() & span["start"].between(0, span["end"] - 1)
-
-    rows = labelled.where("text != ''").select("text", F.filter("spans", is_usable).alias("spans"))
+    rows = _usable_examples(labelled)
     drawn = rows.withColumn("draw", F.xxhash64("text", "spans")).orderBy("draw").limit(max_examples)
     with scratch_table(labelled.sparkSession, drawn) as stored:
         if (stored.agg(F.sum(F.length("text"))).first()[0] or 0) > max_chars:
@@ -185,6 +188,33 @@ def with_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
     return with_computed(docs, find, ["text"], _FOUND)
 
 
+def span_accuracy(labelled: DataFrame, tagger: Tagger) -> DataFrame:
+    """How well `with_personal_data` does on labelled texts, which the tagger should not have seen.
+
+    Each ``kind`` has the numbers of spans that are ``labelled``, ``found`` and both (``right``),
+    with ``precision`` and ``recall``, which are null where they would divide by zero. A span is
+    right only if its kind and both its ends agree. All rows count, by the rules of `train_tagger`,
+    and a span that one row repeats counts once. An empty table gives no rows.
+    """
+
+    # Spark intersects lists of texts by hashing, but lists of structs in quadratic time.
+    def as_text(span: Column) -> Column:
+        return F.concat_ws(":", span["start"], span["end"], span["kind"])
+
+    def tallied(name: str, spans: Column) -> Column:
+        tally = F.lit(name).alias("tally")
+        return F.transform(spans, lambda s: F.struct(F.split(s, ":", 3)[2].alias("kind"), tally))
+
+    rows = with_personal_data(_usable_examples(labelled).toDF("text", "truth"), tagger)
+    truth, found = (F.array_distinct(F.transform(or_empty(c), as_text)) for c in ("truth", "spans"))
+    lists = {"labelled": truth, "found": found, "right": F.array_intersect(truth, found)}
+    spans = rows.select(F.inline(F.concat(*(tallied(*entry) for entry in lists.items()))))
+    counts = spans.groupBy("kind").agg(*(F.count_if(F.col("tally") == n).alias(n) for n in lists))
+    return counts.withColumns(
+        {"precision": F.try_divide("right", "found"), "recall": F.try_divide("right", "labelled")}
+    )
+
+
 def _masked_parts(text: str, spans: Sequence[dict]) -> Iterator[str]:
     done = 0
     for span in sorted(spans, key=lambda span: (span["start"], -span["end"], span["kind"])):

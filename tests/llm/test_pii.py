@@ -72,6 +72,26 @@ def test_held_out_examples_are_tagged_right(tagger):
     assert len(found & wanted) >= 0.95 * max(len(found), len(wanted))
 
 
+def test_accuracy_is_counted_by_kind_on_a_table_with_odd_rows(spark, tagger):
+    email, name = ("email", 0, 15), ("name", 8, 17)
+    rows = [
+        *[("ada@example.org", [email, email, None])] * 2,
+        ("ada@example.org", None),
+        ("Ask Dr. Ada Quill", [name, ("staff:badge", 0, 3), ("name", 2, 2)]),
+        ("Ask Dr. Ada Quill", [("name", 8, 11)]),
+        ("From 192.0.2.7", []),
+        (None, [name]),
+    ]
+    labelled = with_clashing_columns(table(spark, rows, LABELLED_SCHEMA), "truth", "kind")
+    assert sorted(pii.span_accuracy(labelled, tagger).collect()) == [
+        ("email", 2, 3, 2, 2 / 3, 1.0),
+        ("ip", 0, 1, 0, 0.0, None),
+        ("name", 2, 2, 1, 0.5, 0.5),
+        ("staff:badge", 1, 0, 0, None, 0.0),
+    ]
+    assert pii.span_accuracy(table(spark, [], LABELLED_SCHEMA), tagger).collect() == []
+
+
 def test_sentences_written_by_hand_are_masked(spark, tagger):
     cases = {
         "Please ask Dr. Ada Quill, who lives at 12 Mill Lane.": (
