@@ -60,7 +60,7 @@ class Tables:
         return Tables(lambda name: frames[name] if name in frames else self[name], ledger)
 
     def with_ledger(self, ledger: PartitionedLedger) -> Tables:
-        """The same tables with a ledger of which jobs rewrite only the ranges that they change."""
+        """The same tables with a ledger of which jobs store only what they change."""
         return Tables(self.__getitem__, ledger)
 
 
