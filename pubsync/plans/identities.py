@@ -1,82 +1,84 @@
 """Resolving the spellings of a person into one identity, to complete names and emails.
 
 No two entries are ever compared. Each rule asks whether a group of entries knows exactly one
-value, which takes a minimum and a maximum per group, so a very common surname costs no more than
-a rare one. Where the evidence allows several people, the entry is left as it is.
+value, which takes a minimum and a maximum per group. Where the evidence allows several people, the
+entry is left as it is.
+
+No rule looks beyond a surname. The entries are therefore placed by surname once, and every rule is
+a window that needs no further shuffle. A surname with more than one task's share of the entries is
+crowded: it goes through the same rules, but is spread anew over the groups of each.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pubsync.functions import ColumnOrName, is_true
 from pubsync.functions.people import is_group
 from pubsync.functions.text import name_key, non_empty, tidied
 from pubsync.operators.joins import skew_join
-from pubsync.operators.ranking import first_per_key
 from pubsync.policy import DEFAULT_POLICY, Policy
-from pubsync.sources.storage import materialize
+from pubsync.sources.storage import scratch_table
 from pubsync.sources.tables import Source, open_tables
 
-# Where to look for what an entry lacks; the strongest evidence comes first.
-GIVEN_NAME_EVIDENCE = (
-    ("surname", "initial", "address"),
-    ("surname", "initial", "middle"),
-    ("surname", "initial"),
-)
-ADDRESS_EVIDENCE = (("surname", "given", "middle"), ("surname", "given"))
-MIDDLE_INITIAL_EVIDENCE = (("surname", "given"),)
+# Where, within a surname and initial, to look for what an entry lacks; the strongest comes first.
+GIVEN_NAME_EVIDENCE = (("address",), ("middle",), ())
+ADDRESS_EVIDENCE = (("given", "middle"), ("given",))
+MIDDLE_INITIAL_EVIDENCE = (("given",),)
+
+# The largest share of a task, which can sort so many entries in memory.
+ENTRIES_PER_TASK = 250_000
 
 _SPELLING = ("last_name", "first_name", "middle_name", "email")
-_BLOCK = ["surname", "initial"]
+_BLOCK = ("surname", "initial")
+_PLACE = ("record_id", "person_index", "works")
+# What an entry takes over from its spelling.
+_RESOLVED = ("initial", "given", "middle", "address", "identity", "by_initial", "contested")
 # One or more single letters of a script that has initials, as `name_key` leaves "J.-P.".
 _ONLY_INITIALS = r"^\p{Ll}( \p{Ll})*$"
 
 
-def _spellings(people: DataFrame, policy: Policy) -> DataFrame:
-    """The distinct spellings with their ``count``, and their parts in comparable form."""
+def _with_parts(spellings: DataFrame) -> DataFrame:
+    """Add the parts of each spelling in comparable form.
+
+    It is ``by_initial`` if it has neither a first name nor an email of its own.
+    """
     first = F.col("first")
     return (
-        people.where(~is_group("first_name", "last_name", policy))
-        .groupBy(*_SPELLING)
-        .count()
-        .withColumn("surname", non_empty(name_key("last_name")))
-        .withColumn("first", non_empty(name_key("first_name")))
+        spellings.withColumn("first", non_empty(name_key("first_name")))
         .withColumn("initial", F.substring(first, 1, 1))
         .withColumn("given", F.when(~first.rlike(_ONLY_INITIALS), first))
         .withColumn("middle", F.substring(non_empty(name_key("middle_name")), 1, 1))
         .withColumn("address", F.when(F.col("email").contains("@"), tidied("email")))
+        .withColumn("by_initial", F.expr("given IS NULL AND address IS NULL"))
     )
 
 
-def _sole_value(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
-    """The groups that know exactly one ``value``, with a struct ``name`` for `_offered`."""
-    extremes = rows.groupBy(*keys).agg(
-        F.min(value).alias("value"),
-        F.max(value).alias("other"),
-        F.min("middle").alias("first_middle"),
-        F.max("middle").alias("last_middle"),
-    )
-    sole = F.struct("value", "first_middle", "last_middle").alias(name)
-    return extremes.where("value = other").select(*keys, sole)
+def _varies(value: ColumnOrName, group: WindowSpec) -> Column:
+    """Whether the group knows several values; never null."""
+    return is_true(F.min(value).over(group) != F.max(value).over(group))
 
 
-def _offered(name: str) -> Column:
-    """A group's sole value, unless the group knows a middle initial other than the row's."""
-    clashes = f"middle != {name}.first_middle OR middle != {name}.last_middle"
-    return F.expr(f"IF({clashes}, NULL, {name}.value)")
+def _clashes(witness: Column, group: WindowSpec) -> Column:
+    """Whether a witness in the group has a middle initial other than the row's; never null."""
+    own, known = F.col("middle"), F.when(witness, F.col("middle"))
+    return is_true((own != F.min(known).over(group)) | (own != F.max(known).over(group)))
 
 
 def _completed(rows: DataFrame, value: str, evidence: Sequence[Sequence[str]]) -> DataFrame:
-    """Fill ``value`` from the first kind of group that knows exactly one, and store the rows."""
-    known, lacking = rows.where(F.isnotnull(value)), rows.where(F.isnull(value))
-    for keys in evidence:
-        lacking = skew_join(lacking, _sole_value(known, keys, value, "sole"), keys, "left")
-        lacking = lacking.withColumn(value, F.coalesce(value, _offered("sole"))).drop("sole")
-    return materialize(known.unionByName(lacking))
+    """Fill ``value`` from the first kind of group that knows exactly one."""
+
+    def offered(*keys: str) -> Column:
+        group = Window.partitionBy(*keys)
+        belongs = F.expr(" AND ".join(f"{key} IS NOT NULL" for key in keys))
+        is_sole = belongs & ~_varies(value, group) & ~_clashes(F.isnotnull(value), group)
+        return F.when(is_sole, F.min(value).over(group))
+
+    offers = (offered(*_BLOCK, *keys) for keys in evidence)
+    return rows.withColumn(value, F.coalesce(value, *offers))
 
 
 def _identity(*person: ColumnOrName) -> Column:
@@ -89,69 +91,90 @@ def _identity(*person: ColumnOrName) -> Column:
     )
 
 
-def _identities(spellings: DataFrame) -> DataFrame:
-    """Each ``spelling`` with the ``identity`` that it has on its own.
+def _with_identity(spellings: DataFrame) -> DataFrame:
+    """Add to distinct spellings, with their parts and ``count``, the ``identity`` of each alone.
 
-    It is ``contested`` if several identities share its surname and initial, and ``by_initial`` if
-    it has neither a first name nor an email of its own.
+    It is ``contested`` if several identities share its surname and initial.
     """
-    rows = spellings.withColumn("by_initial", F.expr("given IS NULL AND address IS NULL"))
-    rows = _completed(rows, "given", GIVEN_NAME_EVIDENCE)
+    rows = _completed(spellings, "given", GIVEN_NAME_EVIDENCE)
     rows = _completed(rows, "address", ADDRESS_EVIDENCE)
     rows = _completed(rows, "middle", MIDDLE_INITIAL_EVIDENCE)
     names = F.expr("IF(address IS NULL, to_json(array(coalesce(given, first), middle)), NULL)")
-    identified = rows.withColumn("own", _identity("surname", "address", names))
-    identified = identified.withColumn("identity_id", F.col("own.identity_id"))
+    rows = rows.withColumn("identity", _identity("surname", "address", names))
+    shared = _varies("identity.identity_id", Window.partitionBy(*_BLOCK))
+    rows = rows.withColumn("contested", F.isnotnull("initial") & shared)
     # A spelled-out first name is preferred, then mixed case, the commonest form, and the longest.
-    preference = [
+    preferred = Window.partitionBy("surname", "identity.identity_id").orderBy(
         ~is_true(F.expr("first = given")),
         F.expr("last_name = upper(last_name)"),
         F.desc("count"),
         F.length("first").desc(),
         *_SPELLING,
-    ]
-    preferred = first_per_key(identified, ["identity_id"], preference)
-    identities = preferred.selectExpr("identity_id", "own AS identity")
-    alone = _sole_value(identified, _BLOCK, "identity_id", "only_identity")
-    resolved = skew_join(skew_join(identified, identities, "identity_id"), alone, _BLOCK, "left")
-    return resolved.select(
-        F.struct(*_SPELLING).alias("spelling"),
-        *_BLOCK,
-        *("given", "middle", "address", "identity", "by_initial"),
-        F.expr("initial IS NOT NULL AND only_identity IS NULL AS contested"),
     )
+    so_far = preferred.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return rows.withColumn("identity", F.first("identity").over(so_far))
 
 
 def _settled_within_works(entries: DataFrame) -> DataFrame:
-    """Give an entry without an email the one fuller identity that its work has for the name."""
-    block = ["pub_id", *_BLOCK]
-    fuller = entries.where("given IS NOT NULL")
-    witnesses = (
-        fuller.groupBy(*block)
-        .agg(
-            F.expr("min(given) = max(given) AND min(address) <=> max(address) AS one_person"),
-            F.expr("max(struct(address, middle, identity)).identity AS value"),
-            F.min("middle").alias("first_middle"),
-            F.max("middle").alias("last_middle"),
-        )
-        .where("one_person AND first_middle <=> last_middle")
-        .select(*block, F.struct("value", "first_middle", "last_middle").alias("witness"))
-    )
-    unsure = skew_join(entries.where("address IS NULL"), witnesses, block, "left")
-    settled = unsure.withColumn("identity", F.coalesce(_offered("witness"), "identity"))
-    return entries.where("address IS NOT NULL").unionByName(settled.drop("witness"))
+    """Give a contested entry without an email the one fuller identity that its work has for it."""
+    entries = entries.select("*", F.inline_outer(F.when(F.col("contested"), F.col("works"))))
+    # Entries that no work can settle are grouped by record, or they would all form one group.
+    work = Window.partitionBy("pub_id", F.expr("IF(pub_id IS NULL, record_id, NULL)"), *_BLOCK)
+    witness = F.expr("pub_id IS NOT NULL AND given IS NOT NULL")
+    fits = F.isnull("address") & ~_clashes(witness, work)
+    for part in ("given", "address", "middle"):
+        fits &= ~_varies(F.when(witness, F.col(part)), work)
+    fullest = F.max(F.when(witness, F.struct("address", "middle", "identity"))).over(work)
+    return entries.withColumn("identity", F.coalesce(F.when(fits, fullest["identity"]), "identity"))
 
 
 def _parted_within_records(entries: DataFrame) -> DataFrame:
     """Take back an identity that rests on an initial, where another place of the record has it."""
-    place, bearer = F.col("person_index"), ["record_id", "identity_id"]
-    entries = entries.withColumn("identity_id", F.col("identity.identity_id"))
-    doubled = entries.groupBy(*bearer).agg((F.min(place) < F.max(place)).alias("doubled"))
-    guessed = skew_join(entries.where("by_initial"), doubled.where("doubled"), bearer, "left")
-    guessed = guessed.select("*", "spelling.*", F.lit(None).cast("string").alias("address"))
-    apart = _identity("identity_id", F.concat_ws(" ", "record_id", place))
-    parted = guessed.withColumn("identity", F.coalesce(F.when(F.col("doubled"), apart), "identity"))
-    return entries.where("NOT by_initial").unionByName(parted.select(*entries.columns))
+    bearers = Window.partitionBy("record_id", "surname", "identity.identity_id")
+    doubled = F.expr("by_initial AND record_id IS NOT NULL") & _varies("person_index", bearers)
+    apart = _identity("identity.identity_id", F.concat_ws(" ", "record_id", "person_index"))
+    apart = apart.withField("resolved_email", F.lit(None).cast("string"))
+    return entries.withColumn("identity", F.when(doubled, apart).otherwise(F.col("identity")))
+
+
+def _surname_census(people: DataFrame) -> tuple[int, list[str]]:
+    """How many tasks share the entries, and the crowded surnames, of which there are fewer."""
+    spark, spelled = people.sparkSession, people.groupBy("last_name").count()
+    sizes = spelled.groupBy(name_key("last_name").alias("surname")).agg(F.sum("count").alias("n"))
+    with scratch_table(spark, sizes) as stored:
+        entries = stored.agg(F.sum("n")).first()[0] or 0
+        fewest_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        tasks = max(fewest_tasks, entries // ENTRIES_PER_TASK + 1)
+        crowded = stored.where(f"n > {entries // tasks} AND surname != ''").collect()
+    return tasks, [row.surname for row in crowded]
+
+
+def _with_works(people: DataFrame, records: DataFrame) -> DataFrame:
+    """Add the ``works`` of each entry's record. Those ids are hashed, so no entry is sorted."""
+    works = records.groupBy("record_id").agg(F.collect_list(F.struct("pub_id")).alias("works"))
+    return skew_join(people, works.hint("shuffle_hash"), "record_id", "left")
+
+
+def _identified_in_place(people: DataFrame, records: DataFrame, tasks: int) -> DataFrame:
+    """The entries with the identity of their spelling, each surname within one task."""
+    spellings = (
+        _with_works(people, records)
+        .withColumn("surname", name_key("last_name"))
+        .repartition(tasks, "surname")
+        .groupBy("surname", *_SPELLING)
+        .agg(F.count("*").alias("count"), F.collect_list(F.struct(*_PLACE)).alias("places"))
+    )
+    identified = _with_identity(_with_parts(spellings))
+    return identified.select("surname", *_SPELLING, *_RESOLVED, F.inline("places"))
+
+
+def _identified_by_join(people: DataFrame, records: DataFrame) -> DataFrame:
+    """The same for crowded surnames, of which only the distinct spellings of an initial meet."""
+    counted = people.groupBy(*_SPELLING).count().withColumn("surname", name_key("last_name"))
+    identified = _with_identity(_with_parts(counted).repartition(*_BLOCK))
+    spelling = F.struct(*_SPELLING).alias("spelling")
+    entries = _with_works(people, records).select("*", spelling)
+    return skew_join(entries, identified.select(spelling, "surname", *_RESOLVED), "spelling")
 
 
 def author_identity_resolution(
@@ -168,17 +191,16 @@ def author_identity_resolution(
 
     Most of the work is done on distinct spellings, which are far fewer than entries.
     """
+
+    def resolved(entries: DataFrame) -> DataFrame:
+        final = _parted_within_records(_settled_within_works(entries))
+        return final.select("record_id", "person_index", *_SPELLING, "identity.*")
+
     tables = open_tables(spark, source)
-    spellings = materialize(_spellings(tables.record_person, policy)).where("surname IS NOT NULL")
-    identities = materialize(_identities(spellings))
-    people = tables.record_person.select(
-        "record_id", "person_index", F.struct(*_SPELLING).alias("spelling")
-    )
-    clear = skew_join(people, identities.where("NOT contested"), "spelling")
-    contested = skew_join(people, identities.where("contested"), "spelling")
-    works = tables.publication_record.select("record_id", "pub_id")
-    settled = _settled_within_works(materialize(skew_join(contested, works, "record_id", "left")))
-    entry = (*people.columns, "identity", "by_initial")
-    entries = materialize(clear.select(*entry).union(settled.select(*entry)))
-    columns = ("record_id", "person_index", "spelling.*", "identity.*")
-    return _parted_within_records(entries).select(*columns)
+    people = tables.record_person.where(~is_group("first_name", "last_name", policy))
+    records, surname = tables.publication_record, name_key("last_name")
+    tasks, crowded = _surname_census(people)
+    rest = resolved(_identified_in_place(people.where(~surname.isin("", *crowded)), records, tasks))
+    if not crowded:
+        return rest
+    return rest.union(resolved(_identified_by_join(people.where(surname.isin(crowded)), records)))

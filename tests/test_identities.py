@@ -1,9 +1,12 @@
+import pytest
 from pyspark.sql import functions as F
 
+from pubsync.plans import identities
 from pubsync.plans.identities import author_identity_resolution
 from pubsync.sources.tables import open_tables
 from tests.builders import record
-from tests.compare import assert_same_rows, open_database, query
+from tests.compare import assert_same_rows, assert_same_table, open_database, query
+from tests.metrics import Measured
 
 # Made-up people as (who it really is, record, last name, first name, email). Records 1 and 2
 # describe the same work.
@@ -108,3 +111,40 @@ def test_hidden_emails_are_recovered_from_an_initial(spark, sample_dir):
     )
     hidden, guessed, right = counts.first()
     assert hidden > 500 and guessed >= 0.9 * hidden and right >= 0.99 * guessed
+
+
+@pytest.fixture
+def namesakes(tables_of):
+    """2,000 made-up entries, a quarter of them of one surname; some records have no work."""
+    first_names = ("Ada", "A.", "Alan", "Bo", "B", None, "A")
+    return tables_of(
+        publication_record=[record(number, number // 2) for number in range(90)],
+        record_person=[
+            {
+                "record_id": n // 20,
+                "person_index": n % 20,
+                "last_name": f"Roe {n % 97}" if n % 4 else ("Lane", "LANE ")[n % 3 == 0],
+                "first_name": first_names[n % 7],
+                "middle_name": {0: "C", 1: "D."}.get(n % 13),
+                "email": f"person{n % 3}@example.org" if n % 11 < 2 else None,
+            }
+            for n in range(2000)
+        ],
+    )
+
+
+def test_an_entry_is_shuffled_only_to_its_work_and_to_its_surname(spark, namesakes, large_tables):
+    with Measured(spark) as measured:
+        entries = author_identity_resolution(spark, namesakes).toArrow().num_rows
+    assert entries == 2000
+    assert measured.rows_shuffled < 2.2 * entries
+    assert measured.shuffles_of("identity") == 0
+
+
+@pytest.mark.parametrize(("limit", "crowded"), [(499, 1), (16, 46), (15, 98)])
+def test_crowded_surnames_get_the_same_identities(spark, namesakes, monkeypatch, limit, crowded):
+    in_place = author_identity_resolution(spark, namesakes).toArrow()
+    monkeypatch.setattr(identities, "ENTRIES_PER_TASK", limit)
+    _, surnames = identities._surname_census(open_tables(spark, namesakes).record_person)
+    assert len(surnames) == crowded and "lane" in surnames
+    assert_same_table(author_identity_resolution(spark, namesakes).toArrow(), in_place)
