@@ -55,6 +55,7 @@ class RunOptions:
     ``batch_size`` instead sends them all, so many to a batch; see `pubsync.delivery.batches`.
     A ``journalled`` run goes item by item instead of step by step; see `pubsync.delivery.lanes`.
     A ``dry_run`` writes the payloads as JSON, sends nothing and publishes no ledger.
+    ``stored_files`` are the source's `candidates.current_files`, if the caller has them already.
     """
 
     flows: Collection[str] = FLOWS
@@ -63,6 +64,7 @@ class RunOptions:
     dry_run: bool = False
     batch_size: int | None = None
     journalled: bool = False
+    stored_files: DataFrame | None = None
 
     def __post_init__(self):
         if not self.flows or not set(self.flows) <= set(FLOWS):
@@ -141,7 +143,7 @@ def prepare_run(tables: Tables, folder: Folder, policy: Policy, options: RunOpti
     tables = _with_fixed_ledger(tables, folder / "ledger_before")
 
     def select() -> DataFrame:
-        items = candidates.pending_items(tables, policy, options.flows, works)
+        items = candidates.pending_items(tables, policy, options.flows, works, options.stored_files)
         size = options.batch_size
         return candidates.in_batches(materialize(items), size) if size else items
 

@@ -3,6 +3,8 @@
 A key sets eight bits in one block of 256 bits. Building is a bitwise OR grouped by block, and
 probing is an equi-join on the block number (Putze et al., "Cache-, Hash- and Space-Efficient
 Bloom Filters", WEA 2007).
+
+`id_screen` is its small relative: a filter of bounded size that tasks probe while they scan.
 """
 
 from __future__ import annotations
@@ -12,10 +14,14 @@ from pyspark.sql import functions as F
 
 from pubsync.functions import is_true
 from pubsync.operators.joins import skew_join
+from pubsync.sources.storage import materialize
 
 # 16 bits for each key, at which about one probe in 800 is a false positive.
 KEYS_PER_BLOCK = 16
 _WORDS = ("word_0", "word_1", "word_2", "word_3")
+# A screen also takes 16 bits for each id, up to 8 MiB in all.
+IDS_PER_SCREEN_WORD = 4
+MOST_SCREEN_WORDS = 2**20
 
 
 def _hashed(rows: DataFrame, key: Column, blocks: int) -> DataFrame:
@@ -46,3 +52,22 @@ def probe_filter(rows: DataFrame, bloom: DataFrame, **keys: Column) -> DataFrame
         probed = skew_join(_hashed(rows, key, blocks), bloom, "block", "left")
         rows = probed.withColumn(flag, is_true(F.expr(all_set))).drop("_bits", *bloom.columns)
     return rows
+
+
+def id_screen(wanted: DataFrame, key: str, most_ids: int) -> Column:
+    """A condition on the integer column ``key`` that all ``wanted`` ids pass, and few others.
+
+    It drops rows at the scan that a join would otherwise shuffle only to discard them. The join
+    must still follow: beyond `MOST_SCREEN_WORDS` the screen lets ever more other ids through.
+    """
+    size = min(most_ids // IDS_PER_SCREEN_WORD + 1, MOST_SCREEN_WORDS)
+    digest = f"xxhash64(CAST({key} AS bigint))"
+    place = F.expr(f"CAST(shiftrightunsigned({digest}, 24) % {size:d} AS int)")
+    picks = (f"CAST(shiftright({digest}, {6 * i}) & 63 AS int)" for i in range(4))
+    mask = F.expr(" | ".join(f"shiftleft(1L, {pick})" for pick in picks))
+    blank = wanted.sparkSession.range(size).selectExpr("CAST(id AS int) AS place", "0L AS word")
+    words = blank.union(wanted.select(place, mask)).groupBy("place")
+    merged = words.agg(F.bit_or("word").alias("word"))
+    in_order = F.sort_array(F.collect_list(F.struct("place", "word")))
+    bitmap = materialize(merged.agg(in_order["word"].alias("words")))
+    return F.get(bitmap.scalar(), place).bitwiseAND(mask) == mask

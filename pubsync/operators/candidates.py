@@ -97,7 +97,7 @@ def stale_files(tables: Tables, policy: Policy) -> DataFrame:
     return changes.stale_file_pairs(files, sent, policy, crowded)
 
 
-def _current_files(tables: Tables, policy: Policy) -> DataFrame:
+def current_files(tables: Tables, policy: Policy) -> DataFrame:
     """The one pass over the source that serves all flows: every main file of a current record."""
     works = selection.with_current_record(selection.flag_due(tables, policy), tables, policy)
     files = selection.with_files(works, selection.main_files(tables, policy), policy)
@@ -143,17 +143,19 @@ def pending_items(
     policy: Policy,
     flows: Collection[str] = FLOWS,
     only_works: DataFrame | None = None,
+    stored_files: DataFrame | None = None,
 ) -> DataFrame:
     """One narrow row per request that the chosen flows would make, all against the same ledger.
 
     ``request_key`` is the work's id in the flow ``new`` and the registry's id in the others.
-    ``only_works`` narrows the two update flows.
+    ``only_works`` narrows the two update flows. To select against several ledgers with one pass
+    over the source, store its `current_files` and give them as ``stored_files``.
     """
 
     def read_source() -> DataFrame:
-        files = _current_files(tables, policy)
+        files = current_files(tables, policy) if stored_files is None else stored_files
         files = files if MEDIA in flows else files.where("sendable")
-        return materialize(files) if len(flows) > 1 else files
+        return materialize(files) if len(flows) > 1 and stored_files is None else files
 
     base, sent, crowded = _with_ledger_side(read_source, tables, policy)
     listed = base if only_works is None else having_key_in(base, only_works, "pub_id")

@@ -18,7 +18,13 @@ from pubsync.functions import ColumnOrName, column, first_that_applies, is_true
 from pubsync.functions.dates import to_millis
 from pubsync.functions.text import folded
 from pubsync.operators.joins import LISTED_KEY, having_key_in, one_row_per_key, skew_join
-from pubsync.operators.matching import match_submissions, submission_keys, work_keys
+from pubsync.operators.matching import (
+    ALL_KEYS,
+    match_submissions,
+    submission_keys,
+    with_submissions,
+    work_keys,
+)
 from pubsync.operators.pairing import differing_join, greater_join, spread_join
 from pubsync.operators.ranking import first_per_key, top_per_key
 from pubsync.operators.selection import FILE_ORDER
@@ -51,6 +57,10 @@ def upload_reason(
     return F.when(~is_true(stored("media_id_deleted")), reason)
 
 
+def _is_modified() -> Column:
+    return to_millis("modified_when") > to_millis("sent_modified_when")
+
+
 def modified_pairs(
     works: DataFrame, sent: DataFrame, policy: Policy, may_be_crowded: bool = True
 ) -> DataFrame:
@@ -61,7 +71,7 @@ def modified_pairs(
     times = {"higher": to_millis("modified_when"), "lower": to_millis("sent_modified_when")}
     crowd_join = partial(greater_join, **times) if may_be_crowded else None
     pairs = match_submissions(works, sent, policy.update_keys, crowd_join)
-    return pairs.where(times["higher"] > times["lower"])
+    return pairs.where(_is_modified())
 
 
 def _stale_crowd_pairs(files: DataFrame, sent: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -92,7 +102,9 @@ def first_modified_file(
 ) -> DataFrame:
     """For each ``registry_id`` of `modified_pairs`, the first work and file in sending order."""
     if not crowded:
-        pairs = modified_pairs(files, sent, policy, may_be_crowded=False)
+        keys = (f"sent_{kind}" for kind in ALL_KEYS)
+        times = sent.select("registry_id", "sent_modified_when", *keys)
+        pairs = with_submissions(files, times, policy.update_keys).where(_is_modified())
         chosen = pairs.select("registry_id", *files.columns)
         return first_per_key(chosen, ["registry_id"], SENDING_ORDER)
 
@@ -141,8 +153,8 @@ def contending_files(files: DataFrame, sent: DataFrame, policy: Policy) -> DataF
 def first_stale_file(files: DataFrame, sent: DataFrame, policy: Policy, crowded: bool) -> DataFrame:
     """For each ``registry_id`` of `stale_file_pairs`, its first pair in sending order."""
     if crowded:
-        pairs = contending_files(files, sent, policy).where(upload_reason().isNotNull())
+        pairs = contending_files(files, sent, policy)
     else:
-        pairs = stale_file_pairs(files, sent, policy, may_be_crowded=False)
-    pairs = pairs.select(*sent.columns, *files.columns)
+        pairs = with_submissions(files, sent, policy.update_keys)
+    pairs = pairs.where(upload_reason().isNotNull()).select(*sent.columns, *files.columns)
     return first_per_key(pairs, ["registry_id"], SENDING_ORDER)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from pubsync.functions.dates import registry_date
 from pubsync.functions.products import report_number
 from pubsync.functions.text import is_one_of
 from pubsync.operators import nesting, selection
+from pubsync.operators.bloom import id_screen
 from pubsync.operators.joins import crowded_keys, skew_join
 from pubsync.policy import Policy
 from pubsync.session import side_by_side
@@ -59,13 +62,17 @@ def cited_works(tables: Tables, policy: Policy) -> DataFrame:
 
 def _details(chosen: DataFrame, tables: Tables, policy: Policy) -> tuple[DataFrame, DataFrame]:
     """The chosen works and the chosen records, each once and with its lists."""
-    work_ids, record_ids = (chosen.select(key).distinct() for key in ("pub_id", "record_id"))
+    keys, size = ("pub_id", "record_id"), chosen.count()
+    work_ids, record_ids = (chosen.select(key).distinct() for key in keys)
+    work_screen, record_screen = side_by_side(
+        chosen.sparkSession, *(partial(id_screen, chosen, key, size) for key in keys)
+    )
 
     def of_works(rows: DataFrame) -> DataFrame:
-        return rows.join(work_ids, "pub_id", "left_semi")
+        return rows.where(work_screen).join(work_ids, "pub_id", "left_semi")
 
     def of_records(rows: DataFrame) -> DataFrame:
-        return rows.join(record_ids, "record_id", "left_semi")
+        return rows.where(record_screen).join(record_ids, "record_id", "left_semi")
 
     works = with_conference_name(of_works(tables.publications), of_works(tables.publication_record))
     works = nesting.with_sponsors(works, of_works(selection.agency_links(tables, policy)))
@@ -79,7 +86,8 @@ def describe(chosen: DataFrame, tables: Tables, policy: Policy) -> DataFrame:
 
     Selection runs on narrow rows and abstracts and lists are fetched only here, after each table
     has been cut down to the chosen ids. ``chosen`` is read many times and should be a stored
-    table; if it is small, the large tables are then filtered without being shuffled.
+    table; if it is small, the large tables are then filtered without being shuffled. Otherwise an
+    `id_screen` keeps nearly all rows of other works and records out of the shuffles.
 
     The details stay where they were assembled and the chosen rows come to them. Only if one work
     is chosen very many times do they move again, so that its rows can be split.

@@ -17,6 +17,7 @@ from pubsync.operators.joins import (
     crowded_keys,
     join_on_any,
     one_row_per_key,
+    skew_join,
     with_least_match,
     without_any_match,
 )
@@ -86,3 +87,25 @@ def match_submissions(
     """
     needed = crowd_join if crowd_join and has_crowded_key(sent, kinds) else None
     return join_on_any(works, work_keys(kinds), sent, submission_keys(kinds), needed)
+
+
+def _with_work_ids(sent: DataFrame, works: DataFrame, kinds: Sequence[str]) -> DataFrame:
+    """The `submissions` once for each ``pub_id`` that one of their keys leads to."""
+    named = sent.withColumn("pub_id", F.col("sent_pub_id"))
+    if not (texts := [kind for kind in kinds if kind != "pub_id"]):
+        return named
+    bearers = one_row_per_key(works, work_keys(texts), "pub_id")
+    listed = one_row_per_key(sent, submission_keys(texts), "*")
+    found = skew_join(bearers, listed, LISTED_KEY).drop(*LISTED_KEY)
+    if "pub_id" not in kinds:
+        return found.distinct()
+    return named.unionByName(found.where("NOT pub_id <=> sent_pub_id").distinct())
+
+
+def with_submissions(files: DataFrame, sent: DataFrame, kinds: Sequence[str]) -> DataFrame:
+    """The pairs of `match_submissions`, without its flags, for wide rows and no crowded key.
+
+    The identifiers alone settle which works a submission belongs to, so ``files`` are shuffled once
+    rather than once per key. All rows of a ``pub_id`` must have the same identifiers.
+    """
+    return skew_join(files, _with_work_ids(sent, files, kinds), "pub_id")

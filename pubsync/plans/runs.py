@@ -27,14 +27,21 @@ from pubsync.delivery.write_back import WriteBack, write_back, write_to_database
 from pubsync.functions import first_that_applies
 from pubsync.functions.dates import time_literal
 from pubsync.operators import ledger, merge, replies
-from pubsync.operators.candidates import BATCH_SIZE, MEDIA, METADATA, NEW, pending_items
+from pubsync.operators.candidates import (
+    BATCH_SIZE,
+    MEDIA,
+    METADATA,
+    NEW,
+    current_files,
+    pending_items,
+)
 from pubsync.operators.issues import flagged_records
 from pubsync.policy import DEFAULT_POLICY, Policy
 from pubsync.sources.database import Database
 from pubsync.sources.partitioned_ledger import ROWS_PER_RANGE, PartitionedLedger
 from pubsync.sources.schemas import LEDGER_TABLE, SOURCE_TABLES
 from pubsync.sources.snapshot import take_snapshot
-from pubsync.sources.storage import Output, job_folder
+from pubsync.sources.storage import Output, job_folder, materialize
 from pubsync.sources.tables import Source, Tables, open_tables
 
 
@@ -287,10 +294,15 @@ def next_run_backlog(
     output: Output = None,
     registry: Registry | None = None,
 ) -> DataFrame:
-    """Carry out a full run and tell which pending items it cleared, left or brought about."""
+    """Carry out a full run and tell which pending items it cleared, left or brought about.
+
+    Only the ledger differs between the two selections, so they share one pass over the source.
+    """
     tables = open_tables(spark, source)
-    result = run(spark, tables, policy, output, registry)
-    remaining = pending_items(tables.replace(submission_ledger=result.ledger), policy)
+    files = materialize(current_files(tables, policy))
+    result = run(spark, tables, policy, output, registry, RunOptions(stored_files=files))
+    advanced = tables.replace(submission_ledger=result.ledger)
+    remaining = pending_items(advanced, policy, stored_files=files)
     item = ["flow", "request_key"]
     before = result.requests.selectExpr(*item, "true AS was_pending")
     after = remaining.selectExpr(*item, "true AS is_pending")
